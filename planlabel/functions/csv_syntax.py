@@ -50,7 +50,7 @@ def split_records(text: Column) -> Column:
     """The text's records, each an array of cells that still have their quotes. Empty lines are skipped."""
 
     def split_cells(line: Column) -> Column:
-        around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"))
+        around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"))
         return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
     return F.transform(F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), ""), split_cells)
@@ -67,14 +67,3 @@ def unquote(cell: Column) -> Column:
     inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
     trailing = F.regexp_extract(cell, _QUOTED_CELL, 2)
     return F.when(cell.startswith('"'), F.concat(inside, trailing)).otherwise(cell)
-
-
-def join_cells(values: Column) -> Column:
-    """An array of values as one CSV record, quoted where needed. A null becomes an empty cell."""
-
-    def quote(value: Column) -> Column:
-        mark = F.lit('"')
-        quoted = F.concat(mark, F.replace(value, mark, F.lit('""')), mark)
-        return F.when(value.rlike('[",\r\n]'), quoted).otherwise(value)
-
-    return F.array_join(F.transform(values, quote), ",", null_replacement="")

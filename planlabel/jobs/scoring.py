@@ -20,11 +20,10 @@ def score_requests(model: SavedModel, requests: DataFrame, output_path: str) ->
     """
     spark = requests.sparkSession
     results = materialize(scoring.request_results(requests, model))
-    documents = scoring.with_scoring_time(results).write.options(**scoring.KEEP_NULL_MEMBERS)
     with VersionedFolder(spark, output_path).publish() as folder:
         together(
             spark,
-            lambda: documents.json(f"{folder}/{DATA}"),
+            lambda: _write_documents(scoring.with_scoring_time(results), folder),
             lambda: scoring.refused(requests).write.parquet(f"{folder}/refused"),
         )
     return results
@@ -53,13 +52,11 @@ def export_batch_documents(model: SavedModel, batches: DataFrame, output_path: s
     documents = materialize(scoring.batch_documents(batches, scoring.entry_results(batches, model)))
     with VersionedFolder(batches.sparkSession, output_path).publish() as folder:
         _write_documents(documents, folder)
-    return documents
+    return scoring.as_json(documents)
 
 
 def _write_documents(documents: DataFrame, folder: str) -> None:
-    """One line of JSON per batch, wrapped with the batch's id so that the sender can find it."""
-    lines = documents.selectExpr("""concat('{"batch_id":', batch_id, ',"document":', document, '}')""")
-    lines.write.text(f"{folder}/{DATA}")
+    documents.write.options(**scoring.KEEP_NULL_MEMBERS).json(f"{folder}/{DATA}")
 
 
 def propose_labels(model: SavedModel, codes: DataFrame, output_path: str) -> DataFrame:
@@ -80,4 +77,5 @@ def score_list(
     """The batch document for one list of codes, each a dict with an acronym and, optionally, its two texts."""
     sent = {"batch_id": 1, "payer_name": payer_name, "state_name": state_name, "codes": codes}
     batch = local_frame(spark, [sent], SCHEMAS["score_batches"])
-    return json.loads(scoring.batch_documents(batch, scoring.entry_results(batch, model)).first().document)
+    documents = scoring.batch_documents(batch, scoring.entry_results(batch, model))
+    return json.loads(scoring.as_json(documents).first().document)

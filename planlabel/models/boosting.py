@@ -6,24 +6,22 @@ five classes and a cross-validation that is 12,000 scans over mostly zeros.
 Here, one scan sums the gradients of the non-zero entries by tree node and possible split, for all classes
 and all trials at once. Consecutive stages overlap as well: a scan splits the root of one stage, the second
 level of the stage before, and so on, and sets the leaves of the oldest. Splits are thus chosen from
-gradients that are a few stages old, while leaf values always use the current ones. A fit takes
-``stages + depth`` scans of one unchanging table, and the tasks keep no state.
+gradients that are a few stages old, while leaf values always use the current ones. A whole fit takes
+``stages + depth`` scans.
 """
 
 import itertools
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
-from functools import partial
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planlabel.functions.common import constant
-from planlabel.functions.vectors import uniform
-from planlabel.models.classifier import ArrayClassifier, Candidate, Classifier, SparseRows
+from planlabel.models.classifier import ArrayClassifier, Candidate, Classifier, SparseRows, as_list_column
 from planlabel.models.matrix import Examples
 from planlabel.runtime import task_count
 from planlabel.sources.scratch import ship_package
@@ -33,36 +31,56 @@ from planlabel.sources.scratch import ship_package
 THRESHOLDS = (0.0, 0.125, 0.25, 0.5)
 NO_SPLIT = -1
 
-# Gradients are rounded to this grid, which makes their sums exact and so independent of the partitioning.
-_GRID = 2.0**20
+# Gradients are rounded to a grid, which makes their sums exact and so independent of the partitioning.
+# With ``_ROW_UNIT`` added to each, one sum over a chunk holds both the gradient and the number of rows.
+_GRID = 2.0**18
+_CHUNK_ROWS = 2**16
+_ROW_UNIT = 4.0 * _CHUNK_ROWS
+_BATCHES_PER_CHUNK = 6
+
 _LARGEST_STEP = 10.0
-_BATCHES_PER_CHUNK = 5
-_SUMS = "node int, split bigint, gradient double, weight double"
+_SCANS_PER_RESCORING = 18
+_MOST_ROWS_PER_TASK = 1_000_000
+
+# The tasks' sums are merged in a tree, so that no reducer ever gets more than this many at once.
+_FAN_IN = 32
+
+_SCORED = "model int, label int, example_key bigint, slots array<int>, grades array<tinyint>, scores array<double>"
+_SUM = np.dtype([("node", np.int32), ("split", np.int64), ("gradient", float), ("weight", float)], align=True)
 _CHOICES = "node int, split bigint, value double"
 
 
+def _graded(batch: SparseRows) -> SparseRows:
+    """The vectors with each value replaced by its *grade*, the number of thresholds that it exceeds."""
+    return replace(batch, values=sum((batch.values > threshold).view(np.int8) for threshold in THRESHOLDS))
+
+
 class _Router:
-    """Finds where the rows of a batch end up in trees that use the given splits."""
+    """Finds where graded rows end up in trees that use the given splits."""
 
-    def __init__(self, batch: SparseRows, splits: np.ndarray) -> None:
-        self.count = batch.count
-        self.exceeded = sum((batch.values > threshold).view(np.uint8) for threshold in THRESHOLDS)
+    def __init__(self, graded: SparseRows, splits: np.ndarray) -> None:
         slots = np.unique(splits[splits != NO_SPLIT] // len(THRESHOLDS))
-        self._exceeded_by_slot = dict(zip(slots.tolist(), batch.columns(slots, self.exceeded), strict=True))
+        self._count = graded.count
+        self._grades = dict(zip(slots.tolist(), graded.columns(slots), strict=True))
 
     def places(self, tree: np.ndarray, level: int) -> np.ndarray:
         """Each row's node on a level, counted from the left. ``tree`` lists its splits level by level."""
-        places = np.zeros(self.count, np.uint8)
+        places = np.zeros(self._count, np.uint8)
         for width in (2**depth for depth in range(level)):
-            right = np.zeros(self.count, bool)
+            right = np.zeros(self._count, bool)
             for place, split in enumerate(tree[width - 1 : 2 * width - 1].tolist()):
                 if split != NO_SPLIT:
                     slot, threshold = divmod(split, len(THRESHOLDS))
-                    right |= (places == place) & (self._exceeded_by_slot[slot] > threshold)
+                    right |= (places == place) & (self._grades[slot] > threshold)
             places += places + right
         return places
 
 
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    odds = np.exp(scores - scores.max(axis=0))
+    return odds / odds.sum(axis=0)
+
+
 @dataclass(frozen=True)
 class GradientBoostingClassifier(ArrayClassifier):
     """Trees by stage and class: their ``splits``, each split's ``gains`` and the ``leaves``' values."""
@@ -73,16 +91,15 @@ class GradientBoostingClassifier(ArrayClassifier):
     leaves: np.ndarray
 
     def probabilities(self, batch: SparseRows) -> np.ndarray:
-        return self.probabilities_after(len(self.splits), _Router(batch, self.splits))
+        return _softmax(self.scores(_graded(batch), range(len(self.splits))))
 
-    def probabilities_after(self, stages: int, router: _Router) -> np.ndarray:
-        """What the first ``stages`` make of the router's rows."""
-        depth = self.splits.shape[2].bit_length()
-        scores = np.repeat(self.log_priors[:, None], router.count, axis=1)
-        for stage, label in itertools.product(range(stages), range(len(scores))):
+    def scores(self, graded: SparseRows, stages: range, before: np.ndarray | None = None) -> np.ndarray:
+        """Scores by class and row after ``stages``, starting from ``before`` or else from the priors."""
+        scores = np.repeat(self.log_priors[:, None], graded.count, axis=1) if before is None else before.copy()
+        router, depth = _Router(graded, self.splits[stages]), self.splits.shape[2].bit_length()
+        for stage, label in itertools.product(stages, range(len(scores))):
             scores[label] += self.leaves[stage, label].take(router.places(self.splits[stage, label], depth))
-        odds = np.exp(scores - scores.max(axis=0))
-        return odds / odds.sum(axis=0)
+        return scores
 
     def importances(self) -> dict[int, float]:
         made = self.splits != NO_SPLIT
@@ -95,8 +112,8 @@ class GradientBoostingClassifier(ArrayClassifier):
 class Boosting(Candidate):
     """Boosts all classes jointly on the logarithmic loss.
 
-    The sums of up to ``local_merge_rows`` examples are few enough to be collected and merged without a
-    shuffle. Beyond that the executors merge them, and only the chosen splits are collected.
+    A task's sums are about as large as the model, so a trial is only spread over several tasks when it has
+    more than ``least_rows_per_task``. Either way, nothing but the chosen splits is collected.
     """
 
     name = "Gradient Boosting"
@@ -105,7 +122,7 @@ class Boosting(Candidate):
     learning_rate: float = 0.1
     row_share: float = 0.8
     min_leaf_rows: int = 2
-    local_merge_rows: int = 500_000
+    least_rows_per_task: int = 100_000
 
     def __post_init__(self) -> None:
         if not 1 <= self.depth <= 8:
@@ -113,23 +130,21 @@ class Boosting(Candidate):
 
     def fit_trials(self, examples: Examples, seed: int) -> dict[int, Classifier]:
         ship_package(examples.spark)
-        trials = list(examples.sizes)
-        models = [self._unfitted(examples.sizes[trial], examples.class_count) for trial in trials]
-        total = sum(map(examples.count, trials))
-        tasks = task_count(examples.spark, total, least_per_task=6_000, most_per_task=1_000_000)
-        model = (F.array_position(constant(trials, "array<int>"), F.col("trial")) - 1).alias("model")
-        # A task reports sums for every trial that it holds, so each trial gets its own range of tasks.
-        task = ((F.col("model") + uniform("example_key")) * tasks / len(trials)).cast("int")
-        rows = examples.rows.select(model, "label", "example_key", "slots", "slot_values").where("model >= 0")
-        rows = rows.repartitionById(tasks, task).checkpoint().persist()
+        models = {trial: self._unfitted(sizes, examples.class_count) for trial, sizes in examples.sizes.items()}
         stage_keys = np.random.default_rng(seed).integers(2**64, size=self.stages, dtype=np.uint64) | 1
-        try:
-            for scan in range(self.stages + self.depth):
-                sums = rows.mapInArrow(partial(self._sum_batches, models, stage_keys, scan), _SUMS)
-                self._grow(models, scan, self._collect_choices(sums, total))
-        finally:
-            rows.unpersist()
-        return dict(zip(trials, models, strict=True))
+        largest = max(map(examples.count, models))
+        tasks_per_trial = task_count(examples.spark, largest, self.least_rows_per_task, _MOST_ROWS_PER_TASK)
+        rows = _lay_out(examples, tasks_per_trial)
+        # The rows' scores are cached now and then, so that a scan has to apply only the trees since.
+        for numbers in itertools.batched(range(self.stages + self.depth), _SCANS_PER_RESCORING):
+            first = _Scan(self, list(models.values()), stage_keys, numbers[0], max(numbers[0] - self.depth, 0))
+            scored = rows.mapInArrow(first.with_scores, _SCORED).persist()
+            try:
+                for number in numbers:
+                    replace(first, number=number).run(scored, tasks_per_trial)
+            finally:
+                scored.unpersist()
+        return models
 
     def _unfitted(self, sizes: Mapping[int, int], class_count: int) -> GradientBoostingClassifier:
         counts = np.array([sizes.get(label, 0) for label in range(class_count)])
@@ -141,113 +156,177 @@ class Boosting(Candidate):
             leaves=np.zeros((self.stages, class_count, 2**self.depth)),
         )
 
-    def _node_shape(self, models: list[GradientBoostingClassifier]) -> tuple[int, int, int]:
-        """Nodes are numbered by model, class and place in the tree, where the root is 1."""
-        return len(models), len(models[0].log_priors), 2 ** (self.depth + 1)
-
-    def _sum_batches(
-        self,
-        models: list[GradientBoostingClassifier],
-        stage_keys: np.ndarray,
-        scan: int,
-        batches: Iterator[pa.RecordBatch],
-    ) -> Iterator[pa.RecordBatch]:
-        for some in itertools.batched(batches, _BATCHES_PER_CHUNK):
-            chunk = pa.Table.from_batches(some)
-            for index in pc.unique(chunk["model"]).to_pylist():
-                rows = chunk.filter(pc.equal(chunk["model"], index)).combine_chunks().to_batches()[0]
-                first_node = np.ravel_multi_index((index, 0, 0), self._node_shape(models))
-                parts = zip(*self._sum_rows(models[index], stage_keys, scan, rows), strict=True)
-                nodes, *figures = map(np.concatenate, parts)
-                columns = [(first_node + nodes).astype(np.int32), *figures]
-                yield pa.record_batch(columns, ["node", "split", "gradient", "weight"])
-
-    def _sum_rows(
-        self, model: GradientBoostingClassifier, stage_keys: np.ndarray, scan: int, rows: pa.RecordBatch
-    ) -> Iterator[tuple[np.ndarray, ...]]:
+
+def _lay_out(examples: Examples, tasks_per_trial: int) -> DataFrame:
+    """Number the trials as ``model`` and give each its own tasks, since a task reports on all it holds."""
+    trials = list(examples.sizes)
+    model = (F.array_position(constant(trials, "array<int>"), F.col("trial")) - 1).cast("int").alias("model")
+    task = (F.col("model") * tasks_per_trial + F.pmod("example_key", tasks_per_trial)).cast("int")
+    rows = examples.rows.select(model, "label", "example_key", "slots", "slot_values").where("model >= 0")
+    return rows.repartitionById(len(trials) * tasks_per_trial, task).checkpoint()
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """A task's rows in chunks, each with the number of the task's model."""
+    for some in itertools.batched(batches, _BATCHES_PER_CHUNK):
+        for chunk in pa.Table.from_batches(some).combine_chunks().to_batches(_CHUNK_ROWS):
+            yield chunk["model"][0].as_py(), chunk
+
+
+@dataclass(frozen=True)
+class _Scan:
+    """One pass over rows whose ``scores`` hold the first ``scored_stages``."""
+
+    settings: Boosting
+    models: Sequence[GradientBoostingClassifier]
+    stage_keys: np.ndarray
+    number: int
+    scored_stages: int
+
+    @property
+    def _node_shape(self) -> tuple[int, int, int]:
+        """Nodes are numbered by model, class and position in the tree, the root being 1."""
+        return len(self.models), len(self.models[0].log_priors), 2 ** (self.settings.depth + 1)
+
+    def with_scores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn examples into the rows that a scan reads."""
+        for index, rows in _chunks(batches):
+            graded = _graded(SparseRows.from_arrow(rows["slots"], rows["slot_values"]))
+            grades = pa.ListArray.from_arrays(graded.offsets, graded.values)
+            scores = as_list_column(self.models[index].scores(graded, range(self.scored_stages)))
+            yield rows.drop_columns("slot_values").append_column("grades", grades).append_column("scores", scores)
+
+    def run(self, scored: DataFrame, tasks_per_trial: int) -> None:
+        """Grow every open tree by one level."""
+        if tasks_per_trial == 1:
+            self._grow(scored.mapInArrow(self._choose_in_task, _CHOICES).toArrow())
+            return
+        partials = scored.mapInArrow(self._partials_by_class, "trees int, sums binary")
+        partials = partials.withColumn("part", F.pmod(F.spark_partition_id(), tasks_per_trial))
+        while tasks_per_trial > _FAN_IN:
+            tasks_per_trial = math.ceil(tasks_per_trial / _FAN_IN)
+            fewer_parts = partials.withColumn("part", F.pmod("part", tasks_per_trial)).groupBy("trees", "part")
+            partials = fewer_parts.applyInArrow(_merge_partials, partials.schema)
+        min_rows = self.settings.min_leaf_rows
+        choices = partials.groupBy("trees").applyInArrow(lambda parts: _choose(_unpack(parts), min_rows), _CHOICES)
+        self._grow(choices.toArrow())
+
+    def _choose_in_task(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _choose(self._sum_task(batches), self.settings.min_leaf_rows).to_batches()
+
+    def _partials_by_class(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = self._sum_task(batches)
+        trees = sums["node"] // self._node_shape[2]
+        for each in np.unique(trees):
+            yield pa.record_batch({"trees": [each], "sums": [sums[trees == each].tobytes()]})
+
+    def _sum_task(self, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.empty(0, _SUM)
+        for index, rows in _chunks(batches):
+            sums = _as_sums(*map(np.concatenate, zip(*self._sum_chunk(index, rows), strict=True)))
+            total = _add_up(np.concatenate([total, sums])) if len(total) else sums
+        return total
+
+    def _sum_chunk(self, index: int, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         """Sums of gradients and weights: per open node under ``NO_SPLIT``, and per split over its right side.
 
         A row weighs 1 in a node that is to be split. In a leaf it weighs the loss's second derivative.
         """
-        batch = SparseRows.from_arrow(rows["slots"], rows["slot_values"])
-        router = _Router(batch, model.splits)
-        predicted = model.probabilities_after(max(scan - self.depth, 0), router)
+        model, depth = self.models[index], self.settings.depth
+        graded = SparseRows.from_arrow(rows["slots"], rows["grades"])
+        open_stages = range(max(self.number - depth, 0), min(self.number + 1, self.settings.stages))
+        cached = rows["scores"].flatten().to_numpy().reshape(graded.count, -1).T
+        predicted = _softmax(model.scores(graded, range(self.scored_stages, open_stages.start), cached))
         is_class = rows["label"].to_numpy() == np.arange(len(predicted))[:, None]
         gradients = np.rint((is_class - predicted) * _GRID) / _GRID
         curvatures = np.ceil(predicted * (1 - predicted) * _GRID) / _GRID
-        keys = rows["example_key"].to_numpy().view(np.uint64)
-        levels = [level for level in range(self.depth + 1) if 0 <= scan - level < self.stages]
-        sampled = {level: keys * stage_keys[scan - level] <= self.row_share * 2.0**64 for level in levels}
 
-        encoded = pa.array(batch.slots).dictionary_encode()
-        slots = encoded.dictionary.to_numpy().astype(np.int64)
-        splits = (slots * len(THRESHOLDS) + np.arange(len(THRESHOLDS))[:, None]).ravel()
-        highest_split = (router.exceeded - 1).astype(np.int64) * len(slots) + encoded.indices.to_numpy()
+        keys, last_key = rows["example_key"].to_numpy().view(np.uint64), self.settings.row_share * 2.0**64
+        left_out = {stage: keys * self.stage_keys[stage] > last_key for stage in open_stages}
+        router = _Router(graded, model.splits[open_stages])
+        slots, slot_numbers = graded.slot_dictionary
+        splits = (slots.astype(np.int64) * len(THRESHOLDS) + np.arange(len(THRESHOLDS))[:, None]).ravel()
+        highest_split = (graded.values - 1).astype(np.int64) * len(slots) + slot_numbers
 
         for label, gradient in enumerate(gradients):
-            entry_gradient = gradient[batch.rows]
-            for level in levels:
+            counted_gradient = np.repeat(gradient + _ROW_UNIT, graded.lengths)
+            for stage in open_stages:
+                level = self.number - stage
                 width = 2**level
-                nodes = label * 2 ** (self.depth + 1) + width + np.arange(width)
+                nodes = np.ravel_multi_index((index, label, width + np.arange(width)), self._node_shape)
                 # Rows outside the stage's sample go to a spare place, whose sums are cut off.
-                places = router.places(model.splits[scan - level, label], level).astype(np.int64)
-                places[~sampled[level]] = width
-                weight = curvatures[label] if level == self.depth else np.ones(batch.count)
+                places = router.places(model.splits[stage, label], level).astype(np.int64)
+                places[left_out[stage]] = width
+                weight = curvatures[label] if level == depth else np.ones(graded.count)
                 totals = (np.bincount(places, each, width + 1)[:width] for each in (gradient, weight))
                 yield nodes, np.full(width, NO_SPLIT), *totals
-                if level < self.depth:
-                    cells = (places * len(splits))[batch.rows] + highest_split
-                    right_gradient = _right_sums(cells, entry_gradient, width, len(slots))
-                    right_rows = _right_sums(cells, None, width, len(slots))
-                    place, split = right_rows.nonzero()
-                    yield nodes[place], splits[split], right_gradient[place, split], right_rows[place, split]
-
-    def _collect_choices(self, sums: DataFrame, example_count: int) -> pa.Table:
-        if example_count <= self.local_merge_rows:
-            return self._choose(sums.toArrow())
-        merged = sums.groupBy("node", "split").agg(*(F.sum(each).alias(each) for each in ("gradient", "weight")))
-        return merged.groupBy("node").applyInArrow(lambda node: self._choose(node), _CHOICES).toArrow()
-
-    def _choose(self, sums: pa.Table) -> pa.Table:
-        """Per node, its Newton step under ``NO_SPLIT``, and its best split, if any, with the gain."""
-        merged = sums.group_by(["node", "split"]).aggregate([("gradient", "sum"), ("weight", "sum")])
-        node, split, gradient, weight = (
-            merged[name].to_numpy() for name in ("node", "split", "gradient_sum", "weight_sum")
-        )
-        is_total = split == NO_SPLIT
-        all_gradient, all_weight = (np.bincount(node[is_total], each[is_total])[node] for each in (gradient, weight))
-        left_weight = all_weight - weight
-        with np.errstate(divide="ignore", invalid="ignore"):
-            step = np.nan_to_num(gradient / weight)
-            gain = weight * left_weight / all_weight * (step - (all_gradient - gradient) / left_weight) ** 2
-        gain[np.minimum(weight, left_weight) < self.min_leaf_rows] = 0
-
-        best_gain = np.full(node.max() + 1, 1e-12)
-        np.maximum.at(best_gain, node, gain)
-        tied = np.flatnonzero(gain == best_gain[node])
-        tied = tied[np.argsort(split[tied])]
-        chosen = np.r_[np.flatnonzero(is_total), tied[np.unique(node[tied], return_index=True)[1]]]
-        value = np.where(is_total[chosen], step[chosen], gain[chosen])
-        return pa.table({"node": node[chosen], "split": split[chosen], "value": value})
-
-    def _grow(self, models: list[GradientBoostingClassifier], scan: int, choices: pa.Table) -> None:
-        shape = self._node_shape(models)
-        shrinkage = self.learning_rate * (shape[1] - 1) / shape[1]
-        nodes = np.transpose(np.unravel_index(choices["node"].to_numpy(), shape)).tolist()
-        for (index, label, node), choice in zip(nodes, choices.to_pylist(), strict=True):
-            model, level = models[index], node.bit_length() - 1
-            if level == self.depth:
+                if level < depth:
+                    cells = np.repeat(places * len(splits), graded.lengths) + highest_split
+                    place, split, *sums = _right_sums(cells, counted_gradient, width, len(slots))
+                    yield nodes[place], splits[split], *sums
+
+    def _grow(self, choices: pa.Table) -> None:
+        class_count = self._node_shape[1]
+        shrinkage = self.settings.learning_rate * (class_count - 1) / class_count
+        nodes = np.transpose(np.unravel_index(choices["node"].to_numpy(), self._node_shape)).tolist()
+        for (index, label, position), choice in zip(nodes, choices.to_pylist(), strict=True):
+            model, level = self.models[index], position.bit_length() - 1
+            stage = self.number - level
+            if level == self.settings.depth:
                 step = min(max(choice["value"], -_LARGEST_STEP), _LARGEST_STEP)
-                model.leaves[scan - level, label, node - 2**level] = shrinkage * step
+                model.leaves[stage, label, position - 2**level] = shrinkage * step
             elif choice["split"] != NO_SPLIT:
-                model.splits[scan - level, label, node - 1] = choice["split"]
-                model.gains[scan - level, label, node - 1] = choice["value"]
+                model.splits[stage, label, position - 1] = choice["split"]
+                model.gains[stage, label, position - 1] = choice["value"]
 
 
-def _right_sums(cells: np.ndarray, values: np.ndarray | None, width: int, slot_count: int) -> np.ndarray:
-    """Sums by node and split. An entry is filed under the highest threshold that it exceeds."""
+def _right_sums(cells: np.ndarray, counted_gradient: np.ndarray, width: int, slot_count: int) -> tuple:
+    """Place, split, gradient and rows of every non-empty right side. Entries come filed by their grade."""
     shape = (width + 1, len(THRESHOLDS), slot_count)
-    sums = np.bincount(cells, values, np.prod(shape)).reshape(shape)[:width]
+    sums = np.bincount(cells, counted_gradient, np.prod(shape)).reshape(shape)[:width]
     for threshold in reversed(range(len(THRESHOLDS) - 1)):
         sums[:, threshold] += sums[:, threshold + 1]
-    return sums.reshape(width, -1)
+    filled = np.flatnonzero(sums > 0)
+    counted = sums.take(filled)
+    rows = np.rint(counted / _ROW_UNIT)
+    return *np.divmod(filled, len(THRESHOLDS) * slot_count), counted - rows * _ROW_UNIT, rows
+
+
+def _as_sums(*columns: np.ndarray) -> np.ndarray:
+    return np.asarray(np.rec.fromarrays(columns, _SUM), _SUM)
+
+
+def _add_up(sums: np.ndarray) -> np.ndarray:
+    """One entry per node and split."""
+    cells = pa.array((sums["split"] << 32) + sums["node"]).dictionary_encode()
+    split, node = np.divmod(cells.dictionary.to_numpy(), 1 << 32)
+    return _as_sums(node, split, *(np.bincount(cells.indices, sums[name]) for name in ("gradient", "weight")))
+
+
+def _unpack(partials: pa.Table) -> np.ndarray:
+    return _add_up(np.frombuffer(b"".join(partials["sums"].to_pylist()), _SUM))
+
+
+def _merge_partials(partials: pa.Table) -> pa.Table:
+    first = partials.slice(0, 1)
+    return pa.table({"trees": first["trees"], "sums": [_unpack(partials).tobytes()], "part": first["part"]})
+
+
+def _choose(sums: np.ndarray, min_leaf_rows: int) -> pa.Table:
+    """Per node, its Newton step under ``NO_SPLIT``, and its best split, if any, with the gain."""
+    node, split, gradient, weight = (sums[name] for name in _SUM.names)
+    is_total = split == NO_SPLIT
+    all_gradient, all_weight = (np.bincount(node[is_total], each[is_total])[node] for each in (gradient, weight))
+    left_weight = all_weight - weight
+    with np.errstate(all="ignore"):
+        step = np.nan_to_num(gradient / weight)
+        gain = weight * left_weight / all_weight * (step - (all_gradient - gradient) / left_weight) ** 2
+    gain[np.minimum(weight, left_weight) < max(min_leaf_rows, 1)] = 0
+
+    best_gain = np.full(node.max() + 1, 1e-12)
+    np.maximum.at(best_gain, node, gain)
+    tied = np.flatnonzero(gain == best_gain[node])
+    tied = tied[np.argsort(split[tied])]
+    chosen = np.r_[np.flatnonzero(is_total), tied[np.unique(node[tied], return_index=True)[1]]]
+    value = np.where(is_total[chosen], step[chosen], gain[chosen])
+    return pa.table({"node": node[chosen], "split": split[chosen], "value": value})

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 from typing import ClassVar, Self
 
 import numpy as np
@@ -65,27 +66,53 @@ MLLIB_OUTPUTS = {"probabilityCol": "_scores", "rawPredictionCol": "_raw_scores",
 
 @dataclass(frozen=True)
 class SparseRows:
-    """A batch of vectors inside a task: entry ``i`` puts ``values[i]`` into ``slots[i]`` of ``rows[i]``."""
+    """A batch of vectors inside a task: all their entries in a row, and how many belong to each vector."""
 
-    count: int
-    rows: np.ndarray
+    lengths: np.ndarray
     slots: np.ndarray
     values: np.ndarray
 
     @classmethod
     def from_arrow(cls, slots: pa.ListArray, values: pa.ListArray) -> Self:
         """The vectors of two list columns."""
-        rows = np.repeat(np.arange(len(slots)), slots.value_lengths().to_numpy())
-        return cls(len(slots), rows, slots.flatten().to_numpy(), values.flatten().to_numpy())
-
-    def columns(self, slots: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """A dense matrix with a row for each of some distinct ``slots``, filled from per-entry ``values``."""
-        places = pc.index_in(pa.array(self.slots), pa.array(slots, pa.int32())).fill_null(len(slots))
-        dense = np.zeros((len(slots) + 1, self.count), values.dtype)
-        dense[places.to_numpy(), self.rows] = values
+        return cls(slots.value_lengths().to_numpy(), slots.flatten().to_numpy(), values.flatten().to_numpy())
+
+    @property
+    def count(self) -> int:
+        """The number of vectors."""
+        return len(self.lengths)
+
+    @property
+    def offsets(self) -> np.ndarray:
+        """Where each vector's entries start, and where the last one's end."""
+        return np.r_[0, np.cumsum(self.lengths)].astype(np.int32)
+
+    @cached_property
+    def rows(self) -> np.ndarray:
+        """The vector that each entry belongs to."""
+        return np.repeat(np.arange(self.count), self.lengths)
+
+    @cached_property
+    def slot_dictionary(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct slots of the batch, and each entry's index among them."""
+        encoded = pa.array(self.slots).dictionary_encode()
+        return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+    def columns(self, slots: np.ndarray) -> np.ndarray:
+        """A dense matrix with a row for each of some distinct ``slots`` and a column per vector."""
+        present, numbers = self.slot_dictionary
+        places = pc.index_in(present, pa.array(slots, pa.int32())).fill_null(len(slots)).to_numpy()
+        dense = np.zeros((len(slots) + 1, self.count), self.values.dtype)
+        dense[places.take(numbers), self.rows] = self.values
         return dense[:-1]
 
 
+def as_list_column(by_class: np.ndarray) -> pa.ListArray:
+    """A matrix with a row per class and a column per vector, as one list per vector."""
+    classes, vectors = by_class.shape
+    return pa.ListArray.from_arrays(np.arange(vectors + 1, dtype=np.int32) * classes, by_class.T.ravel())
+
+
 class ArrayClassifier(Classifier):
     """A classifier whose dataclass fields are NumPy arrays, applied to Arrow batches inside the tasks."""
 
@@ -95,9 +122,7 @@ class ArrayClassifier(Classifier):
 
     def with_probabilities(self, vectors: DataFrame) -> DataFrame:
         def score(slots: pa.Array, values: pa.Array) -> pa.Array:
-            by_class = self.probabilities(SparseRows.from_arrow(slots, values))
-            offsets = np.arange(len(slots) + 1, dtype=np.int32) * len(by_class)
-            return pa.ListArray.from_arrays(offsets, by_class.T.ravel())
+            return as_list_column(self.probabilities(SparseRows.from_arrow(slots, values)))
 
         ship_package(vectors.sparkSession)
         return vectors.withColumn("probabilities", F.arrow_udf(score, "array<double>")("slots", "slot_values"))

@@ -25,7 +25,7 @@ class Logistic(Candidate):
     name = "Logistic Regression"
     c: float = 0.5
     max_iterations: int = 1000
-    tolerance: float = 1e-6
+    tolerance: float = 1e-4
 
     def fit_trials(self, examples: Examples, seed: int) -> dict[int, Classifier]:
         return for_each(examples.spark, lambda trial: self._fit(examples, trial), examples.sizes)

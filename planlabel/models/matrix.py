@@ -69,7 +69,7 @@ class Examples:
 
 @dataclass(frozen=True)
 class TrainingMatrix:
-    """A training set as stored vectors: ``rows`` has ``record_id``, ``label``, ``subset``, ``fold`` and one each.
+    """A stored training set. ``rows`` has ``record_id``, ``label``, ``subset``, ``fold`` and the vector.
 
     ``sizes`` counts the rows by fold and label, the test records being in fold ``None``.
     """
@@ -87,16 +87,17 @@ class TrainingMatrix:
         """Learn features and classes from a training set, split it and store its vectors."""
         split = with_split(records.select("record_id", *CELLS), STATUS, settings=settings)
         learned_from = split.where("fold IS NOT NULL") if settings.features_from_train_only else records
-        space, counts = together(
+        space, present = together(
             records.sparkSession,
             lambda: FeatureSpace.learn(learned_from, stop_words, settings.max_terms),
-            split.groupBy("fold", STATUS).count().collect,
+            records.select(STATUS).distinct().collect,
         )
-        classes = sorted({name for _, name, _ in counts})
+        classes = sorted(row[STATUS] for row in present)
         label = (F.array_position(constant(classes), F.col(STATUS)) - 1).cast("int").alias("label")
-        rows = space.with_vectors(split).select("record_id", label, "subset", "fold", "slots", "slot_values")
-        sizes = {(fold, classes.index(name)): count for fold, name, count in counts}
-        return cls(space, classes, materialize(rows), sizes, settings)
+        vectors = space.with_vectors(split)
+        rows = materialize(vectors.select("record_id", label, "subset", "fold", "slots", "slot_values"))
+        counted = rows.groupBy("fold", "label").count().collect()
+        return cls(space, classes, rows, {(row.fold, row.label): row["count"] for row in counted}, settings)
 
     @property
     def spark(self) -> SparkSession:

@@ -1,14 +1,15 @@
 """Models that carry everything needed to score codes: features, classes, a classifier and its metrics."""
 
+import itertools
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from planlabel.functions.common import constant, once
+from planlabel.functions.common import constant
 from planlabel.functions.vectors import argmax, softmax
 from planlabel.models.boosting import GradientBoostingClassifier
 from planlabel.models.classifier import Classifier, ConstantClassifier
@@ -99,22 +100,18 @@ class TableModel(SavedModel):
         )
 
     def _with_outcome(self, codes: DataFrame, trim_acronym: bool) -> DataFrame:
-        def per_class(formula: str) -> str:
-            return f"array({', '.join(formula.format(c=index) for index in range(len(self.classes)))})"
-
-        categories = " + ".join(f"nvl({kind}_weights[{{c}}], 0D)" for kind in CATEGORY_KINDS)
-        start = per_class("_intercepts[{c}] + " + categories)
-        add_term = per_class("sum[{c}] + term.values * _term_weights[term.indices][{c}]")
-        scores = f"aggregate(arrays_zip(tfidf.indices, tfidf.values), {start}, (sum, term) -> {add_term})"
-        parameters = {
-            "_intercepts": constant(self.intercepts, "array<double>"),
-            "_term_weights": constant(self.term_weights, "array<array<double>>"),
-        }
+        def add_term(scores: Column, term: Column) -> Column:
+            weights = F.get(constant(self.term_weights, "array<array<double>>"), term["indices"])
+            return F.zip_with(scores, weights, lambda score, weight: score + weight * term["values"])
+
+        def without_terms(index: int, intercept: float) -> Column:
+            return F.expr(" + ".join(f"nvl({kind}_weights[{index}], 0D)" for kind in CATEGORY_KINDS)) + intercept
+
+        start = F.array(*itertools.starmap(without_terms, enumerate(self.intercepts)))
         looked_up = with_category_values(codes, self.space.catalog, "weights", trim_acronym)
         return (
             self.space.vocabulary.with_weights(looked_up)
-            .withColumns(parameters)
-            .withColumn("_scores", once(F.expr(scores)))
+            .withColumn("_scores", F.aggregate(F.arrays_zip("tfidf.indices", "tfidf.values"), start, add_term))
             .withColumns({"probabilities": softmax("_scores", len(self.classes)), "_winner": argmax("_scores")})
         )
 

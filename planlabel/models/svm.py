@@ -57,7 +57,7 @@ class KernelMap:
         drawn = rows.orderBy("example_key").limit(landmark_count).select("slots", "slot_values").toArrow()
         batch = SparseRows.from_arrow(*(column.combine_chunks() for column in drawn.columns))
         slots = np.unique(batch.slots)
-        landmarks = batch.columns(slots, batch.values).T
+        landmarks = batch.columns(slots).T
         strengths, directions = np.linalg.eigh(_remainder(2 * gamma * landmarks @ landmarks.T))
         usable = strengths > 1e-9 * strengths.max()
         return cls(gamma, feature_count, slots, landmarks, (directions[:, usable] / strengths[usable] ** 0.5).T)
@@ -70,7 +70,7 @@ class KernelMap:
     def apply(self, batch: SparseRows) -> SparseRows:
         """The mapped vectors: the rescaled slots, then the remainder, the constant term and the intercept."""
         damping = np.exp(-self.gamma * np.bincount(batch.rows, batch.values**2, batch.count))
-        overlaps = self.landmarks @ batch.columns(self.landmark_slots, batch.values)
+        overlaps = self.landmarks @ batch.columns(self.landmark_slots)
         remainder = self.whitening @ _remainder(2 * self.gamma * overlaps)
         added = np.vstack([remainder * damping, damping, np.full(batch.count, _INTERCEPT_FEATURE)]).T
 
@@ -78,7 +78,7 @@ class KernelMap:
         slots = np.concatenate([batch.slots, np.tile(np.arange(self.feature_count, self.width), batch.count)])
         values = np.concatenate([batch.values * damping[batch.rows] * (2 * self.gamma) ** 0.5, added.ravel()])
         order = np.argsort(rows, kind="stable")
-        return SparseRows(batch.count, rows[order], slots[order], values[order])
+        return SparseRows(batch.lengths + added.shape[1], slots[order], values[order])
 
 
 @dataclass(frozen=True)
@@ -108,14 +108,13 @@ def _one_against_rest(rows: DataFrame, kernel: KernelMap, class_count: int) -> D
     def stack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             mapped = kernel.apply(SparseRows.from_arrow(batch["slots"], batch["slot_values"]))
-            offsets = np.searchsorted(mapped.rows, np.arange(mapped.count + 1)).astype(np.int32)
             for label in range(class_count):
                 slots = (mapped.slots + label * kernel.width).astype(np.int32)
                 sparse_vectors = {
                     "type": np.zeros(mapped.count, np.int8),
                     "size": np.full(mapped.count, class_count * kernel.width, np.int32),
-                    "indices": pa.ListArray.from_arrays(offsets, slots),
-                    "values": pa.ListArray.from_arrays(offsets, mapped.values),
+                    "indices": pa.ListArray.from_arrays(mapped.offsets, slots),
+                    "values": pa.ListArray.from_arrays(mapped.offsets, mapped.values),
                 }
                 is_class = (batch["label"].to_numpy() == label).astype(float)
                 features = pa.record_batch(sparse_vectors).to_struct_array()
@@ -141,6 +140,7 @@ class KernelSvm(Candidate):
     c: float = 0.5
     landmarks: int = 64
     max_iterations: int = 100
+    tolerance: float = 1e-3
 
     def fit_trials(self, examples: Examples, seed: int) -> dict[int, Classifier]:
         ship_package(examples.spark)
@@ -155,6 +155,7 @@ class KernelSvm(Candidate):
             standardization=False,
             fitIntercept=False,
             maxIter=self.max_iterations,
+            tol=self.tolerance,
         ).fit(binary)
         weights = machine.coefficients.toArray().reshape(examples.class_count, kernel.width)
         sigmoid = _fit_sigmoid(machine.transform(binary))

@@ -50,9 +50,11 @@ def frequent_terms(codes: DataFrame, stop_words: Sequence[str], count: int) -> D
 
     Tasks add up their own terms before the shuffle, so exact counts cost about as much as a sketch would.
     """
+    # A plain explode would make Catalyst filter on the terms first, and so compute them several times.
     totals = (
         with_terms(with_true_nulls(codes), stop_words)
-        .select(F.explode("terms").alias("term"))
+        .select(F.explode_outer("terms").alias("term"))
+        .dropna()
         .groupBy("term")
         .agg(F.count("*").alias("estimated_count"))
     )

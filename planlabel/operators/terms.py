@@ -19,7 +19,8 @@ def with_terms(codes: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """
     words = F.regexp_extract_all(descriptive_text(), F.lit(WORD_CHARACTER + "{2,}"), 0)
     remover = StopWordsRemover(inputCol="_words", outputCol="_kept", stopWords=stop_words, caseSensitive=True)
-    pairs = F.expr("transform(slice(_kept, 2, size(_kept)), (word, i) -> concat_ws(' ', _kept[i], word))")
+    firsts, seconds = "slice(_kept, 1, greatest(size(_kept) - 1, 0))", "slice(_kept, 2, size(_kept))"
+    pairs = F.expr(f"zip_with({firsts}, {seconds}, (word, next) -> concat(word, ' ', next))")
     kept = remover.transform(codes.withColumn("_words", words))
     return kept.withColumn("terms", F.concat("_kept", pairs)).drop("_words", "_kept")
 

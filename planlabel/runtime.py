@@ -8,6 +8,7 @@ from functools import partial
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MOST_ACTIONS_AT_ONCE = 16
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -29,7 +30,7 @@ def session_builder(app_name: str = "planlabel") -> SparkSession.Builder:
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that one's last tasks don't leave the cluster idle."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(_MOST_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 

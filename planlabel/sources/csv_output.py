@@ -1,31 +1,54 @@
 """Writing codes as UTF-8 CSV files that read back without loss."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planlabel.functions.common import constant
-from planlabel.functions.csv_syntax import join_cells
+from planlabel.functions.common import constant, once
+from planlabel.runtime import for_each
 from planlabel.schema import CELLS, HEADER_BY_CELL
+from planlabel.sources.scratch import materialize
 
 # A CSV file with line breaks inside quotes can't be split, so whoever reads these needs them small.
-RECORDS_PER_FILE = 20_000
+RECORDS_PER_FILE = 50_000
+
+_LOSSLESS = {
+    "encoding": "UTF-8",
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_codes(codes: DataFrame, path: str) -> None:
     """Write a table of codes to a new folder, under the headers that the sheets use."""
-    codes.withColumnsRenamed(HEADER_BY_CELL).write.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
-        path,
-        header=True,
-        encoding="UTF-8",
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    writer = codes.withColumnsRenamed(HEADER_BY_CELL).write.option("maxRecordsPerFile", RECORDS_PER_FILE)
+    writer.csv(path, header=True, **_LOSSLESS)
+
+
+def write_sheet_records(records: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
+    """Write sheet records to a new folder, each with exactly the named columns that its delivery had.
+
+    One common header would add empty cells to the records of other deliveries, and the augmenter would drop
+    them for it. One file per delivery would make a flood of tiny files. So records are grouped by header,
+    and each group is dealt over as many files as its size calls for. ``source_file_id`` and
+    ``source_row_no`` lead back to the first delivery, also after several jobs.
+    """
+    lines = materialize(_as_lines(records).withColumn("width", F.size("header")), "width")
+    widths = [row.width for row in lines.select("width").distinct().collect()]
+    if not widths:
+        write_codes(records.select(*CELLS), path)
+
+    def write(width: int) -> None:
+        files = _with_header_lines(lines.where(f"width = {width}"), records_per_file)
+        columns = files.selectExpr("sheet", *(f"cells[{index}]" for index in range(width)))
+        columns.write.partitionBy("sheet").csv(f"{path}/columns={width}", **_LOSSLESS)
+
+    for_each(records.sparkSession, write, widths)
 
 
 def _as_lines(records: DataFrame) -> DataFrame:
-    """Each sheet record as a CSV ``line``, with the ``header`` line that belongs above it."""
+    """Each sheet record's ``cells`` in writing order, and the ``header`` that belongs above them."""
 
     def header_name(name: Column) -> Column:
         return F.coalesce(F.try_element_at(constant(HEADER_BY_CELL, "map<string,string>"), name), name)
@@ -36,33 +59,23 @@ def _as_lines(records: DataFrame) -> DataFrame:
         F.array_intersect(constant(CELLS), "column_names"),
         F.sort_array(F.array_union(F.map_keys("extra"), F.map_keys(origin))),
     )
-    values = F.expr("transform(names, name -> coalesce(extra[name], own[name]))")
-    return records.withColumns({"names": names, "own": F.map_concat(cells, origin)}).select(
+    return records.withColumns({"names": names, "own": once(F.map_concat(cells, origin))}).select(
         "file_id",
         "row_no",
-        join_cells(F.transform("names", header_name)).alias("header"),
-        join_cells(values).alias("line"),
+        F.transform("names", header_name).alias("header"),
+        F.expr("transform(names, name -> coalesce(extra[name], own[name])) AS cells"),
     )
 
 
-def write_sheet_records(records: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Write sheet records to a new folder, each with exactly the named columns that its delivery had.
+def _with_header_lines(lines: DataFrame, records_per_file: int) -> DataFrame:
+    """Give every line the ``sheet`` that it is written to, and sort a header line to the top of each."""
 
-    One common header would add empty cells to the records of other deliveries, and the augmenter would drop
-    them for it. One file per delivery would make a flood of tiny files. So records are grouped by header,
-    and each group is dealt over as many files as its size calls for. ``source_file_id`` and
-    ``source_row_no`` lead back to the first delivery, also after several jobs.
-    """
-    lines = _as_lines(records)
-    file_counts = lines.groupBy("header").agg(F.ceil(F.count("*") / records_per_file).alias("files"))
-    sheet = F.expr("concat(left(sha1(header), 16), '-', pmod(xxhash64(file_id, row_no), files))")
-    is_first = F.row_number().over(Window.partitionBy("sheet").orderBy("file_id", "row_no")) == 1
-    (
-        lines.join(file_counts, "header")
-        .withColumn("sheet", sheet)
-        .withColumn("text", F.concat_ws("\n", F.when(is_first, F.col("header")), "line"))
-        .sortWithinPartitions("sheet", "file_id", "row_no")
-        .select("text", "sheet")
-        .write.partitionBy("sheet")
-        .text(path)
-    )
+    def sheet(part: str) -> str:
+        return f"concat(left(sha1(to_json(header)), 16), '-', {part}) AS sheet"
+
+    groups = lines.groupBy("header").agg(F.ceil(F.count("*") / records_per_file).alias("files"))
+    parts = groups.withColumn("part", F.expr("explode(sequence(0, files - 1))"))
+    heads = parts.selectExpr(sheet("part"), "header AS cells")
+    body = lines.join(groups, "header").selectExpr(sheet("pmod(xxhash64(file_id, row_no), files)"), "*")
+    files = heads.unionByName(body, allowMissingColumns=True).repartition("sheet")
+    return files.sortWithinPartitions("sheet", F.asc_nulls_first("file_id"), "row_no")
