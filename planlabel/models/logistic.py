@@ -28,7 +28,8 @@ class Logistic(Candidate):
     tolerance: float = 1e-4
 
     def fit_trials(self, examples: Examples, seed: int) -> dict[int, Classifier]:
-        return for_each(examples.spark, lambda trial: self._fit(examples, trial), examples.sizes)
+        usable = examples.without_faint_slots()
+        return for_each(examples.spark, lambda trial: self._fit(usable, trial), examples.sizes)
 
     def _fit(self, examples: Examples, trial: int) -> LogisticRegression:
         # MLlib averages the loss, where ``c`` weighs its sum.

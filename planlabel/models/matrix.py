@@ -6,7 +6,7 @@ validation, and the trial ``FINAL`` uses the whole train subset.
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +20,11 @@ from planlabel.runtime import task_count, together
 from planlabel.schema import CELLS, STATUS
 from planlabel.settings import DEFAULTS, TrainingSettings
 from planlabel.sources.scratch import materialize
+from planlabel.sources.tables import collect_list_table
 
 FINAL = -1
 EXAMPLE_COLUMNS = ("trial", "label", "example_key", "slots", "slot_values")
+_FAINT_TOTAL = 0.02
 
 
 def in_trials(rows: DataFrame, trials: Sequence[int]) -> DataFrame:
@@ -57,6 +59,28 @@ class Examples:
         rows = self.rows.where(f"trial = {trial}")
         return rows.repartition(tasks, "example_key").sortWithinPartitions("example_key")
 
+    def without_faint_slots(self) -> "Examples":
+        """Leave out of each trial the slots whose values add up to almost nothing.
+
+        Such a slot, typically a term seen once in a very long text, can lower a penalized linear objective by
+        at most ``(c * its sum) ** 2``. But MLlib's solvers divide it by its tiny deviation, and then stall.
+        """
+        faint = (
+            self.rows.selectExpr("trial", "inline(arrays_zip(slots, slot_values)) AS (slot, value)")
+            .groupBy("trial", "slot")
+            .agg(F.sum("value").alias("total"))
+            .where(F.col("total") < _FAINT_TOTAL)
+        )
+        pairs = [[row.trial, row.slot] for row in collect_list_table(faint, "faint slots")]
+        if not pairs:
+            return self
+
+        def is_kept(entry: Column) -> Column:
+            return ~F.array_contains(constant(pairs, "array<array<int>>"), F.array("trial", entry["slots"]))
+
+        kept = self.rows.withColumn("kept", F.filter(F.arrays_zip("slots", "slot_values"), is_kept))
+        return replace(self, rows=kept.select("trial", "label", "example_key", "kept.slots", "kept.slot_values"))
+
     def for_mllib(self, trial: int) -> DataFrame:
         """One trial's ``label`` and ``features``. The label declares all classes, even those the trial lacks.
 

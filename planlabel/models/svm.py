@@ -144,7 +144,8 @@ class KernelSvm(Candidate):
 
     def fit_trials(self, examples: Examples, seed: int) -> dict[int, Classifier]:
         ship_package(examples.spark)
-        return for_each(examples.spark, lambda trial: self._fit(examples, trial), examples.sizes)
+        usable = examples.without_faint_slots()
+        return for_each(examples.spark, lambda trial: self._fit(usable, trial), examples.sizes)
 
     def _fit(self, examples: Examples, trial: int) -> KernelSvmClassifier:
         rows = examples.of_trial(trial).checkpoint()

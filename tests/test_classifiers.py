@@ -156,12 +156,14 @@ def test_the_kernel_map_approximates_the_radial_kernel(sample_matrix):
     assert np.abs(features.T @ features - exact).mean() < 0.03 * exact.mean()
 
 
-def test_logistic_coefficients_minimize_the_objective(spark, sample_dir, sample_matrix, caplog):
+@pytest.mark.parametrize("tables", ["handmade", "sample"])
+def test_logistic_coefficients_minimize_the_objective(spark, request, tables, caplog):
     caplog.set_level("INFO", "planlabel")
-    rows = rows_of(sample_matrix.rows)
-    vectors = np.c_[by_hand.dense(rows, sample_matrix.space.size), np.ones(len(rows))]
+    data_dir, matrix = (request.getfixturevalue(f"{tables}_{part}") for part in ("dir", "matrix"))
+    rows = rows_of(matrix.rows)
+    vectors = np.c_[by_hand.dense(rows, matrix.space.size), np.ones(len(rows))]
     truth = np.eye(5)[[row["label"] for row in rows]]
-    penalized = np.r_[np.ones(sample_matrix.space.size), 0][:, None]
+    penalized = np.r_[np.ones(matrix.space.size), 0][:, None]
 
     def objective(weights: np.ndarray) -> float:
         return -0.5 * (truth * np.log(softmax(vectors @ weights))).sum() + (penalized * weights**2).sum() / 2
@@ -174,13 +176,19 @@ def test_logistic_coefficients_minimize_the_objective(spark, sample_dir, sample_
     assert np.abs(gradient).max() < 1e-4
 
     found = np.full(best.shape, np.nan)
-    for row in training.logistic_coefficients(spark, sample_dir).collect():
-        found[row.slot, sample_matrix.classes.index(row.coverage_status)] = row.coefficient
+    for row in training.logistic_coefficients(spark, data_dir).collect():
+        found[row.slot, matrix.classes.index(row.coverage_status)] = row.coefficient
         assert (row.slot == -1) == (row.feature_name == "(intercept)")
     assert objective(found) <= 1.001 * objective(best)
     assert "converged after" in caplog.text
 
 
+def test_a_faint_term_of_a_very_long_text_does_not_stall_the_solver(handmade_matrix):
+    examples = handmade_matrix.real_examples([FINAL])
+    assert min(value for row in examples.rows.collect() for value in row.slot_values) < 1e-3
+    assert Logistic(max_iterations=100).fit(examples, seed=42)[FINAL].model.summary.totalIterations < 100
+
+
 def test_cross_validation_scores_every_train_record_once(handmade_matrix):
     train = handmade_matrix.rows.where("subset = 'train'").collect()
     rows = studies.cross_validation(handmade_matrix, QUICK_CANDIDATES).collect()
