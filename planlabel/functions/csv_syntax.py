@@ -47,23 +47,24 @@ def decode(content: Column, encoding: Column) -> Column:
 
 
 def split_records(text: Column) -> Column:
-    """The text's records, each an array of cells that still have their quotes. Empty lines are skipped."""
+    """The text's records, each as it was written. Empty lines are skipped."""
+    return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")
 
-    def split_cells(line: Column) -> Column:
-        around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"))
-        return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
-    return F.transform(F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), ""), split_cells)
+def split_cells(record: Column) -> Column:
+    """A record's cells, which still have their quotes."""
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"))
+    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
 
 
 def ends_inside_quotes(records: Column) -> Column:
     """Whether a quote was never closed. Such a cell swallows the rest of the file, so it comes last."""
-    last_cell = F.try_element_at(F.try_element_at(records, F.lit(-1)), F.lit(-1))
+    last_cell = F.try_element_at(split_cells(F.try_element_at(records, F.lit(-1))), F.lit(-1))
     return or_empty(last_cell).rlike(_UNCLOSED_CELL)
 
 
 def unquote(cell: Column) -> Column:
-    """The value of a cell from ``split_records``."""
+    """The value of a cell from ``split_cells``."""
     inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
     trailing = F.regexp_extract(cell, _QUOTED_CELL, 2)
     return F.when(cell.startswith('"'), F.concat(inside, trailing)).otherwise(cell)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from planlabel.operators.candidates import winners, with_fold_summary
 from planlabel.operators.numbering import with_position
+from planlabel.operators.totals import with_group_counts
 from planlabel.runtime import for_each
 from planlabel.schema import TRAINING_CLASSES
 from planlabel.settings import DEFAULTS, TrainingSettings
@@ -52,10 +53,6 @@ def parent_key() -> Column:
     return F.expr("concat('run-', run_id)")
 
 
-def _stored(folder: VersionedFolder, table: str, schema: str) -> DataFrame:
-    return folder.read_all(table, schema) if folder.latest() else local_frame(folder.spark, [], schema)
-
-
 def _entries(**by_kind: Mapping[str, object]) -> Column:
     """An array of entries, from SQL expressions by kind and name."""
     entries = []
@@ -96,8 +93,8 @@ def _as_runs(fits: DataFrame, settings: TrainingSettings, class_count: int) -> D
         "entries": _entries(tag={"model_type": "model_name"}, metric=_CHILD_METRICS),
     }
     columns = [*parent, "run_id", "fit_id", "started_at"]
-    decided = fits.where("test_accuracy IS NOT NULL").select("run_id").distinct()
-    children = with_fold_summary(fits.join(decided, "run_id", "left_semi"))
+    counted = with_group_counts(fits, "run_id", ["fit_id"], tested_fits=F.isnotnull("test_accuracy"))
+    children = with_fold_summary(counted.where("tested_fits > 0"))
     return winners(fits).withColumns(parent).select(columns).union(children.withColumns(child).select(columns))
 
 
@@ -130,11 +127,11 @@ class RunTracker:
 
     def runs(self) -> DataFrame:
         """All stored parent and child runs."""
-        return _stored(self._folder, "runs", _RUNS)
+        return self._folder.read_all("runs", _RUNS)
 
     def entries(self) -> DataFrame:
         """All stored entries, each beside the ids and the scope of its run."""
-        tables = (_stored(self._folder, table, _ENTRIES) for table in _ENTRY_TABLES.values())
+        tables = (self._folder.read_all(table, _ENTRIES) for table in _ENTRY_TABLES.values())
         runs = self.runs().select("run_key", "run_id", "fit_id", "scope")
         return runs.join(reduce(DataFrame.union, tables), "run_key").drop("run_key")
 
@@ -171,7 +168,7 @@ class ModelRegistry:
         self._append(with_position(described, ["trained_at", "run_id"]).withColumns(added).drop("position"))
 
     def _rows(self) -> DataFrame:
-        return _stored(self._folder, DATA, _VERSIONS)
+        return self._folder.read_all(DATA, _VERSIONS)
 
     def _append(self, versions: DataFrame) -> None:
         all_columns = local_frame(self._folder.spark, [], _VERSIONS)

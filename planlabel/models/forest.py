@@ -1,12 +1,12 @@
 """Random forest, fitted by MLlib."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import classification
 
 from planlabel.models.classifier import MLLIB_OUTPUTS, Candidate, Classifier, MllibClassifier
 from planlabel.models.matrix import Examples
-from planlabel.runtime import for_each
 
 
 class RandomForestClassifier(MllibClassifier):
@@ -28,7 +28,7 @@ class Forest(Candidate):
     depth: int = 8
 
     def fit_trials(self, examples: Examples, seed: int) -> dict[int, Classifier]:
-        return for_each(examples.spark, lambda trial: self._fit(examples, trial, seed), examples.sizes)
+        return examples.for_each_trial(partial(self._fit, seed=seed))
 
     def _fit(self, examples: Examples, trial: int, seed: int) -> RandomForestClassifier:
         estimator = classification.RandomForestClassifier(

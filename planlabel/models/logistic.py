@@ -7,7 +7,6 @@ from pyspark.ml import classification
 
 from planlabel.models.classifier import MLLIB_OUTPUTS, Candidate, Classifier, MllibClassifier
 from planlabel.models.matrix import Examples
-from planlabel.runtime import for_each
 
 logger = logging.getLogger(__name__)
 
@@ -28,8 +27,7 @@ class Logistic(Candidate):
     tolerance: float = 1e-4
 
     def fit_trials(self, examples: Examples, seed: int) -> dict[int, Classifier]:
-        usable = examples.without_faint_slots()
-        return for_each(examples.spark, lambda trial: self._fit(usable, trial), examples.sizes)
+        return examples.without_faint_slots().for_each_trial(self._fit)
 
     def _fit(self, examples: Examples, trial: int) -> LogisticRegression:
         # MLlib averages the loss, where ``c`` weighs its sum.

@@ -5,7 +5,7 @@ validation, and the trial ``FINAL`` uses the whole train subset.
 """
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,7 @@ from planlabel.functions.vectors import ml_vector
 from planlabel.operators import smote
 from planlabel.operators.features import FeatureSpace
 from planlabel.operators.splits import with_split
-from planlabel.runtime import task_count, together
+from planlabel.runtime import for_each, task_count, together
 from planlabel.schema import CELLS, STATUS
 from planlabel.settings import DEFAULTS, TrainingSettings
 from planlabel.sources.scratch import materialize
@@ -25,6 +25,7 @@ from planlabel.sources.tables import collect_list_table
 FINAL = -1
 EXAMPLE_COLUMNS = ("trial", "label", "example_key", "slots", "slot_values")
 _FAINT_TOTAL = 0.02
+_TASKS_PER_CORE = 3
 
 
 def in_trials(rows: DataFrame, trials: Sequence[int]) -> DataFrame:
@@ -53,11 +54,19 @@ class Examples:
         """How many rows a trial is fitted on."""
         return sum(self.sizes[trial].values())
 
+    def for_each_trial[Result](self, fit: Callable[["Examples", int], Result]) -> dict[int, Result]:
+        """Fit as many trials side by side as keeps the cores busy. More would only crowd each other's caches."""
+        tasks = max(map(self._task_count, self.sizes))
+        at_once = max(1, _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism // tasks)
+        return for_each(self.spark, lambda trial: fit(self, trial), self.sizes, at_once)
+
+    def _task_count(self, trial: int) -> int:
+        return task_count(self.spark, self.count(trial), least_per_task=10_000, most_per_task=100_000)
+
     def of_trial(self, trial: int) -> DataFrame:
         """One trial's rows, in a layout that doesn't depend on how they were stored."""
-        tasks = task_count(self.spark, self.count(trial), least_per_task=10_000, most_per_task=250_000)
         rows = self.rows.where(f"trial = {trial}")
-        return rows.repartition(tasks, "example_key").sortWithinPartitions("example_key")
+        return rows.repartition(self._task_count(trial), "example_key").sortWithinPartitions("example_key")
 
     def without_faint_slots(self) -> "Examples":
         """Leave out of each trial the slots whose values add up to almost nothing.

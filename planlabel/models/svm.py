@@ -22,7 +22,6 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from planlabel.models.classifier import ArrayClassifier, Candidate, Classifier, SparseRows
 from planlabel.models.matrix import Examples
-from planlabel.runtime import for_each
 from planlabel.sources.scratch import ship_package
 
 # The intercept is the weight of a constant feature. A large constant leaves it almost unpenalized.
@@ -144,8 +143,7 @@ class KernelSvm(Candidate):
 
     def fit_trials(self, examples: Examples, seed: int) -> dict[int, Classifier]:
         ship_package(examples.spark)
-        usable = examples.without_faint_slots()
-        return for_each(examples.spark, lambda trial: self._fit(usable, trial), examples.sizes)
+        return examples.without_faint_slots().for_each_trial(self._fit)
 
     def _fit(self, examples: Examples, trial: int) -> KernelSvmClassifier:
         rows = examples.of_trial(trial).checkpoint()

@@ -1,5 +1,7 @@
 """Rule-based labelling. Every step works row by row, so it needs no shuffle and also runs on streams."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,14 @@ def _cells_of(codes: DataFrame) -> list[str]:
     return [cell for cell in CELLS if cell in codes.columns]
 
 
+@cache
+def _true_null(cell: str) -> Column:
+    return null_if_marker(cell)
+
+
 def with_true_nulls(codes: DataFrame) -> DataFrame:
     """Turn the null markers in a table's cells into nulls."""
-    return codes.withColumns({cell: null_if_marker(cell) for cell in _cells_of(codes)})
+    return codes.withColumns({cell: _true_null(cell) for cell in _cells_of(codes)})
 
 
 def missing_columns(codes: DataFrame) -> Column:
@@ -28,29 +35,36 @@ def missing_columns(codes: DataFrame) -> Column:
     return F.array_compact(F.array(*(F.when(F.isnull(cell), cell) for cell in _cells_of(codes))))
 
 
-def with_rulings(records: DataFrame, schemes: tuple[Scheme, ...], incomplete: Column) -> DataFrame:
+@cache
+def _rules(scheme: Scheme, acronym: str, incomplete: str) -> tuple[Column, Column]:
+    """A scheme's ``_class`` for the normalized ``_status``, and its ruling from both."""
+    status, status_class = F.col("_status"), F.col("_class")
+    reason = F.when(F.isnull(status), MISSING_STATUS)
+    if scheme.needs_every_cell:
+        reason = reason.when(F.expr(incomplete), MISSING_CELL)
+    reason = reason.when(F.isnull(status_class), UNRECOGNIZED_STATUS)
+    label = F.when(F.isnull(reason), scheme.apply_acronym(status_class, F.expr(acronym)))
+    return scheme.classify(status), once(record(status_class=status_class, label=label, reason=reason))
+
+
+def with_rulings(records: DataFrame, schemes: tuple[Scheme, ...], incomplete: str) -> DataFrame:
     """Add one struct per scheme, under the scheme's name, to records whose missing cells are null.
 
     Its ``status_class`` is what the status alone says and its ``label`` is the final class. For a row that
-    the scheme drops, ``label`` is null and ``reason`` says why. ``incomplete`` marks rows that lack a cell.
+    the scheme drops, ``label`` is null and ``reason`` says why. The SQL condition ``incomplete`` marks the
+    rows that lack a cell.
     """
-    acronym = F.col("acronym") if "acronym" in records.columns else F.lit("")
-    status, status_class = F.col("_status"), F.col("_class")
+    acronym = "acronym" if "acronym" in records.columns else "''"
     records = records.withColumn("_status", F.lower(trim(STATUS)))
     for scheme in schemes:
-        reason = F.when(F.isnull(status), MISSING_STATUS)
-        if scheme.needs_every_cell:
-            reason = reason.when(incomplete, MISSING_CELL)
-        reason = reason.when(F.isnull(status_class), UNRECOGNIZED_STATUS)
-        label = F.when(F.isnull(reason), scheme.apply_acronym(status_class, acronym))
-        ruling = record(status_class=status_class, label=label, reason=reason)
-        records = records.withColumn("_class", scheme.classify(status)).withColumn(scheme.name, once(ruling))
+        status_class, ruling = _rules(scheme, acronym, incomplete)
+        records = records.withColumn("_class", status_class).withColumn(scheme.name, ruling)
     return records.drop("_status", "_class")
 
 
 def apply_rules(codes: DataFrame, *schemes: Scheme) -> DataFrame:
     """``with_rulings`` for a table as people typed it. Cells that the table lacks don't count as missing."""
-    incomplete = F.expr(" OR ".join(f"{cell} IS NULL" for cell in _cells_of(codes)))
+    incomplete = " OR ".join(f"{cell} IS NULL" for cell in _cells_of(codes))
     return with_rulings(with_true_nulls(codes), schemes, incomplete)
 
 

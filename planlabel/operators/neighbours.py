@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from planlabel.functions.vectors import uniform
 from planlabel.operators.features import CATEGORY_KINDS
 from planlabel.operators.numbering import first_rows_per_group, with_position
+from planlabel.operators.totals import with_group_counts
 from planlabel.runtime import task_count
 from planlabel.sources.scratch import materialize, ship_package
 
@@ -87,16 +88,15 @@ def _group_members(distinct: DataFrame, wanted: int, tile_rows: int) -> DataFram
         shared = ["-1" if is_open[kind] else f"element_at(slots, {-1 - kind})" for kind in range(_CATEGORIES)]
         groups.append(f"named_struct('tier', {sum(is_open)}, 'group', array(pool, {', '.join(shared)}))")
     members = distinct.selectExpr(*_RECORD, "position = 1 AS first_copy", f"inline(array({', '.join(groups)}))")
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
 
     sufficient_tier = F.expr(f"if(size >= {wanted}, tier, {_CATEGORIES})")
     members = (
-        members.join(sizes, "group")
+        with_group_counts(members, "group", _RECORD, size=F.lit(True))
         .withColumn("reach", F.min(sufficient_tier).over(Window.partitionBy(*_RECORD)))
         .withColumn("searches", F.expr("first_copy AND (tier = reach OR tier < reach AND size > 1)"))
     )
-    searched = members.where("searches").groupBy("group").agg(F.count("*").alias("searchers"))
-    return members.join(searched, "group").selectExpr(
+    searched = with_group_counts(members, "group", _RECORD, searchers=F.col("searches")).where("searchers > 0")
+    return searched.selectExpr(
         *_RECORD,
         "group",
         "size",

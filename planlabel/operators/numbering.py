@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from planlabel.functions.common import ColumnOrName
+from planlabel.runtime import shuffle_partitions
 from planlabel.sources.scratch import materialize
 
 _STRETCHES_PER_PARTITION = 8
@@ -45,8 +46,7 @@ def with_shuffled_position(frame: DataFrame, key: str, within: Sequence[str], se
     The order depends only on the seed and the unique ``key``, never on how the rows are laid out. Its
     stretches are the leading bits of a hash, which are even by construction. Groups must not be null.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stretch_bits = (partitions * _STRETCHES_PER_PARTITION).bit_length()
+    stretch_bits = (shuffle_partitions(frame.sparkSession) * _STRETCHES_PER_PARTITION).bit_length()
     lot = F.xxhash64(F.lit(seed), key)
     stretch = [*within, "_stretch"]
     dealt = frame.withColumn("_stretch", F.shiftright(lot, 64 - stretch_bits))
@@ -92,3 +92,12 @@ def first_rows_per_group(
     """
     position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     return frame.withColumn("position", position).where(f"position <= {count}")
+
+
+def with_unique_ids(records: DataFrame, content: Sequence[str]) -> DataFrame:
+    """The records as they are if ``record_id`` tells them apart, and otherwise numbered anew, repeats kept."""
+    has_ids = "record_id" in records.columns
+    if has_ids and records.select(F.count("*") == F.count_distinct("record_id")).first()[0]:
+        return records
+    order = ["record_id", *content] if has_ids else content
+    return with_position(records, order).withColumn("record_id", F.col("position") + 1).drop("position")

@@ -1,8 +1,9 @@
-"""From delivered CSV files, one per row, to validated sheets and their records. Nothing here shuffles."""
+"""From delivered CSV files, one per row, to validated sheets and their records."""
 
 from collections.abc import Mapping
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from planlabel.functions import csv_syntax
@@ -13,6 +14,7 @@ from planlabel.operators import labelling
 from planlabel.schema import CELL_BY_HEADER, CELLS, STATUS
 
 ACCEPTED = "accepted"
+LARGE_FILE_BYTES = 16 << 20
 
 
 def decode(deliveries: DataFrame) -> DataFrame:
@@ -22,10 +24,21 @@ def decode(deliveries: DataFrame) -> DataFrame:
     return detected.withColumn("text", csv_syntax.decode(content, F.col("encoding")))
 
 
-def _verdict(lines: Column, names: Column) -> Column:
-    too_long = F.array_max(F.transform(lines, lambda cells: F.size(cells))) > F.size("header")
+def _header(aliases: Mapping[str, str]) -> Column:
+    def column_name(name: Column) -> Column:
+        known = F.try_element_at(constant(aliases, "map<string,string>"), name)
+        return F.when((name != "") & ~name.contains("Unnamed"), F.coalesce(known, name))
+
+    typed = F.transform(csv_syntax.split_cells(F.get("lines", 0)), lambda cell: trim(csv_syntax.unquote(cell)))
+    return F.transform(typed, column_name)
+
+
+@cache
+def _verdict() -> Column:
+    lines, names = F.col("lines"), F.array_compact("header")
+    widest = F.array_max(F.transform(lines, lambda line: F.size(csv_syntax.split_cells(line))))
     return (
-        F.when(csv_syntax.ends_inside_quotes(lines) | too_long, "malformed")
+        F.when(csv_syntax.ends_inside_quotes(lines) | (widest > F.size("header")), "malformed")
         .when(F.size(lines) == 0, "empty")
         .when(F.size(F.array_distinct(names)) < F.size(names), "duplicate_column")
         .when(~F.array_contains(names, STATUS), "no_status")
@@ -33,82 +46,109 @@ def _verdict(lines: Column, names: Column) -> Column:
     )
 
 
-def parse(deliveries: DataFrame, aliases: Mapping[str, str] = CELL_BY_HEADER) -> DataFrame:
-    """One sheet per delivery, with its ``encoding`` and its ``verdict``.
+@cache
+def _cells_by_name() -> Column:
+    values = F.transform(csv_syntax.split_cells(F.col("line")), csv_syntax.unquote)
+    entries = F.zip_with("header", values, lambda name, value: record(name=name, value=null_if_marker(value)))
+    return F.map_from_entries(F.filter(entries, lambda entry: F.isnotnull(entry["name"])))
 
-    ``header`` has a name for each position in a record, null for an unnamed column, and ``column_names``
-    has just the names. ``body`` holds the records' raw cells. All three are null if the file can't be read.
-    """
-
-    def column_name(name: Column) -> Column:
-        known = F.try_element_at(constant(aliases, "map<string,string>"), name)
-        return F.when((name != "") & ~name.contains("Unnamed"), F.coalesce(known, name))
 
-    lines = F.col("lines")
-    typed_names = F.transform(F.get(lines, 0), lambda cell: trim(csv_syntax.unquote(cell)))
-    readable = ~F.col("verdict").isin("malformed", "empty")
+@cache
+def _record_columns() -> tuple[Column, ...]:
     return (
-        decode(deliveries)
-        .withColumn("lines", once(csv_syntax.split_records(F.col("text"))))
-        .withColumn("header", F.transform(typed_names, column_name))
-        .withColumn("verdict", once(_verdict(lines, F.array_compact("header"))))
-        .select(
-            *deliveries.columns,
-            "encoding",
-            "verdict",
-            F.when(readable, F.col("header")).alias("header"),
-            F.when(readable, F.array_compact("header")).alias("column_names"),
-            once(F.when(readable, F.slice(lines, 2, F.size(lines)))).alias("body"),
-        )
-    )
-
-
-def validation_summary(sheets: DataFrame) -> DataFrame:
-    """Each sheet's verdict, with what is known of its columns and records."""
-    return sheets.selectExpr(
-        "file_id",
-        "verdict",
-        "column_names",
-        "array_size(header) - array_size(column_names) AS unnamed_columns",
-        "array_contains(column_names, 'acronym') AS has_acronym",
-        "bigint(array_size(body)) AS records",
+        F.col("file_id"),
+        F.expr("index + 1L AS row_no"),
+        *(F.try_element_at("cells", F.lit(cell)).alias(cell) for cell in CELLS),
+        F.map_filter("cells", lambda name, _: ~name.isin(*CELLS)).alias("extra"),
+        F.col("column_names"),
+        F.map_keys(F.map_filter("cells", lambda _, value: F.isnull(value))).alias("missing_columns"),
     )
 
 
-def refused(sheets: DataFrame) -> DataFrame:
-    """The unusable deliveries as they came, with their verdict and the columns they do have."""
-    return sheets.where(F.col("verdict") != ACCEPTED).drop("header", "body")
-
-
-def accepted(sheets: DataFrame) -> DataFrame:
-    """The sheets that can be read and have exactly one status column."""
-    return sheets.where(F.col("verdict") == ACCEPTED)
+class Sheets:
+    """Deliveries (``file_id``, ``byte_count``, ``content``) read as CSV sheets.
 
+    ``frame`` has one row per file with its ``encoding``, its ``verdict`` and its ``lines``. ``header`` has a
+    name for each position in a record, null for an unnamed column. ``column_names`` has just the names, and
+    is null for a file that can't be read.
+    """
 
-def records(sheets: DataFrame, keep_empty_sheets: bool = False) -> DataFrame:
-    """The records of the accepted sheets in a common schema, numbered from 1 within each file.
+    def __init__(self, deliveries: DataFrame, aliases: Mapping[str, str] = CELL_BY_HEADER) -> None:
+        self._deliveries = deliveries
+        self.frame = (
+            decode(deliveries)
+            .withColumn("lines", once(csv_syntax.split_records(F.col("text"))))
+            .withColumn("header", _header(aliases))
+            .withColumn("verdict", once(_verdict()))
+            .withColumn("column_names", F.expr("if(verdict IN ('malformed', 'empty'), NULL, array_compact(header))"))
+            .drop("text")
+        )
 
-    A cell is null if it is a null marker, was cut off, or belongs to a column that the file lacks.
-    ``extra`` maps the other named columns to their cells, and ``missing_columns`` names the null cells of
-    the file's own columns. With ``keep_empty_sheets``, a sheet without records gives a null ``row_no``.
-    """
-    explode = F.posexplode_outer if keep_empty_sheets else F.posexplode
-    entries = F.zip_with("header", "raw", lambda name, cell: record(name=name, value=null_if_marker(cell)))
-    cells = F.map_from_entries(F.filter(entries, lambda entry: F.isnotnull(entry["name"])))
-    return (
-        accepted(sheets)
-        .select("file_id", "header", "column_names", explode("body").alias("index", "raw"))
-        .withColumn("raw", F.transform("raw", csv_syntax.unquote))
-        .withColumn("cells", cells)
-        .select(
+    def summary(self) -> DataFrame:
+        """Each file's encoding and verdict, with what is known of its columns and records."""
+        return self.frame.selectExpr(
             "file_id",
-            F.expr("index + 1L AS row_no"),
-            *(F.try_element_at("cells", F.lit(cell)).alias(cell) for cell in CELLS),
-            F.map_filter("cells", lambda name, _: ~name.isin(*CELLS)).alias("extra"),
+            "encoding",
+            "verdict",
             "column_names",
-            F.map_keys(F.map_filter("cells", lambda _, value: F.isnull(value))).alias("missing_columns"),
+            "array_size(header) - array_size(column_names) AS unnamed_columns",
+            "array_contains(column_names, 'acronym') AS has_acronym",
+            "if(column_names IS NULL, NULL, size(lines) - 1L) AS records",
         )
-    )
+
+    def refused(self) -> DataFrame:
+        """The unusable deliveries as they came, with their verdict and the columns they do have."""
+        return self.frame.where(f"verdict != '{ACCEPTED}'").drop("lines", "header")
+
+    def records(self, keep_empty_sheets: bool = False) -> DataFrame:
+        """The records of the accepted sheets in a common schema, numbered from 1 within each file.
+
+        A cell is null if it is a null marker, was cut off, or belongs to a column that the file lacks.
+        ``extra`` maps the other named columns to their cells, and ``missing_columns`` names the null cells of
+        the file's own columns. With ``keep_empty_sheets``, a sheet without records gives a null ``row_no``.
+
+        Only the search for the ends of its records ties a file to one task. If any file is large, the records
+        are dealt out before the rest of the work. Otherwise nothing is shuffled.
+        """
+        explode = F.posexplode_outer if keep_empty_sheets else F.posexplode
+        body = explode(F.expr("slice(lines, 2, size(lines))")).alias("index", "line")
+        lines = self.frame.where(f"verdict = '{ACCEPTED}'").select("file_id", "header", "column_names", body)
+        if self._deliveries.where(f"byte_count > {LARGE_FILE_BYTES}").count():
+            lines = lines.repartition("file_id", "index")
+        return lines.withColumn("cells", _cells_by_name()).select(*_record_columns())
+
+    def null_profile(self) -> DataFrame:
+        """Per accepted sheet and named column, how many of its cells are missing."""
+        is_missing = F.expr("row_no IS NOT NULL AND array_contains(missing_columns, column_name)")
+        return (
+            self.records(keep_empty_sheets=True)
+            .withColumn("column_name", F.explode_outer("column_names"))
+            .groupBy("file_id", "column_name")
+            .agg(F.count("row_no").alias("records"), F.count_if(is_missing).alias("null_cells"))
+            .withColumn("file_null_cells", F.sum("null_cells").over(Window.partitionBy("file_id")))
+        )
+
+    def retention(self) -> DataFrame:
+        """Per accepted sheet and scheme, how many records there were and how many are kept."""
+        kept = [record(job=F.lit(each.name), rows_after=F.count(f"{each.name}.label")) for each in SCHEMES]
+        return (
+            apply_rules(self.records(keep_empty_sheets=True), *SCHEMES)
+            .groupBy("file_id")
+            .agg(F.count("row_no").alias("rows_before"), F.array(*kept).alias("kept"))
+            .select("file_id", "rows_before", F.inline("kept"))
+            .select(
+                "file_id",
+                "job",
+                "rows_before",
+                F.expr("rows_before - rows_after AS rows_removed"),
+                "rows_after",
+                percent("rows_after", "rows_before").alias("retention_percent"),
+            )
+        )
+
+    def labelled(self, scheme: Scheme) -> DataFrame:
+        """The records that a scheme keeps, with its label as their status."""
+        return kept_records(apply_rules(self.records(), scheme), scheme)
 
 
 def apply_rules(sheet_records: DataFrame, *schemes: Scheme) -> DataFrame:
@@ -117,52 +157,11 @@ def apply_rules(sheet_records: DataFrame, *schemes: Scheme) -> DataFrame:
 
 
 def kept_records(ruled: DataFrame, scheme: Scheme) -> DataFrame:
-    """The records that a scheme keeps. Those of a file without an acronym column keep a null acronym."""
+    """The ruled records that a scheme keeps. Those of a file without an acronym column keep a null acronym."""
     acronym = F.when(F.array_contains("column_names", "acronym"), F.col("acronym"))
     return labelling.kept_rows(ruled, scheme).withColumn("acronym", acronym).drop("missing_columns")
 
 
-def null_profile(sheets: DataFrame) -> DataFrame:
-    """Per accepted sheet and named column, how many of its cells are missing."""
-
-    def missing_cells(name: Column, position: Column) -> Column:
-        values = F.transform("body", lambda cells: csv_syntax.unquote(F.get(cells, position)))
-        missing = F.filter(values, lambda value: F.isnull(null_if_marker(value)))
-        return F.when(F.isnotnull(name), record(column_name=name, null_cells=F.size(missing).cast("bigint")))
-
-    return (
-        accepted(sheets)
-        .withColumn("profile", once(F.array_compact(F.transform("header", missing_cells))))
-        .selectExpr(
-            "file_id",
-            "profile",
-            "bigint(size(body)) AS records",
-            "aggregate(profile.null_cells, 0L, (total, cells) -> total + cells) AS file_null_cells",
-        )
-        .select("*", F.inline("profile"))
-        .select("file_id", "column_name", "records", "null_cells", "file_null_cells")
-    )
-
-
-def retention(sheets: DataFrame) -> DataFrame:
-    """Per accepted sheet and scheme, how many records there were and how many are kept."""
-    kept = [record(job=F.lit(each.name), rows_after=F.count(f"{each.name}.label")) for each in SCHEMES]
-    return (
-        apply_rules(records(sheets, keep_empty_sheets=True), *SCHEMES)
-        .groupBy("file_id")
-        .agg(F.count("row_no").alias("rows_before"), F.array(*kept).alias("kept"))
-        .select("file_id", "rows_before", F.inline("kept"))
-        .select(
-            "file_id",
-            "job",
-            "rows_before",
-            F.expr("rows_before - rows_after AS rows_removed"),
-            "rows_after",
-            percent("rows_after", "rows_before").alias("retention_percent"),
-        )
-    )
-
-
 def labelling_report(ruled: DataFrame, scheme: Scheme) -> DataFrame:
     """Everything worth knowing about one scheme's pass over sheet records, from a single aggregation.
 

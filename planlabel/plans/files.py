@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from planlabel.functions.statuses import AUGMENT, CLEAN, Scheme
 from planlabel.jobs import files
-from planlabel.operators import sheets
+from planlabel.operators.sheets import Sheets, decode
 from planlabel.schema import CELLS
 from planlabel.sources.deliveries import read_deliveries
 from planlabel.sources.scratch import scratch_folder
 from planlabel.sources.tables import read_table, table_path
 
 
-def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sheets.parse(read_deliveries(spark, table_path(data_dir, "code_files")))
+def _sheets(spark: SparkSession, data_dir: str) -> Sheets:
+    return Sheets(read_deliveries(spark, table_path(data_dir, "code_files")))
 
 
 def _labelled(spark: SparkSession, data_dir: str, scheme: Scheme) -> DataFrame:
@@ -22,14 +22,15 @@ def _labelled(spark: SparkSession, data_dir: str, scheme: Scheme) -> DataFrame:
 
 def decode_code_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's encoding and its text, decoded without loss."""
-    return sheets.decode(read_table(spark, data_dir, "code_files")).selectExpr(
+    return decode(read_table(spark, data_dir, "code_files")).selectExpr(
         "file_id", "encoding", "bigint(length(content)) AS byte_count", "bigint(length(text)) AS char_count", "text"
     )
 
 
 def validate_code_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file is a usable sheet, and if not, why. Refused files are quarantined."""
-    return files.validate_files(spark, table_path(data_dir, "code_files"), scratch_folder(spark, "quarantine"))
+    verdicts = files.validate_files(spark, table_path(data_dir, "code_files"), scratch_folder(spark, "quarantine"))
+    return verdicts.drop("encoding")
 
 
 def read_code_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +41,12 @@ def read_code_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing cells per column of each usable sheet."""
-    return sheets.null_profile(_sheets(spark, data_dir))
+    return _sheets(spark, data_dir).null_profile()
 
 
 def file_retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each sheet's records the cleaner and the augmenter keep."""
-    return sheets.retention(_sheets(spark, data_dir))
+    return _sheets(spark, data_dir).retention()
 
 
 def clean_code_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _MOST_ACTIONS_AT_ONCE = 16
-_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def session_builder(app_name: str = "planlabel") -> SparkSession.Builder:
@@ -22,23 +21,26 @@ def session_builder(app_name: str = "planlabel") -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE_STORE)
-        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 
-def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions at once, so that one's last tasks don't leave the cluster idle."""
-    with ThreadPoolExecutor(_MOST_ACTIONS_AT_ONCE) as pool:
+def together(spark: SparkSession, *actions: Callable[[], object], at_once: int = _MOST_ACTIONS_AT_ONCE) -> list:
+    """Run independent Spark actions side by side, so that one's last tasks don't leave the cluster idle."""
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 
-def for_each(spark: SparkSession, action: Callable, keys: Iterable) -> dict:
-    """Run ``action`` on all ``keys`` at once and return its results by key."""
+def for_each(spark: SparkSession, action: Callable, keys: Iterable, at_once: int = _MOST_ACTIONS_AT_ONCE) -> dict:
+    """Run ``action`` on all ``keys`` side by side and return its results by key."""
     keys = list(keys)
-    return dict(zip(keys, together(spark, *(partial(action, key) for key in keys)), strict=True))
+    return dict(zip(keys, together(spark, *(partial(action, key) for key in keys), at_once=at_once), strict=True))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def task_count(spark: SparkSession, size: int, least_per_task: int, most_per_task: int) -> int:

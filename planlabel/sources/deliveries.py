@@ -5,9 +5,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planlabel.operators import sheets
 from planlabel.operators.columns import normalize_columns
 from planlabel.operators.numbering import with_position
+from planlabel.operators.sheets import ACCEPTED, Sheets
 from planlabel.schema import CELLS
 from planlabel.sources import filesystem
 from planlabel.sources.tables import local_frame, spread
@@ -34,26 +34,27 @@ def as_deliveries(files: DataFrame) -> DataFrame:
     """
     name = F.substring_index("path", "/", -1)
     number = F.regexp_extract(name, r"^(\d+)(?:__|\.(?i:csv)$)", 1).try_cast("bigint")
-    file_id = F.coalesce(number, F.xxhash64("path"))
-    return files.select(file_id.alias("file_id"), name.alias("file_name"), "content")
+    file_id = F.coalesce(number, F.xxhash64("path")).alias("file_id")
+    return files.select(file_id, name.alias("file_name"), F.col("length").alias("byte_count"), "content")
 
 
 def zero_byte_deliveries(files: DataFrame) -> DataFrame:
     """The deliveries without any content, which Spark lists for ``csv_files`` but leaves out of the scan."""
     paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()]
     unscanned = local_frame(files.sparkSession, paths, "path string").join(files, "path", "left_anti")
-    return as_deliveries(unscanned.withColumn("content", F.lit(b"")))
+    return as_deliveries(unscanned.withColumns({"length": F.lit(0), "content": F.lit(b"")}))
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """One row per delivered file, with ``file_id``, ``file_name`` and its bytes in ``content``.
+    """One row per delivered file, with ``file_id``, ``file_name``, ``byte_count`` and ``content``.
 
-    ``path`` is a CSV file, a folder of them, or a Parquet archive with these three columns. An absent path
-    raises ``FileNotFoundError``.
+    ``path`` is a CSV file, a folder of them, or a Parquet archive shaped like the ``code_files`` table. An
+    absent path raises ``FileNotFoundError``.
     """
     path = resolve_input(spark, path)
     if not _holds_csv(spark, path):
-        return spread(spark.read.parquet(path).select("file_id", "file_name", "content"), path)
+        archive = spark.read.parquet(path)
+        return spread(archive.selectExpr("file_id", "file_name", "length(content) AS byte_count", "content"), path)
     files = csv_files(spark, path)
     return as_deliveries(files).unionByName(zero_byte_deliveries(files))
 
@@ -70,16 +71,16 @@ def read_codes(spark: SparkSession, path: str) -> DataFrame:
         return normalize_columns(spark.read.parquet(path))
 
     deliveries = as_deliveries(csv_files(spark, path))
-    parsed = sheets.parse(deliveries)
-    problem = F.when(F.col("verdict") != sheets.ACCEPTED, F.struct("file_name", "verdict", "column_names"))
-    refused, all_numbered = parsed.agg(
+    sheets = Sheets(deliveries)
+    problem = F.when(F.col("verdict") != ACCEPTED, F.struct("file_name", "verdict", "column_names"))
+    refused, all_numbered = sheets.frame.agg(
         F.min(problem), F.bool_and(F.array_contains("column_names", "record_id"))
     ).first()
     if refused:
         name, verdict, columns = refused
         raise ValueError(f"{name} is unusable: {verdict}. Available columns: {columns}")
 
-    records = sheets.records(parsed)
+    records = sheets.records()
     if all_numbered:
         return records.selectExpr("bigint(extra['record_id']) AS record_id", *CELLS)
     named = records.join(deliveries.select("file_id", "file_name"), "file_id")

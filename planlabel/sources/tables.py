@@ -95,8 +95,8 @@ def read_stop_words(spark: SparkSession, path: str) -> list[str]:
     return sorted(row.word for row in collect_list_table(words, "stop words"))
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str) -> DataFrame:
+def local_frame(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: StructType | str) -> DataFrame:
     """A frame of a few tuples or dicts, absent keys being null. Reading it starts no Python workers."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

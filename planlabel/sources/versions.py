@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from planlabel.sources import filesystem
+from planlabel.sources.tables import local_frame
 
 DATA = "data"
 _MARKER = "_FINISHED"
@@ -70,19 +71,21 @@ class VersionedFolder:
         return stored
 
     def read_latest(self, table: str = DATA, schema: StructType | str | None = None) -> DataFrame:
-        """A table that each version replaces."""
+        """A table that each version replaces. With a ``schema``, it is empty until the first is published."""
         latest = self.latest()
         return self._read([latest] if latest else [], table, schema)
 
     def read_all(self, table: str = DATA, schema: StructType | str | None = None) -> DataFrame:
-        """A table that each version adds to."""
+        """A table that each version adds to. With a ``schema``, it is empty until the first is published."""
         return self._read(list(self._finished()), table, schema)
 
     def _read(self, folders: list[str], table: str, schema: StructType | str | None) -> DataFrame:
-        if not folders:
+        paths = [f"{folder}/{table}" for folder in folders]
+        if schema is not None:
+            return self.spark.read.schema(schema).parquet(*paths) if paths else local_frame(self.spark, [], schema)
+        if not paths:
             raise FileNotFoundError(f"Nothing has been published in {self.path}")
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*(f"{folder}/{table}" for folder in folders))
+        return self.spark.read.parquet(*paths)
 
     def _finished(self) -> Iterator[str]:
         newest_first = sorted(self._numbers(), reverse=True)

@@ -26,7 +26,8 @@ def _keep_stored(
     def replace_table(so_far: DataFrame, _increment: int) -> None:
         table.write_snapshot(finish(so_far))
 
-    return start(totals.writeStream.outputMode("complete").foreachBatch(replace_table), output_path, interval)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(replace_table)
+    return start(totals.sparkSession, writer, output_path, interval)
 
 
 def stored_figures(spark: SparkSession, output_path: str) -> DataFrame:

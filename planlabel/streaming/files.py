@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from planlabel.functions.statuses import CLEAN
-from planlabel.operators import sheets
-from planlabel.runtime import together
+from planlabel.operators.sheets import ACCEPTED, Sheets
+from planlabel.runtime import task_count, together
 from planlabel.sources.deliveries import CSV_FILE_OPTIONS, as_deliveries, csv_files, zero_byte_deliveries
 from planlabel.sources.versions import DATA, VersionedFolder
 from planlabel.streaming.landing import FILES_PER_INCREMENT, start
@@ -39,40 +39,36 @@ def clean_stream(
         if increments.latest_note() == str(number):
             return
         # A zero-byte file starts an increment like any other, but never shows up in its rows.
-        blank = zero_byte_deliveries(csv_files(session, landing_path))
-        if increments.latest():
-            blank = blank.join(ledger(session, output_path).where("verdict = 'empty'"), "file_id", "left_anti")
-        with increments.publish(note=str(number)) as folder:
-            _store_increment(as_deliveries(files).unionByName(blank), folder)
+        entered = ledger(session, output_path).where("verdict = 'empty'")
+        blank = zero_byte_deliveries(csv_files(session, landing_path)).join(entered, "file_id", "left_anti")
+        # The many small files are opened once, and packed into as many tasks as their bytes call for.
+        deliveries = as_deliveries(files).unionByName(blank)
+        tasks = task_count(session, files.agg(F.sum("length")).first()[0] or 0, 512 << 10, 64 << 20)
+        packed = deliveries.repartition(tasks, "file_id").persist()
+        try:
+            with increments.publish(note=str(number)) as folder:
+                _store_increment(packed, folder)
+        finally:
+            packed.unpersist()
 
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
     arrivals = reader.options(**CSV_FILE_OPTIONS, maxFilesPerTrigger=files_per_increment).load(landing_path)
-    return start(arrivals.writeStream.foreachBatch(handle), output_path, interval)
+    return start(spark, arrivals.writeStream.foreachBatch(handle), output_path, interval)
 
 
 def _store_increment(deliveries: DataFrame, folder: str) -> None:
     spark = deliveries.sparkSession
-    parsed = sheets.parse(deliveries).persist()
-    try:
-        sheets.kept_records(sheets.apply_rules(sheets.records(parsed), CLEAN), CLEAN).write.parquet(f"{folder}/{DATA}")
-        stored = spark.read.schema("file_id bigint").parquet(f"{folder}/{DATA}")
-        together(
-            spark,
-            lambda: _ledger_entries(parsed, stored).write.parquet(f"{folder}/ledger"),
-            lambda: sheets.refused(parsed).write.parquet(f"{folder}/refused"),
-        )
-    finally:
-        parsed.unpersist()
-
-
-def _ledger_entries(parsed: DataFrame, stored: DataFrame) -> DataFrame:
-    records = F.when(F.col("verdict") == sheets.ACCEPTED, F.size("body")).otherwise(0)
-    written = F.coalesce("count", F.lit(0))
-    return (
-        parsed.select("file_id", "encoding", "verdict", records.alias("records"))
-        .join(stored.groupBy("file_id").count(), "file_id", "left")
-        .withColumns({"rows_written": written, "rows_dropped": F.col("records") - written})
-        .drop("records", "count")
+    sheets = Sheets(deliveries)
+    together(
+        spark,
+        lambda: sheets.labelled(CLEAN).write.parquet(f"{folder}/{DATA}"),
+        lambda: sheets.refused().write.parquet(f"{folder}/refused"),
+    )
+    stored = spark.read.schema("file_id bigint").parquet(f"{folder}/{DATA}").groupBy("file_id").count()
+    entries = sheets.summary().join(stored, "file_id", "left").fillna(0, "count")
+    dropped = f"if(verdict = '{ACCEPTED}', records - count, 0) AS rows_dropped"
+    entries.selectExpr("file_id", "encoding", "verdict", "count AS rows_written", dropped).write.parquet(
+        f"{folder}/ledger"
     )
 
 

@@ -1,11 +1,15 @@
 """Reading a landing folder as a stream, and starting the query that drains it."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from planlabel.sources.tables import SCHEMAS
 
 FILES_PER_INCREMENT = 1000
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_landing(
@@ -15,10 +19,33 @@ def read_landing(
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_increment).parquet(folder)
 
 
-def start(writer: DataStreamWriter, output_path: str, interval: str | None) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, output_path: str, interval: str | None) -> StreamingQuery:
     """Start a query that keeps its progress in its output folder, and so goes on from there after a stop.
 
     With an ``interval`` such as ``"1 minute"`` it keeps running. Without, it ends once it has caught up.
     """
     timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", f"{output_path}/progress").start()
+    with _stream_defaults(spark):
+        return timed.option("checkpointLocation", f"{output_path}/progress").start()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings that a query copies when it starts, for those that the session hasn't chosen itself.
+
+    RocksDB lets state outgrow the executors' memory. And without a limit, Spark looks up the files of an
+    increment with one task per file.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+    }
+    unchosen = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unchosen:
+            spark.conf.unset(name)

@@ -2,7 +2,7 @@
 
 Kept and quarantined rows go to one Parquet sink, partitioned by ``outcome``, so both commit together. A
 redelivery may come any time later, so ids are remembered without a watermark. The state grows with the
-number of records, which is what the RocksDB state store of ``session_builder`` is for.
+number of records, so it is kept in RocksDB.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +27,7 @@ _ANSWERS = f"{SCHEMAS['score_requests']}, model_version bigint, prediction strin
 def _store(rows: DataFrame, is_kept: Column, output_path: str, interval: str | None) -> StreamingQuery:
     routed = rows.withColumn("outcome", F.when(is_kept, KEPT).otherwise(QUARANTINED))
     writer = routed.writeStream.format("parquet").partitionBy("outcome").option("path", f"{output_path}/rows")
-    return start(writer, output_path, interval)
+    return start(rows.sparkSession, writer, output_path, interval)
 
 
 def _stored(spark: SparkSession, output_path: str, schema: str, outcome: str) -> DataFrame:

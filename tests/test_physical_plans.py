@@ -9,7 +9,8 @@ from planlabel.functions.statuses import CLEAN
 from planlabel.models.saved import load_model
 from planlabel.operators import labelling, sheets
 from planlabel.plans import features, metrics, profiles, runs, scoring, scoring_sql
-from planlabel.sources.tables import read_table
+from planlabel.sources.deliveries import read_deliveries
+from planlabel.sources.tables import read_table, table_path
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -34,12 +35,18 @@ def test_labelling_needs_no_shuffle_and_reads_each_status_once(spark, handmade_d
     assert plan.count("lower(") == 1
 
 
-def test_files_are_split_into_records_once_and_without_a_shuffle(spark, handmade_dir, plan_of):
-    parsed = sheets.parse(read_table(spark, handmade_dir, "code_files"))
-    plan = plan_of(sheets.kept_records(sheets.apply_rules(sheets.records(parsed), CLEAN), CLEAN))
+def test_files_are_split_into_records_once_and_shuffled_only_if_large(spark, handmade_dir, plan_of, monkeypatch):
+    delivered = sheets.Sheets(read_deliveries(spark, table_path(handmade_dir, "code_files")))
+    in_place = delivered.labelled(CLEAN)
+    plan = plan_of(in_place)
     assert shuffles(plan) == 0 and "Python" not in plan
     assert plan.count("array_remove(") == 1
 
+    monkeypatch.setattr(sheets, "LARGE_FILE_BYTES", 100)
+    dealt_out = delivered.labelled(CLEAN)
+    assert shuffles(plan_of(dealt_out)) == 1
+    assert_same_rows(dealt_out, in_place)
+
 
 def test_scoring_stays_in_the_jvm_and_tokenizes_once(spark, handmade_dir, plan_of):
     plan = plan_of(load_model(spark, handmade_dir).predict(read_table(spark, handmade_dir, "score_requests")))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from planlabel.models.matrix import FINAL
 from planlabel.operators import smote
 from planlabel.operators.neighbours import nearest_neighbours
-from planlabel.operators.numbering import with_position
+from planlabel.operators.numbering import with_position, with_unique_ids
 from planlabel.operators.splits import with_split
+from planlabel.operators.totals import with_group_counts
 from planlabel.plans import sampling
 from planlabel.settings import DEFAULTS, TrainingSettings
 from planlabel.sources.tables import local_frame
@@ -39,6 +40,23 @@ def test_positions_run_on_across_partitions(spark):
         assert [position for _, position in sorted(own)] == list(range(len(own)))
 
 
+def test_a_hot_group_gets_its_counts_without_meeting_in_one_task(spark):
+    session = with_partitions(spark, 16)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = session.range(3000).selectExpr("id", "greatest(id, 1999) AS team")
+    counted = with_group_counts(rows, "team", ["id"], low=F.col("id") < 500)
+    counted = counted.select("*", F.spark_partition_id()).collect()
+    assert Counter(row.low for row in counted) == {500: 2000, 0: 1000}
+    assert max(Counter(row[-1] for row in counted).values()) < 1000
+
+
+def test_only_records_without_unique_ids_are_numbered_anew(spark):
+    records = local_frame(spark, [(9, "a"), (4, "b"), (9, "a")], "record_id bigint, text string")
+    assert sorted(with_unique_ids(records.distinct(), ["text"]).collect()) == [(4, "b"), (9, "a")]
+    assert sorted(with_unique_ids(records, ["text"]).collect()) == [(1, "b"), (2, "a"), (3, "a")]
+    assert sorted(with_unique_ids(records.drop("record_id"), ["text"]).collect()) == [("a", 1), ("a", 2), ("b", 3)]
+
+
 def test_every_class_size_gets_an_exact_split_and_even_folds(spark):
     sizes = [1, 2, 3, 4, 7, 8, 12, 13, 1001]
     rows = [(size * 10_000 + number, size) for size in sizes for number in range(size)]

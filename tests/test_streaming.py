@@ -60,7 +60,8 @@ def test_each_request_is_answered_or_refused_once(spark, handmade_dir, replay):
     output = replay("score_requests", lambda requests, path: records.score_stream(model, requests, path))
     scored = scoring_sql.scored(scoring_sql.SCORABLE_REQUESTS)
     columns = "request_id, requested_at, model.model_version, prediction, round(probability, 4) AS probability"
-    assert_same_rows(records.answers(spark, output), run_sql(f"SELECT DISTINCT {columns} FROM ({scored})", handmade_dir))
+    expected = run_sql(f"SELECT DISTINCT {columns} FROM ({scored})", handmade_dir)
+    assert_same_rows(records.answers(spark, output), expected)
     refused = {request for request in handmade.score_requests() if request[3] is None}
     assert_same_rows(records.refused_requests(spark, output).collect(), refused)
 

@@ -128,7 +128,7 @@ def test_the_chain_goes_on_from_the_saved_model(spark, sample_dir, tmp_path, mon
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(chain, "load_model", stop)
         run()
-    monkeypatch.setattr(chain.sheets, "records", stop)
+    monkeypatch.setattr(chain.Sheets, "records", stop)
     monkeypatch.setattr(Contest, "run", stop)
     rows = run().collect()
 
