@@ -93,7 +93,7 @@ def _as_runs(fits: DataFrame, settings: TrainingSettings, class_count: int) -> D
         "entries": _entries(tag={"model_type": "model_name"}, metric=_CHILD_METRICS),
     }
     columns = [*parent, "run_id", "fit_id", "started_at"]
-    counted = with_group_counts(fits, "run_id", ["fit_id"], tested_fits=F.isnotnull("test_accuracy"))
+    counted = with_group_counts(fits, ["run_id"], "fit_id", tested_fits=F.isnotnull("test_accuracy"))
     children = with_fold_summary(counted.where("tested_fits > 0"))
     return winners(fits).withColumns(parent).select(columns).union(children.withColumns(child).select(columns))
 

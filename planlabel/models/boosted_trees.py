@@ -1,0 +1,92 @@
+"""The trees that gradient boosting grows, and sending sparse rows through them."""
+
+import itertools
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+
+from planlabel.models.classifier import ArrayClassifier, SparseRows
+
+# A split sends a row right if a slot's value exceeds one of these. Feature values lie in [0, 1], and most
+# TF-IDF weights are small. Splits are numbered ``slot * len(THRESHOLDS) + index of the threshold``.
+THRESHOLDS = (0.0, 0.125, 0.25, 0.5)
+NO_SPLIT = -1
+
+
+@dataclass(frozen=True)
+class SplitIndex:
+    """A batch's entries, filed under the highest split of their slot that sends them right.
+
+    The rows filed under ``splits[i]`` are ``rows[starts[i] : starts[i + 1]]``.
+    """
+
+    row_count: int
+    splits: np.ndarray
+    starts: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def of(cls, batch: SparseRows) -> Self:
+        """Index a batch of vectors."""
+        highest = batch.slots.astype(np.int64) * len(THRESHOLDS) + np.searchsorted(THRESHOLDS, batch.values) - 1
+        filed, rows = np.divmod(np.sort(highest * batch.count + batch.rows), batch.count)
+        starts = np.flatnonzero(np.diff(filed, prepend=NO_SPLIT))
+        return cls(batch.count, filed[starts], np.r_[starts, len(filed)], rows.astype(np.min_scalar_type(batch.count)))
+
+    def places(self, tree: np.ndarray, level: int) -> np.ndarray:
+        """Each row's node on a level, counted from the left. ``tree`` lists its splits level by level."""
+        next_slots = (tree // len(THRESHOLDS) + 1) * len(THRESHOLDS)
+        firsts, ends = self.starts[np.searchsorted(self.splits, [tree, next_slots])].tolist()
+        places = np.zeros(self.row_count, np.uint8)
+        for width in (2**depth for depth in range(level)):
+            places *= 2
+            for place, node in enumerate(range(width - 1, 2 * width - 1)):
+                if firsts[node] < ends[node]:
+                    exceeding = self.rows[firsts[node] : ends[node]]
+                    places[exceeding[places.take(exceeding) == 2 * place]] = 2 * place + 1
+        return places
+
+
+def softmax(scores: np.ndarray) -> np.ndarray:
+    """Probabilities from scores by class and row."""
+    odds = np.exp(scores - scores.max(axis=0))
+    return odds / odds.sum(axis=0)
+
+
+@dataclass(frozen=True)
+class GradientBoostingClassifier(ArrayClassifier):
+    """Trees by stage and class: their ``splits``, each split's ``gains`` and the ``leaves``' values."""
+
+    log_priors: np.ndarray
+    splits: np.ndarray
+    gains: np.ndarray
+    leaves: np.ndarray
+
+    @classmethod
+    def unfitted(cls, class_sizes: np.ndarray, stages: int, depth: int) -> Self:
+        """Trees that split nothing and add nothing to the classes' shares."""
+        inner = (stages, len(class_sizes), 2**depth - 1)
+        return cls(
+            log_priors=np.log(np.maximum(class_sizes / class_sizes.sum(), 1e-15)),
+            splits=np.full(inner, NO_SPLIT),
+            gains=np.zeros(inner, np.float32),
+            leaves=np.zeros((stages, len(class_sizes), 2**depth)),
+        )
+
+    def probabilities(self, batch: SparseRows) -> np.ndarray:
+        return softmax(self.scores(SplitIndex.of(batch), range(len(self.splits))))
+
+    def scores(self, index: SplitIndex, stages: range, before: np.ndarray | None = None) -> np.ndarray:
+        """Scores by class and row after ``stages``, starting from ``before`` or else from the priors."""
+        scores = np.repeat(self.log_priors[:, None], index.row_count, axis=1) if before is None else before.copy()
+        depth = self.splits.shape[2].bit_length()
+        for stage, label in itertools.product(stages, range(len(scores))):
+            scores[label] += self.leaves[stage, label].take(index.places(self.splits[stage, label], depth))
+        return scores
+
+    def importances(self) -> dict[int, float]:
+        made = self.splits != NO_SPLIT
+        slots, owners = np.unique(self.splits[made] // len(THRESHOLDS), return_inverse=True)
+        gains = np.bincount(owners, self.gains[made])
+        return dict(zip(slots.tolist(), (gains / gains.sum()).tolist(), strict=True))

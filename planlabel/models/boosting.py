@@ -1,4 +1,4 @@
-"""Multiclass gradient-boosted trees (Friedman, 2001 and 2002) as repeated Spark aggregations.
+"""Multiclass gradient boosting (Friedman, 2001 and 2002) as repeated Spark aggregations.
 
 MLlib's boosting knows two classes, stores every row densely and scans the rows once per tree level. For
 five classes and a cross-validation that is 12,000 scans over mostly zeros.
@@ -12,8 +12,10 @@ gradients that are a few stages old, while leaf values always use the current on
 
 import itertools
 import math
-from collections.abc import Iterator, Mapping, Sequence
+import pickle
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,93 +23,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planlabel.functions.common import constant
-from planlabel.models.classifier import ArrayClassifier, Candidate, Classifier, SparseRows, as_list_column
+from planlabel.models.boosted_trees import NO_SPLIT, THRESHOLDS, GradientBoostingClassifier, SplitIndex, softmax
+from planlabel.models.classifier import Candidate, Classifier, SparseRows
 from planlabel.models.matrix import Examples
 from planlabel.runtime import task_count
 from planlabel.sources.scratch import ship_package
 
-# A split sends a row right if a slot's value exceeds one of these. Feature values lie in [0, 1], and most
-# TF-IDF weights are small. Splits are numbered ``slot * len(THRESHOLDS) + index of the threshold``.
-THRESHOLDS = (0.0, 0.125, 0.25, 0.5)
-NO_SPLIT = -1
-
 # Gradients are rounded to a grid, which makes their sums exact and so independent of the partitioning.
-# With ``_ROW_UNIT`` added to each, one sum over a chunk holds both the gradient and the number of rows.
+# With ``_ROW_UNIT`` added to each, one sum over a block holds both the gradient and the number of rows.
 _GRID = 2.0**18
-_CHUNK_ROWS = 2**16
-_ROW_UNIT = 4.0 * _CHUNK_ROWS
-_BATCHES_PER_CHUNK = 6
+_BLOCK_ROWS = 2**16
+_ROW_UNIT = 4.0 * _BLOCK_ROWS
+_BATCHES_PER_BLOCK = 6
 
+# A leaf of a few mislabelled rows would otherwise get an enormous Newton step.
 _LARGEST_STEP = 10.0
+
+# The rows' scores are cached this often, so that a scan has to apply only the trees since.
 _SCANS_PER_RESCORING = 18
-_MOST_ROWS_PER_TASK = 1_000_000
 
 # The tasks' sums are merged in a tree, so that no reducer ever gets more than this many at once.
 _FAN_IN = 32
+_MOST_ROWS_PER_TASK = 1_000_000
 
-_SCORED = "model int, label int, example_key bigint, slots array<int>, grades array<tinyint>, scores array<double>"
 _SUM = np.dtype([("node", np.int32), ("split", np.int64), ("gradient", float), ("weight", float)], align=True)
 _CHOICES = "node int, split bigint, value double"
 
 
-def _graded(batch: SparseRows) -> SparseRows:
-    """The vectors with each value replaced by its *grade*, the number of thresholds that it exceeds."""
-    return replace(batch, values=sum((batch.values > threshold).view(np.int8) for threshold in THRESHOLDS))
-
-
-class _Router:
-    """Finds where graded rows end up in trees that use the given splits."""
-
-    def __init__(self, graded: SparseRows, splits: np.ndarray) -> None:
-        slots = np.unique(splits[splits != NO_SPLIT] // len(THRESHOLDS))
-        self._count = graded.count
-        self._grades = dict(zip(slots.tolist(), graded.columns(slots), strict=True))
-
-    def places(self, tree: np.ndarray, level: int) -> np.ndarray:
-        """Each row's node on a level, counted from the left. ``tree`` lists its splits level by level."""
-        places = np.zeros(self._count, np.uint8)
-        for width in (2**depth for depth in range(level)):
-            right = np.zeros(self._count, bool)
-            for place, split in enumerate(tree[width - 1 : 2 * width - 1].tolist()):
-                if split != NO_SPLIT:
-                    slot, threshold = divmod(split, len(THRESHOLDS))
-                    right |= (places == place) & (self._grades[slot] > threshold)
-            places += places + right
-        return places
-
-
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp(scores - scores.max(axis=0))
-    return odds / odds.sum(axis=0)
-
-
-@dataclass(frozen=True)
-class GradientBoostingClassifier(ArrayClassifier):
-    """Trees by stage and class: their ``splits``, each split's ``gains`` and the ``leaves``' values."""
-
-    log_priors: np.ndarray
-    splits: np.ndarray
-    gains: np.ndarray
-    leaves: np.ndarray
-
-    def probabilities(self, batch: SparseRows) -> np.ndarray:
-        return _softmax(self.scores(_graded(batch), range(len(self.splits))))
-
-    def scores(self, graded: SparseRows, stages: range, before: np.ndarray | None = None) -> np.ndarray:
-        """Scores by class and row after ``stages``, starting from ``before`` or else from the priors."""
-        scores = np.repeat(self.log_priors[:, None], graded.count, axis=1) if before is None else before.copy()
-        router, depth = _Router(graded, self.splits[stages]), self.splits.shape[2].bit_length()
-        for stage, label in itertools.product(stages, range(len(scores))):
-            scores[label] += self.leaves[stage, label].take(router.places(self.splits[stage, label], depth))
-        return scores
-
-    def importances(self) -> dict[int, float]:
-        made = self.splits != NO_SPLIT
-        slots, owners = np.unique(self.splits[made] // len(THRESHOLDS), return_inverse=True)
-        gains = np.bincount(owners, self.gains[made])
-        return dict(zip(slots.tolist(), (gains / gains.sum()).tolist(), strict=True))
-
-
 @dataclass(frozen=True)
 class Boosting(Candidate):
     """Boosts all classes jointly on the logarithmic loss.
@@ -122,40 +64,33 @@ class Boosting(Candidate):
     learning_rate: float = 0.1
     row_share: float = 0.8
     min_leaf_rows: int = 2
-    least_rows_per_task: int = 100_000
+    least_rows_per_task: int = 50_000
 
     def __post_init__(self) -> None:
-        if not 1 <= self.depth <= 8:
-            raise ValueError("The depth must be between 1 and 8")
+        if not 1 <= self.depth <= 7:
+            raise ValueError("The depth must be between 1 and 7")
 
     def fit_trials(self, examples: Examples, seed: int) -> dict[int, Classifier]:
         ship_package(examples.spark)
-        models = {trial: self._unfitted(sizes, examples.class_count) for trial, sizes in examples.sizes.items()}
+        models = {}
+        for trial, sizes in examples.sizes.items():
+            class_sizes = np.array([sizes.get(label, 0) for label in range(examples.class_count)])
+            models[trial] = GradientBoostingClassifier.unfitted(class_sizes, self.stages, self.depth)
         stage_keys = np.random.default_rng(seed).integers(2**64, size=self.stages, dtype=np.uint64) | 1
         largest = max(map(examples.count, models))
         tasks_per_trial = task_count(examples.spark, largest, self.least_rows_per_task, _MOST_ROWS_PER_TASK)
         rows = _lay_out(examples, tasks_per_trial)
-        # The rows' scores are cached now and then, so that a scan has to apply only the trees since.
+
         for numbers in itertools.batched(range(self.stages + self.depth), _SCANS_PER_RESCORING):
             first = _Scan(self, list(models.values()), stage_keys, numbers[0], max(numbers[0] - self.depth, 0))
-            scored = rows.mapInArrow(first.with_scores, _SCORED).persist()
+            blocks = rows.mapInArrow(first.pack, "block binary").persist()
             try:
                 for number in numbers:
-                    replace(first, number=number).run(scored, tasks_per_trial)
+                    replace(first, number=number).run(blocks, tasks_per_trial)
             finally:
-                scored.unpersist()
+                blocks.unpersist()
         return models
 
-    def _unfitted(self, sizes: Mapping[int, int], class_count: int) -> GradientBoostingClassifier:
-        counts = np.array([sizes.get(label, 0) for label in range(class_count)])
-        inner = (self.stages, class_count, 2**self.depth - 1)
-        return GradientBoostingClassifier(
-            log_priors=np.log(np.maximum(counts / counts.sum(), 1e-15)),
-            splits=np.full(inner, NO_SPLIT),
-            gains=np.zeros(inner, np.float32),
-            leaves=np.zeros((self.stages, class_count, 2**self.depth)),
-        )
-
 
 def _lay_out(examples: Examples, tasks_per_trial: int) -> DataFrame:
     """Number the trials as ``model`` and give each its own tasks, since a task reports on all it holds."""
@@ -166,16 +101,19 @@ def _lay_out(examples: Examples, tasks_per_trial: int) -> DataFrame:
     return rows.repartitionById(len(trials) * tasks_per_trial, task).checkpoint()
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """A task's rows in chunks, each with the number of the task's model."""
-    for some in itertools.batched(batches, _BATCHES_PER_CHUNK):
-        for chunk in pa.Table.from_batches(some).combine_chunks().to_batches(_CHUNK_ROWS):
-            yield chunk["model"][0].as_py(), chunk
+class _Block(NamedTuple):
+    """Some examples of one model, in the form that is cached between scans."""
+
+    model: int
+    labels: np.ndarray
+    keys: np.ndarray
+    entries: SplitIndex
+    scores: np.ndarray
 
 
 @dataclass(frozen=True)
 class _Scan:
-    """One pass over rows whose ``scores`` hold the first ``scored_stages``."""
+    """One pass over blocks whose scores hold the first ``scored_stages``."""
 
     settings: Boosting
     models: Sequence[GradientBoostingClassifier]
@@ -188,20 +126,22 @@ class _Scan:
         """Nodes are numbered by model, class and position in the tree, the root being 1."""
         return len(self.models), len(self.models[0].log_priors), 2 ** (self.settings.depth + 1)
 
-    def with_scores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn examples into the rows that a scan reads."""
-        for index, rows in _chunks(batches):
-            graded = _graded(SparseRows.from_arrow(rows["slots"], rows["slot_values"]))
-            grades = pa.ListArray.from_arrays(graded.offsets, graded.values)
-            scores = as_list_column(self.models[index].scores(graded, range(self.scored_stages)))
-            yield rows.drop_columns("slot_values").append_column("grades", grades).append_column("scores", scores)
-
-    def run(self, scored: DataFrame, tasks_per_trial: int) -> None:
+    def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn a task's examples into blocks."""
+        for some in itertools.batched(batches, _BATCHES_PER_BLOCK):
+            for rows in pa.Table.from_batches(some).combine_chunks().to_batches(_BLOCK_ROWS):
+                model, keys = rows["model"][0].as_py(), rows["example_key"].to_numpy().view(np.uint64)
+                entries = SplitIndex.of(SparseRows.from_arrow(rows["slots"], rows["slot_values"]))
+                scores = self.models[model].scores(entries, range(self.scored_stages))
+                block = _Block(model, rows["label"].to_numpy(), keys, entries, scores)
+                yield pa.record_batch({"block": [pickle.dumps(block)]})
+
+    def run(self, blocks: DataFrame, tasks_per_trial: int) -> None:
         """Grow every open tree by one level."""
         if tasks_per_trial == 1:
-            self._grow(scored.mapInArrow(self._choose_in_task, _CHOICES).toArrow())
+            self._grow(blocks.mapInArrow(self._choose_in_task, _CHOICES).toArrow())
             return
-        partials = scored.mapInArrow(self._partials_by_class, "trees int, sums binary")
+        partials = blocks.mapInArrow(self._partials_by_class, "trees bigint, sums binary")
         partials = partials.withColumn("part", F.pmod(F.spark_partition_id(), tasks_per_trial))
         while tasks_per_trial > _FAN_IN:
             tasks_per_trial = math.ceil(tasks_per_trial / _FAN_IN)
@@ -217,53 +157,53 @@ class _Scan:
     def _partials_by_class(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = self._sum_task(batches)
         trees = sums["node"] // self._node_shape[2]
-        for each in np.unique(trees):
+        for each in np.unique(trees).tolist():
             yield pa.record_batch({"trees": [each], "sums": [sums[trees == each].tobytes()]})
 
     def _sum_task(self, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.empty(0, _SUM)
-        for index, rows in _chunks(batches):
-            sums = _as_sums(*map(np.concatenate, zip(*self._sum_chunk(index, rows), strict=True)))
+        for packed in itertools.chain.from_iterable(batch["block"] for batch in batches):
+            columns = zip(*self._sum_block(pickle.loads(packed.as_buffer())), strict=True)
+            sums = _as_sums(*map(np.concatenate, columns))
             total = _add_up(np.concatenate([total, sums])) if len(total) else sums
         return total
 
-    def _sum_chunk(self, index: int, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-        """Sums of gradients and weights: per open node under ``NO_SPLIT``, and per split over its right side.
+    def _sum_block(self, block: _Block) -> Iterator[tuple[np.ndarray, ...]]:
+        """Sums of gradients and weights per open node: in all under ``NO_SPLIT``, and as filed by split.
 
         A row weighs 1 in a node that is to be split. In a leaf it weighs the loss's second derivative.
         """
-        model, depth = self.models[index], self.settings.depth
-        graded = SparseRows.from_arrow(rows["slots"], rows["grades"])
+        model, entries, depth = self.models[block.model], block.entries, self.settings.depth
         open_stages = range(max(self.number - depth, 0), min(self.number + 1, self.settings.stages))
-        cached = rows["scores"].flatten().to_numpy().reshape(graded.count, -1).T
-        predicted = _softmax(model.scores(graded, range(self.scored_stages, open_stages.start), cached))
-        is_class = rows["label"].to_numpy() == np.arange(len(predicted))[:, None]
-        gradients = np.rint((is_class - predicted) * _GRID) / _GRID
+        predicted = softmax(model.scores(entries, range(self.scored_stages, open_stages.start), block.scores))
+        gradients = np.rint(((block.labels == np.arange(len(predicted))[:, None]) - predicted) * _GRID) / _GRID
         curvatures = np.ceil(predicted * (1 - predicted) * _GRID) / _GRID
-
-        keys, last_key = rows["example_key"].to_numpy().view(np.uint64), self.settings.row_share * 2.0**64
-        left_out = {stage: keys * self.stage_keys[stage] > last_key for stage in open_stages}
-        router = _Router(graded, model.splits[open_stages])
-        slots, slot_numbers = graded.slot_dictionary
-        splits = (slots.astype(np.int64) * len(THRESHOLDS) + np.arange(len(THRESHOLDS))[:, None]).ravel()
-        highest_split = (graded.values - 1).astype(np.int64) * len(slots) + slot_numbers
+        last_key = self.settings.row_share * 2.0**64
+        left_out = {stage: np.flatnonzero(block.keys * self.stage_keys[stage] > last_key) for stage in open_stages}
+        entry_rows, split_count = entries.rows.astype(np.intp), len(entries.splits)
+        entry_splits = np.repeat(np.arange(split_count), np.diff(entries.starts))
+        cells, counted_gradient = np.empty_like(entry_rows), np.empty(len(entry_rows))
 
         for label, gradient in enumerate(gradients):
-            counted_gradient = np.repeat(gradient + _ROW_UNIT, graded.lengths)
+            np.take(gradient + _ROW_UNIT, entry_rows, out=counted_gradient, mode="clip")
             for stage in open_stages:
                 level = self.number - stage
                 width = 2**level
-                nodes = np.ravel_multi_index((index, label, width + np.arange(width)), self._node_shape)
+                nodes = np.ravel_multi_index((block.model, label, width + np.arange(width)), self._node_shape)
                 # Rows outside the stage's sample go to a spare place, whose sums are cut off.
-                places = router.places(model.splits[stage, label], level).astype(np.int64)
+                places = entries.places(model.splits[stage, label], level).astype(np.intp)
                 places[left_out[stage]] = width
-                weight = curvatures[label] if level == depth else np.ones(graded.count)
+                weight = curvatures[label] if level == depth else None
                 totals = (np.bincount(places, each, width + 1)[:width] for each in (gradient, weight))
                 yield nodes, np.full(width, NO_SPLIT), *totals
                 if level < depth:
-                    cells = np.repeat(places * len(splits), graded.lengths) + highest_split
-                    place, split, *sums = _right_sums(cells, counted_gradient, width, len(slots))
-                    yield nodes[place], splits[split], *sums
+                    np.take(places * split_count, entry_rows, out=cells, mode="clip")
+                    cells += entry_splits
+                    sums = np.bincount(cells, counted_gradient)[: width * split_count]
+                    filled = np.flatnonzero(sums > 0)
+                    place, split = np.divmod(filled, split_count)
+                    rows = np.rint(sums[filled] / _ROW_UNIT)
+                    yield nodes[place], entries.splits[split], sums[filled] - rows * _ROW_UNIT, rows
 
     def _grow(self, choices: pa.Table) -> None:
         class_count = self._node_shape[1]
@@ -280,27 +220,15 @@ class _Scan:
                 model.gains[stage, label, position - 1] = choice["value"]
 
 
-def _right_sums(cells: np.ndarray, counted_gradient: np.ndarray, width: int, slot_count: int) -> tuple:
-    """Place, split, gradient and rows of every non-empty right side. Entries come filed by their grade."""
-    shape = (width + 1, len(THRESHOLDS), slot_count)
-    sums = np.bincount(cells, counted_gradient, np.prod(shape)).reshape(shape)[:width]
-    for threshold in reversed(range(len(THRESHOLDS) - 1)):
-        sums[:, threshold] += sums[:, threshold + 1]
-    filled = np.flatnonzero(sums > 0)
-    counted = sums.take(filled)
-    rows = np.rint(counted / _ROW_UNIT)
-    return *np.divmod(filled, len(THRESHOLDS) * slot_count), counted - rows * _ROW_UNIT, rows
-
-
 def _as_sums(*columns: np.ndarray) -> np.ndarray:
     return np.asarray(np.rec.fromarrays(columns, _SUM), _SUM)
 
 
 def _add_up(sums: np.ndarray) -> np.ndarray:
-    """One entry per node and split."""
-    cells = pa.array((sums["split"] << 32) + sums["node"]).dictionary_encode()
-    split, node = np.divmod(cells.dictionary.to_numpy(), 1 << 32)
-    return _as_sums(node, split, *(np.bincount(cells.indices, sums[name]) for name in ("gradient", "weight")))
+    """One entry per node and split, in that order."""
+    cells, numbers = np.unique((sums["node"].astype(np.int64) << 40) + sums["split"] + 1, return_inverse=True)
+    node, split = np.divmod(cells, 1 << 40)
+    return _as_sums(node, split - 1, *(np.bincount(numbers, sums[name]) for name in ("gradient", "weight")))
 
 
 def _unpack(partials: pa.Table) -> np.ndarray:
@@ -312,21 +240,37 @@ def _merge_partials(partials: pa.Table) -> pa.Table:
     return pa.table({"trees": first["trees"], "sums": [_unpack(partials).tobytes()], "part": first["part"]})
 
 
+def _right_sides(sums: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Turn sums as filed, in order within each node, into the split, gradient and weight of each right side.
+
+    A side takes in its slot's higher entries too. Of the splits that give the same side, the lowest names it.
+    """
+    slots = sums["split"] // len(THRESHOLDS)
+    opens_slot = np.r_[True, (np.diff(slots) != 0) | (np.diff(sums["node"]) != 0)]
+    last_of_slot = np.flatnonzero(np.r_[opens_slot[1:], True])[np.cumsum(opens_slot) - 1]
+
+    def with_higher_entries(values: np.ndarray) -> np.ndarray:
+        running = np.cumsum(values)
+        return running[last_of_slot] - running + values
+
+    split = np.where(opens_slot, np.maximum(slots * len(THRESHOLDS), NO_SPLIT), np.roll(sums["split"], 1) + 1)
+    return split, with_higher_entries(sums["gradient"]), with_higher_entries(sums["weight"])
+
+
 def _choose(sums: np.ndarray, min_leaf_rows: int) -> pa.Table:
     """Per node, its Newton step under ``NO_SPLIT``, and its best split, if any, with the gain."""
-    node, split, gradient, weight = (sums[name] for name in _SUM.names)
+    node, (split, gradient, weight) = sums["node"].astype(np.intp), _right_sides(sums)
     is_total = split == NO_SPLIT
     all_gradient, all_weight = (np.bincount(node[is_total], each[is_total])[node] for each in (gradient, weight))
     left_weight = all_weight - weight
     with np.errstate(all="ignore"):
-        step = np.nan_to_num(gradient / weight)
+        step = gradient / weight
         gain = weight * left_weight / all_weight * (step - (all_gradient - gradient) / left_weight) ** 2
     gain[np.minimum(weight, left_weight) < max(min_leaf_rows, 1)] = 0
 
     best_gain = np.full(node.max() + 1, 1e-12)
     np.maximum.at(best_gain, node, gain)
     tied = np.flatnonzero(gain == best_gain[node])
-    tied = tied[np.argsort(split[tied])]
     chosen = np.r_[np.flatnonzero(is_total), tied[np.unique(node[tied], return_index=True)[1]]]
-    value = np.where(is_total[chosen], step[chosen], gain[chosen])
-    return pa.table({"node": node[chosen], "split": split[chosen], "value": value})
+    value = np.where(is_total[chosen], np.nan_to_num(step[chosen]), gain[chosen])
+    return pa.table({"node": sums["node"][chosen], "split": split[chosen], "value": value})

@@ -92,18 +92,11 @@ class SparseRows:
         """The vector that each entry belongs to."""
         return np.repeat(np.arange(self.count), self.lengths)
 
-    @cached_property
-    def slot_dictionary(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct slots of the batch, and each entry's index among them."""
-        encoded = pa.array(self.slots).dictionary_encode()
-        return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-
     def columns(self, slots: np.ndarray) -> np.ndarray:
         """A dense matrix with a row for each of some distinct ``slots`` and a column per vector."""
-        present, numbers = self.slot_dictionary
-        places = pc.index_in(present, pa.array(slots, pa.int32())).fill_null(len(slots)).to_numpy()
+        places = pc.index_in(self.slots, pa.array(slots, pa.int32())).fill_null(len(slots)).to_numpy()
         dense = np.zeros((len(slots) + 1, self.count), self.values.dtype)
-        dense[places.take(numbers), self.rows] = self.values
+        dense[places, self.rows] = self.values
         return dense[:-1]
 
 

@@ -15,7 +15,7 @@ from planlabel.functions.common import ColumnOrName, constant
 from planlabel.functions.vectors import ml_vector
 from planlabel.operators import smote
 from planlabel.operators.features import FeatureSpace
-from planlabel.operators.splits import with_split
+from planlabel.operators.splits import TRAIN, with_split
 from planlabel.runtime import for_each, task_count, together
 from planlabel.schema import CELLS, STATUS
 from planlabel.settings import DEFAULTS, TrainingSettings
@@ -100,6 +100,15 @@ class Examples:
         return self.of_trial(trial).select(label, ml_vector(self.feature_count).alias("features")).checkpoint()
 
 
+def _split(records: DataFrame, settings: TrainingSettings) -> tuple[DataFrame, list[str]]:
+    """The records with their subset and fold, which are worked out from ids and labels alone, and the classes."""
+    classes = sorted(row[STATUS] for row in records.select(STATUS).distinct().collect())
+    if not settings.holds_records_out:
+        return records.withColumns({"subset": F.lit(TRAIN), "fold": F.lit(0)}), classes
+    assigned = with_split(records.select("record_id", STATUS), STATUS, settings=settings)
+    return records.join(materialize(assigned.drop(STATUS)), "record_id", "left"), classes
+
+
 @dataclass(frozen=True)
 class TrainingMatrix:
     """A stored training set. ``rows`` has ``record_id``, ``label``, ``subset``, ``fold`` and the vector.
@@ -118,14 +127,16 @@ class TrainingMatrix:
         cls, records: DataFrame, stop_words: Sequence[str], settings: TrainingSettings = DEFAULTS
     ) -> "TrainingMatrix":
         """Learn features and classes from a training set, split it and store its vectors."""
-        split = with_split(records.select("record_id", *CELLS), STATUS, settings=settings)
-        learned_from = split.where("fold IS NOT NULL") if settings.features_from_train_only else records
-        space, present = together(
-            records.sparkSession,
-            lambda: FeatureSpace.learn(learned_from, stop_words, settings.max_terms),
-            records.select(STATUS).distinct().collect,
-        )
-        classes = sorted(row[STATUS] for row in present)
+        spark, records = records.sparkSession, records.select("record_id", *CELLS)
+
+        def learn(source: DataFrame) -> FeatureSpace:
+            return FeatureSpace.learn(source, stop_words, settings.max_terms)
+
+        if settings.features_from_train_only:
+            split, classes = _split(records, settings)
+            space = learn(split.where("fold IS NOT NULL"))
+        else:
+            (split, classes), space = together(spark, lambda: _split(records, settings), lambda: learn(records))
         label = (F.array_position(constant(classes), F.col(STATUS)) - 1).cast("int").alias("label")
         vectors = space.with_vectors(split)
         rows = materialize(vectors.select("record_id", label, "subset", "fold", "slots", "slot_values"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from planlabel.functions.common import constant
 from planlabel.functions.vectors import argmax, softmax
-from planlabel.models.boosting import GradientBoostingClassifier
+from planlabel.models.boosted_trees import GradientBoostingClassifier
 from planlabel.models.classifier import Classifier, ConstantClassifier
 from planlabel.models.forest import RandomForestClassifier
 from planlabel.models.logistic import LogisticRegression

@@ -85,20 +85,23 @@ def _group_members(distinct: DataFrame, wanted: int, tile_rows: int) -> DataFram
     """The members of every group in which some record ``searches``, with the group's size in tiles."""
     groups = []
     for is_open in itertools.product((False, True), repeat=_CATEGORIES):
-        shared = ["-1" if is_open[kind] else f"element_at(slots, {-1 - kind})" for kind in range(_CATEGORIES)]
-        groups.append(f"named_struct('tier', {sum(is_open)}, 'group', array(pool, {', '.join(shared)}))")
-    members = distinct.selectExpr(*_RECORD, "position = 1 AS first_copy", f"inline(array({', '.join(groups)}))")
+        shared = ("-1" if each else f"element_at(slots, {kind})" for kind, each in enumerate(is_open, -_CATEGORIES))
+        groups.append(f"struct({sum(is_open)}, {', '.join(shared)})")
+    memberships = f"inline(array({', '.join(groups)})) AS (tier, {', '.join(CATEGORY_KINDS)})"
+    members = distinct.selectExpr(*_RECORD, "position = 1 AS first_copy", memberships)
 
+    group = ["pool", *CATEGORY_KINDS]
     sufficient_tier = F.expr(f"if(size >= {wanted}, tier, {_CATEGORIES})")
     members = (
-        with_group_counts(members, "group", _RECORD, size=F.lit(True))
+        with_group_counts(members, group, "record_id", size=F.lit(True))
+        .where(f"size > 1 OR tier = {_CATEGORIES}")
         .withColumn("reach", F.min(sufficient_tier).over(Window.partitionBy(*_RECORD)))
-        .withColumn("searches", F.expr("first_copy AND (tier = reach OR tier < reach AND size > 1)"))
+        .withColumn("searches", F.expr("first_copy AND tier <= reach"))
     )
-    searched = with_group_counts(members, "group", _RECORD, searchers=F.col("searches")).where("searchers > 0")
+    searched = with_group_counts(members, group, "record_id", searchers=F.col("searches")).where("searchers > 0")
     return searched.selectExpr(
         *_RECORD,
-        "group",
+        f"array({', '.join(group)}) AS group",
         "size",
         "searches",
         f"ceil(size / {tile_rows}) AS member_tiles",

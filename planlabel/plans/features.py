@@ -9,7 +9,7 @@ from planlabel.operators import features, labelling, profiles, sizing, terms
 from planlabel.operators.numbering import with_position
 from planlabel.plans.inputs import stop_words, training_matrix, training_set
 from planlabel.schema import CELLS
-from planlabel.settings import DEFAULTS
+from planlabel.settings import DEFAULTS, UNSPLIT
 from planlabel.sources.scratch import scratch_folder
 from planlabel.sources.tables import read_spread_table, read_table, table_path
 
@@ -64,7 +64,7 @@ def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training matrix as sparse rows. The fitted features and classes are stored on the way."""
-    matrix = training_matrix(spark, data_dir)
+    matrix = training_matrix(spark, data_dir, UNSPLIT)
     training.store_features(matrix, scratch_folder(spark, "features"))
     feature_count = F.lit(matrix.space.size).alias("feature_count")
     return matrix.rows.select("record_id", "label", feature_count, "slots", "slot_values")
@@ -72,7 +72,8 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's place in the training set's payer, state and acronym lists; null if it is unseen."""
-    categories = with_position(features.distinct_categories(training_set(spark, data_dir)), ["token"], ["kind"])
+    records = labelling.training_set(read_table(spark, data_dir, "labelled_codes"))
+    categories = with_position(features.distinct_categories(records), ["token"], ["kind"])
     requests = read_table(spark, data_dir, "score_requests")
     return features.with_category_values(requests, categories, "position").selectExpr(
         "request_id",

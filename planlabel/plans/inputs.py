@@ -1,7 +1,5 @@
 """Inputs that several groups of queries take from a data folder."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from planlabel.models.matrix import TrainingMatrix
@@ -9,8 +7,6 @@ from planlabel.operators import labelling
 from planlabel.settings import DEFAULTS, TrainingSettings
 from planlabel.sources.tables import read_spread_table, read_stop_words, table_path
 
-NO_TEST_RECORDS = replace(DEFAULTS, test_share=0)
-
 
 def stop_words(spark: SparkSession, data_dir: str) -> list[str]:
     """The words that are left out of text features."""

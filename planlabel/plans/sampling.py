@@ -8,8 +8,9 @@ from planlabel.models.studies import fold_roles
 from planlabel.operators import labelling, smote
 from planlabel.operators.neighbours import nearest_neighbours
 from planlabel.operators.splits import with_split
-from planlabel.plans.inputs import NO_TEST_RECORDS, training_matrix
+from planlabel.plans.inputs import training_matrix
 from planlabel.schema import STATUS
+from planlabel.settings import UNSPLIT
 from planlabel.sources.tables import read_table
 
 
@@ -19,7 +20,7 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _minority_neighbours(spark: SparkSession, data_dir: str, exact: bool) -> DataFrame:
-    matrix = training_matrix(spark, data_dir, NO_TEST_RECORDS)
+    matrix = training_matrix(spark, data_dir, UNSPLIT)
     sizes = matrix.class_sizes()
     minorities = [label for label, size in sizes.items() if size < max(sizes.values())]
     points = matrix.rows.where(F.col("label").isin(minorities)).withColumnRenamed("label", "pool")
@@ -58,7 +59,7 @@ def class_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smote_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training set's vectors, with synthetic ones added until all classes are equally large."""
-    matrix = training_matrix(spark, data_dir, NO_TEST_RECORDS)
+    matrix = training_matrix(spark, data_dir, UNSPLIT)
     synthetic = smote.with_blended_vectors(matrix.draw_parents([FINAL]), matrix.rows)
     return matrix.rows.unionByName(synthetic, allowMissingColumns=True).select(
         matrix.class_name().alias(STATUS),

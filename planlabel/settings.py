@@ -18,5 +18,11 @@ class TrainingSettings:
     seed: int = 42
     features_from_train_only: bool = False
 
+    @property
+    def holds_records_out(self) -> bool:
+        """Whether there is anything to split."""
+        return self.test_share > 0 or self.folds > 1
+
 
 DEFAULTS = TrainingSettings()
+UNSPLIT = TrainingSettings(test_share=0, folds=1)

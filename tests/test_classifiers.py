@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from planlabel.models import boosting, selection, studies
-from planlabel.models.boosting import NO_SPLIT, THRESHOLDS, Boosting
+from planlabel.models.boosted_trees import NO_SPLIT, THRESHOLDS
+from planlabel.models.boosting import Boosting
 from planlabel.models.classifier import SparseRows
 from planlabel.models.forest import Forest
 from planlabel.models.logistic import Logistic

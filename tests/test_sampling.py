@@ -44,7 +44,7 @@ def test_a_hot_group_gets_its_counts_without_meeting_in_one_task(spark):
     session = with_partitions(spark, 16)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     rows = session.range(3000).selectExpr("id", "greatest(id, 1999) AS team")
-    counted = with_group_counts(rows, "team", ["id"], low=F.col("id") < 500)
+    counted = with_group_counts(rows, ["team"], "id", low=F.col("id") < 500)
     counted = counted.select("*", F.spark_partition_id()).collect()
     assert Counter(row.low for row in counted) == {500: 2000, 0: 1000}
     assert max(Counter(row[-1] for row in counted).values()) < 1000
