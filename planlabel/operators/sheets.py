@@ -107,8 +107,8 @@ class Sheets:
         ``extra`` maps the other named columns to their cells, and ``missing_columns`` names the null cells of
         the file's own columns. With ``keep_empty_sheets``, a sheet without records gives a null ``row_no``.
 
-        Only the search for the ends of its records ties a file to one task. If any file is large, the records
-        are dealt out before the rest of the work. Otherwise nothing is shuffled.
+        Only finding and checking its records ties a file to one task. A quick job looks for large files, and if
+        there are any, the records are dealt out before the rest of the work. Otherwise nothing is shuffled.
         """
         explode = F.posexplode_outer if keep_empty_sheets else F.posexplode
         body = explode(F.expr("slice(lines, 2, size(lines))")).alias("index", "line")
@@ -153,7 +153,7 @@ class Sheets:
 
 def apply_rules(sheet_records: DataFrame, *schemes: Scheme) -> DataFrame:
     """Add the schemes' rulings. A record is complete if it fills every named column of its own file."""
-    return labelling.with_rulings(sheet_records, schemes, incomplete=F.size("missing_columns") > 0)
+    return labelling.with_rulings(sheet_records, schemes, incomplete="size(missing_columns) > 0")
 
 
 def kept_records(ruled: DataFrame, scheme: Scheme) -> DataFrame:
@@ -162,15 +162,11 @@ def kept_records(ruled: DataFrame, scheme: Scheme) -> DataFrame:
     return labelling.kept_rows(ruled, scheme).withColumn("acronym", acronym).drop("missing_columns")
 
 
-def labelling_report(ruled: DataFrame, scheme: Scheme) -> DataFrame:
-    """Everything worth knowing about one scheme's pass over sheet records, from a single aggregation.
-
-    Rows are ``section``, ``item`` and ``row_count``. The sections are ``retention``, ``missing_cells`` by
-    column, ``classes``, ``acronym_matches`` and ``unrecognized_statuses`` by spelling. Zeros are left out.
-    """
+def _tallies(scheme: Scheme) -> Column:
+    """The report lines that one ruled record counts towards. Those with a null item don't apply to it."""
 
     def tally(section: str, item: Column) -> Column:
-        return record(section=F.lit(section), item=item)
+        return record(job=F.lit(scheme.name), section=F.lit(section), item=item)
 
     reason = F.col(f"{scheme.name}.reason")
     kept = F.isnull(reason)
@@ -182,10 +178,18 @@ def labelling_report(ruled: DataFrame, scheme: Scheme) -> DataFrame:
         tally("acronym_matches", F.when(kept & scheme.detector.st("acronym"), "ST")),
         tally("unrecognized_statuses", F.when(reason == labelling.UNRECOGNIZED_STATUS, trim(STATUS))),
     )
-    per_cell = F.transform("missing_columns", lambda name: tally("missing_cells", name))
+    return F.concat(per_record, F.transform("missing_columns", lambda name: tally("missing_cells", name)))
+
+
+def labelling_report(ruled: DataFrame, *schemes: Scheme) -> DataFrame:
+    """Everything worth knowing about the schemes' pass over sheet records, from a single aggregation.
+
+    Rows are ``job``, ``section``, ``item`` and ``row_count``. The sections are ``retention``, ``missing_cells``
+    by column, ``classes``, ``acronym_matches`` and ``unrecognized_statuses`` by spelling. Zeros are left out.
+    """
     return (
-        ruled.select(F.inline(F.concat(per_record, per_cell)))
+        ruled.select(F.inline(F.concat(*map(_tallies, schemes))))
         .dropna()
-        .groupBy("section", "item")
+        .groupBy("job", "section", "item")
         .agg(F.count("*").alias("row_count"))
     )

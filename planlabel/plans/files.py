@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from planlabel.functions.statuses import AUGMENT, CLEAN, Scheme
+from planlabel.functions.statuses import AUGMENT, CLEAN, SCHEMES, Scheme
 from planlabel.jobs import files
-from planlabel.operators.sheets import Sheets, decode
+from planlabel.operators.sheets import Sheets, apply_rules, decode, labelling_report
 from planlabel.schema import CELLS
 from planlabel.sources.deliveries import read_deliveries
 from planlabel.sources.scratch import scratch_folder
@@ -49,6 +49,11 @@ def file_retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sheets(spark, data_dir).retention()
 
 
+def file_labelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each file job would report: retention, missing cells, classes, matches and unrecognized statuses."""
+    return labelling_report(apply_rules(_sheets(spark, data_dir).records(), *SCHEMES), *SCHEMES)
+
+
 def clean_code_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaner from delivered to cleaned CSV files, and return the six-class records."""
     return _labelled(spark, data_dir, CLEAN)

@@ -29,8 +29,8 @@ def csv_files(spark: SparkSession, path: str) -> DataFrame:
 def as_deliveries(files: DataFrame) -> DataFrame:
     """Give the rows of Spark's ``binaryFile`` source a ``file_id`` and a ``file_name``.
 
-    A file named like ``123.csv`` or ``123__codes.csv`` has that number as its id. Any other file's id is
-    a hash of its path.
+    A file named like ``123.csv`` or ``123__codes.csv`` has that number as its id, so such numbers must be
+    unique. Any other file's id is a hash of its path.
     """
     name = F.substring_index("path", "/", -1)
     number = F.regexp_extract(name, r"^(\d+)(?:__|\.(?i:csv)$)", 1).try_cast("bigint")
@@ -64,14 +64,13 @@ def read_codes(spark: SparkSession, path: str) -> DataFrame:
 
     Unlike deliveries, the files here are parts of one table, so an unusable one raises ``ValueError``. So
     does a table without a status column. Unless all files have a ``record_id`` column, CSV records are
-    numbered in the order of their files' names and their lines.
+    numbered by file name and line, so their ids don't depend on where the folder lies.
     """
     path = resolve_input(spark, path)
     if not _holds_csv(spark, path):
         return normalize_columns(spark.read.parquet(path))
 
-    deliveries = as_deliveries(csv_files(spark, path))
-    sheets = Sheets(deliveries)
+    sheets = Sheets(as_deliveries(csv_files(spark, path)).withColumn("file_id", F.xxhash64("file_name")))
     problem = F.when(F.col("verdict") != ACCEPTED, F.struct("file_name", "verdict", "column_names"))
     refused, all_numbered = sheets.frame.agg(
         F.min(problem), F.bool_and(F.array_contains("column_names", "record_id"))
@@ -83,6 +82,5 @@ def read_codes(spark: SparkSession, path: str) -> DataFrame:
     records = sheets.records()
     if all_numbered:
         return records.selectExpr("bigint(extra['record_id']) AS record_id", *CELLS)
-    named = records.join(deliveries.select("file_id", "file_name"), "file_id")
-    order = ["file_name", "file_id", "row_no"]
-    return with_position(named.select(*order, *CELLS), order).selectExpr("position + 1 AS record_id", *CELLS)
+    order = ["file_id", "row_no", *CELLS]
+    return with_position(records.select(*order), order).selectExpr("position + 1 AS record_id", *CELLS)

@@ -31,6 +31,11 @@ class VersionedFolder:
         self.path = str(path)
         self._written: list[str] = []
 
+    def numbers(self) -> list[int]:
+        """The numbers of all versions, finished or not."""
+        names = filesystem.child_names(self.spark, self.path)
+        return [int(name[1:]) for name in names if re.fullmatch(r"v\d{6,}", name)]
+
     def latest(self) -> str | None:
         """The folder of the newest finished version, if there is one."""
         return next(self._finished(), None)
@@ -46,7 +51,7 @@ class VersionedFolder:
 
         With ``resume``, a version that the last writer left unfinished is taken up again.
         """
-        number = max(self._numbers(), default=0)
+        number = max(self.numbers(), default=0)
         if not (resume and number and not self._is_finished(number)):
             number += 1
         yield self._folder(number)
@@ -88,13 +93,9 @@ class VersionedFolder:
         return self.spark.read.parquet(*paths)
 
     def _finished(self) -> Iterator[str]:
-        newest_first = sorted(self._numbers(), reverse=True)
+        newest_first = sorted(self.numbers(), reverse=True)
         return (self._folder(number) for number in newest_first if self._is_finished(number))
 
-    def _numbers(self) -> list[int]:
-        names = filesystem.child_names(self.spark, self.path)
-        return [int(name[1:]) for name in names if re.fullmatch(r"v\d{6,}", name)]
-
     def _is_finished(self, number: int) -> bool:
         return filesystem.exists(self.spark, f"{self._folder(number)}/{_MARKER}")
 
@@ -106,5 +107,9 @@ def resolve_input(spark: SparkSession, path: str) -> str:
     """Where the data of an input lies: in the newest version of a job's output, or else at ``path``."""
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"No input at {path}")
-    latest = VersionedFolder(spark, path).latest()
-    return resolve_input(spark, f"{latest}/{DATA}") if latest else str(path)
+    output = VersionedFolder(spark, path)
+    if latest := output.latest():
+        return resolve_input(spark, f"{latest}/{DATA}")
+    if output.numbers():
+        raise FileNotFoundError(f"The job that writes {path} has not finished yet")
+    return str(path)

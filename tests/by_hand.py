@@ -88,12 +88,23 @@ def _first_match(text: str, rules: dict[str, str]) -> str | None:
     return next((label for pattern, label in rules.items() if re.search(pattern, text)), None)
 
 
-def _restricted_class(text: str) -> str | None:
+def mentions(text: str) -> list[str]:
+    """The restrictions that the cleaner sees in a text."""
     wordings = {
         "PA": "pa|prior auth(orization)?|authorization required|must be approved|approval needed",
         "ST": "st|step[ -]therapy",
     }
-    named = [flag for flag, wording in wordings.items() if re.search(rf"(?i)\b({wording})\b", text)]
+    return [flag for flag, wording in wordings.items() if re.search(rf"(?i)\b({wording})\b", text)]
+
+
+def tokens(acronym: str) -> list[str]:
+    """The restrictions that the augmenter sees in an acronym."""
+    runs = {match[0].lower() for match in re.finditer(r"[A-Za-z0-9]++(?!\d)", acronym)}
+    return [flag for flag, spellings in {"PA": {"pa"}, "ST": {"st", "dst"}}.items() if runs & spellings]
+
+
+def _restricted_class(text: str) -> str | None:
+    named = mentions(text)
     return f"{schema.CONDITION} ({' & '.join(named)} Required)" if named else None
 
 
@@ -120,8 +131,8 @@ def augment(record: dict) -> dict | None:
 
 def token_class(acronym: str) -> str | None:
     """The class that an acronym's PA, ST or DST token calls for."""
-    tokens = {match[0].lower() for match in re.finditer(r"[A-Za-z0-9]++(?!\d)", acronym)}
-    return schema.CONDITIONS_ST if tokens & {"st", "dst"} else schema.CONDITIONS_PA if "pa" in tokens else None
+    held = tokens(acronym)
+    return schema.CONDITIONS_ST if "ST" in held else schema.CONDITIONS_PA if held else None
 
 
 def dense(rows: list[dict], width: int | None = None) -> np.ndarray:

@@ -11,6 +11,9 @@ from planlabel.plans.inputs import training_matrix
 from planlabel.runtime import session_builder
 from tests import handmade
 
+# The tests run many short jobs, for which the optimizing compiler costs more than it saves.
+QUICK_STARTING_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -19,6 +22,7 @@ def spark() -> Iterator[SparkSession]:
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_STARTING_JVM)
         .config("spark.log.level", "ERROR")
         .getOrCreate()
     )

@@ -22,6 +22,12 @@ from tests import by_hand
 from tests.comparing import assert_same_rows, rows_of
 
 FLOORS = {"Random Forest": 0.80, "Gradient Boosting": 0.90, "SVM": 0.85, "Logistic Regression": 0.90}
+QUERIES = {
+    "Random Forest": training.random_forest_classifier,
+    "Gradient Boosting": training.gradient_boosting_classifier,
+    "SVM": training.rbf_svm_classifier,
+    "Logistic Regression": training.logistic_classifier,
+}
 QUICK_CANDIDATES = (Forest(trees=5), Boosting(stages=3), KernelSvm(max_iterations=10), Logistic(max_iterations=10))
 
 
@@ -31,9 +37,18 @@ def fitted(sample_matrix) -> dict:
     return {candidate.name: each for candidate, each in zip(selection.CANDIDATES, classifiers, strict=True)}
 
 
+@pytest.fixture
+def shared_fits(sample_matrix, fitted, monkeypatch) -> None:
+    """Let the queries on the sample tables share one fit per candidate."""
+    by_candidate = {candidate: fitted[candidate.name] for candidate in selection.CANDIDATES}
+    monkeypatch.setattr(training, "training_matrix", lambda *_: sample_matrix)
+    monkeypatch.setattr(training, "fit_final", lambda _, *candidates: [by_candidate[each] for each in candidates])
+
+
+@pytest.mark.usefixtures("shared_fits")
 @pytest.mark.parametrize("name", FLOORS)
-def test_held_out_accuracy_and_recall(sample_matrix, fitted, name):
-    rows = selection.record_predictions(sample_matrix, fitted[name]).collect()
+def test_held_out_accuracy_and_recall(spark, sample_dir, sample_matrix, name):
+    rows = QUERIES[name](spark, sample_dir).collect()
     vectors = {row.record_id: (*row.slots, *row.slot_values) for row in sample_matrix.rows.collect()}
     assert sorted(row.record_id for row in rows) == sorted(vectors)
     hits, answers = defaultdict(list), {}
@@ -58,9 +73,11 @@ def test_a_loaded_model_scores_like_the_saved_one(spark, handmade_dir, sample_ma
     assert_same_rows(loaded.predict(requests), model.predict(requests))
 
 
-def test_only_tree_models_have_importances(sample_matrix, fitted):
+@pytest.mark.usefixtures("shared_fits")
+def test_only_tree_models_have_importances(spark, sample_dir, sample_matrix, fitted):
     names = dict(sample_matrix.space.named_catalog().select("slot", "feature_name").collect())
-    rows = sorted(studies.top_importances(sample_matrix, fitted).collect())
+    rows = sorted(training.top_feature_importances(spark, sample_dir).collect())
+    assert rows == sorted(studies.top_importances(sample_matrix, fitted).collect())
     assert [row[:2] for row in rows] == [(name, rank) for name in (Boosting.name, Forest.name) for rank in range(1, 21)]
     assert all(row.feature_name == names[row.slot] for row in rows)
     for name in (Boosting.name, Forest.name):
@@ -190,9 +207,10 @@ def test_a_faint_term_of_a_very_long_text_does_not_stall_the_solver(handmade_mat
     assert Logistic(max_iterations=100).fit(examples, seed=42)[FINAL].model.summary.totalIterations < 100
 
 
-def test_cross_validation_scores_every_train_record_once(handmade_matrix):
+def test_cross_validation_scores_every_train_record_once(spark, handmade_dir, handmade_matrix, monkeypatch):
+    monkeypatch.setattr(training, "CANDIDATES", QUICK_CANDIDATES)
     train = handmade_matrix.rows.where("subset = 'train'").collect()
-    rows = studies.cross_validation(handmade_matrix, QUICK_CANDIDATES).collect()
+    rows = training.cross_validate_candidates(spark, handmade_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted((name, fold) for name in FLOORS for fold in range(5))
     for row in rows:
         fit_labels = [record.label for record in train if record.fold != row.fold]

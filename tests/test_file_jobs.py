@@ -67,7 +67,7 @@ def test_every_refused_file_is_stored_with_its_reason_and_columns(cleaned):
 
 def test_the_report_accounts_for_every_record(cleaned):
     report = {}
-    for section, item, count in cleaned.read_latest("report").collect():
+    for _, section, item, count in cleaned.read_latest("report").collect():
         report.setdefault(section, {})[item] = count
     records = [record for sheet in SHEETS.values() for record in sheet.records]
     assert report["retention"].pop("read") == len(records) == sum(report["retention"].values())
@@ -119,6 +119,13 @@ def test_an_absent_input_is_an_error(spark, tmp_path):
         files.label_files(spark, CLEAN, str(tmp_path / "absent"))
 
 
+def test_the_half_written_output_of_a_first_run_is_no_input(spark, tmp_path):
+    with VersionedFolder(spark, tmp_path).publish() as folder:
+        spark.range(1).toDF("Coverage Status").write.csv(f"{folder}/data", header=True)
+        with pytest.raises(FileNotFoundError, match="has not finished"):
+            read_deliveries(spark, str(tmp_path))
+
+
 def test_an_unusable_part_of_a_table_is_an_error(spark, tmp_path):
     (tmp_path / "labelled.csv").write_text("Acronym,Status\nPA,Covered\n")
     with pytest.raises(ValueError, match=r"labelled.csv is unusable: no_status.*'Status'"):

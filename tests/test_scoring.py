@@ -94,17 +94,14 @@ def test_a_folder_without_a_model_is_an_error(spark, tmp_path):
         load_model(spark, str(tmp_path))
 
 
-def test_an_evaluation_and_its_report_add_up(spark, data_dir, tmp_path):
-    labelled = table_path(data_dir, "labelled_codes")
-    result = evaluation.evaluate(spark, load_model(spark, data_dir), labelled, str(tmp_path))
-    (summary,), (totals,) = result.summary.collect(), run_sql(scoring_sql.EVALUATION_TOTALS, data_dir)
+def test_an_evaluation_and_its_report_add_up(spark, data_dir):
+    (summary,) = scoring.evaluate_saved_model(spark, data_dir).collect()
+    (totals,) = run_sql(scoring_sql.EVALUATION_TOTALS, data_dir)
     assert (summary.train_rows + summary.test_rows, summary.set_aside, summary.correct) == tuple(totals.values())
     right = summary.train_accuracy * summary.train_rows + summary.test_accuracy * summary.test_rows
     assert right == pytest.approx(summary.correct)
-    assert VersionedFolder(spark, tmp_path / "set_aside").read_latest().count() == summary.set_aside
-    assert ", ".join(summary.details) in Path(result.report_path).read_text()
 
-    figures = {row[:3]: row.value for row in result.figures.collect()}
+    figures = {row[:3]: row.value for row in scoring.evaluation_report(spark, data_dir).collect()}
     assert sum(figures[1, name, "records"] for name in TRAINING_CLASSES) == totals["evaluated"]
     diagonal = sum(figures[4, name, name] for name in TRAINING_CLASSES)
     assert figures[2, summary.fit_status, "test_accuracy"] == diagonal / summary.test_rows
@@ -114,6 +111,13 @@ def test_an_evaluation_and_its_report_add_up(spark, data_dir, tmp_path):
         assert figures[3, name, "recall"] == figures[4, name, name] / support
 
 
+def test_an_evaluation_quarantines_unknown_labels_and_writes_its_findings(spark, handmade_dir, model, tmp_path):
+    result = evaluation.evaluate(spark, model, table_path(handmade_dir, "labelled_codes"), str(tmp_path))
+    set_aside = VersionedFolder(spark, tmp_path / "set_aside").read_latest().collect()
+    assert [row.coverage_status for row in sorted(set_aside)] == ["covered", None]
+    assert ", ".join(result.summary.first().details) in Path(result.report_path).read_text()
+
+
 def test_an_evaluation_without_test_records_gives_no_verdict_and_keeps_earlier_reports(spark, model, tmp_path):
     handmade.write_table(tmp_path / "two.parquet", "labelled_codes", handmade.labelled_codes()[:2])
     for _ in range(2):

@@ -1,13 +1,14 @@
 """The queries over delivered files agree with reading each file by hand."""
 
 import random
+from collections import Counter
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from planlabel.plans import files
-from planlabel.schema import CELLS
+from planlabel.schema import CELLS, STATUS
 from tests import by_hand, handmade
 from tests.comparing import assert_same_rows
 
@@ -103,6 +104,25 @@ def test_labelling(spark, data_dir, sheets, job, query):
     assert_same_rows(query(spark, data_dir).collect(), expected)
 
 
+def report_lines(job: str, record: dict) -> list[tuple[str, str]]:
+    missing = [name for name, cell in record.items() if cell is None]
+    lines = [("retention", "read"), *(("missing_cells", name) for name in missing)]
+    if labelled := JOBS[job](record):
+        flags = (by_hand.mentions if job == "clean" else by_hand.tokens)(record.get("acronym") or "")
+        return [*lines, ("retention", "kept"), ("classes", labelled[STATUS]), *(("acronym_matches", f) for f in flags)]
+    if STATUS in missing:
+        return [*lines, ("retention", "missing_status")]
+    if missing and job == "augment":
+        return [*lines, ("retention", "missing_cell")]
+    return [*lines, ("retention", "unrecognized_status"), ("unrecognized_statuses", record[STATUS].strip())]
+
+
+def test_report(spark, data_dir, sheets):
+    records = [record for *_, record in numbered_records(sheets)]
+    expected = Counter((job, *line) for job in JOBS for record in records for line in report_lines(job, record))
+    assert {row[:3]: row.row_count for row in files.file_labelling_report(spark, data_dir).collect()} == expected
+
+
 def test_the_handmade_files_cover_every_verdict_and_encoding():
     read = [by_hand.read_sheet(content) for content in handmade.SHEETS]
     assert {sheet.verdict for sheet in read} == {"accepted", "empty", "no_status", "duplicate_column", "malformed"}
