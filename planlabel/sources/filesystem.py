@@ -41,13 +41,18 @@ def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
 
 
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small file, creating its folder as needed. An existing file is an error."""
+    """Write a small file so that it appears whole, creating its folder as needed. It must not exist yet."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
+    if system.exists(location):
+        raise FileExistsError(path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = system.create(draft)
     try:
         stream.write(content)
     finally:
         stream.close()
+    if not system.rename(draft, location):
+        raise OSError(f"Could not create {path}")
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:

@@ -5,6 +5,8 @@ that notes the increment's number. An increment that is replayed after a stop fi
 skipped. Files must be moved into the landing folder whole, and never changed there.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,28 +34,38 @@ def clean_stream(
     files_per_increment: int = FILES_PER_INCREMENT,
 ) -> StreamingQuery:
     """Clean every CSV file that lands below ``landing_path`` exactly once, also across restarts."""
-
-    def handle(files: DataFrame, number: int) -> None:
-        session = files.sparkSession
-        increments = _increments(session, output_path)
-        if increments.latest_note() == str(number):
-            return
-        # A zero-byte file starts an increment like any other, but never shows up in its rows.
-        entered = ledger(session, output_path).where("verdict = 'empty'")
-        blank = zero_byte_deliveries(csv_files(session, landing_path)).join(entered, "file_id", "left_anti")
-        # The many small files are opened once, and packed into as many tasks as their bytes call for.
-        deliveries = as_deliveries(files).unionByName(blank)
-        tasks = task_count(session, files.agg(F.sum("length")).first()[0] or 0, 512 << 10, 64 << 20)
-        packed = deliveries.repartition(tasks, "file_id").persist()
-        try:
-            with increments.publish(note=str(number)) as folder:
-                _store_increment(packed, folder)
-        finally:
-            packed.unpersist()
-
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
+    reader = _session_for_many_files(spark).readStream.format("binaryFile").schema(_BINARY_FILES)
     arrivals = reader.options(**CSV_FILE_OPTIONS, maxFilesPerTrigger=files_per_increment).load(landing_path)
-    return start(spark, arrivals.writeStream.foreachBatch(handle), output_path, interval)
+    writer = arrivals.writeStream.foreachBatch(partial(_publish_increment, landing_path, output_path))
+    return start(arrivals.sparkSession, writer, output_path, interval)
+
+
+def _session_for_many_files(spark: SparkSession) -> SparkSession:
+    """A copy of the session that looks up an increment's files with a task per core, not a task per file."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
+def _publish_increment(landing_path: str, output_path: str, files: DataFrame, number: int) -> None:
+    spark = files.sparkSession
+    increments = _increments(spark, output_path)
+    if increments.latest_note() == str(number):
+        return
+    # A zero-byte file starts an increment like any other, but never shows up in its rows.
+    entered = ledger(spark, output_path).where("verdict = 'empty'")
+    blank = zero_byte_deliveries(csv_files(spark, landing_path)).join(entered, "file_id", "left_anti")
+    # The many small files are opened once, and packed into as many tasks as their bytes call for.
+    size = files.agg(F.sum("length")).first()[0] or 0
+    tasks = task_count(spark, size, least_per_task=512 << 10, most_per_task=64 << 20)
+    packed = as_deliveries(files).unionByName(blank).repartition(tasks, "file_id").persist()
+    try:
+        with increments.publish(note=str(number)) as folder:
+            _store_increment(packed, folder)
+    finally:
+        packed.unpersist()
 
 
 def _store_increment(deliveries: DataFrame, folder: str) -> None:
@@ -65,11 +77,10 @@ def _store_increment(deliveries: DataFrame, folder: str) -> None:
         lambda: sheets.refused().write.parquet(f"{folder}/refused"),
     )
     stored = spark.read.schema("file_id bigint").parquet(f"{folder}/{DATA}").groupBy("file_id").count()
-    entries = sheets.summary().join(stored, "file_id", "left").fillna(0, "count")
+    counted = sheets.summary().join(stored, "file_id", "left").fillna(0, "count")
     dropped = f"if(verdict = '{ACCEPTED}', records - count, 0) AS rows_dropped"
-    entries.selectExpr("file_id", "encoding", "verdict", "count AS rows_written", dropped).write.parquet(
-        f"{folder}/ledger"
-    )
+    entries = counted.selectExpr("file_id", "encoding", "verdict", "count AS rows_written", dropped)
+    entries.write.parquet(f"{folder}/ledger")
 
 
 def ledger(spark: SparkSession, output_path: str) -> DataFrame:

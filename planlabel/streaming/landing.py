@@ -10,6 +10,10 @@ from planlabel.sources.tables import SCHEMAS
 
 FILES_PER_INCREMENT = 1000
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_landing(
@@ -25,25 +29,16 @@ def start(spark: SparkSession, writer: DataStreamWriter, output_path: str, inter
     With an ``interval`` such as ``"1 minute"`` it keeps running. Without, it ends once it has caught up.
     """
     timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _stream_defaults(spark):
+    with _state_on_disk(spark):
         return timed.option("checkpointLocation", f"{output_path}/progress").start()
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings that a query copies when it starts, for those that the session hasn't chosen itself.
-
-    RocksDB lets state outgrow the executors' memory. And without a limit, Spark looks up the files of an
-    increment with one task per file.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-    }
-    unchosen = [name for name in defaults if spark.conf.get(name, None) is None]
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let a query that starts now keep its state in RocksDB, unless the session has chosen otherwise."""
+    unchosen = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
     for name in unchosen:
-        spark.conf.set(name, defaults[name])
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
