@@ -1,13 +1,22 @@
 """Small expressions that are not specific to code sheets."""
 
+import functools
 import json
+from collections.abc import Callable
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
 
+def reusable[Built](build: Callable[..., Built]) -> Callable[..., Built]:
+    """Keep a large expression for as long as its Spark context lives. Building it takes many calls into the JVM."""
+    built = functools.cache(lambda _context, *arguments: build(*arguments))
+    return functools.wraps(build)(lambda *arguments: built(SparkContext.getOrCreate(), *arguments))
+
+
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column

@@ -44,6 +44,8 @@ _SCANS_PER_RESCORING = 18
 
 # The tasks' sums are merged in a tree, so that no reducer ever gets more than this many at once.
 _FAN_IN = 32
+
+_LEAST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
 _SUM = np.dtype([("node", np.int32), ("split", np.int64), ("gradient", float), ("weight", float)], align=True)
@@ -52,11 +54,7 @@ _CHOICES = "node int, split bigint, value double"
 
 @dataclass(frozen=True)
 class Boosting(Candidate):
-    """Boosts all classes jointly on the logarithmic loss.
-
-    A task's sums are about as large as the model, so a trial is only spread over several tasks when it has
-    more than ``least_rows_per_task``. Either way, nothing but the chosen splits is collected.
-    """
+    """Boosts all classes jointly on the logarithmic loss. Nothing but the chosen splits is ever collected."""
 
     name = "Gradient Boosting"
     stages: int = 100
@@ -64,7 +62,6 @@ class Boosting(Candidate):
     learning_rate: float = 0.1
     row_share: float = 0.8
     min_leaf_rows: int = 2
-    least_rows_per_task: int = 50_000
 
     def __post_init__(self) -> None:
         if not 1 <= self.depth <= 7:
@@ -78,7 +75,8 @@ class Boosting(Candidate):
             models[trial] = GradientBoostingClassifier.unfitted(class_sizes, self.stages, self.depth)
         stage_keys = np.random.default_rng(seed).integers(2**64, size=self.stages, dtype=np.uint64) | 1
         largest = max(map(examples.count, models))
-        tasks_per_trial = task_count(examples.spark, largest, self.least_rows_per_task, _MOST_ROWS_PER_TASK)
+        # Merging sums costs a shuffle per scan, which pays off later when several trials keep the cores busy.
+        tasks_per_trial = task_count(examples.spark, largest, _LEAST_ROWS_PER_TASK * len(models), _MOST_ROWS_PER_TASK)
         rows = _lay_out(examples, tasks_per_trial)
 
         for numbers in itertools.batched(range(self.stages + self.depth), _SCANS_PER_RESCORING):

@@ -37,6 +37,7 @@ class Forest(Candidate):
             impurity="gini",
             featureSubsetStrategy="sqrt",
             bootstrap=True,
+            cacheNodeIds=True,
             seed=seed,
             **MLLIB_OUTPUTS,
         )

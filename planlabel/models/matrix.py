@@ -85,7 +85,8 @@ class Examples:
             return self
 
         def is_kept(entry: Column) -> Column:
-            return ~F.array_contains(constant(pairs, "array<array<int>>"), F.array("trial", entry["slots"]))
+            is_listed = F.array_contains(constant(pairs, "array<array<int>>"), F.array("trial", entry["slots"]))
+            return (entry["slot_values"] >= _FAINT_TOTAL) | ~is_listed
 
         kept = self.rows.withColumn("kept", F.filter(F.arrays_zip("slots", "slot_values"), is_kept))
         return replace(self, rows=kept.select("trial", "label", "example_key", "kept.slots", "kept.slot_values"))

@@ -1,11 +1,9 @@
 """Rule-based labelling. Every step works row by row, so it needs no shuffle and also runs on streams."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planlabel.functions.common import once, record
+from planlabel.functions.common import once, record, reusable
 from planlabel.functions.statuses import AUGMENT, CLEAN, SCHEMES, Scheme
 from planlabel.functions.text import is_marker, null_if_marker, trim
 from planlabel.schema import CELLS, INPUT_CELLS, STATUS, TRAINING_CLASSES
@@ -20,7 +18,7 @@ def _cells_of(codes: DataFrame) -> list[str]:
     return [cell for cell in CELLS if cell in codes.columns]
 
 
-@cache
+@reusable
 def _true_null(cell: str) -> Column:
     return null_if_marker(cell)
 
@@ -35,7 +33,7 @@ def missing_columns(codes: DataFrame) -> Column:
     return F.array_compact(F.array(*(F.when(F.isnull(cell), cell) for cell in _cells_of(codes))))
 
 
-@cache
+@reusable
 def _rules(scheme: Scheme, acronym: str, incomplete: str) -> tuple[Column, Column]:
     """A scheme's ``_class`` for the normalized ``_status``, and its ruling from both."""
     status, status_class = F.col("_status"), F.col("_class")

@@ -113,8 +113,8 @@ def _seats(members: DataFrame, as_member: str, as_searcher: str) -> DataFrame:
     """One row for each tile in which a record can be found, and one for each tile in which it searches."""
     found_in = f"transform({as_member}, tile -> struct(tile, false AS searches))"
     searches_in = f"transform(if(searches, {as_searcher}, array()), tile -> struct(tile, true AS searches))"
-    seats = members.selectExpr(*_RECORD, "slots", "slot_values", f"inline(concat({found_in}, {searches_in}))")
-    return seats.toDF(*_RECORD, "slots", "slot_values", "tile", "searches")
+    seats = f"inline(concat({found_in}, {searches_in})) AS (tile, searches)"
+    return members.selectExpr(*_RECORD, "slots", "slot_values", seats)
 
 
 def _all_tiles(members: DataFrame) -> DataFrame:

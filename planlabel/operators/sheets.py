@@ -1,13 +1,12 @@
 """From delivered CSV files, one per row, to validated sheets and their records."""
 
 from collections.abc import Mapping
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from planlabel.functions import csv_syntax
-from planlabel.functions.common import constant, once, percent, record
+from planlabel.functions.common import constant, once, percent, record, reusable
 from planlabel.functions.statuses import SCHEMES, Scheme
 from planlabel.functions.text import null_if_marker, trim
 from planlabel.operators import labelling
@@ -33,7 +32,7 @@ def _header(aliases: Mapping[str, str]) -> Column:
     return F.transform(typed, column_name)
 
 
-@cache
+@reusable
 def _verdict() -> Column:
     lines, names = F.col("lines"), F.array_compact("header")
     widest = F.array_max(F.transform(lines, lambda line: F.size(csv_syntax.split_cells(line))))
@@ -46,14 +45,14 @@ def _verdict() -> Column:
     )
 
 
-@cache
+@reusable
 def _cells_by_name() -> Column:
     values = F.transform(csv_syntax.split_cells(F.col("line")), csv_syntax.unquote)
     entries = F.zip_with("header", values, lambda name, value: record(name=name, value=null_if_marker(value)))
     return F.map_from_entries(F.filter(entries, lambda entry: F.isnotnull(entry["name"])))
 
 
-@cache
+@reusable
 def _record_columns() -> tuple[Column, ...]:
     return (
         F.col("file_id"),

@@ -33,7 +33,7 @@ def as_deliveries(files: DataFrame) -> DataFrame:
     unique. Any other file's id is a hash of its path.
     """
     name = F.substring_index("path", "/", -1)
-    number = F.regexp_extract(name, r"^(\d+)(?:__|\.(?i:csv)$)", 1).try_cast("bigint")
+    number = F.regexp_extract(name, r"^(-?\d+)(?:__|\.(?i:csv)$)", 1).try_cast("bigint")
     file_id = F.coalesce(number, F.xxhash64("path")).alias("file_id")
     return files.select(file_id, name.alias("file_name"), F.col("length").alias("byte_count"), "content")
 

@@ -17,12 +17,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it is absent."""
+def child_names(spark: SparkSession, folder: str, glob: str) -> list[str]:
+    """The names directly inside a folder that match a pattern; none if the folder is absent."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(glob)
+    return [status.getPath().getName() for status in system.listStatus(location, matching)]
 
 
 def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:

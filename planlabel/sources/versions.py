@@ -33,7 +33,7 @@ class VersionedFolder:
 
     def numbers(self) -> list[int]:
         """The numbers of all versions, finished or not."""
-        names = filesystem.child_names(self.spark, self.path)
+        names = filesystem.child_names(self.spark, self.path, "v[0-9]*")
         return [int(name[1:]) for name in names if re.fullmatch(r"v\d{6,}", name)]
 
     def latest(self) -> str | None:
