@@ -21,9 +21,11 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _UP_TO_SEPARATOR = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UP_TO_SEPARATOR}'
 _RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
-_QUOTED_CELL = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
 _UNCLOSED_CELL = rf'\A"{_INSIDE_QUOTES}\z'
 
+# One step through a quoted cell: plain text, then a doubled quote or else the closing quote and all that follows.
+_QUOTING = r'(?s)(?:\A"|\G)([^"]*+)"(?:(")|(.*))'
+
 
 def detect_encoding(content: Column) -> Column:
     """The first of ``utf-8``, ``cp1252`` and ``latin-1`` in which every byte of the content is valid."""
@@ -65,6 +67,4 @@ def ends_inside_quotes(records: Column) -> Column:
 
 def unquote(cell: Column) -> Column:
     """The value of a cell from ``split_cells``."""
-    inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
-    trailing = F.regexp_extract(cell, _QUOTED_CELL, 2)
-    return F.when(cell.startswith('"'), F.concat(inside, trailing)).otherwise(cell)
+    return F.when(cell.startswith('"'), F.regexp_replace(cell, _QUOTING, "$1$2$3")).otherwise(cell)

@@ -46,22 +46,31 @@ def _verdict() -> Column:
 
 
 @reusable
-def _cells_by_name() -> Column:
-    values = F.transform(csv_syntax.split_cells(F.col("line")), csv_syntax.unquote)
-    entries = F.zip_with("header", values, lambda name, value: record(name=name, value=null_if_marker(value)))
-    return F.map_from_entries(F.filter(entries, lambda entry: F.isnotnull(entry["name"])))
+def _layout() -> Column:
+    """Where a file keeps each of the six cells (-1 for one that it lacks) and each of its extra columns."""
+
+    def places(names: Column) -> Column:
+        return F.transform(names, lambda name: (F.array_position("header", name) - 1).cast("int"))
+
+    extra = F.array_except("column_names", constant(CELLS))
+    return once(record(places=places(constant(CELLS)), extra_names=extra, extra_places=places(extra)))
 
 
 @reusable
-def _record_columns() -> tuple[Column, ...]:
-    return (
-        F.col("file_id"),
-        F.expr("index + 1L AS row_no"),
-        *(F.try_element_at("cells", F.lit(cell)).alias(cell) for cell in CELLS),
-        F.map_filter("cells", lambda name, _: ~name.isin(*CELLS)).alias("extra"),
-        F.col("column_names"),
-        F.map_keys(F.map_filter("cells", lambda _, value: F.isnull(value))).alias("missing_columns"),
-    )
+def _record_cells() -> dict[str, Column]:
+    """The six cells and ``extra``, from a record's ``raw`` cells and the fields of its file's layout."""
+
+    def value(place: Column) -> Column:
+        return null_if_marker(csv_syntax.unquote(F.get("raw", place)))
+
+    cells = {cell: value(F.get("places", index)) for index, cell in enumerate(CELLS)}
+    return cells | {"extra": F.map_from_arrays("extra_names", F.transform("extra_places", value))}
+
+
+@reusable
+def _missing_columns() -> Column:
+    cells = ", ".join(f"if(places[{i}] >= 0 AND {cell} IS NULL, '{cell}', NULL)" for i, cell in enumerate(CELLS))
+    return F.expr(f"concat(array_compact(array({cells})), filter(extra_names, name -> extra[name] IS NULL))")
 
 
 class Sheets:
@@ -111,10 +120,15 @@ class Sheets:
         """
         explode = F.posexplode_outer if keep_empty_sheets else F.posexplode
         body = explode(F.expr("slice(lines, 2, size(lines))")).alias("index", "line")
-        lines = self.frame.where(f"verdict = '{ACCEPTED}'").select("file_id", "header", "column_names", body)
+        accepted = self.frame.where(f"verdict = '{ACCEPTED}'").withColumn("layout", _layout())
+        lines = accepted.select("file_id", "column_names", "layout.*", body)
         if self._deliveries.where(f"byte_count > {LARGE_FILE_BYTES}").count():
             lines = lines.repartition("file_id", "index")
-        return lines.withColumn("cells", _cells_by_name()).select(*_record_columns())
+        return (
+            lines.withColumns({"row_no": F.expr("index + 1L"), "raw": csv_syntax.split_cells(F.col("line"))})
+            .withColumns(_record_cells())
+            .select("file_id", "row_no", *CELLS, "extra", "column_names", _missing_columns().alias("missing_columns"))
+        )
 
     def null_profile(self) -> DataFrame:
         """Per accepted sheet and named column, how many of its cells are missing."""
