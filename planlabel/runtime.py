@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -28,7 +29,7 @@ def session_builder(app_name: str = "planlabel") -> SparkSession.Builder:
 def together(spark: SparkSession, *actions: Callable[[], object], at_once: int = _MOST_ACTIONS_AT_ONCE) -> list:
     """Run independent Spark actions side by side, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 

@@ -70,12 +70,14 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
     """Make a folder with a new, unique name inside ``parent``. It is removed when the application ends."""
     path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
+    location = system.makeQualified(location)
     system.mkdirs(location)
     system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
+    return location.toString()
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller itself created during this run."""
     system, location = _locate(spark, path)
+    system.cancelDeleteOnExit(location)
     system.delete(location, True)

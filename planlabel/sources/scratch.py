@@ -1,9 +1,13 @@
 """Working storage in the cluster's shared checkpoint folder, where it outlives any executor."""
 
+import functools
 import io
 import tempfile
 import threading
 import zipfile
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE_NAME = f"{_PACKAGE.name}-tasks.zip"
 _shipping = threading.Lock()
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,8 +36,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    return filesystem.create_temporary_folder(spark, shared_folder(spark), purpose)
+    """A new, empty shared folder. It lasts as long as the enclosing ``temporary_tables``, or else the application."""
+    folder = filesystem.create_temporary_folder(spark, shared_folder(spark), purpose)
+    if removals := _removals.get():
+        removals.callback(filesystem.remove_folder, spark, folder)
+    return folder
 
 
 def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
@@ -46,6 +54,35 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def _noting(removals: ExitStack) -> Iterator[None]:
+    token = _removals.set(removals)
+    try:
+        yield
+    finally:
+        _removals.reset(token)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the scratch tables made inside a block, or a decorated function, when it ends."""
+    with ExitStack() as removals, _noting(removals):
+        yield
+
+
+def materialized[**Arguments](build: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function store the frame that it returns, and remove the scratch tables that led to it."""
+
+    @functools.wraps(build)
+    def build_and_store(*arguments: Arguments.args, **keywords: Arguments.kwargs) -> DataFrame:
+        with ExitStack() as removals:
+            with _noting(removals):
+                result = build(*arguments, **keywords)
+            return materialize(result)
+
+    return build_and_store
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, so that executors need not have it installed.
 
@@ -59,6 +96,6 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in _PACKAGE.rglob("*.py"):
                 archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-        path = f"{scratch_folder(spark, 'code')}/{_ARCHIVE_NAME}"
+        path = f"{filesystem.create_temporary_folder(spark, shared_folder(spark), 'code')}/{_ARCHIVE_NAME}"
         filesystem.create_file(spark, path, content.getvalue())
         context.addPyFile(path)
