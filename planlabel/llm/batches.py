@@ -99,17 +99,28 @@ def sum_runs(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])[offsets])
 
 
-def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string, the same on every machine. It takes in eight bytes at a time."""
-    data, offsets = bytes_of(strings)
-    lengths = np.diff(offsets)
-    blocks = (lengths + 7) // 8
-    owners, block = ranges(0, blocks)
-    starts = offsets[owners] + 8 * block
-    eight_bytes = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
-    values = eight_bytes[starts] & _LOW_BYTES[np.minimum(offsets[owners + 1] - starts, 8)]
-    placed = mix(values + (block + 1).astype(np.uint64) * GOLDEN_GAMMA)
-    return mix(sum_runs(placed, offsets_of(blocks)) + lengths.astype(np.uint64))
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, with A-Z in lower case, and the offsets of the texts among them.
+
+    The hash is the same on every machine. It takes in eight bytes at a time, straight from the texts.
+    """
+    data, offsets = bytes_of(pc.ascii_lower(pc.binary_join_element_wise(" ", texts, "")))
+    data = np.pad(data, (0, 8), constant_values=ord(" "))
+    in_word = (data != ord(" ")) & (data - ord("\t") > ord("\r") - ord("\t"))
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+    def hash_block(block_starts: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        content = eight_bytes[block_starts] & _LOW_BYTES.take(bytes_left, mode="clip")
+        return mix(content + bytes_left.view(np.uint64) * GOLDEN_GAMMA)
+
+    hashes = hash_block(starts, lengths)
+    longer = np.flatnonzero(lengths > 8)
+    owners, block = ranges(1, (lengths[longer] - 1) >> 3)
+    owners = longer[owners]
+    np.add.at(hashes, owners, hash_block(starts[owners] + 8 * block, lengths[owners] - 8 * block))
+    return hashes, starts.searchsorted(offsets)
 
 
 def set_digests(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:

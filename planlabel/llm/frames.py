@@ -28,10 +28,20 @@ def with_fields(frame: DataFrame, fields: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
+def growing(narrow: DataFrame) -> DataFrame:
+    """A narrow table that grows with the corpus, ready to be joined to the texts.
+
+    It is never broadcast, since its size on disk says little about its size in memory. It is hashed per partition
+    instead, which also spares the texts a sort.
+    """
+    return narrow.hint("shuffle_hash")
+
+
 def join_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
     """Add each document's row of ``findings`` as one struct, null if it has none. Also returns the struct's name."""
     name = unused_name(docs, "findings")
-    return docs.join(findings.select(F.struct("*").alias(name)), F.col("doc_id") == F.col(name).doc_id, "left"), name
+    packed = growing(findings.select(F.struct("*").alias(name)))
+    return docs.join(packed, F.col("doc_id") == F.col(name).doc_id, "left"), name
 
 
 def splittable(totals: DataFrame) -> DataFrame:

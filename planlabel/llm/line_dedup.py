@@ -15,6 +15,7 @@ settled without pairing them all, and no match is missed.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlabel.functions.common import record
-from planlabel.llm.batches import hash_strings, lowered_words, mix, ranges, sliced
-from planlabel.llm.frames import join_findings, share, store, with_fields
+from planlabel.llm.batches import SLICE_BYTES, byte_lengths, cuts, hashed_words, mix, ranges, sliced
+from planlabel.llm.frames import growing, join_findings, share, store, with_fields
 from planlabel.llm.parcels import PARCELS, count_hashes, pack, unpack
-from planlabel.llm.prefix_filter import POSTING, SKETCHES, PrefixIndex, postings_of, prefix_tokens, sketch_lines
-from planlabel.llm.text import ascii_lower, document_text, has_word, indexes, join_lines, let, lines_of, words_of
+from planlabel.llm.prefix_filter import (
+    POSTING,
+    SKETCHES,
+    PrefixIndex,
+    are_similar,
+    postings_of,
+    prefix_tokens,
+    rarity_levels,
+    sketch_lines,
+)
+from planlabel.llm.text import document_text, has_word, indexes, join_lines, let, lines_of
 from planlabel.operators.numbering import first_rows_per_group
-from planlabel.runtime import shuffle_partitions
+from planlabel.runtime import task_count
 from planlabel.sources.scratch import materialized
 
 _LINE = ["doc_id", "line_no"]
@@ -67,14 +77,12 @@ def _distinct_lines(texts: DataFrame, settings: LineSimilarity) -> DataFrame:
     """The sketch of the first line with each set of tokens."""
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in sliced(batches):
-            words = lowered_words(batch["text"])
-            yield hash_strings(words.vocabulary)[words.codes]
+        return (hashed_words(batch["text"])[0] for batch in sliced(batches))
 
-    counts = share(texts.sparkSession, count_hashes(texts.select("text"), tokens, settings.counters).astype(np.float32))
+    levels = share(texts.sparkSession, rarity_levels(count_hashes(texts.select("text"), tokens, settings.counters)))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (sketch_lines(batch, counts.value, settings.fraction) for batch in sliced(batches))
+        return (sketch_lines(batch, levels.value, settings.fraction) for batch in sliced(batches))
 
     return first_rows_per_group(texts.mapInArrow(sketch, SKETCHES), 1, _LINE, ["digest"]).drop("digest", "position")
 
@@ -91,7 +99,8 @@ def _candidates(
     all_ask = unsettled is None
     if not all_ask:
         prefix_counts = prefix_counts * (_prefix_counts(unsettled, settings) > 0)
-    tasks = max(shuffle_partitions(spark), int(prefix_counts.sum()) // _POSTINGS_PER_TASK)
+    prefix_counts = prefix_counts * (prefix_counts > 1)
+    tasks = task_count(spark, int(prefix_counts.sum()), settings.slice_size, _POSTINGS_PER_TASK)
     slice_counts = np.minimum(-(-prefix_counts // settings.slice_size), tasks)
     slices = share(spark, slice_counts.astype(np.min_scalar_type(tasks)))
 
@@ -101,7 +110,8 @@ def _candidates(
     def parcels(frame: DataFrame, reach: int, asking: bool) -> DataFrame:
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                postings = postings_of(batch, threshold)
+                is_sought = slices.value[prefix_tokens(batch) % settings.counters] > 0
+                postings = postings_of(batch, threshold, is_sought)
                 own_slices = (mix(postings["doc_id"]) >> 33).astype(np.int64) + postings["line_no"]
                 copies, turns = ranges(own_slices, np.minimum(slices_of(postings), reach))
                 postings = postings.take(copies)
@@ -132,24 +142,24 @@ def _candidates(
     return dealt.repartitionById(tasks, "bucket").sortWithinPartitions("asking").mapInArrow(search, _CANDIDATES)
 
 
-def _matched(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The later lines of the pairs whose words are similar enough. A line is cut into words once for all its pairs."""
+def _matched(pairs: DataFrame, texts: DataFrame, threshold: Fraction, of_all_lines: bool) -> DataFrame:
+    """The later lines of the pairs whose words are similar enough."""
     sides = pairs.select(*_LINE).union(pairs.select(*_EARLIER))
-    wanted = store(sides.distinct().groupBy("doc_id").agg(F.collect_list("line_no").alias("line_numbers")))
+    wanted = store(sides.groupBy("doc_id").agg(F.collect_set("line_no").alias("line_numbers")))
 
-    def word_sets(lines: Column) -> Column:
-        return F.transform(
-            "line_numbers",
-            lambda number: record(line_no=number, words=F.array_distinct(words_of(ascii_lower(lines[number])))),
-        )
+    def picked(lines: Column) -> Column:
+        return F.transform("line_numbers", lambda number: record(line_no=number, line=F.get(lines, number)))
+
+    def verify(later: pa.Array, earlier: pa.Array) -> pa.Array:
+        parts = cuts(byte_lengths(later) + byte_lengths(earlier), SLICE_BYTES)
+        return pa.array(np.concatenate([are_similar(later[rows], earlier[rows], threshold) for rows in parts]))
 
-    sets = store(texts.join(wanted, "doc_id").select("doc_id", F.inline(let(lines_of(document_text()), word_sets))))
-    shared = F.size(F.array_intersect("words", "earlier_words")).cast("long")
-    both = (F.size("words") + F.size("earlier_words")).cast("long")
+    found = texts.join(growing(wanted) if of_all_lines else wanted, "doc_id")
+    lines = store(found.select("doc_id", F.inline(let(lines_of(document_text()), picked))))
     return (
-        pairs.join(sets.toDF(*_EARLIER, "earlier_words"), _EARLIER)
-        .join(sets, _LINE)
-        .where(shared * (threshold.numerator + threshold.denominator) >= both * threshold.numerator)
+        pairs.join(lines.toDF(*_EARLIER, "earlier_line"), _EARLIER)
+        .join(lines, _LINE)
+        .where(F.arrow_udf(verify, "boolean")("line", "earlier_line"))
         .select(*_LINE)
         .distinct()
     )
@@ -161,17 +171,25 @@ def find_original_lines(docs: DataFrame, settings: LineSimilarity) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     lines = store(_distinct_lines(texts, settings))
     prefix_counts = _prefix_counts(lines, settings)
-    originals, unsettled, effort = lines.select(*_LINE), None, 1
+    settled, unsettled, effort = [], None, 1
     while unsettled is None or unsettled.count():
         # Which candidates come first depends on the order of arrival, so they are stored before any further shuffle.
         candidates = store(_candidates(lines, unsettled, prefix_counts, effort, settings))
         with_itself = F.expr("doc_id = earlier_doc_id AND line_no = earlier_line_no")
-        matched = store(_matched(store(candidates.where(~with_itself).distinct()), texts, settings.fraction))
-        originals = originals.join(matched, _LINE, "left_anti")
+        pairs = store(candidates.where(~with_itself).distinct())
+        matched = store(_matched(pairs, texts, settings.fraction, of_all_lines=unsettled is None))
+        settled.append(matched)
         open_lines = store(candidates.where(with_itself).select(*_LINE).distinct().join(matched, _LINE, "left_anti"))
         unsettled = store(lines.join(open_lines, _LINE, "left_semi"))
         effort *= _EFFORT_GROWTH
-    return originals.groupBy("doc_id").agg(F.collect_list("line_no").alias("line_numbers"))
+    later = reduce(DataFrame.union, settled).withColumnRenamed("line_no", "later")
+    return (
+        lines.select(*_LINE)
+        .unionByName(later, allowMissingColumns=True)
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(F.array_except(F.collect_list("line_no"), F.collect_list("later")).alias("line_numbers"))
+    )
 
 
 def remove_similar_lines(docs: DataFrame, settings: LineSimilarity = LineSimilarity()) -> DataFrame:

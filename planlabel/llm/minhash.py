@@ -9,7 +9,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from planlabel.llm.batches import GOLDEN_GAMMA, hash_strings, lowered_words, mix, offsets_of, ranges, run_starts
+from planlabel.llm.batches import GOLDEN_GAMMA, hashed_words, mix, offsets_of, ranges, run_starts
 
 
 @dataclass(frozen=True)
@@ -52,12 +52,10 @@ class MinHash:
 
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The 64-bit hashes of the distinct shingles of all texts end to end, and their offsets."""
-        words = lowered_words(texts)
-        counts = np.bincount(words.owners, minlength=len(texts))
-        gap = self.shingle_words - 1
+        words, offsets = hashed_words(texts)
+        counts, gap = np.diff(offsets), self.shingle_words - 1
         # Zeros follow each text, to fill up the one shingle of a short one.
-        spaced = np.zeros(len(words.codes) + gap * len(texts), np.uint64)
-        spaced[np.arange(len(words.codes)) + gap * words.owners] = hash_strings(words.vocabulary)[words.codes]
+        spaced = np.insert(words, offsets[1:].repeat(gap), 0)
         shingle_counts = np.maximum(counts - gap, counts > 0)
         owners, starts = ranges(offsets_of(counts + gap)[:-1], shingle_counts)
         hashes = np.zeros(len(starts), np.uint64)

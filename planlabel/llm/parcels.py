@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from planlabel.llm.batches import binary_array, run_starts
-from planlabel.runtime import shuffle_partitions
 from planlabel.sources.scratch import ship_package
 
 PARCELS = "bucket int, records binary"
@@ -34,7 +33,7 @@ def count_hashes(
 
     The table has that size whatever the data's. Hashes that share a slot add up, so no count is too low.
     """
-    partitions = shuffle_partitions(frame.sparkSession)
+    partitions = frame.sparkSession.sparkContext.defaultParallelism
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(slots, np.uint32)

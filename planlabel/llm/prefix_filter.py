@@ -20,7 +20,7 @@ from planlabel.llm.batches import (
     binary_array,
     binary_rows,
     bytes_of,
-    hash_strings,
+    hashed_words,
     lowered_words,
     offsets_of,
     ranges,
@@ -42,25 +42,32 @@ def _shortest(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return -(-sizes.astype(np.int64) * threshold.numerator // threshold.denominator)
 
 
-def sketch_lines(docs: pa.RecordBatch, token_counts: np.ndarray, threshold: Fraction) -> pa.RecordBatch:
-    """What the filters need to know of each line that has a word."""
+def rarity_levels(token_counts: np.ndarray) -> np.ndarray:
+    """Counts as one byte each, in the same order: six levels for every doubling."""
+    return np.minimum(6 * np.log2(token_counts + 1), 255).astype(np.uint8)
+
+
+def sketch_lines(docs: pa.RecordBatch, levels: np.ndarray, threshold: Fraction) -> pa.RecordBatch:
+    """What the filters need to know of each line that has a word.
+
+    A token is its word's hash under a leading byte of ``rarity_levels``, so that sorting puts the rarest first.
+    """
     lines = pc.split_pattern(docs["text"].fill_null(""), "\n")
     documents, line_numbers = ranges(0, lines.value_lengths().to_numpy())
-    words = lowered_words(lines.flatten())
-    hashes = hash_strings(words.vocabulary)
-    by_rarity = np.lexsort([hashes, token_counts[hashes % len(token_counts)]])
-    ranks = np.empty_like(by_rarity)
-    ranks[by_rarity] = np.arange(len(ranks))
-
-    entries = np.sort(words.owners << 32 | ranks[words.codes])
-    entries = entries[run_starts(entries)]
-    tokens = hashes[by_rarity][entries & 0xFFFFFFFF]
-    starts = np.flatnonzero(run_starts(entries >> 32))
-    worded, offsets = entries[starts] >> 32, np.append(starts, len(entries))
+    hashes, word_offsets = hashed_words(lines.flatten())
+    tokens = levels.take((hashes % len(levels)).view(np.int64)).astype(np.uint64) << 56 | hashes >> 8
+    owners = np.arange(len(documents), dtype=np.min_scalar_type(len(documents))).repeat(np.diff(word_offsets))
+    by_rarity = np.argsort(tokens)
+    tokens = tokens[by_rarity[np.argsort(owners[by_rarity], kind="stable")]]
+
+    distinct = run_starts(owners, tokens)
+    tokens, owners = tokens[distinct], owners[distinct]
+    starts = np.flatnonzero(run_starts(owners))
+    worded, offsets = owners[starts], np.append(starts, len(tokens))
     sizes = np.diff(offsets)
 
-    bits = np.uint64(1) << (tokens >> 58)
-    upper = bits * (tokens >> 57 & 1)
+    bits = np.uint64(1) << (tokens & 63)
+    upper = bits * (tokens >> 6 & 1)
     bitmaps = [np.bitwise_xor.reduceat(half, starts) for half in (upper, bits ^ upper)]
     prefix_sizes = sizes - _shortest(sizes, threshold) + 1
     prefixes = tokens[ranges(starts, prefix_sizes)[1]].astype(POSTING["token"])
@@ -81,20 +88,31 @@ def prefix_tokens(sketches: pa.RecordBatch) -> np.ndarray:
     return bytes_of(sketches["prefix"])[0].view(POSTING["token"])
 
 
-def postings_of(sketches: pa.RecordBatch, threshold: Fraction) -> np.ndarray:
-    """A ``POSTING`` for every prefix token of the lines."""
+def postings_of(sketches: pa.RecordBatch, threshold: Fraction, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """A ``POSTING`` for each of the ``chosen`` among the lines' ``prefix_tokens``."""
     sizes = sketches["size"].to_numpy()
-    lines, positions = ranges(0, sizes - _shortest(sizes, threshold) + 1)
+    lines, positions = (each[chosen] for each in ranges(0, sizes - _shortest(sizes, threshold) + 1))
     postings = np.empty(len(lines), POSTING)
     for name in ("doc_id", "line_no", "size"):
         postings[name] = sketches[name].to_numpy()[lines]
     postings["bitmap"] = bytes_of(sketches["bitmap"])[0].view("<u8").reshape(-1, 2).take(lines, axis=0)
-    postings["token"] = prefix_tokens(sketches)
+    postings["token"] = prefix_tokens(sketches)[chosen]
     both = (sizes[lines] - positions) * (threshold.numerator + threshold.denominator) // threshold.numerator
     postings["longest"] = np.minimum(both - sizes[lines], np.iinfo(np.int32).max)
     return postings
 
 
+def are_similar(left: pa.Array, right: pa.Array, threshold: Fraction) -> np.ndarray:
+    """Whether each pair of lines reaches the threshold, judged on their very words."""
+    words = lowered_words(pa.concat_arrays([left, right]))
+    sides, pairs = np.divmod(words.owners, len(left))
+    entries = np.sort((pairs << 32 | words.codes) << 1 | sides)
+    on_either_side = entries[run_starts(entries)] >> 1
+    both = np.bincount(on_either_side >> 32, minlength=len(left))
+    union = np.bincount(on_either_side[run_starts(on_either_side)] >> 32, minlength=len(left))
+    return (both - union) * threshold.denominator >= np.maximum(union * threshold.numerator, 1)
+
+
 def _sort_keys(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return tokens.astype(np.uint64) << 32 | sizes.astype(np.uint64)
 

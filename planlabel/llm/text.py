@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPACE = r"\x20\x09-\x0D"
+_SPACES = " \t\n\v\f\r"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -27,7 +27,7 @@ def ascii_lower(text: Column) -> Column:
 
 def words_of(text: Column) -> Column:
     """The words of a text, in order."""
-    return F.array_remove(F.split(text, f"[{_SPACE}]+"), "")
+    return F.array_remove(F.split(text, f"[{_SPACES}]+"), "")
 
 
 def word_count(text: Column) -> Column:
@@ -37,7 +37,7 @@ def word_count(text: Column) -> Column:
 
 def has_word(text: Column) -> Column:
     """Whether there is more to a text than white space."""
-    return text.rlike(f"[^{_SPACE}]")
+    return F.ltrim(text, F.lit(_SPACES)) != ""
 
 
 def lines_of(text: Column) -> Column:
