@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from planlabel.llm.batches import binary_rows, bytes_of, cuts, ranges, set_digests, sliced
 from planlabel.llm.components import connected_components
-from planlabel.llm.frames import splittable, store
+from planlabel.llm.frames import growing, store
 from planlabel.llm.minhash import MinHash
 from planlabel.operators.numbering import first_rows_per_group
 from planlabel.sources.scratch import materialized, ship_package
@@ -209,6 +209,7 @@ def find_near_duplicates(
     takes_part = F.expr("doc_id IS NOT NULL AND n_shingles > 0")
     firsts = store(first_rows_per_group(signed.where(takes_part), 1, ["doc_id"], ["digest"]))
     members = store(_bucket_members(firsts, settings, tile_documents))
+    texts = store(texts.join(growing(members.select("doc_id").distinct()), "doc_id", "left_semi"))
 
     components = connected_components(_links(_first_sweep(members), firsts, texts, settings))
     crowded = members.where("slices > 1")
