@@ -21,7 +21,7 @@ from planlabel.llm.transducer import PieceTransducer
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # The more text is encoded at once, the more of its words are repeats.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 _SLICE_TOKENS = 2 << 20
 
 _compile = functools.lru_cache(maxsize=2)(PieceTransducer)

@@ -36,7 +36,7 @@ class SubwordSettings:
     gram_lengths: tuple[int, ...] = (3, 4, 5, 6)
     buckets: int = 1 << 21
     dimensions: int = 8
-    sample: SampleBound = SampleBound(rows=20_000, text_bytes=12 << 20)
+    sample: SampleBound = SampleBound(rows=20_000, text_bytes=8 << 20)
     steps: int = 80
     learning_rate: float = 0.3
     penalty: float = 0.001
@@ -65,13 +65,13 @@ class Bags(NamedTuple):
 
         spelled = "".join(f" {word} " for word in bare.dictionary.to_pylist())
         characters = mix(np.frombuffer(spelled.encode("utf-32-le"), "<u4"))
-        word_of = np.repeat(np.arange(len(bare.dictionary)), pc.utf8_length(bare.dictionary).to_numpy() + 2)
+        word_of = np.arange(len(bare.dictionary), dtype=np.int32).repeat(pc.utf8_length(bare.dictionary).to_numpy() + 2)
         hashes, gram_words, grams = characters, [], []
         for length in range(1, max(settings.gram_lengths) + 1):
             if length in settings.gram_lengths:
                 starts = np.flatnonzero(word_of[: len(hashes)] == word_of[length - 1 :])
                 gram_words.append(word_of[starts])
-                grams.append(((hashes[starts] >> 32) * settings.buckets >> 32).astype(np.intp))
+                grams.append(((hashes[starts] >> 32) * settings.buckets >> 32).astype(np.int32))
             hashes = hashes[:-1] * GOLDEN_GAMMA + characters[length:]
         return cls(len(texts), owners, codes, shares, len(bare.dictionary), *map(np.concatenate, (gram_words, grams)))
 
