@@ -25,11 +25,10 @@ from planlabel.operators.features import CATEGORY_KINDS
 from planlabel.operators.numbering import first_rows_per_group, with_position
 from planlabel.operators.totals import with_group_counts
 from planlabel.runtime import task_count
-from planlabel.sources.scratch import materialize, ship_package
+from planlabel.sources.scratch import materialize, materialized, ship_package
 
 TILE_ROWS = 1024
 _CATEGORIES = len(CATEGORY_KINDS)
-_SIMILARITY_ORDERS = 4
 _HASHES_PER_ORDER = 6
 _BUNDLES_PER_TASK = 16
 _DISTANCE_UNITS = 10**9
@@ -37,6 +36,7 @@ _RECORD = ["pool", "record_id"]
 _FOUND = "pool int, record_id bigint, squared_distance double, neighbour_id bigint"
 
 
+@materialized
 def nearest_neighbours(
     points: DataFrame, count: int, exact: bool = True, seed: int = 0, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -46,27 +46,25 @@ def nearest_neighbours(
     ``pool``, ``record_id`` and ``neighbours``: structs of ``squared_distance`` (to 9 decimals) and
     ``neighbour_id``, nearest first.
 
-    An exact search is quadratic within a group in which many records search. Without ``exact``, such a
-    crowded group is instead sorted in a few orders that put similar texts side by side, and each record
-    searches its own tile of every order. That keeps the whole search linear.
+    An exact search is quadratic within a group in which many records search. Without ``exact``, every group is
+    instead sorted in random orders that put similar texts side by side, and each record searches its own tile of
+    every order. The more tiles a group has, the less likely an order is to join two neighbours, so the number of
+    orders grows with the cube root of that of the tiles.
     """
     ship_package(points.sparkSession)
     wanted = count + 1
     fingerprint = F.struct(F.xxhash64("slots", "slot_values"), F.xxhash64("slot_values", "slots"))
     stamped = points.select(*_RECORD, "slots", "slot_values", fingerprint.alias("vector"))
     distinct = materialize(first_rows_per_group(stamped, wanted, ["record_id"], ["pool", "vector"]))
-    vectors = distinct.select(*_RECORD, "slots", "slot_values")
 
-    members = materialize(_group_members(distinct, wanted, tile_rows))
-    crowded = F.lit(False) if exact else F.col("searcher_tiles") > _SIMILARITY_ORDERS
-    copies = F.when(crowded, 2 * _SIMILARITY_ORDERS).otherwise(
-        F.expr("searcher_tiles + if(searches, member_tiles, 0)")
-    )
-    seat_count, any_crowded = members.agg(F.sum(copies), F.bool_or(crowded)).first()
-    seats = _all_tiles(members.where(~crowded).join(vectors, _RECORD))
-    if any_crowded:
-        seats = seats.unionByName(_similar_tiles(members.where(crowded).join(vectors, _RECORD), seed))
+    cell = F.struct("pool", F.slice("slots", -_CATEGORIES, _CATEGORIES).alias("categories"))
+    located = distinct.withColumn("cell", cell)
+    groups = materialize(_searched_groups(located, wanted, tile_rows))
+    members = located.join(groups, "cell").withColumn("searches", F.expr("searches AND position = 1"))
+    seats = _all_tiles(members) if exact else _similar_tiles(members, seed)
 
+    copies = "searcher_tiles + if(searches, member_tiles, 0)" if exact else "2 * orders"
+    seat_count = groups.selectExpr(f"sum(records * ({copies}))").first()[0]
     tasks = task_count(points.sparkSession, seat_count or 0, least_per_task=5_000, most_per_task=500_000)
     found = (
         seats.withColumn("bundle", F.pmod("tile", tasks * _BUNDLES_PER_TASK))
@@ -81,31 +79,30 @@ def nearest_neighbours(
     )
 
 
-def _group_members(distinct: DataFrame, wanted: int, tile_rows: int) -> DataFrame:
-    """The members of every group in which some record ``searches``, with the group's size in tiles."""
+def _searched_groups(located: DataFrame, wanted: int, tile_rows: int) -> DataFrame:
+    """For each ``cell``, its groups in which anyone searches, their sizes, and whether it ``searches`` there itself.
+
+    Records with the same three categories have the same groups, so this is worked out on their counts.
+    """
     groups = []
     for is_open in itertools.product((False, True), repeat=_CATEGORIES):
-        shared = ("-1" if each else f"element_at(slots, {kind})" for kind, each in enumerate(is_open, -_CATEGORIES))
-        groups.append(f"struct({sum(is_open)}, {', '.join(shared)})")
-    memberships = f"inline(array({', '.join(groups)})) AS (tier, {', '.join(CATEGORY_KINDS)})"
-    members = distinct.selectExpr(*_RECORD, "position = 1 AS first_copy", memberships)
+        shared = ("-1" if each else f"cell.categories[{kind}]" for kind, each in enumerate(is_open))
+        groups.append(f"struct({sum(is_open)}, array(cell.pool, {', '.join(shared)}))")
+    cells = located.groupBy("cell").agg(F.count("*").alias("records"), F.expr("count_if(position = 1) AS vectors"))
+    memberships = cells.selectExpr("*", f"inline(array({', '.join(groups)})) AS (tier, group)")
 
-    group = ["pool", *CATEGORY_KINDS]
     sufficient_tier = F.expr(f"if(size >= {wanted}, tier, {_CATEGORIES})")
-    members = (
-        with_group_counts(members, group, "record_id", size=F.lit(True))
+    sized = (
+        with_group_counts(memberships, ["group"], "cell", size=F.col("records"))
         .where(f"size > 1 OR tier = {_CATEGORIES}")
-        .withColumn("reach", F.min(sufficient_tier).over(Window.partitionBy(*_RECORD)))
-        .withColumn("searches", F.expr("first_copy AND tier <= reach"))
+        .withColumn("searches", F.col("tier") <= F.min(sufficient_tier).over(Window.partitionBy("cell")))
     )
-    searched = with_group_counts(members, group, "record_id", searchers=F.col("searches")).where("searchers > 0")
-    return searched.selectExpr(
-        *_RECORD,
-        f"array({', '.join(group)}) AS group",
-        "size",
-        "searches",
+    searched = with_group_counts(sized, ["group"], "cell", searchers=F.expr("if(searches, vectors, 0)"))
+    return searched.where("searchers > 0").selectExpr(
+        *("cell", "records", "group", "size", "searches"),
         f"ceil(size / {tile_rows}) AS member_tiles",
         f"ceil(searchers / {tile_rows}) AS searcher_tiles",
+        "ceil(4 * cbrt(member_tiles)) - 3 AS orders",
     )
 
 
@@ -138,14 +135,14 @@ def _leading_term(seed: int, draw: Column) -> Column:
 
 
 def _similar_tiles(members: DataFrame, seed: int) -> DataFrame:
-    """Sort a group by min-hashes in several independent orders, and cut each order into equal tiles."""
+    """Sort a group by min-hashes in independent orders, and cut each into equal tiles. One tile needs no sorting."""
     draws = F.sequence(F.lit(1), F.lit(_HASHES_PER_ORDER))
-    signed = members.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(_SIMILARITY_ORDERS)))).withColumn(
-        "signature", F.transform(draws, partial(_leading_term, seed))
-    )
-    lined_up = with_position(signed, ["signature", "record_id"], ["group", "order"])
+    ordered = members.withColumn("order", F.explode(F.sequence(F.lit(1), "orders")))
+    signed = ordered.where("member_tiles > 1").withColumn("signature", F.transform(draws, partial(_leading_term, seed)))
+    lined_up = with_position(signed, ["signature", "record_id"], ["group", "order"]).drop("signature")
+    whole = ordered.where("member_tiles = 1").withColumn("position", F.lit(0))
     own_tile = "array(xxhash64(group, order, floor(position / size * member_tiles)))"
-    return _seats(lined_up, as_member=own_tile, as_searcher=own_tile)
+    return _seats(lined_up.unionByName(whole), as_member=own_tile, as_searcher=own_tile)
 
 
 def _search_tiles(bundle: pa.Table, wanted: int) -> pa.Table:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from planlabel.runtime import shuffle_partitions
 
 
-def with_group_counts(frame: DataFrame, group: Sequence[str], row_key: str, **conditions: Column) -> DataFrame:
-    """Add, under each name, how many rows of the row's ``group`` meet that condition. Groups must not be null.
+def with_group_counts(frame: DataFrame, group: Sequence[str], row_key: str, **amounts: Column) -> DataFrame:
+    """Add, under each name, that amount's total over the row's ``group``, true being 1. Groups must not be null.
 
     A window would put each group in one task. So would a plain join to the counts, because Spark doesn't split
     a hot key when the other side is an aggregate on that key. Rows are therefore salted by a hash of
@@ -19,7 +19,7 @@ def with_group_counts(frame: DataFrame, group: Sequence[str], row_key: str, **co
     salted = frame.withColumn("_salt", salt)
     totals = (
         salted.groupBy(*group, "_salt")
-        .agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
-        .withColumns({name: F.sum(name).over(Window.partitionBy(*group)) for name in conditions})
+        .agg(*(F.sum(amount.cast("long")).alias(name) for name, amount in amounts.items()))
+        .withColumns({name: F.sum(name).over(Window.partitionBy(*group)) for name in amounts})
     )
-    return salted.join(totals, [*group, "_salt"]).select(*frame.columns, *conditions)
+    return salted.join(totals, [*group, "_salt"]).select(*frame.columns, *amounts)
