@@ -22,6 +22,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it if it may hold dots, spaces or backticks."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def constant(value: object, data_type: str = "array<string>") -> Column:
     """A list or dict as one literal. ``F.lit`` would make a call into the JVM for every element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -27,27 +27,42 @@ _UNCLOSED_CELL = rf'\A"{_INSIDE_QUOTES}\z'
 _QUOTING = r'(?s)(?:\A"|\G)([^"]*+)"(?:(")|(.*))'
 
 
+def is_utf8(content: Column) -> Column:
+    """Whether the bytes are valid UTF-8."""
+    return F.is_valid_utf8(content.cast("string"))
+
+
+def is_cp1252(content: Column) -> Column:
+    """Whether cp1252 defines all the bytes."""
+    return ~F.decode(content, "ISO-8859-1").rlike(f"[{_UNDEFINED_IN_CP1252}]")
+
+
+def choose_encoding(valid_utf8: Column, valid_cp1252: Column) -> Column:
+    """The first of ``utf-8``, ``cp1252`` and ``latin-1`` that is valid."""
+    return F.when(valid_utf8, "utf-8").when(valid_cp1252, "cp1252").otherwise("latin-1")
+
+
 def detect_encoding(content: Column) -> Column:
-    """The first of ``utf-8``, ``cp1252`` and ``latin-1`` in which every byte of the content is valid."""
-    return (
-        F.when(F.is_valid_utf8(content.cast("string")), "utf-8")
-        .when(F.decode(content, "ISO-8859-1").rlike(f"[{_UNDEFINED_IN_CP1252}]"), "latin-1")
-        .otherwise("cp1252")
-    )
+    """The first encoding in which every byte of the content is valid."""
+    return choose_encoding(is_utf8(content), is_cp1252(content))
 
 
-def decode(content: Column, encoding: Column) -> Column:
-    """The content as text, without a leading UTF-8 byte order mark."""
-    after_mark = F.substr(content, F.lit(len(codecs.BOM_UTF8) + 1))
-    body = F.when(F.startswith(content, F.lit(codecs.BOM_UTF8)), after_mark).otherwise(content)
-    latin = F.decode(body, "ISO-8859-1")
+def decode_bytes(content: Column, encoding: Column) -> Column:
+    """The bytes as text."""
+    latin = F.decode(content, "ISO-8859-1")
     return (
-        F.when(encoding == "utf-8", body.cast("string"))
+        F.when(encoding == "utf-8", content.cast("string"))
         .when(encoding == "cp1252", F.translate(latin, _DEFINED_IN_CP1252, "".join(_CP1252.values())))
         .otherwise(latin)
     )
 
 
+def decode(content: Column, encoding: Column) -> Column:
+    """A file's content as text, without a leading UTF-8 byte order mark."""
+    after_mark = F.substr(content, F.lit(len(codecs.BOM_UTF8) + 1))
+    return decode_bytes(F.when(F.startswith(content, F.lit(codecs.BOM_UTF8)), after_mark).otherwise(content), encoding)
+
+
 def split_records(text: Column) -> Column:
     """The text's records, each as it was written. Empty lines are skipped."""
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")

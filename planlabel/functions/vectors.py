@@ -1,7 +1,7 @@
 """Expressions over sparse vectors and class scores."""
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -15,14 +15,16 @@ def uniform(*keys: ColumnOrName) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 64 - _DOUBLE_PRECISION_BITS) / 2.0**_DOUBLE_PRECISION_BITS
 
 
-def ml_vector(size: int) -> Column:
-    """A row's ``slots`` and ``slot_values`` as a sparse MLlib vector.
+def with_ml_vector(rows: DataFrame, size: int) -> DataFrame:
+    """Add ``features``, a row's ``slots`` and ``slot_values`` as a sparse MLlib vector, unless it is stored already.
 
     Spark has no constructor for these, but its JSON reader can build one without leaving the JVM.
     """
+    if ("features", "vector") in rows.dtypes:
+        return rows
     fields = record(type=F.lit(0), size=F.lit(size), indices="slots", values="slot_values")
     wrapper = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(record(vector=fields)), wrapper)["vector"]
+    return rows.withColumn("features", F.from_json(F.to_json(record(vector=fields)), wrapper)["vector"])
 
 
 def softmax(scores: str, count: int) -> Column:

@@ -15,6 +15,7 @@ from planlabel.operators.totals import with_group_counts
 from planlabel.runtime import for_each
 from planlabel.schema import TRAINING_CLASSES
 from planlabel.settings import DEFAULTS, TrainingSettings
+from planlabel.sources.scratch import materialize, temporary_tables
 from planlabel.sources.tables import local_frame
 from planlabel.sources.versions import DATA, VersionedFolder
 
@@ -107,6 +108,7 @@ class RunTracker:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = VersionedFolder(spark, f"{path}/runs")
 
+    @temporary_tables()
     def log(
         self,
         fits: DataFrame,
@@ -115,7 +117,7 @@ class RunTracker:
         attachments: DataFrame | None = None,
     ) -> None:
         """Record the runs of ``fits`` that aren't stored yet, with any further entries that belong to them."""
-        runs = _as_runs(fits, settings, class_count).join(self.runs(), "run_key", "left_anti")
+        runs = materialize(_as_runs(fits, settings, class_count).join(self.runs(), "run_key", "left_anti"))
         entries = runs.select("run_key", F.inline("entries"))
         if attachments is not None:
             entries = entries.unionByName(attachments.join(runs, "run_key", "left_semi"))
@@ -157,6 +159,7 @@ class ModelRegistry:
         )
         self._append(adopted.join(self._rows(), "model_version", "left_anti"))
 
+    @temporary_tables()
     def register(self, fits: DataFrame, model_path: str | None = None) -> None:
         """Give the next versions to the winners of runs that aren't registered yet, in order of their start."""
         new = winners(fits).join(self._rows(), "run_id", "left_anti")

@@ -1,60 +1,66 @@
-"""Multiclass gradient boosting (Friedman, 2001 and 2002) as repeated Spark aggregations.
-
-MLlib's boosting knows two classes, stores every row densely and scans the rows once per tree level. For
-five classes and a cross-validation that is 12,000 scans over mostly zeros.
-
-Here, one scan sums the gradients of the non-zero entries by tree node and possible split, for all classes
-and all trials at once. Consecutive stages overlap as well: a scan splits the root of one stage, the second
-level of the stage before, and so on, and sets the leaves of the oldest. Splits are thus chosen from
-gradients that are a few stages old, while leaf values always use the current ones. A whole fit takes
-``stages + depth`` scans.
-"""
+"""Gradient-boosted trees, fitted by MLlib for each class against the rest."""
 
 import itertools
-import math
-import pickle
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from typing import Self
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planlabel.functions.common import constant
-from planlabel.models.boosted_trees import NO_SPLIT, THRESHOLDS, GradientBoostingClassifier, SplitIndex, softmax
-from planlabel.models.classifier import Candidate, Classifier, SparseRows
+from planlabel.functions.vectors import with_ml_vector
+from planlabel.models.classifier import MLLIB_OUTPUTS, Candidate, Classifier
 from planlabel.models.matrix import Examples
-from planlabel.runtime import task_count
-from planlabel.sources.scratch import ship_package
+from planlabel.runtime import for_each
+from planlabel.sources import filesystem
+
+# Every task sends a histogram per tree node and feature, so few large tasks cost less than many small ones.
+_ROWS_PER_TASK = 50_000
+
+
+@dataclass(frozen=True)
+class GradientBoostingClassifier(Classifier):
+    """One binary model per class. Their probabilities are scaled to add up to 1."""
 
-# Gradients are rounded to a grid, which makes their sums exact and so independent of the partitioning.
-# With ``_ROW_UNIT`` added to each, one sum over a block holds both the gradient and the number of rows.
-_GRID = 2.0**18
-_BLOCK_ROWS = 2**16
-_ROW_UNIT = 4.0 * _BLOCK_ROWS
-_BATCHES_PER_BLOCK = 6
+    models: Sequence[GBTClassificationModel]
 
-# A leaf of a few mislabelled rows would otherwise get an enormous Newton step.
-_LARGEST_STEP = 10.0
+    def with_probabilities(self, vectors: DataFrame) -> DataFrame:
+        scored = with_ml_vector(vectors, self.models[0].numFeatures)
+        chances = [f"_chance_{label}" for label in range(len(self.models))]
+        for model, chance in zip(self.models, chances, strict=True):
+            scored = model.transform(scored).withColumn(chance, vector_to_array(F.col("_scores"))[1])
+            scored = scored.drop(*MLLIB_OUTPUTS.values())
+        total = sum(map(F.col, chances))
+        return scored.select(*vectors.columns, F.array(*(F.col(own) / total for own in chances)).alias("probabilities"))
 
-# The rows' scores are cached this often, so that a scan has to apply only the trees since.
-_SCANS_PER_RESCORING = 18
+    def importances(self) -> dict[int, float]:
+        summed = Counter()
+        for shares in (model.featureImportances for model in self.models):
+            summed.update(dict(zip(shares.indices.tolist(), shares.values.tolist(), strict=True)))
+        total = summed.total()
+        return {slot: share / total for slot, share in summed.items() if share}
 
-# The tasks' sums are merged in a tree, so that no reducer ever gets more than this many at once.
-_FAN_IN = 32
+    def save(self, spark: SparkSession, path: str) -> None:
+        def save_one(label: int) -> None:
+            self.models[label].write().session(spark).save(f"{path}/class-{label}")
 
-_LEAST_ROWS_PER_TASK = 10_000
-_MOST_ROWS_PER_TASK = 1_000_000
+        for_each(spark, save_one, range(len(self.models)))
 
-_SUM = np.dtype([("node", np.int32), ("split", np.int64), ("gradient", float), ("weight", float)], align=True)
-_CHOICES = "node int, split bigint, value double"
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        def load_one(label: int) -> GBTClassificationModel:
+            return GBTClassificationModel.read().session(spark).load(f"{path}/class-{label}")
+
+        labels = range(len(filesystem.child_names(spark, path, "class-*")))
+        return cls(list(for_each(spark, load_one, labels).values()))
 
 
 @dataclass(frozen=True)
 class Boosting(Candidate):
-    """Boosts all classes jointly on the logarithmic loss. Nothing but the chosen splits is ever collected."""
+    """Boosts regression trees on the logarithmic loss, each stage on a random ``row_share`` of the rows."""
 
     name = "Gradient Boosting"
     stages: int = 100
@@ -63,212 +69,26 @@ class Boosting(Candidate):
     row_share: float = 0.8
     min_leaf_rows: int = 2
 
-    def __post_init__(self) -> None:
-        if not 1 <= self.depth <= 7:
-            raise ValueError("The depth must be between 1 and 7")
-
     def fit_trials(self, examples: Examples, seed: int) -> dict[int, Classifier]:
-        ship_package(examples.spark)
-        models = {}
-        for trial, sizes in examples.sizes.items():
-            class_sizes = np.array([sizes.get(label, 0) for label in range(examples.class_count)])
-            models[trial] = GradientBoostingClassifier.unfitted(class_sizes, self.stages, self.depth)
-        stage_keys = np.random.default_rng(seed).integers(2**64, size=self.stages, dtype=np.uint64) | 1
-        largest = max(map(examples.count, models))
-        # Merging sums costs a shuffle per scan, which pays off later when several trials keep the cores busy.
-        tasks_per_trial = task_count(examples.spark, largest, _LEAST_ROWS_PER_TASK * len(models), _MOST_ROWS_PER_TASK)
-        rows = _lay_out(examples, tasks_per_trial)
-
-        for numbers in itertools.batched(range(self.stages + self.depth), _SCANS_PER_RESCORING):
-            first = _Scan(self, list(models.values()), stage_keys, numbers[0], max(numbers[0] - self.depth, 0))
-            blocks = rows.mapInArrow(first.pack, "block binary").persist()
-            try:
-                for number in numbers:
-                    replace(first, number=number).run(blocks, tasks_per_trial)
-            finally:
-                blocks.unpersist()
-        return models
-
-
-def _lay_out(examples: Examples, tasks_per_trial: int) -> DataFrame:
-    """Number the trials as ``model`` and give each its own tasks, since a task reports on all it holds."""
-    trials = list(examples.sizes)
-    model = (F.array_position(constant(trials, "array<int>"), F.col("trial")) - 1).cast("int").alias("model")
-    task = (F.col("model") * tasks_per_trial + F.pmod("example_key", tasks_per_trial)).cast("int")
-    rows = examples.rows.select(model, "label", "example_key", "slots", "slot_values").where("model >= 0")
-    return rows.repartitionById(len(trials) * tasks_per_trial, task).checkpoint()
-
-
-class _Block(NamedTuple):
-    """Some examples of one model, in the form that is cached between scans."""
-
-    model: int
-    labels: np.ndarray
-    keys: np.ndarray
-    entries: SplitIndex
-    scores: np.ndarray
-
-
-@dataclass(frozen=True)
-class _Scan:
-    """One pass over blocks whose scores hold the first ``scored_stages``."""
-
-    settings: Boosting
-    models: Sequence[GradientBoostingClassifier]
-    stage_keys: np.ndarray
-    number: int
-    scored_stages: int
-
-    @property
-    def _node_shape(self) -> tuple[int, int, int]:
-        """Nodes are numbered by model, class and position in the tree, the root being 1."""
-        return len(self.models), len(self.models[0].log_priors), 2 ** (self.settings.depth + 1)
-
-    def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn a task's examples into blocks."""
-        for some in itertools.batched(batches, _BATCHES_PER_BLOCK):
-            for rows in pa.Table.from_batches(some).combine_chunks().to_batches(_BLOCK_ROWS):
-                model, keys = rows["model"][0].as_py(), rows["example_key"].to_numpy().view(np.uint64)
-                entries = SplitIndex.of(SparseRows.from_arrow(rows["slots"], rows["slot_values"]))
-                scores = self.models[model].scores(entries, range(self.scored_stages))
-                block = _Block(model, rows["label"].to_numpy(), keys, entries, scores)
-                yield pa.record_batch({"block": [pickle.dumps(block)]})
-
-    def run(self, blocks: DataFrame, tasks_per_trial: int) -> None:
-        """Grow every open tree by one level."""
-        if tasks_per_trial == 1:
-            self._grow(blocks.mapInArrow(self._choose_in_task, _CHOICES).toArrow())
-            return
-        partials = blocks.mapInArrow(self._partials_by_class, "trees bigint, sums binary")
-        partials = partials.withColumn("part", F.pmod(F.spark_partition_id(), tasks_per_trial))
-        while tasks_per_trial > _FAN_IN:
-            tasks_per_trial = math.ceil(tasks_per_trial / _FAN_IN)
-            fewer_parts = partials.withColumn("part", F.pmod("part", tasks_per_trial)).groupBy("trees", "part")
-            partials = fewer_parts.applyInArrow(_merge_partials, partials.schema)
-        min_rows = self.settings.min_leaf_rows
-        choices = partials.groupBy("trees").applyInArrow(lambda parts: _choose(_unpack(parts), min_rows), _CHOICES)
-        self._grow(choices.toArrow())
-
-    def _choose_in_task(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _choose(self._sum_task(batches), self.settings.min_leaf_rows).to_batches()
-
-    def _partials_by_class(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = self._sum_task(batches)
-        trees = sums["node"] // self._node_shape[2]
-        for each in np.unique(trees).tolist():
-            yield pa.record_batch({"trees": [each], "sums": [sums[trees == each].tobytes()]})
-
-    def _sum_task(self, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        total = np.empty(0, _SUM)
-        for packed in itertools.chain.from_iterable(batch["block"] for batch in batches):
-            columns = zip(*self._sum_block(pickle.loads(packed.as_buffer())), strict=True)
-            sums = _as_sums(*map(np.concatenate, columns))
-            total = _add_up(np.concatenate([total, sums])) if len(total) else sums
-        return total
-
-    def _sum_block(self, block: _Block) -> Iterator[tuple[np.ndarray, ...]]:
-        """Sums of gradients and weights per open node: in all under ``NO_SPLIT``, and as filed by split.
-
-        A row weighs 1 in a node that is to be split. In a leaf it weighs the loss's second derivative.
-        """
-        model, entries, depth = self.models[block.model], block.entries, self.settings.depth
-        open_stages = range(max(self.number - depth, 0), min(self.number + 1, self.settings.stages))
-        predicted = softmax(model.scores(entries, range(self.scored_stages, open_stages.start), block.scores))
-        gradients = np.rint(((block.labels == np.arange(len(predicted))[:, None]) - predicted) * _GRID) / _GRID
-        curvatures = np.ceil(predicted * (1 - predicted) * _GRID) / _GRID
-        last_key = self.settings.row_share * 2.0**64
-        left_out = {stage: np.flatnonzero(block.keys * self.stage_keys[stage] > last_key) for stage in open_stages}
-        entry_rows, split_count = entries.rows.astype(np.intp), len(entries.splits)
-        entry_splits = np.repeat(np.arange(split_count), np.diff(entries.starts))
-        cells, counted_gradient = np.empty_like(entry_rows), np.empty(len(entry_rows))
-
-        for label, gradient in enumerate(gradients):
-            np.take(gradient + _ROW_UNIT, entry_rows, out=counted_gradient, mode="clip")
-            for stage in open_stages:
-                level = self.number - stage
-                width = 2**level
-                nodes = np.ravel_multi_index((block.model, label, width + np.arange(width)), self._node_shape)
-                # Rows outside the stage's sample go to a spare place, whose sums are cut off.
-                places = entries.places(model.splits[stage, label], level).astype(np.intp)
-                places[left_out[stage]] = width
-                weight = curvatures[label] if level == depth else None
-                totals = (np.bincount(places, each, width + 1)[:width] for each in (gradient, weight))
-                yield nodes, np.full(width, NO_SPLIT), *totals
-                if level < depth:
-                    np.take(places * split_count, entry_rows, out=cells, mode="clip")
-                    cells += entry_splits
-                    sums = np.bincount(cells, counted_gradient)[: width * split_count]
-                    filled = np.flatnonzero(sums > 0)
-                    place, split = np.divmod(filled, split_count)
-                    rows = np.rint(sums[filled] / _ROW_UNIT)
-                    yield nodes[place], entries.splits[split], sums[filled] - rows * _ROW_UNIT, rows
-
-    def _grow(self, choices: pa.Table) -> None:
-        class_count = self._node_shape[1]
-        shrinkage = self.settings.learning_rate * (class_count - 1) / class_count
-        nodes = np.transpose(np.unravel_index(choices["node"].to_numpy(), self._node_shape)).tolist()
-        for (index, label, position), choice in zip(nodes, choices.to_pylist(), strict=True):
-            model, level = self.models[index], position.bit_length() - 1
-            stage = self.number - level
-            if level == self.settings.depth:
-                step = min(max(choice["value"], -_LARGEST_STEP), _LARGEST_STEP)
-                model.leaves[stage, label, position - 2**level] = shrinkage * step
-            elif choice["split"] != NO_SPLIT:
-                model.splits[stage, label, position - 1] = choice["split"]
-                model.gains[stage, label, position - 1] = choice["value"]
-
-
-def _as_sums(*columns: np.ndarray) -> np.ndarray:
-    return np.asarray(np.rec.fromarrays(columns, _SUM), _SUM)
-
-
-def _add_up(sums: np.ndarray) -> np.ndarray:
-    """One entry per node and split, in that order."""
-    cells, numbers = np.unique((sums["node"].astype(np.int64) << 40) + sums["split"] + 1, return_inverse=True)
-    node, split = np.divmod(cells, 1 << 40)
-    return _as_sums(node, split - 1, *(np.bincount(numbers, sums[name]) for name in ("gradient", "weight")))
-
-
-def _unpack(partials: pa.Table) -> np.ndarray:
-    return _add_up(np.frombuffer(b"".join(partials["sums"].to_pylist()), _SUM))
-
-
-def _merge_partials(partials: pa.Table) -> pa.Table:
-    first = partials.slice(0, 1)
-    return pa.table({"trees": first["trees"], "sums": [_unpack(partials).tobytes()], "part": first["part"]})
-
-
-def _right_sides(sums: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Turn sums as filed, in order within each node, into the split, gradient and weight of each right side.
-
-    A side takes in its slot's higher entries too. Of the splits that give the same side, the lowest names it.
-    """
-    slots = sums["split"] // len(THRESHOLDS)
-    opens_slot = np.r_[True, (np.diff(slots) != 0) | (np.diff(sums["node"]) != 0)]
-    last_of_slot = np.flatnonzero(np.r_[opens_slot[1:], True])[np.cumsum(opens_slot) - 1]
-
-    def with_higher_entries(values: np.ndarray) -> np.ndarray:
-        running = np.cumsum(values)
-        return running[last_of_slot] - running + values
-
-    split = np.where(opens_slot, np.maximum(slots * len(THRESHOLDS), NO_SPLIT), np.roll(sums["split"], 1) + 1)
-    return split, with_higher_entries(sums["gradient"]), with_higher_entries(sums["weight"])
-
-
-def _choose(sums: np.ndarray, min_leaf_rows: int) -> pa.Table:
-    """Per node, its Newton step under ``NO_SPLIT``, and its best split, if any, with the gain."""
-    node, (split, gradient, weight) = sums["node"].astype(np.intp), _right_sides(sums)
-    is_total = split == NO_SPLIT
-    all_gradient, all_weight = (np.bincount(node[is_total], each[is_total])[node] for each in (gradient, weight))
-    left_weight = all_weight - weight
-    with np.errstate(all="ignore"):
-        step = gradient / weight
-        gain = weight * left_weight / all_weight * (step - (all_gradient - gradient) / left_weight) ** 2
-    gain[np.minimum(weight, left_weight) < max(min_leaf_rows, 1)] = 0
-
-    best_gain = np.full(node.max() + 1, 1e-12)
-    np.maximum.at(best_gain, node, gain)
-    tied = np.flatnonzero(gain == best_gain[node])
-    chosen = np.r_[np.flatnonzero(is_total), tied[np.unique(node[tied], return_index=True)[1]]]
-    value = np.where(is_total[chosen], np.nan_to_num(step[chosen]), gain[chosen])
-    return pa.table({"node": sums["node"][chosen], "split": split[chosen], "value": value})
+        """Every level of every tree is a short job, so the fits of all classes and trials run side by side."""
+        examples = replace(examples, rows_per_task=_ROWS_PER_TASK)
+        labels = range(examples.class_count)
+        rows = examples.for_each_trial(Examples.for_mllib)
+
+        def fit_one(trial_and_label: tuple[int, int]) -> GBTClassificationModel:
+            trial, label = trial_and_label
+            estimator = GBTClassifier(
+                maxIter=self.stages,
+                maxDepth=self.depth,
+                stepSize=self.learning_rate,
+                subsamplingRate=self.row_share,
+                minInstancesPerNode=self.min_leaf_rows,
+                featureSubsetStrategy="all",
+                seed=seed,
+            )
+            outputs = {estimator.getParam(name): column for name, column in MLLIB_OUTPUTS.items()}
+            return estimator.fit(rows[trial].selectExpr(f"double(label = {label}) AS label", "features"), outputs)
+
+        # Each fit caches its own dense copy of the rows, so fewer run at once than other candidates' would.
+        models = for_each(examples.spark, fit_one, itertools.product(rows, labels), max(1, examples.fits_at_once // 2))
+        return {trial: GradientBoostingClassifier([models[trial, label] for label in labels]) for trial in rows}

@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planlabel.functions.vectors import ml_vector
+from planlabel.functions.vectors import with_ml_vector
 from planlabel.models.matrix import Examples
 from planlabel.sources.scratch import ship_package
 from planlabel.sources.tables import local_frame
@@ -50,7 +50,7 @@ class MllibClassifier(Classifier):
     model: Model
 
     def with_probabilities(self, vectors: DataFrame) -> DataFrame:
-        scored = self.model.transform(vectors.withColumn("features", ml_vector(self.model.numFeatures)))
+        scored = self.model.transform(with_ml_vector(vectors, self.model.numFeatures))
         return scored.select(*vectors.columns, vector_to_array(F.col("_scores")).alias("probabilities"))
 
     def save(self, spark: SparkSession, path: str) -> None:

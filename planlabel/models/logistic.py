@@ -1,14 +1,12 @@
 """Multinomial logistic regression, fitted by MLlib."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.ml import classification
 
 from planlabel.models.classifier import MLLIB_OUTPUTS, Candidate, Classifier, MllibClassifier
 from planlabel.models.matrix import Examples
-
-logger = logging.getLogger(__name__)
+from planlabel.models.solvers import solve
 
 
 class LogisticRegression(MllibClassifier):
@@ -27,21 +25,16 @@ class Logistic(Candidate):
     tolerance: float = 1e-4
 
     def fit_trials(self, examples: Examples, seed: int) -> dict[int, Classifier]:
-        return examples.without_faint_slots().for_each_trial(self._fit)
+        return examples.for_each_trial(self._fit)
 
     def _fit(self, examples: Examples, trial: int) -> LogisticRegression:
         # MLlib averages the loss, where ``c`` weighs its sum.
-        model = classification.LogisticRegression(
+        estimator = classification.LogisticRegression(
             family="multinomial",
             regParam=1 / (self.c * examples.count(trial)),
             standardization=False,
             maxIter=self.max_iterations,
             tol=self.tolerance,
             **MLLIB_OUTPUTS,
-        ).fit(examples.for_mllib(trial))
-        iterations = model.summary.totalIterations
-        if iterations < self.max_iterations:
-            logger.info("Logistic regression converged after %d iterations", iterations)
-        else:
-            logger.warning("Logistic regression did not converge in %d iterations", iterations)
-        return LogisticRegression(model)
+        )
+        return LogisticRegression(solve(estimator, examples.for_mllib(trial), self.name))

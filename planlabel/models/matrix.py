@@ -4,33 +4,33 @@ A *trial* is one fit of a candidate. Trials 0, 1, ... leave that fold of the tra
 validation, and the trial ``FINAL`` uses the whole train subset.
 """
 
+import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlabel.functions.common import ColumnOrName, constant
-from planlabel.functions.vectors import ml_vector
+from planlabel.functions.vectors import with_ml_vector
 from planlabel.operators import smote
 from planlabel.operators.features import FeatureSpace
+from planlabel.operators.identity import ORIGIN, with_distinct_ids, with_origin
 from planlabel.operators.splits import TRAIN, with_split
-from planlabel.runtime import for_each, task_count, together
+from planlabel.runtime import for_each
 from planlabel.schema import CELLS, STATUS
 from planlabel.settings import DEFAULTS, TrainingSettings
-from planlabel.sources.scratch import materialize
-from planlabel.sources.tables import collect_list_table
+from planlabel.sources.scratch import materialize, materialized
 
 FINAL = -1
-EXAMPLE_COLUMNS = ("trial", "label", "example_key", "slots", "slot_values")
-_FAINT_TOTAL = 0.02
+EXAMPLE_COLUMNS = ("trial", "label", "example_key", "slots", "slot_values", "features")
 _TASKS_PER_CORE = 3
 
 
 def in_trials(rows: DataFrame, trials: Sequence[int]) -> DataFrame:
     """One copy of each row for every ``trial`` that is fitted on it. Test rows, with no fold, get none."""
-    return rows.withColumn("trial", F.explode(constant(list(trials), "array<int>"))).where("fold != trial")
+    return rows.withColumn("trial", F.explode(constant(list(trials), "array<int>"))).where("is_fitted AND fold != trial")
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,7 @@ class Examples:
     sizes: smote.ClassSizes
     class_count: int
     feature_count: int
+    rows_per_task: int = 10_000
 
     @property
     def spark(self) -> SparkSession:
@@ -54,43 +55,24 @@ class Examples:
         """How many rows a trial is fitted on."""
         return sum(self.sizes[trial].values())
 
-    def for_each_trial[Result](self, fit: Callable[["Examples", int], Result]) -> dict[int, Result]:
-        """Fit as many trials side by side as keeps the cores busy. More would only crowd each other's caches."""
+    @property
+    def fits_at_once(self) -> int:
+        """How many fits keep the cores busy. More would only crowd each other's caches."""
         tasks = max(map(self._task_count, self.sizes))
-        at_once = max(1, _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism // tasks)
-        return for_each(self.spark, lambda trial: fit(self, trial), self.sizes, at_once)
+        return max(1, _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism // tasks)
+
+    def for_each_trial[Result](self, fit: Callable[["Examples", int], Result]) -> dict[int, Result]:
+        """Fit the trials side by side."""
+        return for_each(self.spark, lambda trial: fit(self, trial), self.sizes, self.fits_at_once)
 
     def _task_count(self, trial: int) -> int:
-        return task_count(self.spark, self.count(trial), least_per_task=10_000, most_per_task=100_000)
+        return max(1, math.ceil(self.count(trial) / self.rows_per_task))
 
     def of_trial(self, trial: int) -> DataFrame:
-        """One trial's rows, in a layout that doesn't depend on how they were stored."""
+        """One trial's rows. MLlib draws its samples per partition, so the layout depends on the rows alone."""
         rows = self.rows.where(f"trial = {trial}")
         return rows.repartition(self._task_count(trial), "example_key").sortWithinPartitions("example_key")
 
-    def without_faint_slots(self) -> "Examples":
-        """Leave out of each trial the slots whose values add up to almost nothing.
-
-        Such a slot, typically a term seen once in a very long text, can lower a penalized linear objective by
-        at most ``(c * its sum) ** 2``. But MLlib's solvers divide it by its tiny deviation, and then stall.
-        """
-        faint = (
-            self.rows.selectExpr("trial", "inline(arrays_zip(slots, slot_values)) AS (slot, value)")
-            .groupBy("trial", "slot")
-            .agg(F.sum("value").alias("total"))
-            .where(F.col("total") < _FAINT_TOTAL)
-        )
-        pairs = [[row.trial, row.slot] for row in collect_list_table(faint, "faint slots")]
-        if not pairs:
-            return self
-
-        def is_kept(entry: Column) -> Column:
-            is_listed = F.array_contains(constant(pairs, "array<array<int>>"), F.array("trial", entry["slots"]))
-            return (entry["slot_values"] >= _FAINT_TOTAL) | ~is_listed
-
-        kept = self.rows.withColumn("kept", F.filter(F.arrays_zip("slots", "slot_values"), is_kept))
-        return replace(self, rows=kept.select("trial", "label", "example_key", "kept.slots", "kept.slot_values"))
-
     def for_mllib(self, trial: int) -> DataFrame:
         """One trial's ``label`` and ``features``. The label declares all classes, even those the trial lacks.
 
@@ -98,51 +80,43 @@ class Examples:
         """
         classes = {"ml_attr": {"type": "nominal", "num_vals": self.class_count}}
         label = F.col("label").cast("double").alias("label", metadata=classes)
-        return self.of_trial(trial).select(label, ml_vector(self.feature_count).alias("features")).checkpoint()
+        return self.of_trial(trial).select(label, "features").checkpoint()
 
 
-def _split(records: DataFrame, settings: TrainingSettings) -> tuple[DataFrame, list[str]]:
-    """The records with their subset and fold, which are worked out from ids and labels alone, and the classes."""
-    classes = sorted(row[STATUS] for row in records.select(STATUS).distinct().collect())
-    if not settings.holds_records_out:
-        return records.withColumns({"subset": F.lit(TRAIN), "fold": F.lit(0)}), classes
-    assigned = with_split(records.select("record_id", STATUS), STATUS, settings=settings)
-    return records.join(materialize(assigned.drop(STATUS)), "record_id", "left"), classes
+def _train_records(records: DataFrame, settings: TrainingSettings) -> DataFrame:
+    """The records whose id has a row in the train subset."""
+    split = with_split(with_distinct_ids(materialize(records.select(*ORIGIN, STATUS))), STATUS, settings=settings)
+    return materialize(records.join(split.where(f"subset = '{TRAIN}'"), "given_id", "left_semi"))
 
 
 @dataclass(frozen=True)
 class TrainingMatrix:
-    """A stored training set. ``rows`` has ``record_id``, ``label``, ``subset``, ``fold`` and the vector.
+    """A stored training set. ``rows`` has each record's ids, its ``label``, its split and its vector.
 
-    ``sizes`` counts the rows by fold and label, the test records being in fold ``None``.
+    ``sizes`` counts the rows by fold, label and ``is_fitted``, the test records being in fold ``None``.
     """
 
     space: FeatureSpace
     classes: Sequence[str]
     rows: DataFrame
-    sizes: Mapping[tuple[int | None, int], int]
+    sizes: Mapping[tuple[int | None, int, bool], int]
     settings: TrainingSettings
 
     @classmethod
     def build(
         cls, records: DataFrame, stop_words: Sequence[str], settings: TrainingSettings = DEFAULTS
     ) -> "TrainingMatrix":
-        """Learn features and classes from a training set, split it and store its vectors."""
-        spark, records = records.sparkSession, records.select("record_id", *CELLS)
-
-        def learn(source: DataFrame) -> FeatureSpace:
-            return FeatureSpace.learn(source, stop_words, settings.max_terms)
-
-        if settings.features_from_train_only:
-            split, classes = _split(records, settings)
-            space = learn(split.where("fold IS NOT NULL"))
-        else:
-            (split, classes), space = together(spark, lambda: _split(records, settings), lambda: learn(records))
-        label = (F.array_position(constant(classes), F.col(STATUS)) - 1).cast("int").alias("label")
-        vectors = space.with_vectors(split)
-        rows = materialize(vectors.select("record_id", label, "subset", "fold", "slots", "slot_values"))
-        counted = rows.groupBy("fold", "label").count().collect()
-        return cls(space, classes, rows, {(row.fold, row.label): row["count"] for row in counted}, settings)
+        """Learn features and classes from a training set, and split it once it is vectors, so no text is shuffled."""
+        records = with_origin(records).select(*ORIGIN, *CELLS)
+        source = _train_records(records, settings) if settings.features_from_train_only else records
+        space = FeatureSpace.learn(source, stop_words, settings.max_terms)
+        vectors = materialize(space.with_vectors(records).select(*ORIGIN, STATUS, "slots", "slot_values"))
+        classes = sorted(row[STATUS] for row in vectors.select(STATUS).distinct().collect())
+        label = (F.array_position(constant(classes), F.col(STATUS)) - 1).cast("int")
+        split = with_split(with_distinct_ids(vectors.withColumn("label", label).drop(STATUS)), "label", settings=settings)
+        rows = materialize(with_ml_vector(split, space.size))
+        sizes = {row[:3]: row["count"] for row in rows.groupBy("fold", "label", "is_fitted").count().collect()}
+        return cls(space, classes, rows, sizes, settings)
 
     @property
     def spark(self) -> SparkSession:
@@ -161,8 +135,8 @@ class TrainingMatrix:
     def class_sizes(self, trial: int | None = None) -> dict[int, int]:
         """Real records by label: those that a trial is fitted on, or all of them."""
         sizes = Counter()
-        for (fold, label), count in self.sizes.items():
-            if trial is None or fold not in (None, trial):
+        for (fold, label, is_fitted), count in self.sizes.items():
+            if trial is None or (is_fitted and fold != trial):
                 sizes[label] += count
         return dict(sizes)
 
@@ -178,12 +152,16 @@ class TrainingMatrix:
         sizes = {trial: self.class_sizes(trial) for trial in trials}
         return Examples(rows, sizes, len(self.classes), self.space.size)
 
+    @materialized
+    def _synthetic_examples(self, trials: Sequence[int]) -> DataFrame:
+        key = F.xxhash64(F.lit(self.settings.seed), "trial", "label", "draw")
+        blended = smote.with_blended_vectors(self.draw_parents(trials), self.rows)
+        return with_ml_vector(blended, self.space.size).withColumn("example_key", key).select(*EXAMPLE_COLUMNS)
+
     def balanced_examples(self, trials: Sequence[int]) -> Examples:
         """The trials' records, with every class grown to the size of the largest."""
         real = self.real_examples(trials)
-        key = F.xxhash64(F.lit(self.settings.seed), "trial", "label", "draw")
-        synthetic = smote.with_blended_vectors(self.draw_parents(trials), self.rows)
-        rows = real.rows.union(materialize(synthetic.withColumn("example_key", key).select(*EXAMPLE_COLUMNS)))
+        rows = real.rows.union(self._synthetic_examples(trials))
         sizes = {
             trial: dict.fromkeys(by_label, max(by_label.values(), default=0))
             for trial, by_label in real.sizes.items()

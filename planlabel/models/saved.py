@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from planlabel.functions.common import constant
 from planlabel.functions.vectors import argmax, softmax
-from planlabel.models.boosted_trees import GradientBoostingClassifier
+from planlabel.models.boosting import GradientBoostingClassifier
 from planlabel.models.classifier import Classifier, ConstantClassifier
 from planlabel.models.forest import RandomForestClassifier
 from planlabel.models.logistic import LogisticRegression
@@ -108,7 +108,7 @@ class TableModel(SavedModel):
             return F.expr(" + ".join(f"nvl({kind}_weights[{index}], 0D)" for kind in CATEGORY_KINDS)) + intercept
 
         start = F.array(*itertools.starmap(without_terms, enumerate(self.intercepts)))
-        looked_up = with_category_values(codes, self.space.catalog, "weights", trim_acronym)
+        looked_up = with_category_values(codes, self.space.categories, "weights", trim_acronym)
         return (
             self.space.vocabulary.with_weights(looked_up)
             .withColumn("_scores", F.aggregate(F.arrays_zip("tfidf.indices", "tfidf.values"), start, add_term))

@@ -22,6 +22,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from planlabel.models.classifier import ArrayClassifier, Candidate, Classifier, SparseRows
 from planlabel.models.matrix import Examples
+from planlabel.models.solvers import solve
 from planlabel.sources.scratch import ship_package
 
 # The intercept is the weight of a constant feature. A large constant leaves it almost unpenalized.
@@ -138,24 +139,25 @@ class KernelSvm(Candidate):
     name = "SVM"
     c: float = 0.5
     landmarks: int = 64
-    max_iterations: int = 100
-    tolerance: float = 1e-3
+    max_iterations: int = 1000
+    tolerance: float = 1e-4
 
     def fit_trials(self, examples: Examples, seed: int) -> dict[int, Classifier]:
         ship_package(examples.spark)
-        return examples.without_faint_slots().for_each_trial(self._fit)
+        return examples.for_each_trial(self._fit)
 
     def _fit(self, examples: Examples, trial: int) -> KernelSvmClassifier:
-        rows = examples.of_trial(trial).checkpoint()
+        rows = examples.of_trial(trial).drop("features").checkpoint()
         kernel = KernelMap.learn(rows, examples.feature_count, self.landmarks)
         binary = _one_against_rest(rows, kernel, examples.class_count)
-        machine = LinearSVC(
+        estimator = LinearSVC(
             regParam=1 / (self.c * examples.count(trial) * examples.class_count),
             standardization=False,
             fitIntercept=False,
             maxIter=self.max_iterations,
             tol=self.tolerance,
-        ).fit(binary)
+        )
+        machine = solve(estimator, binary, self.name)
         weights = machine.coefficients.toArray().reshape(examples.class_count, kernel.width)
         sigmoid = _fit_sigmoid(machine.transform(binary))
         return KernelSvmClassifier(**asdict(kernel), weights=weights, sigmoid=sigmoid)

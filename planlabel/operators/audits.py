@@ -93,26 +93,46 @@ def override_counts(codes: DataFrame) -> DataFrame:
     )
 
 
+def _suspects(codes: DataFrame, look_alikes: Sequence[str]) -> DataFrame:
+    resembles = F.upper("acronym").rlike("|".join(map(re.escape, look_alikes)))
+    return _with_acronym_flags(codes.where(~is_marker(STATUS) & resembles), WORD)
+
+
+def _flagged_samples(suspects: DataFrame, count: int, order: str, *by: str) -> DataFrame:
+    flags = suspects.selectExpr(*by, order, "acronym", "stack(2, 'PA', pa, 'ST', st) AS (flag, raised)")
+    return (
+        first_rows_per_group(flags.where("raised"), count, [order], [*by, "flag"])
+        .groupBy(*by, "flag")
+        .agg(F.expr("sort_array(collect_list(struct(position, acronym))).acronym AS samples"))
+    )
+
+
+def _suspect_counts(suspects: DataFrame, *by: str) -> DataFrame:
+    totals = suspects.groupBy(*by).agg(F.count("*").alias("suspect_rows"), *_counts(pa="pa", st="st"))
+    return totals.selectExpr(*by, "suspect_rows", "stack(2, 'PA', pa, 'ST', st) AS (flag, flagged_rows)")
+
+
 def false_positive_audit(
     codes: DataFrame, look_alikes: Sequence[str] = LOOK_ALIKES, samples: int = 3
 ) -> DataFrame:
     """Per flag, how many look-alike acronyms the cleaner's detector flags anyway, and the first of them."""
-    resembles = F.upper("acronym").rlike("|".join(map(re.escape, look_alikes)))
-    suspects = _with_acronym_flags(codes.where(~is_marker(STATUS) & resembles), WORD)
-    totals = suspects.agg(F.count("*").alias("suspect_rows"), *_counts(pa="pa", st="st")).selectExpr(
-        "suspect_rows", "stack(2, 'PA', pa, 'ST', st) AS (flag, flagged_rows)"
-    )
-    flagged = suspects.selectExpr("record_id", "acronym", "stack(2, 'PA', pa, 'ST', st) AS (flag, raised)")
-    examples = (
-        first_rows_per_group(flagged.where("raised"), samples, ["record_id"], ["flag"])
-        .groupBy("flag")
-        .agg(F.expr("sort_array(collect_list(struct(position, acronym))).acronym AS samples"))
-    )
-    return totals.join(examples, "flag", "left").selectExpr(
-        "flag", "suspect_rows", "flagged_rows", "coalesce(samples, array()) AS samples"
+    suspects = _suspects(codes, look_alikes)
+    return (
+        _suspect_counts(suspects)
+        .join(_flagged_samples(suspects, samples, "record_id"), "flag", "left")
+        .selectExpr("flag", "suspect_rows", "flagged_rows", "coalesce(samples, array()) AS samples")
     )
 
 
+def look_alike_warnings(
+    sheet_records: DataFrame, look_alikes: Sequence[str] = LOOK_ALIKES, samples: int = 3
+) -> DataFrame:
+    """``false_positive_audit`` per delivered file, for the flags that it raises at all."""
+    suspects = _suspects(sheet_records, look_alikes)
+    examples = _flagged_samples(suspects, samples, "row_no", "file_id")
+    return _suspect_counts(suspects, "file_id").join(examples, ["file_id", "flag"])
+
+
 class _Sample(NamedTuple):
     name: str
     qualifies: Column

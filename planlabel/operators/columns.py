@@ -11,13 +11,18 @@ from planlabel.schema import CELL_BY_HEADER, STATUS
 _UNNAMED = re.compile(r"^$|Unnamed|^unnamed_\d+$|^_c\d+$")
 
 
+def is_unnamed(name: str) -> bool:
+    """Whether this is what a column without a name gets called."""
+    return bool(_UNNAMED.search(name))
+
+
 def normalize_columns(codes: DataFrame, aliases: Mapping[str, str] = CELL_BY_HEADER) -> DataFrame:
     """Trim the column names, map their aliases and drop unnamed columns. Other columns pass through.
 
     Raises ``ValueError`` if no column holds the status or two columns end up with one name.
     """
     trimmed = [name.strip() for name in codes.columns]
-    names = [None if _UNNAMED.search(name) else aliases.get(name, name) for name in trimmed]
+    names = [None if is_unnamed(name) else aliases.get(name, name) for name in trimmed]
     kept = [name for name in names if name]
     if repeated := sorted({name for name in kept if kept.count(name) > 1}):
         raise ValueError(f"Several columns mean {repeated}. Available columns: {codes.columns}")

@@ -2,11 +2,11 @@
 
 A vector is a pair of columns: ``slots``, its non-zero positions in rising order, and ``slot_values``.
 
-The categories grow with the data, so they stay in a table and are joined to the codes. Spark broadcasts
-that table while its size allows, and beyond that uses a shuffle join whose hot payers it splits.
+The categories grow with the data, so they stay in tables and are joined to the codes. Each kind has its own, so the
+few states are still broadcast when the payers have outgrown that and get a shuffle join, whose hot keys Spark splits.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ from planlabel.operators.numbering import with_position
 from planlabel.operators.terms import Vocabulary
 from planlabel.runtime import together
 from planlabel.schema import STATUS
-from planlabel.sources.scratch import materialize
+from planlabel.sources.scratch import materialize_apart, materialized
 from planlabel.sources.tables import collect_list_table, local_frame
 
 TERM = "term"
@@ -65,50 +65,61 @@ def distinct_categories(records: DataFrame) -> DataFrame:
 
 
 def with_category_values(
-    codes: DataFrame, categories: DataFrame, value: str, trim_acronym: bool = True
+    codes: DataFrame, categories: Mapping[str, DataFrame], value: str, trim_acronym: bool = True
 ) -> DataFrame:
-    """Add ``<kind>_<value>`` from a table by ``kind`` and ``token``. It is null for an unseen category."""
+    """Add ``<kind>_<value>`` from each kind's table, by ``token``. It is null for an unseen category."""
     for kind, token in category_tokens(trim_acronym).items():
-        known = categories.where(f"kind = '{kind}'").selectExpr("token AS _token", f"{value} AS {kind}_{value}")
+        known = categories[kind].selectExpr("token AS _token", f"{value} AS {kind}_{value}")
         codes = codes.join(known, token == F.col("_token"), "left").drop("_token")
     return codes
 
 
+def by_kind(catalog: DataFrame) -> dict[str, DataFrame]:
+    """The categories of a table with a ``kind`` column, as a stored table per kind."""
+    return materialize_apart(catalog.where(F.col("kind").isin(*CATEGORY_KINDS)), "kind", CATEGORY_KINDS)
+
+
+@materialized
+def _numbered_categories(records: DataFrame) -> DataFrame:
+    slot_order = [F.array_position(constant(CATEGORY_KINDS), F.col("kind")), "token"]
+    return with_position(distinct_categories(records), slot_order)
+
+
 @dataclass(frozen=True)
 class FeatureSpace:
-    """Fitted features. ``catalog`` has a row for each of the ``size`` slots."""
+    """Fitted features. ``catalog`` has a row for each of the ``size`` slots, and ``categories`` has those by kind."""
 
     vocabulary: Vocabulary
     term_slots: Sequence[int]
     catalog: DataFrame
+    categories: Mapping[str, DataFrame]
     size: int
 
     @classmethod
     def learn(cls, records: DataFrame, stop_words: Sequence[str], max_terms: int) -> "FeatureSpace":
         """Give a slot to the most frequent terms, then to every category, each kind in code point order."""
         spark = records.sparkSession
-        slot_order = [F.array_position(constant(CATEGORY_KINDS), F.col("kind")), "token"]
-        vocabulary, categories = together(
-            spark,
-            lambda: Vocabulary.learn(records, stop_words, max_terms),
-            lambda: materialize(with_position(distinct_categories(records), slot_order)),
+        vocabulary, numbered = together(
+            spark, lambda: Vocabulary.learn(records, stop_words, max_terms), lambda: _numbered_categories(records)
         )
         slots = list(range(len(vocabulary.terms)))
         terms = [(slot, TERM, vocabulary.terms[slot], vocabulary.idf[slot]) for slot in slots]
-        catalog = local_frame(spark, terms, CATALOG_SCHEMA).unionByName(
-            categories.selectExpr(f"int(position + {len(slots)}) AS slot", "kind", "token", "1D AS idf")
-        )
-        return cls(vocabulary, slots, catalog, len(slots) + categories.count())
+        categories = numbered.selectExpr(f"int(position + {len(slots)}) AS slot", "kind", "token", "1D AS idf")
+        catalog = local_frame(spark, terms, CATALOG_SCHEMA).unionByName(categories)
+        return cls(vocabulary, slots, catalog, by_kind(categories), len(slots) + categories.count())
 
     @classmethod
     def from_catalog(cls, catalog: DataFrame, stop_words: Sequence[str]) -> "FeatureSpace":
         """The features of a stored catalog, with nothing refitted."""
         term_rows = catalog.where(F.col("kind") == TERM).select("slot", "token", "idf")
-        terms, size = together(
-            catalog.sparkSession, lambda: sorted(collect_list_table(term_rows, "terms")), catalog.count
+        terms, categories, size = together(
+            catalog.sparkSession,
+            lambda: sorted(collect_list_table(term_rows, "terms")),
+            lambda: by_kind(catalog),
+            catalog.count,
         )
         vocabulary = Vocabulary(stop_words, [term.token for term in terms], [term.idf for term in terms])
-        return cls(vocabulary, [term.slot for term in terms], catalog, size)
+        return cls(vocabulary, [term.slot for term in terms], catalog, categories, size)
 
     def named_catalog(self) -> DataFrame:
         """Every slot with its kind, token and readable ``feature_name``."""
@@ -117,7 +128,7 @@ class FeatureSpace:
 
     def with_vectors(self, codes: DataFrame, trim_acronym: bool = True) -> DataFrame:
         """Add each code's vector. Unknown terms and unseen or null categories add nothing to it."""
-        looked_up = with_category_values(codes, self.catalog, "slot", trim_acronym)
+        looked_up = with_category_values(codes, self.categories, "slot", trim_acronym)
         term_slots = constant(self.term_slots, "array<int>")
         category_slots = F.array_compact(F.array(*(f"{kind}_slot" for kind in CATEGORY_KINDS)))
         slots = F.concat(F.transform("tfidf.indices", lambda index: F.get(term_slots, index)), category_slots)

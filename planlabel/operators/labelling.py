@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planlabel.functions.common import once, record, reusable
+from planlabel.functions.common import once, quoted, record, reusable
 from planlabel.functions.statuses import AUGMENT, CLEAN, SCHEMES, Scheme
 from planlabel.functions.text import is_marker, null_if_marker, trim
-from planlabel.schema import CELLS, INPUT_CELLS, STATUS, TRAINING_CLASSES
+from planlabel.operators.columns import is_unnamed
+from planlabel.schema import ABSENT_CELLS, BOOKKEEPING_COLUMNS, CELLS, EXTRA, INPUT_CELLS, STATUS, TRAINING_CLASSES
 
 MISSING_STATUS = "missing_status"
 MISSING_CELL = "missing_cell"
@@ -14,23 +15,50 @@ UNRECOGNIZED_STATUS = "unrecognized_status"
 STATUS_PREVIEW_WIDTH = 70
 
 
-def _cells_of(codes: DataFrame) -> list[str]:
-    return [cell for cell in CELLS if cell in codes.columns]
+def has_extra_map(codes: DataFrame) -> bool:
+    """Whether the table holds records of unlike sheets, each with a map of its own further cells."""
+    return (EXTRA, "map<string,string>") in codes.dtypes
+
+
+def _sheet_columns(codes: DataFrame) -> dict[str, str]:
+    """The types of the six cells that a table has, and then of its further named columns."""
+    others = {*BOOKKEEPING_COLUMNS, ABSENT_CELLS, EXTRA if has_extra_map(codes) else None}
+    types = dict(codes.dtypes)
+    return {name: types[name] for name in (*CELLS, *types) if name in types.keys() - others and not is_unnamed(name)}
 
 
 @reusable
 def _true_null(cell: str) -> Column:
-    return null_if_marker(cell)
+    return null_if_marker(quoted(cell))
 
 
 def with_true_nulls(codes: DataFrame) -> DataFrame:
-    """Turn the null markers in a table's cells into nulls."""
-    return codes.withColumns({cell: _true_null(cell) for cell in _cells_of(codes)})
+    """Turn the null markers in a table's text columns into nulls."""
+    return codes.withColumns({name: _true_null(name) for name, kind in _sheet_columns(codes).items() if kind == "string"})
+
+
+def with_all_cells(codes: DataFrame) -> DataFrame:
+    """Add those of the six cells that a table lacks, as nulls."""
+    return codes.withColumns({cell: F.lit(None).cast("string") for cell in CELLS if cell not in codes.columns})
+
+
+def missing_cells(codes: DataFrame) -> dict[str, str]:
+    """By column, the SQL condition that a row with true nulls misses its cell. One that its sheet lacks isn't missed."""
+    conditions = {name: f"{quoted(name)} IS NULL" for name in _sheet_columns(codes)}
+    if ABSENT_CELLS in codes.columns:
+        conditions |= {cell: f"({cell} IS NULL AND NOT array_contains({ABSENT_CELLS}, '{cell}'))" for cell in CELLS}
+    return conditions
+
+
+def missing_extras() -> Column:
+    """The names of the null cells in a row's map of further cells."""
+    return F.map_keys(F.map_filter(EXTRA, lambda _, cell: F.isnull(cell)))
 
 
 def missing_columns(codes: DataFrame) -> Column:
-    """The names of a row's null cells, in sheet order."""
-    return F.array_compact(F.array(*(F.when(F.isnull(cell), cell) for cell in _cells_of(codes))))
+    """The names of a row's null cells, the six in sheet order and then the further ones."""
+    names = F.array_compact(F.array(*(F.when(F.expr(missing), name) for name, missing in missing_cells(codes).items())))
+    return F.concat(names, missing_extras()) if has_extra_map(codes) else names
 
 
 @reusable
@@ -45,6 +73,11 @@ def _rules(scheme: Scheme, acronym: str, incomplete: str) -> tuple[Column, Colum
     return scheme.classify(status), once(record(status_class=status_class, label=label, reason=reason))
 
 
+def _incomplete(codes: DataFrame) -> str:
+    in_map = [f"exists(map_values({EXTRA}), cell -> cell IS NULL)"] if has_extra_map(codes) else []
+    return " OR ".join([*missing_cells(codes).values(), *in_map])
+
+
 def with_rulings(records: DataFrame, schemes: tuple[Scheme, ...], incomplete: str) -> DataFrame:
     """Add one struct per scheme, under the scheme's name, to records whose missing cells are null.
 
@@ -61,15 +94,16 @@ def with_rulings(records: DataFrame, schemes: tuple[Scheme, ...], incomplete: st
 
 
 def apply_rules(codes: DataFrame, *schemes: Scheme) -> DataFrame:
-    """``with_rulings`` for a table as people typed it. Cells that the table lacks don't count as missing."""
-    incomplete = " OR ".join(f"{cell} IS NULL" for cell in _cells_of(codes))
-    return with_rulings(with_true_nulls(codes), schemes, incomplete)
+    """``with_rulings`` for a table as people typed it. Further columns count, and cells that it lacks don't."""
+    return with_rulings(with_true_nulls(codes), schemes, _incomplete(codes))
 
 
 def kept_rows(ruled: DataFrame, scheme: Scheme) -> DataFrame:
-    """The rows that a scheme keeps, with its label as their status."""
+    """The rows that a scheme keeps, with its label as their status. A sheet without acronyms gains none."""
     changes = {STATUS: F.col(f"{scheme.name}.label")}
-    if "acronym" in ruled.columns:
+    if ABSENT_CELLS in ruled.columns:
+        changes["acronym"] = F.when(~F.array_contains(ABSENT_CELLS, "acronym"), scheme.tidy_acronym("acronym"))
+    elif "acronym" in ruled.columns:
         changes["acronym"] = scheme.tidy_acronym("acronym")
     return ruled.where(f"{scheme.name}.label IS NOT NULL").withColumns(changes).drop(scheme.name)
 
@@ -100,14 +134,16 @@ def rejections(codes: DataFrame) -> DataFrame:
     ).where("reason IS NOT NULL")
 
 
-def is_training_record() -> Column:
-    """Whether a labelled code has all its cells and, exactly, one of the five classes. May be null for no."""
+def is_training_record(labelled: DataFrame) -> Column:
+    """Whether a code has the six cells, all further ones and, exactly, one of the five classes. May be null for no."""
+    if not set(INPUT_CELLS) <= set(labelled.columns):
+        return F.lit(False)
     usable = F.col(STATUS).isin(*TRAINING_CLASSES)
-    for cell in INPUT_CELLS:
-        usable &= ~is_marker(cell)
-    return usable
+    for name, kind in _sheet_columns(labelled).items():
+        usable &= ~is_marker(quoted(name)) if kind == "string" else F.isnotnull(quoted(name))
+    return usable & (F.size(missing_extras()) == 0) if has_extra_map(labelled) else usable
 
 
 def training_set(labelled: DataFrame) -> DataFrame:
     """The labelled codes that a model can learn from, unchanged."""
-    return labelled.where(is_training_record())
+    return with_all_cells(labelled.where(is_training_record(labelled)))

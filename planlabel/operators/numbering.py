@@ -92,12 +92,3 @@ def first_rows_per_group(
     """
     position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     return frame.withColumn("position", position).where(f"position <= {count}")
-
-
-def with_unique_ids(records: DataFrame, content: Sequence[str]) -> DataFrame:
-    """The records as they are if ``record_id`` tells them apart, and otherwise numbered anew, repeats kept."""
-    has_ids = "record_id" in records.columns
-    if has_ids and records.select(F.count("*") == F.count_distinct("record_id")).first()[0]:
-        return records
-    order = ["record_id", *content] if has_ids else content
-    return with_position(records, order).withColumn("record_id", F.col("position") + 1).drop("position")

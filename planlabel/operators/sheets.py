@@ -1,6 +1,7 @@
 """From delivered CSV files, one per row, to validated sheets and their records."""
 
-from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,10 +11,10 @@ from planlabel.functions.common import constant, once, percent, record, reusable
 from planlabel.functions.statuses import SCHEMES, Scheme
 from planlabel.functions.text import null_if_marker, trim
 from planlabel.operators import labelling
-from planlabel.schema import CELL_BY_HEADER, CELLS, STATUS
+from planlabel.schema import ABSENT_CELLS, CELL_BY_HEADER, CELLS, EXTRA, STATUS
+from planlabel.sources.scratch import materialize
 
 ACCEPTED = "accepted"
-LARGE_FILE_BYTES = 16 << 20
 
 
 def decode(deliveries: DataFrame) -> DataFrame:
@@ -23,13 +24,20 @@ def decode(deliveries: DataFrame) -> DataFrame:
     return detected.withColumn("text", csv_syntax.decode(content, F.col("encoding")))
 
 
-def _header(aliases: Mapping[str, str]) -> Column:
-    def column_name(name: Column) -> Column:
-        known = F.try_element_at(constant(aliases, "map<string,string>"), name)
-        return F.when((name != "") & ~name.contains("Unnamed"), F.coalesce(known, name))
+def _typed_names(header_line: Column) -> Column:
+    return F.transform(csv_syntax.split_cells(header_line), lambda cell: trim(csv_syntax.unquote(cell)))
 
-    typed = F.transform(csv_syntax.split_cells(F.get("lines", 0)), lambda cell: trim(csv_syntax.unquote(cell)))
-    return F.transform(typed, column_name)
+
+def _aliased_cell(name: Column) -> Column:
+    return F.try_element_at(constant(CELL_BY_HEADER, "map<string,string>"), name)
+
+
+def header_names(header_line: Column) -> Column:
+    """The name of each column, with aliases mapped to their cells, and null for an unnamed column."""
+    return F.transform(
+        _typed_names(header_line),
+        lambda name: F.when((name != "") & ~name.contains("Unnamed"), F.coalesce(_aliased_cell(name), name)),
+    )
 
 
 @reusable
@@ -40,20 +48,22 @@ def _verdict() -> Column:
         F.when(csv_syntax.ends_inside_quotes(lines) | (widest > F.size("header")), "malformed")
         .when(F.size(lines) == 0, "empty")
         .when(F.size(F.array_distinct(names)) < F.size(names), "duplicate_column")
-        .when(~F.array_contains(names, STATUS), "no_status")
+        .when(~F.array_contains("own_cells", STATUS), "no_status")
         .otherwise(ACCEPTED)
     )
 
 
 @reusable
 def _layout() -> Column:
-    """Where a file keeps each of the six cells (-1 for one that it lacks) and each of its extra columns."""
+    """Where a file keeps each of the six cells (null for one that it lacks) and each of its extra columns."""
 
-    def places(names: Column) -> Column:
-        return F.transform(names, lambda name: (F.array_position("header", name) - 1).cast("int"))
+    def place(name: Column) -> Column:
+        return (F.array_position("header", name) - 1).cast("int")
 
-    extra = F.array_except("column_names", constant(CELLS))
-    return once(record(places=places(constant(CELLS)), extra_names=extra, extra_places=places(extra)))
+    places = F.transform(constant(CELLS), lambda cell: F.when(F.array_contains("own_cells", cell), place(cell)))
+    extra = F.array_except("column_names", "own_cells")
+    absent = {ABSENT_CELLS: F.array_except(constant(CELLS), "own_cells")}
+    return once(record(places=places, extra_names=extra, extra_places=F.transform(extra, place), **absent))
 
 
 @reusable
@@ -73,68 +83,100 @@ def _missing_columns() -> Column:
     return F.expr(f"concat(array_compact(array({cells})), filter(extra_names, name -> extra[name] IS NULL))")
 
 
+@reusable
+def _file_facts() -> Column:
+    facts = record(
+        file_name="file_name",
+        byte_count="byte_count",
+        content=F.when(F.col("verdict") != ACCEPTED, F.col("content")),
+        encoding="encoding",
+        verdict="verdict",
+        column_names="column_names",
+        unnamed_columns=F.expr("array_size(header) - array_size(column_names)"),
+        has_acronym=F.expr("if(column_names IS NULL, NULL, array_contains(own_cells, 'acronym'))"),
+        records=F.expr("if(column_names IS NULL, NULL, size(lines) - 1L)"),
+    )
+    return once(facts)
+
+
+@dataclass(frozen=True)
 class Sheets:
-    """Deliveries (``file_id``, ``byte_count``, ``content``) read as CSV sheets.
+    """Deliveries read as CSV sheets.
 
-    ``frame`` has one row per file with its ``encoding``, its ``verdict`` and its ``lines``. ``header`` has a
-    name for each position in a record, null for an unnamed column. ``column_names`` has just the names, and
-    is null for a file that can't be read.
+    ``files`` has a row per file with its ``encoding``, its ``verdict`` and, unless it can't be read, its
+    ``column_names`` and number of ``records``. ``rows`` has the records of the accepted files, and for every file one
+    row without a ``row_no`` that holds those facts as ``file``. So one stored table can answer every question.
     """
 
-    def __init__(self, deliveries: DataFrame, aliases: Mapping[str, str] = CELL_BY_HEADER) -> None:
-        self._deliveries = deliveries
-        self.frame = (
+    files: DataFrame
+    rows: DataFrame
+
+    @classmethod
+    def parse(cls, deliveries: DataFrame) -> Self:
+        """Read deliveries row by row, without a shuffle. Only an alias names a cell; any other header is an extra."""
+        header_line = F.get("lines", 0)
+        own_cells = F.array_compact(F.transform(_typed_names(header_line), _aliased_cell))
+        judged = (
             decode(deliveries)
             .withColumn("lines", once(csv_syntax.split_records(F.col("text"))))
-            .withColumn("header", _header(aliases))
+            .withColumns({"header": header_names(header_line), "own_cells": own_cells})
             .withColumn("verdict", once(_verdict()))
             .withColumn("column_names", F.expr("if(verdict IN ('malformed', 'empty'), NULL, array_compact(header))"))
-            .drop("text")
+            .withColumn("file", _file_facts())
+        )
+        lines = F.posexplode_outer(F.when(F.col("verdict") == ACCEPTED, F.col("lines"))).alias("index", "line")
+        rows = (
+            judged.withColumn("layout", _layout())
+            .select("file_id", "file", "layout.*", lines)
+            .withColumn("row_no", F.expr("nullif(bigint(index), 0)"))
+            .withColumn("raw", F.when(F.isnotnull("row_no"), csv_syntax.split_cells(F.col("line"))))
+            .withColumns(_record_cells())
+            .select(
+                *("file_id", "file.file_name", "row_no", *CELLS, EXTRA, ABSENT_CELLS),
+                _missing_columns().alias("missing_columns"),
+                F.when(F.isnull("row_no"), F.col("file")).alias("file"),
+                F.array_size("file.column_names").alias("column_count"),
+            )
         )
+        return cls(judged.select("file_id", "file.*"), rows)
+
+    def ruled(self, *schemes: Scheme) -> Self:
+        """The same sheets, with the schemes' rulings on their records."""
+        return type(self)(self.files, apply_rules(self.rows, *schemes))
+
+    def stored(self) -> Self:
+        """The same sheets, from a scratch table. Whatever is asked of them, no file is parsed again."""
+        rows = materialize(self.rows, "column_count")
+        return type(self)(rows.where("row_no IS NULL").select("file_id", "file.*"), rows)
 
     def summary(self) -> DataFrame:
         """Each file's encoding and verdict, with what is known of its columns and records."""
-        return self.frame.selectExpr(
-            "file_id",
-            "encoding",
-            "verdict",
-            "column_names",
-            "array_size(header) - array_size(column_names) AS unnamed_columns",
-            "array_contains(column_names, 'acronym') AS has_acronym",
-            "if(column_names IS NULL, NULL, size(lines) - 1L) AS records",
-        )
+        return self.files.drop("file_name", "byte_count", "content")
 
     def refused(self) -> DataFrame:
         """The unusable deliveries as they came, with their verdict and the columns they do have."""
-        return self.frame.where(f"verdict != '{ACCEPTED}'").drop("lines", "header")
+        return self.files.where(f"verdict != '{ACCEPTED}'").drop("unnamed_columns", "has_acronym", "records")
 
-    def records(self, keep_empty_sheets: bool = False) -> DataFrame:
+    def records(self) -> DataFrame:
         """The records of the accepted sheets in a common schema, numbered from 1 within each file.
 
-        A cell is null if it is a null marker, was cut off, or belongs to a column that the file lacks.
-        ``extra`` maps the other named columns to their cells, and ``missing_columns`` names the null cells of
-        the file's own columns. With ``keep_empty_sheets``, a sheet without records gives a null ``row_no``.
-
-        Only finding and checking its records ties a file to one task. A quick job looks for large files, and if
-        there are any, the records are dealt out before the rest of the work. Otherwise nothing is shuffled.
+        A cell is null if it is a null marker, was cut off, or is among the file's ``absent_cells``. ``extra`` maps the
+        other named columns to their cells, and ``missing_columns`` names the null cells of the file's own columns.
         """
-        explode = F.posexplode_outer if keep_empty_sheets else F.posexplode
-        body = explode(F.expr("slice(lines, 2, size(lines))")).alias("index", "line")
-        accepted = self.frame.where(f"verdict = '{ACCEPTED}'").withColumn("layout", _layout())
-        lines = accepted.select("file_id", "column_names", "layout.*", body)
-        if self._deliveries.where(f"byte_count > {LARGE_FILE_BYTES}").count():
-            lines = lines.repartition("file_id", "index")
-        return (
-            lines.withColumns({"row_no": F.expr("index + 1L"), "raw": csv_syntax.split_cells(F.col("line"))})
-            .withColumns(_record_cells())
-            .select("file_id", "row_no", *CELLS, "extra", "column_names", _missing_columns().alias("missing_columns"))
-        )
+        return self.rows.where("row_no IS NOT NULL").drop("file")
+
+    def as_table(self) -> DataFrame:
+        """The records as a table of codes for the table jobs."""
+        return self.records().select("file_id", "row_no", *CELLS, EXTRA, ABSENT_CELLS)
+
+    def _of_accepted_files(self) -> DataFrame:
+        return self.rows.where(f"row_no IS NOT NULL OR file.verdict = '{ACCEPTED}'")
 
     def null_profile(self) -> DataFrame:
         """Per accepted sheet and named column, how many of its cells are missing."""
         is_missing = F.expr("row_no IS NOT NULL AND array_contains(missing_columns, column_name)")
         return (
-            self.records(keep_empty_sheets=True)
+            self._of_accepted_files()
             .withColumn("column_name", F.explode_outer("column_names"))
             .groupBy("file_id", "column_name")
             .agg(F.count("row_no").alias("records"), F.count_if(is_missing).alias("null_cells"))
@@ -145,7 +187,7 @@ class Sheets:
         """Per accepted sheet and scheme, how many records there were and how many are kept."""
         kept = [record(job=F.lit(each.name), rows_after=F.count(f"{each.name}.label")) for each in SCHEMES]
         return (
-            apply_rules(self.records(keep_empty_sheets=True), *SCHEMES)
+            apply_rules(self._of_accepted_files(), *SCHEMES)
             .groupBy("file_id")
             .agg(F.count("row_no").alias("rows_before"), F.array(*kept).alias("kept"))
             .select("file_id", "rows_before", F.inline("kept"))
@@ -160,8 +202,8 @@ class Sheets:
         )
 
     def labelled(self, scheme: Scheme) -> DataFrame:
-        """The records that a scheme keeps, with its label as their status."""
-        return kept_records(apply_rules(self.records(), scheme), scheme)
+        """The records that a scheme keeps, with its label as their status. The sheets must be ``ruled`` by it."""
+        return labelling.kept_rows(self.records(), scheme).drop("missing_columns")
 
 
 def apply_rules(sheet_records: DataFrame, *schemes: Scheme) -> DataFrame:
@@ -169,12 +211,6 @@ def apply_rules(sheet_records: DataFrame, *schemes: Scheme) -> DataFrame:
     return labelling.with_rulings(sheet_records, schemes, incomplete="size(missing_columns) > 0")
 
 
-def kept_records(ruled: DataFrame, scheme: Scheme) -> DataFrame:
-    """The ruled records that a scheme keeps. Those of a file without an acronym column keep a null acronym."""
-    acronym = F.when(F.array_contains("column_names", "acronym"), F.col("acronym"))
-    return labelling.kept_rows(ruled, scheme).withColumn("acronym", acronym).drop("missing_columns")
-
-
 def _tallies(scheme: Scheme) -> Column:
     """The report lines that one ruled record counts towards. Those with a null item don't apply to it."""
 

@@ -13,17 +13,19 @@ TEST = "test"
 def with_split(
     records: DataFrame, label: str, key: str = "record_id", settings: TrainingSettings = DEFAULTS
 ) -> DataFrame:
-    """Add ``subset`` (``train`` or ``test``) and, for train records, a cross-validation ``fold``.
+    """Add ``subset`` (``train`` or ``test``), a cross-validation ``fold`` for train records, and ``is_fitted``.
 
     Each class is shuffled by a hash of the seed and the key. Its first records, the test share rounded to
-    the nearest whole number, are the test records, and the others are dealt to the folds in turn. The same
-    records therefore get the same split on any cluster and in any row order.
+    the nearest whole number, are the test records, and the others are dealt to the folds in turn. The first
+    ``max_fit_records`` of those are fitted on. The same records therefore get the same split on any cluster and in any
+    row order.
     """
     test_size = F.round(F.col("group_size") * settings.test_share).cast("bigint")
     turn = F.col("position") - test_size
     split = {
         "subset": F.when(turn < 0, TEST).otherwise(TRAIN),
         "fold": F.when(turn >= 0, F.pmod(turn, settings.folds).cast("int")),
+        "is_fitted": turn >= 0 if settings.max_fit_records is None else turn.between(0, settings.max_fit_records - 1),
     }
     shuffled = with_shuffled_position(records, key, [label], settings.seed)
     return shuffled.withColumns(split).select(*records.columns, *split)

@@ -25,7 +25,7 @@ def with_terms(codes: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     return kept.withColumn("terms", F.concat("_kept", pairs)).drop("_words", "_kept")
 
 
-def term_counts(codes: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+def term_counts(codes: DataFrame, stop_words: Sequence[str], keys: Sequence[str] = ("record_id",)) -> DataFrame:
     """One row per record and distinct ``term``, with its ``occurrences`` there.
 
     They are counted without a shuffle, as the lengths of the runs in the record's sorted terms.
@@ -33,10 +33,10 @@ def term_counts(codes: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     starts_run = "i = 0 OR i = size(terms) OR get(terms, i) != get(terms, i - 1)"
     return (
         with_terms(codes, stop_words)
-        .selectExpr("record_id", "sort_array(terms) AS terms")
+        .selectExpr(*keys, "sort_array(terms) AS terms")
         .selectExpr("*", f"filter(sequence(0, size(terms)), i -> {starts_run}) AS bounds")
         .selectExpr("*", "posexplode(slice(bounds, 2, size(bounds))) AS (run, end)")
-        .selectExpr("record_id", "terms[end - 1] AS term", "bigint(end - bounds[run]) AS occurrences")
+        .selectExpr(*keys, "terms[end - 1] AS term", "bigint(end - bounds[run]) AS occurrences")
     )
 
 
@@ -47,7 +47,7 @@ def top_terms(codes: DataFrame, stop_words: Sequence[str], count: int) -> DataFr
     """
     records = codes.agg(F.count("*")).scalar()
     frequent = (
-        term_counts(codes, stop_words)
+        term_counts(codes, stop_words, keys=())
         .groupBy("term")
         .agg(F.sum("occurrences").alias("total_count"), F.count("*").alias("record_count"))
         .orderBy(F.desc("total_count"), "term")

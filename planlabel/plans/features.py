@@ -75,7 +75,7 @@ def one_hot_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     records = labelling.training_set(read_table(spark, data_dir, "labelled_codes"))
     categories = with_position(features.distinct_categories(records), ["token"], ["kind"])
     requests = read_table(spark, data_dir, "score_requests")
-    return features.with_category_values(requests, categories, "position").selectExpr(
+    return features.with_category_values(requests, features.by_kind(categories), "position").selectExpr(
         "request_id",
         "int(payer_name_position) AS payer_index",
         "int(state_name_position) AS state_index",

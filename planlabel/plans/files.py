@@ -1,18 +1,22 @@
 """Queries over the delivered CSV sheets in ``code_files``."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from planlabel.functions.statuses import AUGMENT, CLEAN, SCHEMES, Scheme
-from planlabel.jobs import files
-from planlabel.operators.sheets import Sheets, apply_rules, decode, labelling_report
-from planlabel.schema import CELLS
+from planlabel.jobs import files, tables, training
+from planlabel.operators.audits import look_alike_warnings
+from planlabel.operators.sheets import Sheets, decode, labelling_report
+from planlabel.schema import CELLS, EXTRA, STATUS
 from planlabel.sources.deliveries import read_deliveries
-from planlabel.sources.scratch import scratch_folder
+from planlabel.sources.scratch import materialize, materialized, scratch_folder
 from planlabel.sources.tables import read_table, table_path
 
 
 def _sheets(spark: SparkSession, data_dir: str) -> Sheets:
-    return Sheets(read_deliveries(spark, table_path(data_dir, "code_files")))
+    return Sheets.parse(read_deliveries(spark, table_path(data_dir, "code_files")))
 
 
 def _labelled(spark: SparkSession, data_dir: str, scheme: Scheme) -> DataFrame:
@@ -27,6 +31,7 @@ def decode_code_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@materialized
 def validate_code_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file is a usable sheet, and if not, why. Refused files are quarantined."""
     verdicts = files.validate_files(spark, table_path(data_dir, "code_files"), scratch_folder(spark, "quarantine"))
@@ -51,7 +56,7 @@ def file_retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_labelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each file job would report: retention, missing cells, classes, matches and unrecognized statuses."""
-    return labelling_report(apply_rules(_sheets(spark, data_dir).records(), *SCHEMES), *SCHEMES)
+    return labelling_report(_sheets(spark, data_dir).ruled(*SCHEMES).records(), *SCHEMES)
 
 
 def clean_code_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +67,25 @@ def clean_code_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def augment_code_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the augmenter from delivered CSV files to training files, and return the five-class records."""
     return _labelled(spark, data_dir, AUGMENT)
+
+
+@materialized
+def file_lookalike_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each sheet, the look-alike acronyms that the cleaner flags as PA or ST anyway."""
+    records = _sheets(spark, data_dir).records()
+    return look_alike_warnings(materialize(records.select("file_id", "row_no", "acronym", STATUS)))
+
+
+@materialized
+def carry_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all sheets as one table, and return what the cleaner, the augmenter and the trainer each keep of it."""
+    folder = scratch_folder(spark, "tables")
+    codes = f"{folder}/codes"
+    _sheets(spark, data_dir).as_table().write.parquet(codes)
+    kept = {
+        "clean": tables.clean_table(spark, codes, f"{folder}/cleaned"),
+        "augment": tables.augment_table(spark, codes, f"{folder}/augmented"),
+        "train": training.load_training_set(spark, codes),
+    }
+    by_job = (rows.select(F.lit(job).alias("job"), "file_id", "row_no", STATUS, EXTRA) for job, rows in kept.items())
+    return reduce(DataFrame.union, by_job)

@@ -10,15 +10,17 @@ from planlabel.operators.neighbours import nearest_neighbours
 from planlabel.operators.splits import with_split
 from planlabel.plans.inputs import training_matrix
 from planlabel.schema import STATUS
-from planlabel.settings import UNSPLIT
+from planlabel.settings import UNBOUNDED, UNSPLIT
+from planlabel.sources.scratch import materialized
 from planlabel.sources.tables import read_table
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     records = labelling.training_set(read_table(spark, data_dir, "labelled_codes"))
-    return with_split(records.select("record_id", STATUS), STATUS)
+    return with_split(records.select("record_id", STATUS), STATUS).drop("is_fitted")
 
 
+@materialized
 def _minority_neighbours(spark: SparkSession, data_dir: str, exact: bool) -> DataFrame:
     matrix = training_matrix(spark, data_dir, UNSPLIT)
     sizes = matrix.class_sizes()
@@ -53,10 +55,11 @@ def class_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``class_neighbours`` in linear time, giving up exactness only where very many records are alike."""
+    """``class_neighbours`` without comparing all pairs of a large group, at the price of a few misses."""
     return _minority_neighbours(spark, data_dir, exact=False)
 
 
+@materialized
 def smote_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training set's vectors, with synthetic ones added until all classes are equally large."""
     matrix = training_matrix(spark, data_dir, UNSPLIT)
@@ -72,6 +75,7 @@ def smote_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@materialized
 def smote_within_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five balanced cross-validation sets in which no validation or test record shapes a synthetic one."""
-    return fold_roles(training_matrix(spark, data_dir))
+    return fold_roles(training_matrix(spark, data_dir, UNBOUNDED))

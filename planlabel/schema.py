@@ -4,6 +4,15 @@ STATUS = "coverage_status"
 INPUT_CELLS = ("payer_name", "state_name", "acronym", "expansion", "explanation")
 CELLS = (*INPUT_CELLS, STATUS)
 
+# Columns that describe a record's arrival. They are no cells of the sheet, so a null in them drops nothing.
+BOOKKEEPING_COLUMNS = ("record_id", "issued_at", "received_at")
+# The delivered file and line that a written record came from.
+SOURCE_COLUMNS = ("source_file_id", "source_row_no")
+# Where records of unlike sheets share a table: a map of the further cells of a record's own sheet, and a list of those
+# of the six cells that this sheet lacks.
+EXTRA = "extra"
+ABSENT_CELLS = "absent_cells"
+
 # Header spellings accepted for each cell, case-sensitive. The first is the one that is written.
 HEADER_ALIASES = {
     "payer_name": ("PAYER NAME",),

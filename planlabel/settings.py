@@ -9,6 +9,10 @@ class TrainingSettings:
 
     Features are learned from all records unless ``features_from_train_only`` is set, which keeps the
     test records out of the vocabulary, the idf and the category lists as well.
+
+    Classifiers are fitted on at most ``max_fit_records`` train records of each class, drawn by the hash of the split;
+    ``None`` fits them on all. The trees hold their rows densely, so this bounds their memory. Features, predictions
+    and metrics always cover every record.
     """
 
     max_terms: int = 500
@@ -17,12 +21,9 @@ class TrainingSettings:
     neighbours: int = 5
     seed: int = 42
     features_from_train_only: bool = False
-
-    @property
-    def holds_records_out(self) -> bool:
-        """Whether there is anything to split."""
-        return self.test_share > 0 or self.folds > 1
+    max_fit_records: int | None = 100_000
 
 
 DEFAULTS = TrainingSettings()
-UNSPLIT = TrainingSettings(test_share=0, folds=1)
+UNBOUNDED = TrainingSettings(max_fit_records=None)
+UNSPLIT = TrainingSettings(test_share=0, folds=1, max_fit_records=None)

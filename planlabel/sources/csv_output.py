@@ -1,12 +1,13 @@
 """Writing codes as UTF-8 CSV files that read back without loss."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from planlabel.functions.common import constant, once
+from planlabel.functions.common import constant
 from planlabel.runtime import for_each
-from planlabel.schema import CELLS, HEADER_BY_CELL
-from planlabel.sources.scratch import materialize
+from planlabel.schema import ABSENT_CELLS, CELLS, EXTRA, HEADER_BY_CELL, SOURCE_COLUMNS
+from planlabel.sources.scratch import materialize, temporary_tables
+from planlabel.sources.tables import MAX_LIST_ROWS
 
 # A CSV file with line breaks inside quotes can't be split, so whoever reads these needs them small.
 RECORDS_PER_FILE = 50_000
@@ -26,6 +27,7 @@ def write_codes(codes: DataFrame, path: str) -> None:
     writer.csv(path, header=True, **_LOSSLESS)
 
 
+@temporary_tables()
 def write_sheet_records(records: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write sheet records to a new folder, each with exactly the named columns that its delivery had.
 
@@ -34,48 +36,48 @@ def write_sheet_records(records: DataFrame, path: str, records_per_file: int = R
     and each group is dealt over as many files as its size calls for. ``source_file_id`` and
     ``source_row_no`` lead back to the first delivery, also after several jobs.
     """
-    lines = materialize(_as_lines(records).withColumn("width", F.size("header")), "width")
-    widths = [row.width for row in lines.select("width").distinct().collect()]
-    if not widths:
+    lines = _as_lines(records)
+    files = F.ceil(F.count("*") / records_per_file).alias("files")
+    headers = materialize(lines.groupBy("column_count", "header").agg(files))
+    shapes = headers.groupBy("column_count", F.size("header").alias("width")).count().collect()
+    if not shapes:
         write_codes(records.select(*CELLS), path)
 
-    def write(width: int) -> None:
-        files = _with_header_lines(lines.where(f"width = {width}"), records_per_file)
-        columns = files.selectExpr("sheet", *(f"cells[{index}]" for index in range(width)))
-        columns.write.partitionBy("sheet").csv(f"{path}/columns={width}", **_LOSSLESS)
+    def write(shape: Row) -> None:
+        column_count, width, header_count = shape
+        own = f"column_count = {column_count} AND size(header) = {width}"
+        sheets = _with_header_lines(lines.where(own), headers.where(own), broadcast=header_count <= MAX_LIST_ROWS)
+        columns = sheets.selectExpr("sheet", *(f"cells[{index}]" for index in range(width)))
+        columns.write.partitionBy("sheet").csv(f"{path}/columns={column_count}-{width}", **_LOSSLESS)
 
-    for_each(records.sparkSession, write, widths)
+    for_each(records.sparkSession, write, shapes)
 
 
 def _as_lines(records: DataFrame) -> DataFrame:
     """Each sheet record's ``cells`` in writing order, and the ``header`` that belongs above them."""
 
-    def header_name(name: Column) -> Column:
-        return F.coalesce(F.try_element_at(constant(HEADER_BY_CELL, "map<string,string>"), name), name)
+    def of_own_cells(values: Column) -> Column:
+        return F.filter(values, lambda _, index: ~F.array_contains(ABSENT_CELLS, F.get(constant(CELLS), index)))
 
-    origin = F.expr("map('source_file_id', string(file_id), 'source_row_no', string(row_no))")
-    cells = F.create_map(*(part for cell in CELLS for part in (F.lit(cell), cell)))
-    names = F.concat(
-        F.array_intersect(constant(CELLS), "column_names"),
-        F.sort_array(F.array_union(F.map_keys("extra"), F.map_keys(origin))),
-    )
-    return records.withColumns({"names": names, "own": once(F.map_concat(cells, origin))}).select(
-        "file_id",
-        "row_no",
-        F.transform("names", header_name).alias("header"),
-        F.expr("transform(names, name -> coalesce(extra[name], own[name])) AS cells"),
+    origin = F.map_from_arrays(constant(SOURCE_COLUMNS), F.expr("array(string(file_id), string(row_no))"))
+    further = F.sort_array(F.array_union(F.map_keys(EXTRA), constant(SOURCE_COLUMNS)))
+    further_cells = F.transform(further, lambda name: F.coalesce(F.col(EXTRA)[name], origin[name]))
+    return records.select(
+        *("file_id", "row_no", "column_count"),
+        F.concat(of_own_cells(constant([HEADER_BY_CELL[cell] for cell in CELLS])), further).alias("header"),
+        F.concat(of_own_cells(F.array(*CELLS)), further_cells).alias("cells"),
     )
 
 
-def _with_header_lines(lines: DataFrame, records_per_file: int) -> DataFrame:
+def _with_header_lines(lines: DataFrame, headers: DataFrame, broadcast: bool) -> DataFrame:
     """Give every line the ``sheet`` that it is written to, and sort a header line to the top of each."""
 
     def sheet(part: str) -> str:
         return f"concat(left(sha1(to_json(header)), 16), '-', {part}) AS sheet"
 
-    groups = lines.groupBy("header").agg(F.ceil(F.count("*") / records_per_file).alias("files"))
-    parts = groups.withColumn("part", F.expr("explode(sequence(0, files - 1))"))
+    parts = headers.withColumn("part", F.expr("explode(sequence(0, files - 1))"))
     heads = parts.selectExpr(sheet("part"), "header AS cells")
-    body = lines.join(groups, "header").selectExpr(sheet("pmod(xxhash64(file_id, row_no), files)"), "*")
+    counted = lines.join(F.broadcast(headers) if broadcast else headers, ["column_count", "header"])
+    body = counted.selectExpr(sheet("pmod(xxhash64(file_id, row_no), files)"), "file_id", "row_no", "cells")
     files = heads.unionByName(body, allowMissingColumns=True).repartition("sheet")
     return files.sortWithinPartitions("sheet", F.asc_nulls_first("file_id"), "row_no")

@@ -1,86 +1,60 @@
 """Reading code sheets, whether they come as CSV files or as Parquet tables."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlabel.operators.columns import normalize_columns
-from planlabel.operators.numbering import with_position
-from planlabel.operators.sheets import ACCEPTED, Sheets
-from planlabel.schema import CELLS
 from planlabel.sources import filesystem
-from planlabel.sources.tables import local_frame, spread
+from planlabel.sources.csv_tables import CSV_FILE_OPTIONS, read_csv_table
+from planlabel.sources.tables import spread
 from planlabel.sources.versions import resolve_input
 
-CSV_FILE_OPTIONS = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
-
 
 def _holds_csv(spark: SparkSession, path: str) -> bool:
     names = (name.lower() for name, _ in filesystem.data_files(spark, path))
     return next((name for name in names if name.endswith((".csv", ".parquet"))), ".csv").endswith(".csv")
 
 
-def csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files at or below ``path``, as rows of Spark's ``binaryFile`` source."""
-    return spark.read.format("binaryFile").options(**CSV_FILE_OPTIONS).load(path)
-
+def as_deliveries(files: DataFrame, listed: DataFrame, root: str) -> DataFrame:
+    """Give the rows of Spark's ``binaryFile`` source a ``file_id``, and their path below ``root`` as ``file_name``.
 
-def as_deliveries(files: DataFrame) -> DataFrame:
-    """Give the rows of Spark's ``binaryFile`` source a ``file_id`` and a ``file_name``.
-
-    A file named like ``123.csv`` or ``123__codes.csv`` has that number as its id, so such numbers must be
-    unique. Any other file's id is a hash of its path.
+    A file directly in ``root`` that is named like ``123.csv`` or ``123__codes.csv`` has that number as its id. Any
+    other file's id is a hash of its ``file_name``. The source leaves out files of zero bytes, so these are taken from
+    ``listed``, the ``uri`` of every file.
     """
-    name = F.substring_index("path", "/", -1)
-    number = F.regexp_extract(name, r"^(-?\d+)(?:__|\.(?i:csv)$)", 1).try_cast("bigint")
-    file_id = F.coalesce(number, F.xxhash64("path")).alias("file_id")
-    return files.select(file_id, name.alias("file_name"), F.col("length").alias("byte_count"), "content")
-
-
-def zero_byte_deliveries(files: DataFrame) -> DataFrame:
-    """The deliveries without any content, which Spark lists for ``csv_files`` but leaves out of the scan."""
-    paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()]
-    unscanned = local_frame(files.sparkSession, paths, "path string").join(files, "path", "left_anti")
-    return as_deliveries(unscanned.withColumns({"length": F.lit(0), "content": F.lit(b"")}))
+    path = F.regexp_replace(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))), "^([^:]+):///", "$1:/")
+    unscanned = listed.select(path.alias("path")).join(files.select("path"), "path", "left_anti")
+    every_file = files.select("path", "length", "content").union(unscanned.select("path", F.lit(0), F.lit(b"")))
+    below_root = F.substr("path", F.lit(len(filesystem.qualified(files.sparkSession, root)) + 2))
+    name = F.coalesce(F.nullif(below_root, F.lit("")), F.substring_index("path", "/", -1))
+    number = F.regexp_extract(name, r"^(-?\d+)(?:__[^/]*|\.(?i:csv))$", 1).try_cast("bigint")
+    file_id = F.coalesce(number, F.xxhash64(name)).alias("file_id")
+    return every_file.select(file_id, name.alias("file_name"), F.col("length").alias("byte_count"), "content")
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """One row per delivered file, with ``file_id``, ``file_name``, ``byte_count`` and ``content``.
 
     ``path`` is a CSV file, a folder of them, or a Parquet archive shaped like the ``code_files`` table. An
-    absent path raises ``FileNotFoundError``.
+    absent path raises ``FileNotFoundError``, and two file names that start with one number raise ``ValueError``.
     """
     path = resolve_input(spark, path)
     if not _holds_csv(spark, path):
         archive = spark.read.parquet(path)
         return spread(archive.selectExpr("file_id", "file_name", "length(content) AS byte_count", "content"), path)
-    files = csv_files(spark, path)
-    return as_deliveries(files).unionByName(zero_byte_deliveries(files))
+    files = spark.read.format("binaryFile").options(**CSV_FILE_OPTIONS).load(path)
+    deliveries = as_deliveries(files, filesystem.listed_files(files), path)
+    names = deliveries.groupBy("file_id").agg(F.min("file_name").alias("one"), F.max("file_name").alias("other"))
+    if clash := names.where("one != other").first():
+        raise ValueError(f"{clash.one} and {clash.other} both claim the id {clash.file_id}")
+    return deliveries
 
 
 def read_codes(spark: SparkSession, path: str) -> DataFrame:
-    """One table of codes under the common column names, from Parquet or from CSV files.
+    """One table of codes from Parquet or CSV files, with the common column names and any further columns it has.
 
-    Unlike deliveries, the files here are parts of one table, so an unusable one raises ``ValueError``. So
-    does a table without a status column. Unless all files have a ``record_id`` column, CSV records are
-    numbered by file name and line, so their ids don't depend on where the folder lies.
+    Unlike deliveries, the files here are parts of one table, so an unusable one raises ``ValueError``. So does a table
+    without a status column.
     """
     path = resolve_input(spark, path)
-    if not _holds_csv(spark, path):
-        return normalize_columns(spark.read.parquet(path))
-
-    sheets = Sheets(as_deliveries(csv_files(spark, path)).withColumn("file_id", F.xxhash64("file_name")))
-    problem = F.when(F.col("verdict") != ACCEPTED, F.struct("file_name", "verdict", "column_names"))
-    refused, all_numbered = sheets.frame.agg(
-        F.min(problem), F.bool_and(F.array_contains("column_names", "record_id"))
-    ).first()
-    if refused:
-        name, verdict, columns = refused
-        raise ValueError(f"{name} is unusable: {verdict}. Available columns: {columns}")
-
-    records = sheets.records()
-    if all_numbered:
-        return records.selectExpr("bigint(extra['record_id']) AS record_id", *CELLS)
-    order = ["file_id", "row_no", *CELLS]
-    return with_position(records.select(*order), order).selectExpr("position + 1 AS record_id", *CELLS)
+    return read_csv_table(spark, path) if _holds_csv(spark, path) else normalize_columns(spark.read.parquet(path))

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -17,6 +17,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, as Spark's file sources report it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything at or below ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark listed for a scan. The list stays in the JVM."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
 def child_names(spark: SparkSession, folder: str, glob: str) -> list[str]:
     """The names directly inside a folder that match a pattern; none if the folder is absent."""
     system, location = _locate(spark, folder)

@@ -5,7 +5,7 @@ import io
 import tempfile
 import threading
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -54,6 +54,19 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_apart(frame: DataFrame, column: str, values: Iterable[str]) -> dict[str, DataFrame]:
+    """Store a frame as one table per plain-word value of a column, so that the planner knows the size of each."""
+    spark = frame.sparkSession
+    path = f"{scratch_folder(spark, 'tables')}/rows"
+    frame.write.partitionBy(column).parquet(path)
+    others = frame.drop(column)
+    folders = {value: f"{path}/{column}={value}" for value in values}
+    return {
+        value: spark.read.schema(others.schema).parquet(folder) if filesystem.exists(spark, folder) else others.limit(0)
+        for value, folder in folders.items()
+    }
+
+
 @contextmanager
 def _noting(removals: ExitStack) -> Iterator[None]:
     token = _removals.set(removals)

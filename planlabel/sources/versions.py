@@ -10,17 +10,19 @@ it. An output takes one writer at a time.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from planlabel.runtime import for_each
 from planlabel.sources import filesystem
 from planlabel.sources.tables import local_frame
 
 DATA = "data"
 _MARKER = "_FINISHED"
+_BASIS = "_BASIS"
 
 
 class VersionedFolder:
@@ -46,14 +48,17 @@ class VersionedFolder:
         return latest and filesystem.read_text_file(self.spark, f"{latest}/{_MARKER}")
 
     @contextmanager
-    def publish(self, note: str = "", resume: bool = False) -> Iterator[str]:
+    def publish(self, note: str = "", basis: str | None = None) -> Iterator[str]:
         """Yield the folder of a new version, and mark it finished if the block ends without an error.
 
-        With ``resume``, a version that the last writer left unfinished is taken up again.
+        ``basis`` describes all that the version is made from. If the last writer gave the same and didn't finish, its
+        version is taken up again.
         """
         number = max(self.numbers(), default=0)
-        if not (resume and number and not self._is_finished(number)):
+        if not (basis and number and not self._is_finished(number) and self._basis(number) == basis):
             number += 1
+            if basis:
+                filesystem.create_file(self.spark, f"{self._folder(number)}/{_BASIS}", basis.encode())
         yield self._folder(number)
         filesystem.create_file(self.spark, f"{self._folder(number)}/{_MARKER}", note.encode())
 
@@ -78,19 +83,11 @@ class VersionedFolder:
     def read_latest(self, table: str = DATA, schema: StructType | str | None = None) -> DataFrame:
         """A table that each version replaces. With a ``schema``, it is empty until the first is published."""
         latest = self.latest()
-        return self._read([latest] if latest else [], table, schema)
+        return read_versions(self.spark, [latest] if latest else [], table, schema)
 
     def read_all(self, table: str = DATA, schema: StructType | str | None = None) -> DataFrame:
         """A table that each version adds to. With a ``schema``, it is empty until the first is published."""
-        return self._read(list(self._finished()), table, schema)
-
-    def _read(self, folders: list[str], table: str, schema: StructType | str | None) -> DataFrame:
-        paths = [f"{folder}/{table}" for folder in folders]
-        if schema is not None:
-            return self.spark.read.schema(schema).parquet(*paths) if paths else local_frame(self.spark, [], schema)
-        if not paths:
-            raise FileNotFoundError(f"Nothing has been published in {self.path}")
-        return self.spark.read.parquet(*paths)
+        return read_versions(self.spark, list(self._finished()), table, schema)
 
     def _finished(self) -> Iterator[str]:
         newest_first = sorted(self.numbers(), reverse=True)
@@ -99,10 +96,69 @@ class VersionedFolder:
     def _is_finished(self, number: int) -> bool:
         return filesystem.exists(self.spark, f"{self._folder(number)}/{_MARKER}")
 
+    def _basis(self, number: int) -> str | None:
+        path = f"{self._folder(number)}/{_BASIS}"
+        return filesystem.read_text_file(self.spark, path) if filesystem.exists(self.spark, path) else None
+
     def _folder(self, number: int) -> str:
         return f"{self.path}/v{number:06d}"
 
 
+class MergedTable:
+    """A table into which loads are merged. ``reduce`` gives its rows from those of all loads, however they are grouped.
+
+    A load is stored by itself, beside the parts before it. Only when the later parts have outgrown the first are all
+    reduced to one again, so the work of merging stays in proportion to what is loaded. Each version notes the
+    earlier ones that it adds to.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        self._versions = VersionedFolder(spark, path)
+        self._reduce = reduce
+
+    def merge(self, load: DataFrame) -> None:
+        """Add a load. Readers see the table without it until it is whole."""
+        parts = self._parts()
+        first, *later = [filesystem.total_bytes(load.sparkSession, self._folder(part)) for part in parts] or [0]
+        if sum(later) > first:
+            load, parts = self._reduce(self._read(parts).unionByName(load)), []
+        with self._versions.publish(note=" ".join(parts)) as folder:
+            load.write.parquet(f"{folder}/{DATA}")
+
+    def read(self) -> DataFrame:
+        """The table's current rows."""
+        return self._reduce(self._read(self._parts()))
+
+    def _parts(self) -> list[str]:
+        latest = self._versions.latest()
+        return [*self._versions.latest_note().split(), latest.rpartition("/")[2]] if latest else []
+
+    def _folder(self, part: str) -> str:
+        return f"{self._versions.path}/{part}"
+
+    def _read(self, parts: list[str]) -> DataFrame:
+        return read_versions(self._versions.spark, list(map(self._folder, parts)))
+
+
+def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write the named tables of a version side by side, and return their stored rows."""
+    spark = next(iter(tables.values())).sparkSession
+    for_each(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
+    return {name: read_versions(spark, [folder], name, table.schema) for name, table in tables.items()}
+
+
+def read_versions(
+    spark: SparkSession, folders: list[str], table: str = DATA, schema: StructType | str | None = None
+) -> DataFrame:
+    """One table of several versions. Without any version, it is empty if it has a ``schema`` and else an error."""
+    paths = [f"{folder}/{table}" for folder in folders]
+    if schema is not None:
+        return spark.read.schema(schema).parquet(*paths) if paths else local_frame(spark, [], schema)
+    if not paths:
+        raise FileNotFoundError(f"No version of the table {table} has been published")
+    return spark.read.parquet(*paths)
+
+
 def resolve_input(spark: SparkSession, path: str) -> str:
     """Where the data of an input lies: in the newest version of a job's output, or else at ``path``."""
     if not filesystem.exists(spark, path):

@@ -1,8 +1,8 @@
 """Cleaning CSV sheets as they land in a folder.
 
 Each increment publishes its cleaned records, its ledger entries and its refused files as one atomic version
-that notes the increment's number. An increment that is replayed after a stop finds its own note and is
-skipped. Files must be moved into the landing folder whole, and never changed there.
+in a folder of its own. An increment that is replayed after a stop finds that version and is skipped. It reads
+nothing of the increments before it. Files must be moved into the landing folder whole, and never changed there.
 """
 
 from functools import partial
@@ -13,17 +13,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from planlabel.functions.statuses import CLEAN
 from planlabel.operators.sheets import ACCEPTED, Sheets
-from planlabel.runtime import task_count, together
-from planlabel.sources.deliveries import CSV_FILE_OPTIONS, as_deliveries, csv_files, zero_byte_deliveries
-from planlabel.sources.versions import DATA, VersionedFolder
-from planlabel.streaming.landing import FILES_PER_INCREMENT, start
+from planlabel.runtime import task_count
+from planlabel.sources import filesystem
+from planlabel.sources.csv_tables import CSV_FILE_OPTIONS
+from planlabel.sources.deliveries import as_deliveries
+from planlabel.sources.scratch import temporary_tables
+from planlabel.sources.versions import DATA, VersionedFolder, read_versions, write_tables
+from planlabel.streaming.landing import FILES_PER_INCREMENT, arrived_files, start
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _LEDGER = "file_id bigint, encoding string, verdict string, rows_written bigint, rows_dropped bigint"
 
 
-def _increments(spark: SparkSession, output_path: str) -> VersionedFolder:
-    return VersionedFolder(spark, f"{output_path}/increments")
+def _increment(spark: SparkSession, output_path: str, number: int | str) -> VersionedFolder:
+    return VersionedFolder(spark, f"{output_path}/increments/{number}")
+
+
+def _published(spark: SparkSession, output_path: str) -> list[str]:
+    numbers = filesystem.child_names(spark, f"{output_path}/increments", "[0-9]*")
+    return [folder for number in numbers if (folder := _increment(spark, output_path, number).latest())]
 
 
 def clean_stream(
@@ -49,50 +57,38 @@ def _session_for_many_files(spark: SparkSession) -> SparkSession:
     return session
 
 
+@temporary_tables()
 def _publish_increment(landing_path: str, output_path: str, files: DataFrame, number: int) -> None:
     spark = files.sparkSession
-    increments = _increments(spark, output_path)
-    if increments.latest_note() == str(number):
+    increment = _increment(spark, output_path, number)
+    if increment.latest():
         return
-    # A zero-byte file starts an increment like any other, but never shows up in its rows.
-    entered = ledger(spark, output_path).where("verdict = 'empty'")
-    blank = zero_byte_deliveries(csv_files(spark, landing_path)).join(entered, "file_id", "left_anti")
     # The many small files are opened once, and packed into as many tasks as their bytes call for.
     size = files.agg(F.sum("length")).first()[0] or 0
     tasks = task_count(spark, size, least_per_task=512 << 10, most_per_task=64 << 20)
-    packed = as_deliveries(files).unionByName(blank).repartition(tasks, "file_id").persist()
-    try:
-        with increments.publish(note=str(number)) as folder:
-            _store_increment(packed, folder)
-    finally:
-        packed.unpersist()
-
-
-def _store_increment(deliveries: DataFrame, folder: str) -> None:
-    spark = deliveries.sparkSession
-    sheets = Sheets(deliveries)
-    together(
-        spark,
-        lambda: sheets.labelled(CLEAN).write.parquet(f"{folder}/{DATA}"),
-        lambda: sheets.refused().write.parquet(f"{folder}/refused"),
-    )
-    stored = spark.read.schema("file_id bigint").parquet(f"{folder}/{DATA}").groupBy("file_id").count()
-    counted = sheets.summary().join(stored, "file_id", "left").fillna(0, "count")
+    deliveries = as_deliveries(files, arrived_files(spark, output_path, number), landing_path)
+    sheets = Sheets.parse(deliveries.repartition(tasks, "file_id")).ruled(CLEAN).stored()
+    with increment.publish() as folder:
+        write_tables(folder, {DATA: sheets.labelled(CLEAN), "refused": sheets.refused(), "ledger": _entries(sheets)})
+
+
+def _entries(sheets: Sheets) -> DataFrame:
+    written = sheets.labelled(CLEAN).groupBy("file_name").count()
+    counted = sheets.files.join(written, "file_name", "left").fillna(0, "count")
     dropped = f"if(verdict = '{ACCEPTED}', records - count, 0) AS rows_dropped"
-    entries = counted.selectExpr("file_id", "encoding", "verdict", "count AS rows_written", dropped)
-    entries.write.parquet(f"{folder}/ledger")
+    return counted.selectExpr("file_id", "encoding", "verdict", "count AS rows_written", dropped)
 
 
 def ledger(spark: SparkSession, output_path: str) -> DataFrame:
     """One entry per delivered file: its encoding, its verdict, and how many records were written and dropped."""
-    return _increments(spark, output_path).read_all("ledger", _LEDGER)
+    return read_versions(spark, _published(spark, output_path), "ledger", _LEDGER)
 
 
 def cleaned_records(spark: SparkSession, output_path: str) -> DataFrame:
     """All cleaned records so far."""
-    return _increments(spark, output_path).read_all()
+    return read_versions(spark, _published(spark, output_path))
 
 
 def refused_files(spark: SparkSession, output_path: str) -> DataFrame:
     """The quarantined files, with their bytes and their verdict."""
-    return _increments(spark, output_path).read_all("refused")
+    return read_versions(spark, _published(spark, output_path), "refused")

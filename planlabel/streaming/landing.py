@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from planlabel.sources import filesystem
 from planlabel.sources.tables import SCHEMAS
 
 FILES_PER_INCREMENT = 1000
@@ -33,6 +34,13 @@ def start(spark: SparkSession, writer: DataStreamWriter, output_path: str, inter
         return timed.option("checkpointLocation", f"{output_path}/progress").start()
 
 
+def arrived_files(spark: SparkSession, output_path: str, number: int) -> DataFrame:
+    """The ``uri`` of every file of one increment, as the file source logged it in the query's progress."""
+    log = f"{output_path}/progress/sources/0/{number}"
+    entries = spark.read.json(log if filesystem.exists(spark, log) else f"{log}.compact", "path string, batchId bigint")
+    return entries.where(f"batchId = {number}").selectExpr("path AS uri")
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Let a query that starts now keep its state in RocksDB, unless the session has chosen otherwise."""
