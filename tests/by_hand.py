@@ -73,7 +73,7 @@ def read_sheet(content: bytes) -> Sheet:
     shape = names, len(typed) - len(names), len(lines) - 1
     if len(set(names)) < len(names):
         return Sheet(encoding, "duplicate_column", *shape)
-    if schema.STATUS not in names:
+    if not set(typed) & set(schema.HEADER_ALIASES[schema.STATUS]):
         return Sheet(encoding, "no_status", *shape)
     padded = [line + [""] * len(typed) for line in lines[1:]]
     records = [{name: None if row[i] in schema.NULL_MARKERS else row[i] for i, name in kept.items()} for row in padded]

@@ -6,18 +6,19 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
-from planlabel.models import boosting, selection, studies
-from planlabel.models.boosted_trees import NO_SPLIT, THRESHOLDS
+from planlabel.functions.vectors import with_ml_vector
+from planlabel.models import selection, studies
 from planlabel.models.boosting import Boosting
 from planlabel.models.classifier import SparseRows
 from planlabel.models.forest import Forest
 from planlabel.models.logistic import Logistic
-from planlabel.models.matrix import FINAL
+from planlabel.models.matrix import FINAL, Examples
 from planlabel.models.saved import TrainedModel, load_model
 from planlabel.models.svm import KernelMap, KernelSvm
 from planlabel.plans import training
-from planlabel.sources.tables import read_table
+from planlabel.sources.tables import local_frame, read_table
 from tests import by_hand
 from tests.comparing import assert_same_rows, rows_of
 
@@ -105,58 +106,27 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
 
 
-def squared_error(values: np.ndarray) -> float:
-    return values.var() * len(values) if len(values) else 0.0
+def test_boosting_runs_all_its_stages_for_every_class(fitted):
+    models = fitted[Boosting.name].models
+    assert [(model.getNumTrees, model.getMaxDepth(), model.getSubsamplingRate()) for model in models] == [(100, 4, 0.8)] * 5
 
 
-def test_boosted_trees_equal_an_exhaustive_search(handmade_matrix):
-    stages, depth = 5, 2
-    examples = handmade_matrix.real_examples([FINAL])
-    model = Boosting(stages, depth, row_share=1.0).fit(examples, seed=42)[FINAL]
-    rows = rows_of(examples.rows)
-    vectors, truth = by_hand.dense(rows, examples.feature_count), np.eye(5)[[row["label"] for row in rows]]
-    goes_right = (vectors[:, :, None] > THRESHOLDS).reshape(len(rows), -1).T
-    scores = [np.tile(np.log(truth.mean(axis=0)), (len(rows), 1))]
-
-    def check(stage: int, label: int, node: int, inside: np.ndarray) -> None:
-        level = node.bit_length() - 1
-        predicted = softmax(scores[max(stage + level - depth, 0)])[inside, label]
-        gradient = truth[inside, label] - predicted
-        if level == depth:
-            step = gradient.sum() / (predicted * (1 - predicted)).sum() if inside.any() else 0
-            leaf = model.leaves[stage, label, node - 2**depth]
-            assert leaf == pytest.approx(0.1 * 4 / 5 * np.clip(step, -10, 10), abs=1e-4)
-            scores[stage + 1][inside, label] += leaf
-            return
-        gains = {
-            split: squared_error(gradient) - squared_error(gradient[right]) - squared_error(gradient[~right])
-            for split, right in enumerate(goes_right[:, inside])
-            if 2 <= right.sum() <= len(right) - 2
-        } | {NO_SPLIT: 0.0}
-        chosen = model.splits[stage, label, node - 1]
-        assert gains[chosen] == pytest.approx(max(gains.values()), abs=1e-4)
-        right = goes_right[chosen] & (chosen != NO_SPLIT)
-        check(stage, label, 2 * node, inside & ~right)
-        check(stage, label, 2 * node + 1, inside & right)
-
-    for stage in range(stages):
-        scores.append(scores[-1].copy())
-        for label in range(5):
-            check(stage, label, 1, np.ones(len(rows), bool))
-
-
-def test_boosting_gives_the_same_trees_however_the_work_is_cut(spark, sample_matrix, monkeypatch):
-    examples = sample_matrix.real_examples([0, FINAL])
-    alone = Boosting(stages=4).fit(sample_matrix.real_examples([FINAL]), seed=42)[FINAL]
-    monkeypatch.setattr(boosting, "_MOST_ROWS_PER_TASK", 700)
-    monkeypatch.setattr(boosting, "_FAN_IN", 2)
-    monkeypatch.setattr(boosting, "_SCANS_PER_RESCORING", 3)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
-    try:
-        spread = Boosting(stages=4).fit(examples, seed=42)[FINAL]
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    assert np.array_equal(spread.splits, alone.splits) and np.array_equal(spread.leaves, alone.leaves)
+def test_boosting_tells_any_two_values_of_a_feature_apart(spark):
+    rows = [(FINAL, number % 3, number, [0], [0.7 + number % 3 / 10]) for number in range(60)]
+    schema = "trial int, label int, example_key bigint, slots array<int>, slot_values array<double>"
+    vectors = with_ml_vector(local_frame(spark, rows, schema), 1)
+    classifier = Boosting(stages=2).fit(Examples(vectors, {FINAL: dict.fromkeys(range(3), 20)}, 3, 1), seed=42)[FINAL]
+    assert selection.measure(classifier, vectors).accuracy == 1
+
+
+def test_the_forest_is_the_same_on_any_number_of_cores(sample_matrix, monkeypatch):
+    def predictions(cores: int) -> list:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        forest = Forest(trees=5).fit(replace(examples, rows=examples.rows.repartition(cores)), seed=42)[FINAL]
+        return sorted(selection.record_predictions(sample_matrix, forest).collect())
+
+    examples = replace(sample_matrix.real_examples([FINAL]), rows_per_task=500)
+    assert predictions(cores=2) == predictions(cores=7)
 
 
 def test_the_kernel_map_approximates_the_radial_kernel(sample_matrix):
@@ -201,10 +171,20 @@ def test_logistic_coefficients_minimize_the_objective(spark, request, tables, ca
     assert "converged after" in caplog.text
 
 
-def test_a_faint_term_of_a_very_long_text_does_not_stall_the_solver(handmade_matrix):
+def test_a_faint_term_of_a_very_long_text_is_kept_and_does_not_stall_the_solver(handmade_matrix):
     examples = handmade_matrix.real_examples([FINAL])
-    assert min(value for row in examples.rows.collect() for value in row.slot_values) < 1e-3
-    assert Logistic(max_iterations=100).fit(examples, seed=42)[FINAL].model.summary.totalIterations < 100
+    totals = by_hand.dense(rows_of(examples.rows), examples.feature_count).sum(axis=0)
+    assert totals[totals > 0].min() < 1e-3
+    model = Logistic(max_iterations=100).fit(examples, seed=42)[FINAL].model
+    assert model.summary.totalIterations < 100
+    assert np.array_equal(model.coefficientMatrix.toArray().any(axis=0), totals > 0)
+
+
+def test_the_svm_says_whether_it_converged(handmade_matrix, caplog):
+    caplog.set_level("INFO", "planlabel")
+    for candidate in (KernelSvm(), KernelSvm(max_iterations=2)):
+        candidate.fit(handmade_matrix.real_examples([FINAL]), seed=42)
+    assert "SVM converged after" in caplog.text and "SVM did not converge in 2 iterations" in caplog.text
 
 
 def test_cross_validation_scores_every_train_record_once(spark, handmade_dir, handmade_matrix, monkeypatch):

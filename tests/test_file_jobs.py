@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from planlabel.functions.statuses import AUGMENT, CLEAN
 from planlabel.jobs import files
@@ -27,6 +28,13 @@ def written_records(spark, path) -> list[dict]:
     return [record for sheet in written for record in sheet.records]
 
 
+def own_cells(row) -> dict:
+    """A row of a table of unlike sheets, with just the columns of its own sheet."""
+    cells = row.asDict()
+    extra, absent = cells.pop("extra"), cells.pop("absent_cells")
+    return {name: cell for name, cell in cells.items() if name not in absent} | extra
+
+
 def cleaned_by_hand() -> list[dict]:
     return [
         cleaned | {"source_file_id": str(file_id), "source_row_no": str(row_no)}
@@ -81,7 +89,7 @@ def test_the_augmenter_reads_the_cleaners_output(spark, cleaned, tmp_path, caplo
     expected = list(filter(None, map(by_hand.augment, written_records(spark, cleaned.path))))
     assert as_counter(written_records(spark, tmp_path)) == as_counter(expected)
     assert "of 5 classes are present" in caplog.text
-    assert sorted(row.record_id for row in read_codes(spark, str(tmp_path)).collect()) == [*range(1, len(expected) + 1)]
+    assert as_counter(map(own_cells, read_codes(spark, str(tmp_path)).collect())) == as_counter(expected)
 
 
 def test_a_rerun_replaces_the_output_also_after_a_stop(spark, deliveries, tmp_path):
@@ -114,6 +122,64 @@ def test_files_without_a_number_get_distinct_ids(spark, tmp_path):
     assert read_deliveries(spark, str(tmp_path)).select("file_id").distinct().count() == 2
 
 
+def test_equal_numbers_are_told_apart_or_refused(spark, tmp_path):
+    for name in ("january/1.csv", "february/1.csv", "1.csv"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("Coverage Status\nyes\n")
+    ids = dict(read_deliveries(spark, str(tmp_path)).select("file_id", "file_name").collect())
+    assert len(ids) == 3 and ids[1] == "1.csv"
+    (tmp_path / "1__again.csv").touch()
+    with pytest.raises(ValueError, match="both claim the id 1"):
+        read_deliveries(spark, str(tmp_path))
+
+
+def test_only_an_alias_names_a_cell_of_a_delivery(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("coverage_status\nyes\n")
+    (tmp_path / "2.csv").write_text("expansion,Coverage Status\nlower case,yes\n")
+    result = files.label_files(spark, CLEAN, str(tmp_path), str(tmp_path / "out"))
+    assert result.refused.select("file_id", "verdict").collect() == [(1, "no_status")]
+    assert result.records.select("expansion", "extra").collect() == [(None, {"expansion": "lower case"})]
+    (written,) = (tmp_path / "out").rglob("*.csv")
+    assert written.read_text().startswith("Coverage Status,expansion,source_file_id")
+
+
+def test_the_cleaner_warns_of_flagged_look_alikes(spark, tmp_path, caplog):
+    acronyms = ["PA2", "PA, ST1", "QL", " past pa ", "PA, ST1", "ST/PART", "pa dst"]
+    lines = [*(f'"{acronym}",junk' for acronym in acronyms), '"PA, ST2",NA']
+    (tmp_path / "1.csv").write_text("\n".join(["Acronym,Coverage Status", *lines]))
+    (tmp_path / "2.csv").write_text("Acronym,Coverage Status\nPA2,Yes\n")
+    assert sorted(files.label_files(spark, CLEAN, str(tmp_path)).look_alikes.collect()) == [
+        (1, "PA", 6, 4, ["PA, ST1", " past pa ", "PA, ST1"]),
+        (1, "ST", 6, 1, ["ST/PART"]),
+    ]
+    assert "File 1 has look-alike acronyms flagged as ST" in caplog.text
+
+
+def test_unlike_files_are_read_as_one_table(spark, tmp_path):
+    usable = {file_id: sheet for file_id, sheet in SHEETS.items() if file_id <= 5}
+    for file_id in usable:
+        (tmp_path / f"part {file_id}.csv").write_bytes(handmade.SHEETS[file_id - 1])
+    expected = [record for sheet in usable.values() for record in sheet.records]
+    assert as_counter(map(own_cells, read_codes(spark, str(tmp_path)).collect())) == as_counter(expected)
+
+
+def test_one_large_file_of_a_table_is_read_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    rows = [(number, f"Yes, {number}") for number in range(9999)] + [(9999, "it’s covered")]
+    lines = ["record_id,Coverage Status", *(f'{number},"{status}"' for number, status in rows)]
+    (tmp_path / "codes.csv").write_bytes("\r\n".join(lines).encode("cp1252"))
+    read = read_codes(session, str(tmp_path)).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in read) == rows and len({row.task for row in read}) > 5
+
+
+@pytest.mark.parametrize(("sheet", "fault"), [(8, "duplicate_column"), (9, "more cells than"), (10, "malformed")])
+def test_a_damaged_part_of_a_table_is_an_error(spark, tmp_path, sheet, fault):
+    (tmp_path / "codes.csv").write_bytes(handmade.SHEETS[sheet])
+    with pytest.raises((ValueError, SparkRuntimeException), match=f"codes.csv is unusable: .*{fault}"):
+        read_codes(spark, str(tmp_path)).collect()
+
+
 def test_an_absent_input_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         files.label_files(spark, CLEAN, str(tmp_path / "absent"))

@@ -1,14 +1,20 @@
 """The shapes of plans that the jobs' cost at scale depends on."""
 
 import re
+import threading
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
 
 from planlabel.functions.statuses import CLEAN
+from planlabel.jobs.files import label_files
+from planlabel.models.matrix import FINAL, TrainingMatrix
 from planlabel.models.saved import load_model
 from planlabel.operators import labelling, sheets
-from planlabel.plans import features, metrics, profiles, runs, scoring, scoring_sql
+from planlabel.operators.features import FeatureSpace
+from planlabel.plans import features, inputs, metrics, profiles, runs, scoring, scoring_sql
+from planlabel.schema import INPUT_CELLS
 from planlabel.sources.deliveries import read_deliveries
 from planlabel.sources.tables import read_table, table_path
 from tests.comparing import assert_same_rows, run_sql
@@ -35,17 +41,63 @@ def test_labelling_needs_no_shuffle_and_reads_each_status_once(spark, handmade_d
     assert plan.count("lower(") == 1
 
 
-def test_files_are_split_into_records_once_and_shuffled_only_if_large(spark, handmade_dir, plan_of, monkeypatch):
-    delivered = sheets.Sheets(read_deliveries(spark, table_path(handmade_dir, "code_files")))
-    in_place = delivered.labelled(CLEAN)
-    plan = plan_of(in_place)
+def test_files_are_split_into_records_once_and_without_a_shuffle(spark, handmade_dir, plan_of):
+    delivered = sheets.Sheets.parse(read_deliveries(spark, table_path(handmade_dir, "code_files")))
+    plan = plan_of(delivered.ruled(CLEAN).labelled(CLEAN))
     assert shuffles(plan) == 0 and "Python" not in plan
     assert plan.count("array_remove(") == 1
 
-    monkeypatch.setattr(sheets, "LARGE_FILE_BYTES", 100)
-    dealt_out = delivered.labelled(CLEAN)
-    assert shuffles(plan_of(dealt_out)) == 1
-    assert_same_rows(dealt_out, in_place)
+
+@pytest.fixture
+def no_broadcasts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+@pytest.fixture
+def plans_run(spark, plan_of, monkeypatch) -> list[str]:
+    """The plan of every frame that is written, collected or counted from now on."""
+    plans, frame_type, explaining = [], type(spark.range(0)), threading.Lock()
+
+    def noting(action):
+        def note_and_run(frame):
+            with explaining:
+                plans.append(plan_of(frame))
+            return action(frame)
+
+        return note_and_run
+
+    monkeypatch.setattr(frame_type, "write", property(noting(frame_type.write.fget)))
+    for name in ("collect", "count"):
+        monkeypatch.setattr(frame_type, name, noting(getattr(frame_type, name)))
+    return plans
+
+
+def exchanges(plans: list[str]) -> str:
+    return "".join(re.findall(r"^\(\d+\) Exchange\n.*\n.*", "".join(plans), re.MULTILINE))
+
+
+def test_a_file_job_reads_the_files_once_and_joins_no_lines_by_header(no_broadcasts, handmade_dir, plans_run, tmp_path):
+    label_files(no_broadcasts, CLEAN, table_path(handmade_dir, "code_files"), str(tmp_path))
+    assert "".join(plans_run).count("code_files.parquet") == 1
+    assert not re.search(r"cells#.*\n.*hashpartitioning\([^)]*header", exchanges(plans_run))
+
+
+def test_training_shuffles_no_text(spark, handmade_dir, plans_run):
+    records = inputs.training_set(spark, handmade_dir)
+    TrainingMatrix.build(records.union(records), []).balanced_examples([FINAL])
+    assert "slot_values" in exchanges(plans_run) and "explanation" not in exchanges(plans_run)
+
+
+def test_few_states_are_broadcast_when_the_payers_no_longer_are(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 50_000)
+    records = session.range(20_000).selectExpr(
+        "id AS record_id", "sha(string(id)) AS payer_name", *(f"string(id % 3) AS {cell}" for cell in INPUT_CELLS[1:])
+    )
+    plan = plan_of(FeatureSpace.learn(records, [], 10).with_vectors(records))
+    assert Counter(re.findall(r"^\(\d+\) (\w+)Join", plan, re.MULTILINE)) == {"BroadcastHash": 2, "SortMerge": 1}
 
 
 def test_scoring_stays_in_the_jvm_and_tokenizes_once(spark, handmade_dir, plan_of):

@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 
 from planlabel.models.matrix import FINAL
 from planlabel.operators import smote
+from planlabel.operators.identity import with_distinct_ids, with_origin
 from planlabel.operators.neighbours import nearest_neighbours
-from planlabel.operators.numbering import with_position, with_unique_ids
+from planlabel.operators.numbering import with_position
 from planlabel.operators.splits import with_split
 from planlabel.operators.totals import with_group_counts
-from planlabel.plans import sampling
+from planlabel.plans import inputs, sampling
 from planlabel.settings import DEFAULTS, TrainingSettings
-from planlabel.sources.tables import local_frame
+from planlabel.sources.tables import SCHEMAS, local_frame
 from tests import by_hand
 from tests.comparing import assert_same_rows, rows_of
 
@@ -50,11 +52,18 @@ def test_a_hot_group_gets_its_counts_without_meeting_in_one_task(spark):
     assert max(Counter(row[-1] for row in counted).values()) < 1000
 
 
-def test_only_records_without_unique_ids_are_numbered_anew(spark):
-    records = local_frame(spark, [(9, "a"), (4, "b"), (9, "a")], "record_id bigint, text string")
-    assert sorted(with_unique_ids(records.distinct(), ["text"]).collect()) == [(4, "b"), (9, "a")]
-    assert sorted(with_unique_ids(records, ["text"]).collect()) == [(1, "b"), (2, "a"), (3, "a")]
-    assert sorted(with_unique_ids(records.drop("record_id"), ["text"]).collect()) == [("a", 1), ("a", 2), ("b", 3)]
+def test_repeats_get_ids_of_their_own_whichever_unusable_rows_are_left_out(spark):
+    def ids(records) -> list:
+        distinct = with_distinct_ids(with_origin(records)).where("explanation != 'NA'")
+        return sorted(distinct.select("given_id", "copy_no", "record_id", "explanation").collect())
+
+    texts = [(9, "a"), (4, "b"), (9, "a"), (9, "NA"), (4, "NA")]
+    records = local_frame(spark, [(n, "p", "s", "QL", "e", text, "Covered") for n, text in texts], SCHEMAS["labelled_codes"])
+    numbered = ids(records)
+    assert numbered == ids(records.where("explanation != 'NA'").repartition(3))
+    assert [row[:3] for row in numbered[:2]] == [(4, 1, 4), (9, 1, 9)] and numbered[2][:2] == (9, 2)
+    for rows in (numbered, ids(records.drop("record_id"))):
+        assert len({row.record_id for row in rows}) == 3
 
 
 def test_every_class_size_gets_an_exact_split_and_even_folds(spark):
@@ -136,6 +145,20 @@ def test_crowded_groups_are_searched_nearly_exactly_and_repeatably(sample_matrix
     assert search(points.repartition(5), exact=False, tile_rows=64) == found
 
 
+def test_a_group_of_over_500_tiles_keeps_nine_in_ten_neighbours(spark, sample_dir):
+    rows = inputs.training_matrix(spark, str(Path(sample_dir).with_name("sf0.1"))).rows.where("label = 0")
+    same_categories = "concat(slice(slots, 1, size(slots) - 3), array(600, 601, 602)) AS slots"
+    points = rows.selectExpr("0 AS pool", "record_id", same_categories, "slot_values")
+    listed = rows_of(points)
+    vectors = by_hand.dense(listed)
+    found = search(points, exact=False, tile_rows=len(np.unique(vectors, axis=0)) // 501)
+
+    lengths = (vectors**2).sum(axis=1)
+    fifth = np.sort(lengths[::10, None] + lengths - 2 * vectors[::10] @ vectors.T, axis=1)[:, 5]
+    distances = np.array([[distance for distance, _ in found[row["record_id"]]] for row in listed[::10]])
+    assert (distances <= fifth[:, None] + 1e-9).mean() >= 0.9
+
+
 @pytest.mark.parametrize("query", [sampling.class_neighbours, sampling.class_neighbours_approx])
 def test_neighbour_queries(spark, sample_dir, sample_matrix, query):
     sizes = sample_matrix.class_sizes()

@@ -1,6 +1,7 @@
 """The queries over delivered files agree with reading each file by hand."""
 
 import random
+import re
 from collections import Counter
 from datetime import datetime
 
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from planlabel.plans import files
-from planlabel.schema import CELLS, STATUS
+from planlabel.schema import CELLS, STATUS, TRAINING_CLASSES
 from tests import by_hand, handmade
 from tests.comparing import assert_same_rows
 
@@ -104,6 +105,31 @@ def test_labelling(spark, data_dir, sheets, job, query):
     assert_same_rows(query(spark, data_dir).collect(), expected)
 
 
+def test_table_jobs_heed_each_files_own_columns(spark, data_dir, sheets):
+    def train(record: dict) -> dict | None:
+        complete = None not in record.values() and record.keys() >= set(CELLS)
+        return record if complete and record[STATUS] in TRAINING_CLASSES else None
+
+    expected = [
+        (job, file_id, row_no, kept[STATUS], {name: cell for name, cell in kept.items() if name not in CELLS})
+        for job, keep in (JOBS | {"train": train}).items()
+        for file_id, row_no, record in numbered_records(sheets)
+        if (kept := keep(record))
+    ]
+    assert sorted(files.carry_extra_columns(spark, data_dir).collect()) == sorted(expected)
+
+
+def test_look_alike_warnings(spark, data_dir, sheets):
+    expected = []
+    for file_id, sheet in accepted(sheets):
+        acronyms = [record.get("acronym") or "" for record in sheet.records if record[STATUS]]
+        suspects = [acronym for acronym in acronyms if re.search("PA[23]|ST[12]|PAST|PART|STEP|DST", acronym.upper())]
+        for flag in ("PA", "ST"):
+            if flagged := [acronym for acronym in suspects if flag in by_hand.mentions(acronym)]:
+                expected.append((file_id, flag, len(suspects), len(flagged), flagged[:3]))
+    assert sorted(files.file_lookalike_warnings(spark, data_dir).collect()) == sorted(expected)
+
+
 def report_lines(job: str, record: dict) -> list[tuple[str, str]]:
     missing = [name for name, cell in record.items() if cell is None]
     lines = [("retention", "read"), *(("missing_cells", name) for name in missing)]

@@ -89,6 +89,19 @@ def test_daily_precision_and_recall(spark, replay):
     assert_same_rows(daily.stored_figures(spark, output).collect(), expected)
 
 
+def test_equal_names_in_two_folders_are_two_deliveries_and_no_increment_looks_back(spark, tmp_path):
+    landing, output = tmp_path / "landing", tmp_path / "output"
+    for number, content in enumerate(["Coverage Status\nYes\nNo\nhm\n", "", "Coverage Status\nYes\n"]):
+        (landing / f"month+{number}").mkdir(parents=True)
+        (landing / f"month+{number}" / "1.csv").write_text(content)
+        with pytest.MonkeyPatch.context() as patch:
+            patch.delattr(files, "read_versions")
+            patch.delattr(files.filesystem, "listed_files")
+            files.clean_stream(spark, str(landing), str(output)).awaitTermination()
+    entries = {row.file_id: row[2:] for row in files.ledger(spark, str(output)).collect()}
+    assert sorted(entries.values()) == [("accepted", 1, 0), ("accepted", 2, 1), ("empty", 0, 0)]
+
+
 def test_each_file_is_cleaned_once(spark, handmade_dir, tmp_path):
     landing, output = tmp_path / "landing zone", tmp_path / "output"
     landing.mkdir()

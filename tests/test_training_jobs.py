@@ -1,12 +1,17 @@
 """The training job, the chain around it, and the tables that record runs and versions."""
 
+import re
 import statistics
 from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from planlabel.functions.fit import SENTENCES
+from planlabel.functions.statuses import AUGMENT
 from planlabel.jobs import chain, evaluation, scoring, training
+from planlabel.jobs.files import label_files
 from planlabel.jobs.tracking import ModelRegistry, RunTracker
 from planlabel.models.contest import Contest
 from planlabel.models.forest import Forest
@@ -14,13 +19,14 @@ from planlabel.models.logistic import Logistic
 from planlabel.models.matrix import TrainingMatrix
 from planlabel.models.saved import load_model
 from planlabel.plans import inputs, runs_sql, scoring_sql
-from planlabel.plans.training import save_reload_and_score
+from planlabel.plans.training import save_reload_and_score, train_then_evaluate
 from planlabel.schema import CONDITIONS_ST, TRAINING_CLASSES
 from planlabel.settings import TrainingSettings
 from planlabel.sources.csv_output import write_codes
 from planlabel.sources.tables import read_table, table_path
 from tests import by_hand, handmade
 from tests.comparing import assert_same_rows, run_sql
+from tests.test_classifiers import FLOORS, QUICK_CANDIDATES
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +73,7 @@ def test_the_report_agrees_with_the_comparison(runs):
         assert sum(report[7][name, name] for name in TRAINING_CLASSES) / winner.test_rows == winner.test_accuracy
         text = Path(run.report_path).read_text()
         assert f"Selected model: {winner.model_name}" in text and "## 7. Confusion matrix" in text
+        assert re.search(rf"^\| accuracy \|  \|  \| [\d.]+ \| {winner.test_rows} \|$", text, re.MULTILINE)
 
 
 def test_each_run_is_tracked_and_registered(spark, runs, output):
@@ -92,6 +99,58 @@ def test_the_newest_winner_scores_and_is_evaluated(spark, runs, output):
     assert evaluation.evaluate(spark, model, f"{output}/csv", f"{output}/reports").summary.first().test_accuracy > 0.8
 
 
+def test_all_four_candidates_are_trained_compared_and_saved(spark, handmade_dir, tmp_path):
+    labelled, folders = table_path(handmade_dir, "labelled_codes"), [str(tmp_path / name) for name in "abc"]
+    run = training.train(spark, labelled, [], *folders, TrainingSettings(folds=2), QUICK_CANDIDATES)
+    rows = run.comparison.collect()
+    assert [row.model_name for row in rows] == list(FLOORS)
+    assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: row.test_accuracy)]
+    assert len(list(tmp_path.rglob("model.json"))) == 4
+
+
+def held_out(rows) -> set:
+    return set(rows.where("subset = 'test'").select("record_id", "copy_no").collect())
+
+
+def held_out_in_training(spark, path: str) -> set:
+    return held_out(training.load_matrix(spark, path, []).rows.withColumn("record_id", F.col("given_id")))
+
+
+@pytest.mark.parametrize("ids", ["repeated", "absent"])
+def test_training_and_evaluation_hold_out_the_same_records(spark, handmade_dir, tmp_path, ids):
+    records = inputs.training_set(spark, handmade_dir)
+    records = records.union(records.where("record_id % 3 = 0")) if ids == "repeated" else records.drop("record_id")
+    records.write.parquet(f"{tmp_path}/table")
+    write_codes(records.repartition(3), f"{tmp_path}/csv")
+    checked = evaluation.evaluate(spark, load_model(spark, handmade_dir), f"{tmp_path}/csv", f"{tmp_path}/reports")
+    assert held_out(checked.records) == held_out_in_training(spark, f"{tmp_path}/table") != set()
+    report = Path(checked.report_path).read_text()
+    assert "| accuracy |" in report and all(SENTENCES[code] in report for code in checked.summary.first().details)
+
+
+def test_two_runs_of_the_augmenter_lead_to_the_same_split(spark, sample_dir, tmp_path):
+    for name in ("one", "other"):
+        label_files(spark, AUGMENT, table_path(sample_dir, "code_files"), f"{tmp_path}/{name}")
+    assert held_out_in_training(spark, f"{tmp_path}/one") == held_out_in_training(spark, f"{tmp_path}/other") != set()
+
+
+def test_the_saved_accuracy_is_that_of_the_evaluations_test_records(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("planlabel.plans.training.CANDIDATES", [Logistic()])
+    rows = train_then_evaluate(spark, sample_dir).collect()
+    assert len({row[:2] for row in rows}) == len(rows) > len({row.record_id for row in rows})
+    assert all(row.training_subset == row.evaluation_subset for row in rows)
+    right = [row.actual == row.predicted for row in rows if row.training_subset == "test"]
+    assert rows[0].saved_test_accuracy == pytest.approx(statistics.mean(right)) and statistics.mean(right) >= 0.85
+
+
+def test_the_bound_on_fitted_records_leaves_no_record_unmeasured(spark, handmade_dir, handmade_matrix):
+    matrix = inputs.training_matrix(spark, handmade_dir, TrainingSettings(max_fit_records=10))
+    assert matrix.class_sizes(FINAL) == {label: min(n, 10) for label, n in handmade_matrix.class_sizes(FINAL).items()}
+    assert matrix.balanced_examples([FINAL]).rows.count() == 5 * 10
+    (result,) = Contest.run(matrix, [Logistic()], cross_validate=False).results
+    assert result.train_rows + result.test_rows == handmade_matrix.rows.count()
+
+
 def test_features_can_be_kept_from_the_test_records(spark, sample_dir, sample_matrix):
     matrix = inputs.training_matrix(spark, sample_dir, TrainingSettings(features_from_train_only=True))
     used = matrix.rows.where("subset = 'train'").selectExpr("explode(slots)").distinct()
@@ -128,7 +187,7 @@ def test_the_chain_goes_on_from_the_saved_model(spark, sample_dir, tmp_path, mon
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(chain, "load_model", stop)
         run()
-    monkeypatch.setattr(chain.Sheets, "records", stop)
+    monkeypatch.setattr(chain.Sheets, "parse", stop)
     monkeypatch.setattr(Contest, "run", stop)
     rows = run().collect()
 
