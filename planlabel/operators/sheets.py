@@ -132,7 +132,7 @@ class Sheets:
             .withColumn("raw", F.when(F.isnotnull("row_no"), csv_syntax.split_cells(F.col("line"))))
             .withColumns(_record_cells())
             .select(
-                *("file_id", "file.file_name", "row_no", *CELLS, EXTRA, ABSENT_CELLS),
+                *("file_id", "file.file_name", "row_no", *CELLS, EXTRA, ABSENT_CELLS, "file.column_names"),
                 _missing_columns().alias("missing_columns"),
                 F.when(F.isnull("row_no"), F.col("file")).alias("file"),
                 F.array_size("file.column_names").alias("column_count"),
