@@ -30,7 +30,8 @@ _TASKS_PER_CORE = 3
 
 def in_trials(rows: DataFrame, trials: Sequence[int]) -> DataFrame:
     """One copy of each row for every ``trial`` that is fitted on it. Test rows, with no fold, get none."""
-    return rows.withColumn("trial", F.explode(constant(list(trials), "array<int>"))).where("is_fitted AND fold != trial")
+    copies = rows.withColumn("trial", F.explode(constant(list(trials), "array<int>")))
+    return copies.where("is_fitted AND fold != trial")
 
 
 @dataclass(frozen=True)
@@ -113,8 +114,8 @@ class TrainingMatrix:
         vectors = materialize(space.with_vectors(records).select(*ORIGIN, STATUS, "slots", "slot_values"))
         classes = sorted(row[STATUS] for row in vectors.select(STATUS).distinct().collect())
         label = (F.array_position(constant(classes), F.col(STATUS)) - 1).cast("int")
-        split = with_split(with_distinct_ids(vectors.withColumn("label", label).drop(STATUS)), "label", settings=settings)
-        rows = materialize(with_ml_vector(split, space.size))
+        distinct = with_distinct_ids(vectors.withColumn("label", label).drop(STATUS))
+        rows = materialize(with_ml_vector(with_split(distinct, "label", settings=settings), space.size))
         sizes = {row[:3]: row["count"] for row in rows.groupBy("fold", "label", "is_fitted").count().collect()}
         return cls(space, classes, rows, sizes, settings)
 

@@ -34,7 +34,8 @@ def _true_null(cell: str) -> Column:
 
 def with_true_nulls(codes: DataFrame) -> DataFrame:
     """Turn the null markers in a table's text columns into nulls."""
-    return codes.withColumns({name: _true_null(name) for name, kind in _sheet_columns(codes).items() if kind == "string"})
+    texts = [name for name, kind in _sheet_columns(codes).items() if kind == "string"]
+    return codes.withColumns({name: _true_null(name) for name in texts})
 
 
 def with_all_cells(codes: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def with_all_cells(codes: DataFrame) -> DataFrame:
 
 
 def missing_cells(codes: DataFrame) -> dict[str, str]:
-    """By column, the SQL condition that a row with true nulls misses its cell. One that its sheet lacks isn't missed."""
+    """By column, the SQL condition that a row with true nulls misses a cell that its sheet has."""
     conditions = {name: f"{quoted(name)} IS NULL" for name in _sheet_columns(codes)}
     if ABSENT_CELLS in codes.columns:
         conditions |= {cell: f"({cell} IS NULL AND NOT array_contains({ABSENT_CELLS}, '{cell}'))" for cell in CELLS}

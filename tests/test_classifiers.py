@@ -108,7 +108,8 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 def test_boosting_runs_all_its_stages_for_every_class(fitted):
     models = fitted[Boosting.name].models
-    assert [(model.getNumTrees, model.getMaxDepth(), model.getSubsamplingRate()) for model in models] == [(100, 4, 0.8)] * 5
+    shapes = [(model.getNumTrees, model.getMaxDepth(), model.getSubsamplingRate()) for model in models]
+    assert shapes == [(100, 4, 0.8)] * 5
 
 
 def test_boosting_tells_any_two_values_of_a_feature_apart(spark):

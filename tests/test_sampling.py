@@ -58,7 +58,8 @@ def test_repeats_get_ids_of_their_own_whichever_unusable_rows_are_left_out(spark
         return sorted(distinct.select("given_id", "copy_no", "record_id", "explanation").collect())
 
     texts = [(9, "a"), (4, "b"), (9, "a"), (9, "NA"), (4, "NA")]
-    records = local_frame(spark, [(n, "p", "s", "QL", "e", text, "Covered") for n, text in texts], SCHEMAS["labelled_codes"])
+    codes = [(record_id, "p", "s", "QL", "e", text, "Covered") for record_id, text in texts]
+    records = local_frame(spark, codes, SCHEMAS["labelled_codes"])
     numbered = ids(records)
     assert numbered == ids(records.where("explanation != 'NA'").repartition(3))
     assert [row[:3] for row in numbered[:2]] == [(4, 1, 4), (9, 1, 9)] and numbered[2][:2] == (9, 2)

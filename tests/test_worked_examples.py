@@ -78,7 +78,8 @@ def test_a_confidence_on_a_bound_falls_below_it(answer):
 def test_tied_candidates_rank_in_list_order(answer):
     fits = [(2, [0.5, 1.0], 0.9), (1, [0.5, None], 0.9), (3, [], None), (4, [0.25], 0.95)]
     rows = [(n, 1, START, order, "m", 8, 2, folds, 1.0, test, 1.0) for n, (order, folds, test) in enumerate(fits)]
-    compared = [(row.cv_mean, row.cv_std, row.test_rank) for row in answer(runs.compare_candidates, candidate_fits=rows)]
+    table = answer(runs.compare_candidates, candidate_fits=rows)
+    compared = [(row.cv_mean, row.cv_std, row.test_rank) for row in table]
     assert compared == [(0.75, 0.25, 3), (None, None, 2), (None, None, None), (0.25, 0.0, 1)]
 
 
