@@ -6,7 +6,7 @@ from planlabel.jobs import evaluation
 from planlabel.jobs import scoring as jobs
 from planlabel.models.saved import TableModel, load_model
 from planlabel.operators import scoring
-from planlabel.sources.scratch import scratch_folder
+from planlabel.sources.scratch import scratch_folder, temporary_tables
 from planlabel.sources.tables import local_frame, read_spread_table, read_table, table_path
 
 _CHANGES = (
@@ -23,6 +23,7 @@ def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_batches")
 
 
+@temporary_tables()
 def _evaluate(spark: SparkSession, data_dir: str) -> evaluation.Evaluation:
     labelled = table_path(data_dir, "labelled_codes")
     return evaluation.evaluate(spark, load_model(spark, data_dir), labelled, scratch_folder(spark, "reports"))

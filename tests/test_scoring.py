@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from planlabel.functions.fit import SENTENCES
 from planlabel.jobs import evaluation
+from planlabel.functions.fit import SENTENCES
 from planlabel.jobs import scoring as jobs
 from planlabel.models.saved import load_model
 from planlabel.operators import metrics
@@ -115,7 +117,7 @@ def test_an_evaluation_quarantines_unknown_labels_and_writes_its_findings(spark,
     result = evaluation.evaluate(spark, model, table_path(handmade_dir, "labelled_codes"), str(tmp_path))
     set_aside = VersionedFolder(spark, tmp_path / "set_aside").read_latest().collect()
     assert [row.coverage_status for row in sorted(set_aside)] == ["covered", None]
-    assert ", ".join(result.summary.first().details) in Path(result.report_path).read_text()
+    assert " ".join(map(SENTENCES.get, result.summary.first().details)) in Path(result.report_path).read_text()
 
 
 def test_an_evaluation_without_test_records_gives_no_verdict_and_keeps_earlier_reports(spark, model, tmp_path):
