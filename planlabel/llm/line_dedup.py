@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from planlabel.functions.common import record
 from planlabel.llm.batches import SLICE_BYTES, byte_lengths, cuts, hashed_words, mix, ranges, sliced
 from planlabel.llm.frames import growing, join_findings, share, store, with_fields
-from planlabel.llm.parcels import PARCELS, count_hashes, pack, unpack
+from planlabel.llm.parcels import COUNT_AT_LEVEL, PARCELS, count_hashes, pack, unpack
 from planlabel.llm.prefix_filter import (
     POSTING,
     SKETCHES,
@@ -34,7 +34,6 @@ from planlabel.llm.prefix_filter import (
     are_similar,
     postings_of,
     prefix_tokens,
-    rarity_levels,
     sketch_lines,
 )
 from planlabel.llm.text import document_text, has_word, indexes, join_lines, let, lines_of
@@ -79,7 +78,7 @@ def _distinct_lines(texts: DataFrame, settings: LineSimilarity) -> DataFrame:
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         return (hashed_words(batch["text"])[0] for batch in sliced(batches))
 
-    levels = share(texts.sparkSession, rarity_levels(count_hashes(texts.select("text"), tokens, settings.counters)))
+    levels = share(texts.sparkSession, count_hashes(texts.select("text"), tokens, settings.counters))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (sketch_lines(batch, levels.value, settings.fraction) for batch in sliced(batches))
@@ -87,22 +86,22 @@ def _distinct_lines(texts: DataFrame, settings: LineSimilarity) -> DataFrame:
     return first_rows_per_group(texts.mapInArrow(sketch, SKETCHES), 1, _LINE, ["digest"]).drop("digest", "position")
 
 
-def _prefix_counts(lines: DataFrame, settings: LineSimilarity) -> np.ndarray:
+def _prefix_levels(lines: DataFrame, settings: LineSimilarity) -> np.ndarray:
     return count_hashes(lines.select("prefix"), lambda batches: map(prefix_tokens, batches), settings.counters)
 
 
 def _candidates(
-    lines: DataFrame, unsettled: DataFrame | None, prefix_counts: np.ndarray, effort: int, settings: LineSimilarity
+    lines: DataFrame, unsettled: DataFrame | None, prefix_levels: np.ndarray, effort: int, settings: LineSimilarity
 ) -> DataFrame:
     """Candidates for the ``unsettled`` lines, or for all. A line that has more to see is also paired with itself."""
     spark, threshold, quota = lines.sparkSession, settings.fraction, _FIRST_QUOTA * effort
     all_ask = unsettled is None
     if not all_ask:
-        prefix_counts = prefix_counts * (_prefix_counts(unsettled, settings) > 0)
-    prefix_counts = prefix_counts * (prefix_counts > 1)
-    tasks = task_count(spark, int(prefix_counts.sum()), settings.slice_size, _POSTINGS_PER_TASK)
-    slice_counts = np.minimum(-(-prefix_counts // settings.slice_size), tasks)
-    slices = share(spark, slice_counts.astype(np.min_scalar_type(tasks)))
+        prefix_levels = prefix_levels * (_prefix_levels(unsettled, settings) > 0)
+    prefix_levels = prefix_levels * (prefix_levels > 1)
+    tasks = task_count(spark, int(COUNT_AT_LEVEL[prefix_levels].sum()), settings.slice_size, _POSTINGS_PER_TASK)
+    slices_at_level = np.minimum(np.ceil(COUNT_AT_LEVEL / settings.slice_size), tasks).astype(np.min_scalar_type(tasks))
+    slices = share(spark, slices_at_level[prefix_levels])
 
     def slices_of(postings: np.ndarray) -> np.ndarray:
         return slices.value[postings["token"] % settings.counters].astype(np.int64)
@@ -170,11 +169,11 @@ def find_original_lines(docs: DataFrame, settings: LineSimilarity) -> DataFrame:
     """The ``line_numbers`` of each document's lines that have words and match no earlier line, if it has any."""
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     lines = store(_distinct_lines(texts, settings))
-    prefix_counts = _prefix_counts(lines, settings)
+    prefix_levels = _prefix_levels(lines, settings)
     settled, unsettled, effort = [], None, 1
     while unsettled is None or unsettled.count():
         # Which candidates come first depends on the order of arrival, so they are stored before any further shuffle.
-        candidates = store(_candidates(lines, unsettled, prefix_counts, effort, settings))
+        candidates = store(_candidates(lines, unsettled, prefix_levels, effort, settings))
         with_itself = F.expr("doc_id = earlier_doc_id AND line_no = earlier_line_no")
         pairs = store(candidates.where(~with_itself).distinct())
         matched = store(_matched(pairs, texts, settings.fraction, of_all_lines=unsettled is None))

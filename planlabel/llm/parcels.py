@@ -12,6 +12,9 @@ from planlabel.sources.scratch import ship_package
 PARCELS = "bucket int, records binary"
 _COUNTER = np.dtype([("slot", "<u4"), ("count", "<u4")])
 
+# The most that a count can be at each one-byte level: 0, 1, 2 and from there six levels for every doubling.
+COUNT_AT_LEVEL = np.array([0, 1, *2 ** (1 + np.arange(254) / 6)], np.float32)
+
 
 def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     """One parcel for each bucket that some of the records go to."""
@@ -29,9 +32,9 @@ def unpack(parcels: pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
 def count_hashes(
     frame: DataFrame, hashes_of: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]], slots: int
 ) -> np.ndarray:
-    """How often the hashes drawn from all rows of a frame occur, modulo ``slots``.
+    """How often the hashes drawn from all rows of a frame occur, modulo ``slots``, as levels of ``COUNT_AT_LEVEL``.
 
-    The table has that size whatever the data's. Hashes that share a slot add up, so no count is too low.
+    The table has one byte per slot whatever the data's size. Hashes that share a slot add up, so no count is too low.
     """
     partitions = frame.sparkSession.sparkContext.defaultParallelism
 
@@ -48,11 +51,12 @@ def count_hashes(
             counters, bucket = unpack(batch, _COUNTER), batch["bucket"][:1]
             np.add.at(totals, counters["slot"] // partitions, counters["count"].astype(np.int64))
         if bucket is not None:
-            yield pa.record_batch({"bucket": bucket, "records": [totals.tobytes()]})
+            levels = COUNT_AT_LEVEL[:-1].searchsorted(totals).astype(np.uint8)
+            yield pa.record_batch({"bucket": bucket, "records": [levels.tobytes()]})
 
     ship_package(frame.sparkSession)
-    counts = np.zeros((slots // partitions + 1, partitions), np.int64)
+    counts = np.zeros((slots // partitions + 1, partitions), np.uint8)
     sums = frame.mapInArrow(count, PARCELS).repartitionById(partitions, "bucket").mapInArrow(add_up, PARCELS)
-    for bucket, totals in sums.collect():
-        counts[:, bucket] = np.frombuffer(totals, np.int64)
+    for bucket, levels in sums.collect():
+        counts[:, bucket] = np.frombuffer(levels, np.uint8)
     return counts.ravel()[:slots]

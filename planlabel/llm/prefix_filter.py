@@ -42,15 +42,10 @@ def _shortest(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return -(-sizes.astype(np.int64) * threshold.numerator // threshold.denominator)
 
 
-def rarity_levels(token_counts: np.ndarray) -> np.ndarray:
-    """Counts as one byte each, in the same order: six levels for every doubling."""
-    return np.minimum(6 * np.log2(token_counts + 1), 255).astype(np.uint8)
-
-
 def sketch_lines(docs: pa.RecordBatch, levels: np.ndarray, threshold: Fraction) -> pa.RecordBatch:
     """What the filters need to know of each line that has a word.
 
-    A token is its word's hash under a leading byte of ``rarity_levels``, so that sorting puts the rarest first.
+    A token is its word's hash under its count's level as the leading byte, so that sorting puts the rarest first.
     """
     lines = pc.split_pattern(docs["text"].fill_null(""), "\n")
     documents, line_numbers = ranges(0, lines.value_lengths().to_numpy())
