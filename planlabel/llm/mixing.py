@@ -11,6 +11,7 @@ import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from planlabel.sources.tables import collect_list_table, local_frame
 Schedule = Sequence[float]
 
 _STRETCHES_PER_PARTITION = 8
+_FILE_STRETCH_BITS = 10
 _DEMAND_SCHEMA = "source string, size bigint, target double, weights array<double>, integrals array<double>"
 
 
@@ -147,14 +149,17 @@ def training_order(plan: DataFrame) -> DataFrame:
 def with_sequence_no(stored: DataFrame) -> DataFrame:
     """Add ``sequence_no``: each row's place, from 0, in the sorted Parquet table that it is read from.
 
-    Spark writes a sorted frame to files whose names are in that order, but reads files back by size. This brings the
-    order back from their row counts. Rows that come from no file get null.
+    Spark writes a sorted frame to files that are numbered in that order, but reads files back by size. This brings the
+    order back from their row counts. Rows that don't come straight from Parquet files get null.
     """
-    if not stored.inputFiles():
-        return stored.withColumn("sequence_no", F.lit(None).cast("long"))
     file, row, before = (unused_name(stored, stem) for stem in ("file", "row", "before"))
-    origin = stored.metadataColumn("_metadata")
-    placed = stored.withColumns({file: origin.file_path, row: origin.row_index})
-    sizes = store(placed.groupBy(file).count())
-    starts = store(with_sums_before(sizes, [], F.lit(0), [file], **{before: "count"}).drop("count"))
-    return placed.join(starts, file).withColumn("sequence_no", F.col(before) + F.col(row)).drop(file, row, before)
+    try:
+        origin = stored.metadataColumn("_metadata")
+        placed = stored.withColumns({file: origin.file_path, row: origin.row_index})
+    except AnalysisException:
+        return stored.withColumn("sequence_no", F.lit(None).cast("long"))
+    sizes = store(placed.groupBy(file).agg((F.max(row) + 1).alias("rows")))
+    part = F.coalesce(F.regexp_extract(file, r"/part-(\d+)[^/]*$", 1).try_cast("long"), F.lit(0))
+    starts = with_sums_before(sizes, [], F.shiftright(part, _FILE_STRETCH_BITS), [part, file], **{before: "rows"})
+    numbered = placed.join(store(starts.drop("rows")), file).withColumn("sequence_no", F.col(before) + F.col(row))
+    return numbered.drop(file, row, before)
