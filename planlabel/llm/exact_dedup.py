@@ -75,7 +75,7 @@ def find_exact_copies(docs: DataFrame, key_bits: int = KEY_BITS) -> DataFrame:
     routed = store(
         printed.withColumn("text_sha256", F.sha2("body", 256))
         .join(repeated, "fingerprint", "left")
-        .select("doc_id", "text_sha256", "fingerprint", "suspect", F.when(F.col("suspect"), F.col("body")).alias("body"))
+        .withColumn("body", F.when(F.col("suspect"), F.col("body")))
     )
 
     unique = routed.where("suspect IS NULL").withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)})

@@ -165,11 +165,10 @@ def _second_sweep(members: DataFrame, components: DataFrame) -> DataFrame:
         placed.groupBy("bucket", "component")
         .agg(F.sum("load").alias("load"))
         .groupBy("bucket")
-        .agg(F.max(F.struct("load", "component")).alias("main"), F.sum("load").alias("load"), F.count("*").alias("parts"))
+        .agg(F.expr("max(struct(load, component)) AS main"), F.sum("load").alias("load"), F.count("*").alias("parts"))
         .where("parts > 1")
-        .selectExpr(
-            "bucket", "main.component AS main", "ceil(main.load) AS main_slices", "ceil(load - main.load) AS stray_slices"
-        )
+        .withColumns({"main_slices": F.ceil("main.load"), "stray_slices": F.expr("ceil(load - main.load)")})
+        .selectExpr("bucket", "main.component AS main", "main_slices", "stray_slices")
     )
     own = F.when(F.col("component") == F.col("main"), -1 - _slice("main_slices")).otherwise(_slice("stray_slices"))
     partners = F.sequence(F.when(own < 0, 0).otherwise(-F.col("main_slices")), F.col("stray_slices") - 1)

@@ -25,7 +25,8 @@ WINDOW copies AS (PARTITION BY body)
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE sets AS (
     SELECT doc_id, list_distinct([
-        array_to_string(words[first:first + 2], ' ') FOR first IN range(1, greatest(len(words) - 1, 2)) IF len(words) > 0
+        array_to_string(words[first:first + 2], ' ')
+        FOR first IN range(1, greatest(len(words) - 1, 2)) IF len(words) > 0
     ]) AS shingles
     FROM (SELECT doc_id, {_words(_lowered(_TEXT))} AS words FROM documents)
 ), entries AS (
@@ -82,13 +83,14 @@ WITH texts AS (
     )
     GROUP BY doc_id
 ), lines AS (
-    SELECT doc_id, line, len(normalised) AS size, count(DISTINCT doc_id) OVER (PARTITION BY source, normalised) AS holders
+    SELECT doc_id, line, len(normalised) AS size,
+           count(DISTINCT doc_id) OVER (PARTITION BY source, normalised) AS holders
     FROM (SELECT *, {_words("regexp_replace(lower(line), '[0-9]+', '0', 'g')")} AS normalised FROM ({_LINES}))
     WHERE len(normalised) > 0
 ), line_counts AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS dup_lines, count(*) FILTER (frequent) AS removed_lines,
            sum(size) FILTER (frequent)::BIGINT AS removed_words
-    FROM (SELECT lines.*, holders > 4 AND 200 * holders > host_documents AS frequent FROM lines JOIN texts USING (doc_id))
+    FROM (SELECT *, holders > 4 AND 200 * holders > host_documents AS frequent FROM lines JOIN texts USING (doc_id))
     GROUP BY doc_id
 ), measures AS (
     SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,

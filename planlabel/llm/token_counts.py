@@ -57,8 +57,8 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
     """For each context ``limit``, how many documents are cut, and how many tokens are kept and lost."""
     longer = F.col("n_tokens") > F.col("limit")
     # Suffix sums fall as lengths rise, so the largest beyond a limit is the sum of everything beyond it.
-    cut, in_cut = (F.max(F.when(longer, F.col(name)).otherwise(0)) for name in ("documents_at_least", "tokens_at_least"))
-    lost = in_cut - cut * F.col("limit")
+    cut = F.max(F.when(longer, F.col("documents_at_least")).otherwise(0))
+    lost = F.max(F.when(longer, F.col("tokens_at_least")).otherwise(0)) - cut * F.col("limit")
     return (
         histogram.withColumn("limit", F.explode(constant(list(limits), "array<bigint>")))
         .groupBy("limit")

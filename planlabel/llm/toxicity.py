@@ -155,7 +155,10 @@ class SubwordModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, label: str = "toxic", labels: DataFrame | None = None, settings: SubwordSettings = SubwordSettings()
+    docs: DataFrame,
+    label: str = "toxic",
+    labels: DataFrame | None = None,
+    settings: SubwordSettings = SubwordSettings(),
 ) -> SubwordModel:
     """Learn the ``label`` column, 0 or 1, from ``text``. ``draw_sample`` says which rows are used."""
     return SubwordModel.fit(draw_sample(docs, label, labels, settings.sample, settings.seed), settings)

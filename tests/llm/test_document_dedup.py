@@ -116,12 +116,14 @@ def test_no_link_is_lost_however_buckets_are_tiled(session, minhash, tile_docume
     sets, threshold = [shingles(text, minhash.shingle_words) for text in texts], Fraction(str(minhash.threshold))
     pairs = itertools.combinations(range(len(texts)), 2)
     links = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
-    expected = [(n, len(sets[n]), first, n == first) for n, first in smallest_reachable(range(len(texts)), links).items()]
+    firsts = smallest_reachable(range(len(texts)), links)
+    expected = [(n, len(sets[n]), first, n == first) for n, first in firsts.items()]
     assert sorted(find_near_duplicates(documents(session, texts), minhash, tile_documents).collect()) == expected
 
 
 def test_near_duplicates_of_odd_rows(session):
-    more = [(10, "a b c d"), (11, "a b c d e"), (12, "p q r"), (13, "p q r s"), (14, LONG_TEXT + " x"), (15, prose(1, 60))]
+    more = [(10, "a b c d"), (11, "a b c d e"), (12, "p q r"), (13, "p q r s")]
+    more += [(14, LONG_TEXT + " x"), (15, prose(1, 60))]
     docs = with_clashing_columns(documents(session, ODD_ROWS + more), "kept")
     found = find_near_duplicates(docs, MinHash(shingle_words=1))
     linked = {11: 10, 2**63 - 1: 14}

@@ -40,7 +40,8 @@ def edited_lines(count: int) -> list[str]:
     lines = []
     for original in draw.choices(originals, k=count):
         kept = [word for word in original if draw.random() < 0.9] + draw.sample(vocabulary, draw.randrange(3))
-        lines.append(draw.choice(" \t").join(draw.choice([word, word.upper()]) if draw.random() < 0.1 else word for word in kept))
+        cased = (draw.choice([word, word.upper()]) if draw.random() < 0.1 else word for word in kept)
+        lines.append(draw.choice(" \t").join(cased))
     return lines
 
 
@@ -51,7 +52,8 @@ def test_the_filters_lose_no_match_and_drop_most_other_pairs(threshold):
     index = PrefixIndex(postings_of(sketch_lines(batch, np.arange(7), threshold), threshold), threshold)
     later, earlier, has_more = index.search(index.postings, quota=len(lines))
     found = set(zip(earlier["line_no"], later["line_no"], strict=True))
-    matches = {(a, b) for a, b in itertools.combinations(range(len(lines)), 2) if similar(lines[a], lines[b], threshold)}
+    pairs = itertools.combinations(range(len(lines)), 2)
+    matches = {(a, b) for a, b in pairs if similar(lines[a], lines[b], threshold)}
     assert matches <= found and len(found) < 2 * len(matches) and not has_more.any()
 
 
@@ -67,7 +69,12 @@ def test_lines_go_if_any_earlier_one_matches(session, settings):
 
 def test_a_large_group_of_similar_lines_is_not_paired_up(session, monkeypatch):
     verified, verify = [], line_dedup._matched
-    monkeypatch.setattr(line_dedup, "_matched", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest))
+
+    def count_and_verify(pairs, *arguments, **keywords):
+        verified.append(pairs.count())
+        return verify(pairs, *arguments, **keywords)
+
+    monkeypatch.setattr(line_dedup, "_matched", count_and_verify)
     docs = documents(session, [f"{prose(0, 30)} own{number}" for number in range(3000)])
     result = remove_similar_lines(docs, LineSimilarity(counters=1 << 16, slice_size=500))
     assert [row.doc_id for row in result.where("text != ''").collect()] == [0]
@@ -76,7 +83,8 @@ def test_a_large_group_of_similar_lines_is_not_paired_up(session, monkeypatch):
 
 def test_odd_rows(session):
     one_line = LONG_TEXT.replace("\n", " ")
-    more = [(10, "a b c d\n\nE a b c d\n \nÉ\né\nA B C D e f"), (11, one_line), (12, one_line + " more"), (13, prose(1, 60))]
+    more = [(10, "a b c d\n\nE a b c d\n \nÉ\né\nA B C D e f"), (11, one_line), (12, one_line + " more")]
+    more.append((13, prose(1, 60)))
     docs = with_clashing_columns(documents(session, ODD_ROWS + more)).withColumn("n_lines", F.lit("old"))
     result = remove_similar_lines(docs, SMALL_TABLES)
     rows = result.collect()

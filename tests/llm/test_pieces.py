@@ -21,7 +21,7 @@ from planlabel.llm.transducer import PieceTransducer
 from planlabel.sources.tables import local_frame
 from tests.llm.corpus import ODD_ROWS, assert_empty_alike, assert_passed_through
 
-AWKWARD = ["", " ", " " * 50, " a  b ", "a▁b", "\n", "\r\n;\r", "<s>x</s>", "<0x41>", "\0", "ﬁ①😀", "a" * 999, "-" * 333]
+AWKWARD = ["", " ", " " * 50, " a  b ", "a▁b", "\n", "\r\n;\r", "<s>x</s>", "<0x41>", "\0", "ﬁ①😀"]
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +53,7 @@ def assert_same_as(library, transducer, texts: list[str]) -> None:
 
 
 def test_byte_pair_paths_are_the_librarys(library, transducer):
-    assert_same_as(library, transducer, AWKWARD + glued_pieces(library, 5000))
+    assert_same_as(library, transducer, [*AWKWARD, "a" * 999, "-" * 333, *glued_pieces(library, 5000)])
 
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
@@ -71,7 +71,7 @@ def test_unigram_paths_and_squeezed_spaces_are_the_librarys(library, model_file)
         piece.score = -draw.uniform(3, 12)
     content = model.SerializeToString()
     unigram = SentencePieceProcessor(model_proto=content)
-    texts = AWKWARD[:-2] + glued_pieces(library, 500)
+    texts = AWKWARD + glued_pieces(library, 500)
     # Paths with the same pieces in another order cost the same, up to rounding.
     found = PieceTransducer(content).encode(pa.array(texts)).to_pylist()
     assert list(map(sorted, found)) == list(map(sorted, unigram.encode(texts)))
@@ -127,9 +127,9 @@ def test_the_histogram_answers_any_limit_and_quantile(session):
     histogram = length_histogram(local_frame(session, zip(lengths), "n_tokens bigint"), F.nullif("n_tokens", F.lit(0)))
     assert_describes(histogram, lengths)
     limits = [0, 1, 6, 7, 8, 64, 4096, 10**10]
+    kept = {limit: sum(min(n, limit) for n in lengths) for limit in limits}
     assert sorted(truncated_totals(histogram, limits).collect()) == [
-        (limit, sum(n > limit for n in lengths), sum(min(n, limit) for n in lengths), sum(max(n - limit, 0) for n in lengths))
-        for limit in limits
+        (limit, sum(n > limit for n in lengths), kept[limit], sum(lengths) - kept[limit]) for limit in limits
     ]
     quantiles = {percent / 100: lengths[max(math.ceil(percent) - 1, 0)] for percent in (*range(101), 99.5)}
     assert dict(length_quantiles(histogram, list(quantiles)).collect()) == quantiles

@@ -7,7 +7,14 @@ import pytest
 import corpus_pipeline
 from planlabel.llm.frames import store
 from planlabel.llm.pieces import Tokenizer
-from tests.llm.corpus import ODD_ROWS, assert_empty_alike, assert_passed_through, documents, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_empty_alike,
+    assert_passed_through,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 
 RESULT_NAMES = ("kept", "n_words", "n_lines", "size", "position", "taken")
 

@@ -22,7 +22,9 @@ def test_the_query_equals_its_statement(session, sample_dir, query):
     assert_same_rows(query(session, sample_dir), expected)
 
 
-@pytest.mark.parametrize(("query", "costly"), [(queries.secret_spans, "AKIA"), (queries.quality_verdicts, "sort_array(")])
+@pytest.mark.parametrize(
+    ("query", "costly"), [(queries.secret_spans, "AKIA"), (queries.quality_verdicts, "sort_array(")]
+)
 def test_built_in_operators_run_no_python_and_work_once_also_under_a_filter(session, sample_dir, capsys, query, costly):
     result = query(session, sample_dir)
     plans = []

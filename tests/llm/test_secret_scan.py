@@ -33,7 +33,8 @@ def spans_by_hand(text: str) -> list[tuple]:
 
 def test_patterns(session, tmp_path):
     draw = random.Random(0)
-    parts = ["token", "API_KEY", "ſecret", "passwd", "=", ": ", '"', " ", "\n", "😀", "AKIA", "0123abcdef77", "X9Y8Z7W6", "ab"]
+    parts = ["token", "API_KEY", "ſecret", "passwd", "=", ": ", '"', " ", "\n", "😀"]
+    parts += ["AKIA", "0123abcdef77", "X9Y8Z7W6", "ab"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(1000)]
     texts += ["secret: token = abcdefgh", "é token=ab token=abcdef " * 5000]
     documents(session, texts).write.parquet(f"{tmp_path}/documents.parquet")
@@ -51,7 +52,8 @@ def test_sliding_gives_the_entropy_of_counting_each_window_anew(session, charact
         return -sum(count / len(window) * math.log2(count / len(window)) for count in Counter(window).values())
 
     draw, width = random.Random(1), characters.window
-    texts = ["".join(draw.choices(characters.alphabet[-size:], k=width + extra)) for size in (1, 3, 70) for extra in (0, 1, 2000)]
+    alphabets = [characters.alphabet[-size:] for size in (1, 3, 70)]
+    texts = ["".join(draw.choices(alphabet, k=width + extra)) for alphabet in alphabets for extra in (0, 1, 2000)]
     expected = [max(entropy(text[start : start + width]) for start in range(len(text) - width + 1)) for text in texts]
     found = documents(session, texts).orderBy("doc_id").select(peak_entropy(F.col("text"), characters)).collect()
     assert [row[0] for row in found] == pytest.approx(expected, abs=1e-8)
@@ -65,8 +67,8 @@ def test_random_strings_are_found_unless_allowed(session):
         f"sha256-{RANDOM_KEY}",
         f"{RANDOM_KEY}EXAMPLE",
     ]
-    texts = [f"😀 {RANDOM_KEY}.", "A" * 300 + "z" + RANDOM_KEY, "9F3A71C0E5B82D64A1F7", "token=placeholder", *harmless]
-    docs = documents(session, texts).orderBy("doc_id")
+    texts = [f"😀 {RANDOM_KEY}.", "A" * 300 + "z" + RANDOM_KEY, "9F3A71C0E5B82D64A1F7", "token=placeholder"]
+    docs = documents(session, texts + harmless).orderBy("doc_id")
     assert [row.secrets for row in scan_secrets(docs).collect()] == [
         [("entropy_base64", 2, 26)],
         [("entropy_base64", 0, 325)],
@@ -78,7 +80,8 @@ def test_random_strings_are_found_unless_allowed(session):
 
 
 def test_odd_rows(odd):
-    scanned = scan_secrets(odd.withColumns({"secrets": F.lit("old"), "text": F.concat("text", F.lit(" passwd=hunter22"))}))
+    leaky = F.concat("text", F.lit(" passwd=hunter22"))
+    scanned = scan_secrets(odd.withColumns({"secrets": F.lit("old"), "text": leaky}))
     rows = scanned.collect()
     assert len(rows) == len(ODD_ROWS)
     assert all(row.secrets == ([("assign", len(row.text) - 15, len(row.text))] if row.text else []) for row in rows)

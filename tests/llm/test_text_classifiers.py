@@ -12,7 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from planlabel.llm import queries
-from planlabel.llm.language_id import ByteNetwork, NetworkSettings, cut_windows, fit_language_network, identify_languages
+from planlabel.llm.language_id import (
+    ByteNetwork,
+    NetworkSettings,
+    cut_windows,
+    fit_language_network,
+    identify_languages,
+)
 from planlabel.llm.learning import Sample, SampleBound, draw_sample, softmax
 from planlabel.llm.toxicity import Bags, fit_toxicity_model, score_toxicity
 from planlabel.sources.tables import local_frame
@@ -74,7 +80,8 @@ def test_odd_rows_get_a_toxicity(odd, toxicity_model):
     assert len({row.score for row in rows if not (row.text or "").strip()}) == 1
     assert_passed_through(rows)
     assert_empty_alike(lambda docs: score_toxicity(docs, toxicity_model), scored, scored.columns)
-    at_threshold = score_toxicity(odd.where("doc_id = 2"), fit_toxicity_model(odd.selectExpr("text", "int(NULL) AS toxic")), 0.5)
+    untaught = fit_toxicity_model(odd.selectExpr("text", "int(NULL) AS toxic"))
+    at_threshold = score_toxicity(odd.where("doc_id = 2"), untaught, threshold=0.5)
     assert at_threshold.select("score", "predicted").collect() == [(0.5, 1)]
 
 
