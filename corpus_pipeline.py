@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planlabel.functions.common import quoted
 from planlabel.llm.frames import store
 from planlabel.llm.line_dedup import remove_similar_lines
 from planlabel.llm.mixing import plan_mix, training_order, with_sequence_no
@@ -28,7 +29,7 @@ _OPERATOR_INPUTS = ("doc_id", "text", "source")
 def _keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply an operator with the columns that it doesn't read packed away, so that its results can't replace them."""
     others = docs.drop(*_OPERATOR_INPUTS).columns
-    packed = F.struct(*(docs[f"`{name.replace('`', '``')}`"] for name in others))
+    packed = F.struct(*(quoted(name) for name in others))
     result = operator(docs.select(*_OPERATOR_INPUTS, packed.alias("others")))
     restored = {name: F.col("others")[name] for name in others} | {"n_chars": F.length("text").cast("long")}
     return result.select(*(restored[name].alias(name) if name in others else name for name in docs.columns))
@@ -56,7 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by ``token_ids``, ``n_tokens`` and ``round_trip``. ``sequence_no`` gives the order of the mix."""
+    """Replace ``text`` by ``token_ids``, ``n_tokens`` and ``round_trip``. ``sequence_no`` is the order of the mix."""
     return Tokenizer(spark).encode(with_sequence_no(docs), verify=True).drop("text")
 
 
