@@ -15,12 +15,13 @@ settled without pairing them all, and no match is missed.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlabel.functions.common import record
@@ -46,6 +47,7 @@ _EARLIER = ["earlier_doc_id", "earlier_line_no"]
 _CANDIDATES = "doc_id bigint, line_no int, earlier_doc_id bigint, earlier_line_no int"
 _POSTINGS_PER_TASK = 1 << 19
 _CANDIDATES_AT_ONCE = 1 << 17
+_HOT_ABOVE_MEAN = 4
 _FIRST_QUOTA = 2
 _EFFORT_GROWTH = 32
 
@@ -54,7 +56,7 @@ _EFFORT_GROWTH = 32
 class LineSimilarity:
     """Two lines match if their sets of words, with A-Z in lower case, reach this Jaccard ``threshold``.
 
-    The other settings change only the cost. ``counters`` is the size of the token tables that every task gets, and a
+    The other settings change only the cost. ``counters`` is the size of the token tables that every task gets, and a hot
     token gets one slice per ``slice_size`` prefixes that hold it.
     """
 
@@ -90,59 +92,82 @@ def _prefix_levels(lines: DataFrame, settings: LineSimilarity) -> np.ndarray:
     return count_hashes(lines.select("prefix"), lambda batches: map(prefix_tokens, batches), settings.counters)
 
 
-def _candidates(
-    lines: DataFrame, unsettled: DataFrame | None, prefix_levels: np.ndarray, effort: int, settings: LineSimilarity
-) -> DataFrame:
-    """Candidates for the ``unsettled`` lines, or for all. A line that has more to see is also paired with itself."""
-    spark, threshold, quota = lines.sparkSession, settings.fraction, _FIRST_QUOTA * effort
-    all_ask = unsettled is None
-    if not all_ask:
-        prefix_levels = prefix_levels * (_prefix_levels(unsettled, settings) > 0)
-    prefix_levels = prefix_levels * (prefix_levels > 1)
-    tasks = task_count(spark, int(COUNT_AT_LEVEL[prefix_levels].sum()), settings.slice_size, _POSTINGS_PER_TASK)
-    slices_at_level = np.minimum(np.ceil(COUNT_AT_LEVEL / settings.slice_size), tasks).astype(np.min_scalar_type(tasks))
-    slices = share(spark, slices_at_level[prefix_levels])
-
-    def slices_of(postings: np.ndarray) -> np.ndarray:
-        return slices.value[postings["token"] % settings.counters].astype(np.int64)
-
-    def parcels(frame: DataFrame, reach: int, asking: bool) -> DataFrame:
-        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                is_sought = slices.value[prefix_tokens(batch) % settings.counters] > 0
-                postings = postings_of(batch, threshold, is_sought)
-                own_slices = (mix(postings["doc_id"]) >> 33).astype(np.int64) + postings["line_no"]
-                copies, turns = ranges(own_slices, np.minimum(slices_of(postings), reach))
-                postings = postings.take(copies)
-                yield pack(postings, (postings["token"] + turns % slices_of(postings)) % tasks)
-
-        return frame.mapInArrow(deal, PARCELS).withColumn("asking", F.lit(asking))
-
-    def answer(index: PrefixIndex, probes: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _layout(spark: SparkSession, prefix_levels: np.ndarray, settings: LineSimilarity) -> tuple[int, np.ndarray]:
+    """How many tasks search, and into how many slices each counter's tokens are cut: none if one prefix holds them.
+
+    In a large corpus every counter adds up many tokens. Only a count well above the mean points to a hot one.
+    """
+    counts = np.where(COUNT_AT_LEVEL > 1, COUNT_AT_LEVEL, 0)
+    postings = int(counts[prefix_levels].sum())
+    tasks = task_count(spark, postings, settings.slice_size, _POSTINGS_PER_TASK)
+    per_slice = max(settings.slice_size, _HOT_ABOVE_MEAN * postings / settings.counters)
+    return tasks, np.minimum(np.ceil(counts / per_slice), tasks).astype(np.min_scalar_type(tasks))[prefix_levels]
+
+
+@dataclass(frozen=True)
+class _Search:
+    """What the tasks of one search do. A line visits ``effort`` slices per token, and its quota grows with that."""
+
+    settings: LineSimilarity
+    effort: int
+    tasks: int
+    slices: Broadcast[np.ndarray]
+
+    def deal(self, reach: int, sketches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send each posting to its line's own slice of the token and the next ones, ``reach`` in all."""
+        for batch in sketches:
+            postings = postings_of(batch, self.settings.fraction, self._slices_of(prefix_tokens(batch)) > 0)
+            own_slices = (mix(postings["doc_id"]) >> 33).astype(np.int64) + postings["line_no"]
+            copies, turns = ranges(own_slices, np.minimum(self._slices_of(postings["token"]), reach))
+            tokens = postings["token"][copies]
+            yield pack(postings.take(copies), (tokens + turns % self._slices_of(tokens)) % self.tasks)
+
+    def join(self, all_ask: bool, parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Index a task's postings, which come first, and stream the ``asking`` ones past them."""
+        indexed, index = [np.empty(0, POSTING)], None
+        for batch in parcels:
+            indexed.append(unpack(batch.filter(pc.invert(batch["asking"])), POSTING))
+            if batch["asking"].true_count:
+                index = index or PrefixIndex(np.concatenate(indexed), self.settings.fraction)
+                yield from self._answer(index, unpack(batch.filter(batch["asking"]), POSTING))
+        if all_ask:
+            index = PrefixIndex(np.concatenate(indexed), self.settings.fraction)
+            yield from self._answer(index, index.postings)
+
+    def _answer(self, index: PrefixIndex, probes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        quota = _FIRST_QUOTA * self.effort
         step = max(1, _CANDIDATES_AT_ONCE // quota)
         for some in np.split(probes, range(step, len(probes), step)):
             later, earlier, has_more = index.search(some, quota)
-            unfinished = some[has_more | (slices_of(some) > effort)]
+            unfinished = some[has_more | (self._slices_of(some["token"]) > self.effort)]
             sides = [np.concatenate([side, unfinished]) for side in (later, earlier)]
             yield pa.record_batch([side[name] for side in sides for name in _LINE], names=_LINE + _EARLIER)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        indexed, index = [np.empty(0, POSTING)], None
-        for batch in batches:
-            indexed.append(unpack(batch.filter(pc.invert(batch["asking"])), POSTING))
-            if batch["asking"].true_count:
-                index = index or PrefixIndex(np.concatenate(indexed), threshold)
-                yield from answer(index, unpack(batch.filter(batch["asking"]), POSTING))
-        if all_ask:
-            index = PrefixIndex(np.concatenate(indexed), threshold)
-            yield from answer(index, index.postings)
+    def _slices_of(self, tokens: np.ndarray) -> np.ndarray:
+        return self.slices.value[tokens % self.settings.counters].astype(np.int64)
 
-    dealt = parcels(lines, 1, False) if all_ask else parcels(lines, 1, False).union(parcels(unsettled, effort, True))
-    return dealt.repartitionById(tasks, "bucket").sortWithinPartitions("asking").mapInArrow(search, _CANDIDATES)
+
+def _candidates(
+    lines: DataFrame, unsettled: DataFrame | None, prefix_levels: np.ndarray, effort: int, settings: LineSimilarity
+) -> DataFrame:
+    """Candidates for the ``unsettled`` lines, or for all. A line that has more to see is also paired with itself."""
+    if unsettled is not None:
+        prefix_levels = prefix_levels * (_prefix_levels(unsettled, settings) > 0)
+    tasks, slices = _layout(lines.sparkSession, prefix_levels, settings)
+    search = _Search(settings, effort, tasks, share(lines.sparkSession, slices))
+    dealt = lines.mapInArrow(partial(search.deal, 1), PARCELS).withColumn("asking", F.lit(False))
+    if unsettled is not None:
+        visitors = unsettled.mapInArrow(partial(search.deal, effort), PARCELS)
+        dealt = dealt.union(visitors.withColumn("asking", F.lit(True)))
+    by_task = dealt.repartitionById(tasks, "bucket").sortWithinPartitions("asking")
+    return by_task.mapInArrow(partial(search.join, unsettled is None), _CANDIDATES)
 
 
 def _matched(pairs: DataFrame, texts: DataFrame, threshold: Fraction, of_all_lines: bool) -> DataFrame:
-    """The later lines of the pairs whose words are similar enough."""
+    """The later lines of the pairs whose words are similar enough.
+
+    After the search ``of_all_lines``, few are wanted, and Spark broadcasts their numbers if their size allows.
+    """
     sides = pairs.select(*_LINE).union(pairs.select(*_EARLIER))
     wanted = store(sides.groupBy("doc_id").agg(F.collect_set("line_no").alias("line_numbers")))
 

@@ -114,7 +114,8 @@ def plan_mix(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
 
     A source misses its target by at most half a document. Null is a source like any other. A document without words
     is never taken. Rows with a null or repeated id are documents of their own; which of two equal rows comes first
-    makes no difference. The plan depends on the seed and the rows, not on their layout.
+    makes no difference. The plan depends on the seed and the rows, not on their layout. More than 200,000 sources are
+    refused.
     """
     sized = docs.withColumn("size", word_count(document_text()))
     lot, before, demand_name = (unused_name(docs, stem) for stem in ("lot", "before", "demand"))

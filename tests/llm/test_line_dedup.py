@@ -25,7 +25,7 @@ from tests.llm.corpus import (
     words,
 )
 
-SMALL_TABLES = LineSimilarity(counters=1 << 12)
+SMALL_TABLES = LineSimilarity(counters=16)
 
 
 def similar(one: str, other: str, threshold: Fraction) -> bool:
@@ -57,7 +57,7 @@ def test_the_filters_lose_no_match_and_drop_most_other_pairs(threshold):
     assert matches <= found and len(found) < 2 * len(matches) and not has_more.any()
 
 
-@pytest.mark.parametrize("settings", [SMALL_TABLES, LineSimilarity(0.7, counters=16, slice_size=8)])
+@pytest.mark.parametrize("settings", [SMALL_TABLES, LineSimilarity(0.7, counters=1 << 10, slice_size=8)])
 def test_lines_go_if_any_earlier_one_matches(session, settings):
     lines = edited_lines(500)
     stays = [not any(similar(line, other, settings.fraction) for other in lines[:n]) for n, line in enumerate(lines)]
