@@ -1,7 +1,7 @@
 """Connected components by large-star and small-star (Kiveris et al., "Connected Components in MapReduce", 2014).
 
 Every edge points from a node to a smaller one, its parent. Both steps keep the components as they are and move edges
-towards each one's smallest node, so a few rounds turn even a long chain into a star. A node's neighbours are never
+towards each one's smallest node, so a few passes turn even a long chain into a star. A node's neighbours are never
 gathered: their minimum is an aggregate, which is joined back to the edges.
 """
 

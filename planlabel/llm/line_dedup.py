@@ -56,8 +56,8 @@ _EFFORT_GROWTH = 32
 class LineSimilarity:
     """Two lines match if their sets of words, with A-Z in lower case, reach this Jaccard ``threshold``.
 
-    The other settings change only the cost. ``counters`` is the size of the token tables that every task gets, and a hot
-    token gets one slice per ``slice_size`` prefixes that hold it.
+    The other settings change only the cost. ``counters`` is the size of the token tables that every task gets, and a
+    hot token gets one slice per ``slice_size`` prefixes that hold it.
     """
 
     threshold: float = 0.8
