@@ -126,7 +126,9 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), h
     Rows that share an id count as one document, and all lose the same line numbers. A row without an id isn't
     counted and loses no lines.
     """
-    joined, name = join_findings(docs, find_boilerplate(docs, rules, host))
+    # Measuring comes before the join, so texts are shuffled only for a caller that wants them back.
+    measured = with_fields(docs, text_measures(document_text()))
+    joined, name = join_findings(measured, find_boilerplate(docs, rules, host))
     found, words = F.col(name), F.col("n_words")
     removed_words = F.coalesce(found.words, F.lit(0))
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
@@ -143,4 +145,4 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), h
         "depleted": depleted,
         "kept": ~(base_failed | depleted),
     }
-    return with_fields(joined, text_measures(document_text())).withColumns(verdict).drop(name)
+    return joined.withColumns(verdict).drop(name)
