@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,19 +17,42 @@ from planlabel.models.classifier import MLLIB_OUTPUTS, Candidate, Classifier
 from planlabel.models.matrix import Examples
 from planlabel.runtime import for_each
 from planlabel.sources import filesystem
+from planlabel.sources.tables import local_frame
 
 # Every task sends a histogram per tree node and feature, so few large tasks cost less than many small ones.
 _ROWS_PER_TASK = 50_000
+_SLICED = "_sliced_features"
+_SLOTS = "feature_count int, slots array<int>"
+
+
+def _splitting_slots(rows: DataFrame, min_leaf_rows: int) -> list[int]:
+    """The slots that a tree may split these rows on, or else slot 0. Trees on them equal those on all slots.
+
+    A slot that fewer than ``min_leaf_rows`` rows have can't fill a leaf. Of slots that agree in every row, MLlib always
+    takes the first. It would still hold all of them densely, and visit them at every level of every tree.
+    """
+    entries = rows.select("example_key", F.inline(F.arrays_zip("slots", "slot_values")))
+    columns = entries.groupBy("slots").agg(
+        F.count("*").alias("filled"), F.bit_xor(F.xxhash64("example_key", "slot_values")).alias("digest")
+    )
+    firsts = columns.where(F.col("filled") >= min_leaf_rows).groupBy("filled", "digest").min("slots")
+    return sorted(slot for *_, slot in firsts.collect()) or [0]
+
+
+def _sliced(vectors: DataFrame, slots: Sequence[int]) -> DataFrame:
+    return VectorSlicer(inputCol="features", outputCol=_SLICED, indices=list(slots)).transform(vectors)
 
 
 @dataclass(frozen=True)
 class GradientBoostingClassifier(Classifier):
-    """One binary model per class. Their probabilities are scaled to add up to 1."""
+    """One binary model per class, over some ``slots`` of a vector. Their probabilities are scaled to add up to 1."""
 
     models: Sequence[GBTClassificationModel]
+    feature_count: int
+    slots: Sequence[int]
 
     def with_probabilities(self, vectors: DataFrame) -> DataFrame:
-        scored = with_ml_vector(vectors, self.models[0].numFeatures)
+        scored = _sliced(with_ml_vector(vectors, self.feature_count), self.slots)
         chances = [f"_chance_{label}" for label in range(len(self.models))]
         for model, chance in zip(self.models, chances, strict=True):
             scored = model.transform(scored).withColumn(chance, vector_to_array(F.col("_scores"))[1])
@@ -41,13 +65,14 @@ class GradientBoostingClassifier(Classifier):
         for shares in (model.featureImportances for model in self.models):
             summed.update(dict(zip(shares.indices.tolist(), shares.values.tolist(), strict=True)))
         total = summed.total()
-        return {slot: share / total for slot, share in summed.items() if share}
+        return {self.slots[place]: share / total for place, share in summed.items() if share}
 
     def save(self, spark: SparkSession, path: str) -> None:
         def save_one(label: int) -> None:
             self.models[label].write().session(spark).save(f"{path}/class-{label}")
 
         for_each(spark, save_one, range(len(self.models)))
+        local_frame(spark, [(self.feature_count, self.slots)], _SLOTS).write.parquet(f"{path}/slots")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -55,7 +80,8 @@ class GradientBoostingClassifier(Classifier):
             return GBTClassificationModel.read().session(spark).load(f"{path}/class-{label}")
 
         labels = range(len(filesystem.child_names(spark, path, "class-*")))
-        return cls(list(for_each(spark, load_one, labels).values()))
+        feature_count, slots = spark.read.schema(_SLOTS).parquet(f"{path}/slots").first()
+        return cls(list(for_each(spark, load_one, labels).values()), feature_count, slots)
 
 
 @dataclass(frozen=True)
@@ -73,11 +99,15 @@ class Boosting(Candidate):
         """Every level of every tree is a short job, so the fits of all classes and trials run side by side."""
         examples = replace(examples, rows_per_task=_ROWS_PER_TASK)
         labels = range(examples.class_count)
-        rows = examples.for_each_trial(Examples.for_mllib)
+        slots = examples.for_each_trial(lambda each, trial: _splitting_slots(each.of_trial(trial), self.min_leaf_rows))
+        rows = examples.for_each_trial(
+            lambda each, trial: _sliced(each.of_trial(trial), slots[trial]).select("label", _SLICED).checkpoint()
+        )
 
         def fit_one(trial_and_label: tuple[int, int]) -> GBTClassificationModel:
             trial, label = trial_and_label
             estimator = GBTClassifier(
+                featuresCol=_SLICED,
                 maxIter=self.stages,
                 maxDepth=self.depth,
                 stepSize=self.learning_rate,
@@ -87,8 +117,11 @@ class Boosting(Candidate):
                 seed=seed,
             )
             outputs = {estimator.getParam(name): column for name, column in MLLIB_OUTPUTS.items()}
-            return estimator.fit(rows[trial].selectExpr(f"double(label = {label}) AS label", "features"), outputs)
+            return estimator.fit(rows[trial].selectExpr(f"double(label = {label}) AS label", _SLICED), outputs)
 
         # Each fit caches its own dense copy of the rows, so fewer run at once than other candidates' would.
         models = for_each(examples.spark, fit_one, itertools.product(rows, labels), max(1, examples.fits_at_once // 2))
-        return {trial: GradientBoostingClassifier([models[trial, label] for label in labels]) for trial in rows}
+        return {
+            trial: GradientBoostingClassifier([models[trial, label] for label in labels], examples.feature_count, own)
+            for trial, own in slots.items()
+        }

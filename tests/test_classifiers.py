@@ -9,7 +9,7 @@ import pytest
 from pyspark import SparkContext
 
 from planlabel.functions.vectors import with_ml_vector
-from planlabel.models import selection, studies
+from planlabel.models import boosting, selection, studies
 from planlabel.models.boosting import Boosting
 from planlabel.models.classifier import SparseRows
 from planlabel.models.forest import Forest
@@ -120,6 +120,18 @@ def test_boosting_tells_any_two_values_of_a_feature_apart(spark):
     assert selection.measure(classifier, vectors).accuracy == 1
 
 
+def test_boosting_on_the_splitting_slots_equals_boosting_on_all(spark, sample_matrix, monkeypatch, tmp_path):
+    examples = sample_matrix.real_examples([FINAL])
+    Boosting(stages=8).fit(examples, seed=42)[FINAL].save(spark, str(tmp_path))
+    narrow = boosting.GradientBoostingClassifier.load(spark, str(tmp_path))
+    monkeypatch.setattr(boosting, "_splitting_slots", lambda *_: list(range(examples.feature_count)))
+    wide = Boosting(stages=8).fit(examples, seed=42)[FINAL]
+    assert len(narrow.slots) < len(wide.slots)
+    assert narrow.importances() == pytest.approx(wide.importances())
+    found, expected = (sorted(selection.record_predictions(sample_matrix, each).collect()) for each in (narrow, wide))
+    assert found == expected
+
+
 def test_the_forest_is_the_same_on_any_number_of_cores(sample_matrix, monkeypatch):
     def predictions(cores: int) -> list:
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
