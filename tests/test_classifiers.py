@@ -227,3 +227,12 @@ def test_resampling_comparison(handmade_matrix):
     for row in (plain, before, inside):
         assert min(row.cv_mean, row.test_accuracy) >= 0.85
         assert row.cv_test_gap == row.cv_mean - row.test_accuracy
+
+
+def test_ten_times_the_rows_make_the_logistic_tasks_larger_and_not_more(handmade_matrix, monkeypatch):
+    def tasks(rows: int) -> int:
+        examples = replace(handmade_matrix.real_examples([FINAL]), sizes={FINAL: {0: rows // 2, 1: rows // 2}})
+        return Logistic().fit(examples, seed=42)[FINAL]
+
+    monkeypatch.setattr(Logistic, "_fit", lambda _, examples, trial: examples.of_trial(trial).rdd.getNumPartitions())
+    assert [tasks(rows) for rows in (24_000, 240_000, 2_400_000, 24_000_000)] == [3, 24, 24, 48]
