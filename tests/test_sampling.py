@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from planlabel.models.matrix import FINAL
+from planlabel.operators import neighbours as neighbour_search
 from planlabel.operators import smote
 from planlabel.operators.identity import with_distinct_ids, with_origin
 from planlabel.operators.neighbours import nearest_neighbours
@@ -146,6 +147,27 @@ def test_crowded_groups_are_searched_nearly_exactly_and_repeatably(sample_matrix
     assert search(points.repartition(5), exact=False, tile_rows=64) == found
 
 
+def test_a_few_rare_records_search_a_wide_group_exactly_and_copy_it_once(spark, monkeypatch):
+    def counted_seats(*arguments, **options):
+        seats = make_seats(*arguments, **options)
+        copies.update(row.record_id for row in seats.where("NOT searches").collect())
+        return seats
+
+    # Made-up vectors: 100 payers with six records each and three with one, all in one state and with one acronym.
+    payers = [*sorted([*range(100)] * 6), 100, 101, 102]
+    texts = np.random.default_rng(0).random((len(payers), 4))
+    texts /= np.linalg.norm(texts, axis=1, keepdims=True)
+    points = [
+        {"pool": 0, "record_id": number, "slots": [0, 1, 2, 3, 4 + payer, 200, 201], "slot_values": [*text, 1, 1, 1]}
+        for number, (payer, text) in enumerate(zip(payers, texts, strict=True))
+    ]
+    make_seats, copies = neighbour_search._seats, Counter()
+    monkeypatch.setattr(neighbour_search, "_seats", counted_seats)
+    found = search(local_frame(spark, points, POINTS), exact=False, tile_rows=8)
+    assert max(copies.values()) == 2
+    assert share_of_true_neighbours(found, by_hand.classmate_distances(points, "pool")) == 1
+
+
 def test_a_group_of_over_500_tiles_keeps_nine_in_ten_neighbours(spark, sample_dir):
     rows = inputs.training_matrix(spark, str(Path(sample_dir).with_name("sf0.1"))).rows.where("label = 0")
     same_categories = "concat(slice(slots, 1, size(slots) - 3), array(600, 601, 602)) AS slots"
