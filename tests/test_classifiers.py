@@ -1,6 +1,7 @@
 """The four candidates: held-out accuracy, their objectives, and saving them."""
 
 import statistics
+import threading
 from collections import defaultdict
 from dataclasses import replace
 
@@ -236,3 +237,12 @@ def test_ten_times_the_rows_make_the_logistic_tasks_larger_and_not_more(handmade
 
     monkeypatch.setattr(Logistic, "_fit", lambda _, examples, trial: examples.of_trial(trial).rdd.getNumPartitions())
     assert [tasks(rows) for rows in (24_000, 240_000, 2_400_000, 24_000_000)] == [3, 24, 24, 48]
+
+
+@pytest.mark.parametrize("kind", [KernelSvm, Logistic])
+def test_large_folds_are_solved_side_by_side(handmade_matrix, monkeypatch, kind):
+    all_started = threading.Barrier(3, timeout=20)
+    monkeypatch.setattr(kind, "_fit", lambda *_: all_started.wait())
+    sizes = dict.fromkeys(range(3), {0: 5_000_000, 1: 5_000_000})
+    arrivals = kind().fit(replace(handmade_matrix.real_examples(list(sizes)), sizes=sizes), seed=42)
+    assert sorted(arrivals.values()) == [0, 1, 2]
