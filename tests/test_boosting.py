@@ -2,8 +2,11 @@
 
 import uuid
 from collections.abc import Callable
+from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.linalg import Vectors
@@ -11,6 +14,7 @@ from pyspark.ml.linalg import Vectors
 from planlabel.functions.vectors import with_ml_vector
 from planlabel.models import boosting
 from planlabel.models.boosting import Boosting
+from planlabel.models.histograms import RESIDUAL_UNIT, Bins, Block
 from planlabel.models.matrix import FINAL, Examples
 from planlabel.sources.scratch import shared_folder
 from planlabel.sources.tables import local_frame
@@ -67,3 +71,12 @@ def test_the_trees_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
 
     examples = made_up_examples(spark, 2)
     assert trees(1) == trees(5)
+
+
+def test_the_rows_of_the_root_are_gathered_once_for_all_classes():
+    batch = pa.record_batch({"label": [0, 1, 2], "drawn": [[True]] * 3, "slots": [[0]] * 3, "slot_values": [[1.0]] * 3})
+    block = Block.pack(batch, Bins(np.array([0]), np.array([0.5])), class_count=3)
+    watched, histograms = Mock(wraps=block.bins_by_row), np.zeros((2, 3, 2), np.int64)
+    replace(block, bins_by_row=watched).add_to(histograms, 0, [(label, ()) for label in range(3)])
+    assert watched.take.call_count == 1
+    assert (histograms[0] == 3).all() and (histograms[1] * RESIDUAL_UNIT == -1).all()
