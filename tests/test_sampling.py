@@ -168,6 +168,28 @@ def test_a_few_rare_records_search_a_wide_group_exactly_and_copy_it_once(spark,
     assert share_of_true_neighbours(found, by_hand.classmate_distances(points, "pool")) == 1
 
 
+def test_a_wide_group_is_not_copied_more_often_as_more_rare_records_search_it(spark, monkeypatch):
+    def counted_seats(*arguments, **options):
+        seats = make_seats(*arguments, **options)
+        copies.update((row.record_id, row.searches) for row in seats.collect())
+        return seats
+
+    # Made-up vectors: 30 payers with six records each and 60 with one, all in one state and with one acronym.
+    payers = [*sorted([*range(30)] * 6), *range(30, 90)]
+    texts = np.random.default_rng(0).random((len(payers), 4))
+    texts /= np.linalg.norm(texts, axis=1, keepdims=True)
+    points = [
+        {"pool": 0, "record_id": number, "slots": [0, 1, 2, 3, 4 + payer, 200, 201], "slot_values": [*text, 1, 1, 1]}
+        for number, (payer, text) in enumerate(zip(payers, texts, strict=True))
+    ]
+    make_seats, copies = neighbour_search._seats, Counter()
+    monkeypatch.setattr(neighbour_search, "_seats", counted_seats)
+    found = search(local_frame(spark, points, POINTS), exact=False, tile_rows=8)
+    assert max(copies.values()) == 2
+    assert share_of_true_neighbours(found, by_hand.classmate_distances(points, "pool")) == 1
+    assert search(local_frame(spark, points, POINTS), tile_rows=1) == found
+
+
 def test_a_group_of_over_500_tiles_keeps_nine_in_ten_neighbours(spark, sample_dir):
     rows = inputs.training_matrix(spark, str(Path(sample_dir).with_name("sf0.1"))).rows.where("label = 0")
     same_categories = "concat(slice(slots, 1, size(slots) - 3), array(600, 601, 602)) AS slots"
