@@ -238,6 +238,18 @@ def test_balancing_adds_blends_of_near_classmates(spark, handmade_dir, handmade_
         assert row["slots"] == vector.nonzero()[0].tolist()
 
 
+def test_the_largest_class_is_not_joined_to_the_draws(spark, handmade_dir, handmade_matrix, monkeypatch):
+    def blended(draws, vectors):
+        offered.update(row.label for row in vectors.collect())
+        return blend(draws, vectors)
+
+    blend, offered = smote.with_blended_vectors, Counter()
+    monkeypatch.setattr(smote, "with_blended_vectors", blended)
+    sampling.smote_balance(spark, handmade_dir)
+    sizes = handmade_matrix.class_sizes()
+    assert offered == {label: size for label, size in sizes.items() if size < max(sizes.values())}
+
+
 def test_draws_are_uniform_and_repeatable_and_a_lone_record_is_its_own_neighbour(spark):
     def draws(partitions: int) -> list:
         points = local_frame(with_partitions(spark, partitions), odd_points()[:10], POINTS).repartition(partitions)
