@@ -8,14 +8,17 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
+from planlabel.jobs.evaluation import evaluate
 from planlabel.models import boosting
 from planlabel.models.boosting import Boosting
 from planlabel.models.classifier import Candidate, ConstantClassifier
 from planlabel.models.matrix import FINAL, TrainingMatrix
+from planlabel.models.saved import load_model
 from planlabel.models.selection import assess
 from planlabel.operators.splits import with_split
 from planlabel.plans import inputs, training
-from tests.test_boosting import made_up_examples
+from planlabel.sources.tables import table_path
+from tests.test_boosting import jobs_of, made_up_examples
 
 
 @dataclass(frozen=True)
@@ -76,3 +79,13 @@ def fitted_of_a_large_class(query, spark, data_dir, monkeypatch) -> int:
 
 def test_the_chain_fits_on_the_whole_train_subset(spark, handmade_dir, monkeypatch):
     assert fitted_of_a_large_class(training.files_to_predictions, spark, handmade_dir, monkeypatch) == 120_000
+
+
+def test_the_training_before_an_evaluation_fits_on_the_whole_train_subset(spark, handmade_dir, monkeypatch):
+    assert fitted_of_a_large_class(training.train_then_evaluate, spark, handmade_dir, monkeypatch) == 120_000
+
+
+def test_reading_the_evaluated_records_does_not_split_them_again(spark, handmade_dir, tmp_path):
+    labelled = table_path(handmade_dir, "labelled_codes")
+    checked = evaluate(spark, load_model(spark, handmade_dir), labelled, str(tmp_path))
+    assert jobs_of(spark, checked.records.collect) == 1
