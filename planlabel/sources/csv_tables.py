export_codes_csv: describe the written files in one pass

Symptom: Reading an export back went through all its lines twice before parsing a record, and asked the table of files three separate questions.
Evidence: For 808,000 codes the query read 2,753,191 rows in 8 scans and 13 stages. One scan of 653,206 lines served only to find 16 headers.
Fix: The pass that finds a file's encoding also keeps its first line; lines are read again only if a header follows a blank line or holds a line break. One query gives faults, headers and width.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 810 -> 556 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 2.53 GB, longest task 42 -> 29 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 4121 -> 1563 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 22.27 -> 15.27 GB, longest task 51 -> 19 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 886 -> 534 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 2.68 GB, longest task 45 -> 18 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -5,12 +5,12 @@ file. The reader then takes cells by position and as latin-1, which keeps every
 its own file demands.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from planlabel.functions import csv_syntax
 from planlabel.functions.common import constant, once
-from planlabel.functions.text import null_if_marker
+from planlabel.functions.text import null_if_marker, or_empty
 from planlabel.operators.columns import normalize_columns
 from planlabel.operators.numbering import first_rows_per_group
 from planlabel.operators.sheets import header_names
@@ -25,8 +25,40 @@ _MOST_HEADER_LINES = 100
 _BYTE_FOR_BYTE = {"encoding": "ISO-8859-1", "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": "\uffff"}
 
 
-def _describe_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``file`` with its ``encoding``, its ``header``, how its lines end, and its ``fault`` if it has one."""
+def _with_header(files: DataFrame) -> DataFrame:
+    """Replace ``top``, each file's first lines, by the ``header`` in them, how lines end, and the file's ``fault``.
+
+    ``whole_header`` is false if further lines could give another header.
+    """
+    records = csv_syntax.split_records(csv_syntax.decode(F.encode("top", "ISO-8859-1"), F.col("encoding")))
+    first = F.col("first_record")
+    whole_header = ~or_empty(first).isin("", "\r") & ~csv_syntax.ends_inside_quotes(F.array(first))
+    names = F.array_compact("header")
+    fault = (
+        F.when(F.col("unclosed"), "malformed")
+        .when(F.isnull("header"), "empty")
+        .when(F.size(F.array_distinct(names)) < F.size(names), "duplicate_column")
+        .when(~F.array_contains(names, STATUS), "no_status")
+    )
+    return (
+        files.withColumn("first_record", F.get(records, 0))
+        .withColumns({"header": header_names(first), "whole_header": whole_header})
+        .withColumns({"fault": fault, "crlf": F.col("top").rlike(r"\A[^\n]*\r(?:\n|\z)")})
+        .drop("top", "first_record")
+    )
+
+
+def _layouts(files: DataFrame) -> list[Row]:
+    """The first file, by name, of each group of files that are laid out alike and have the same fault or none."""
+    firsts = first_rows_per_group(files, 1, ["file"], ["header", "whole_header", "multi_line", "fault"])
+    return sorted(collect_list_table(firsts, "distinct headers"), key=lambda layout: layout.file)
+
+
+def _describe_files(spark: SparkSession, path: str) -> tuple[DataFrame, list[Row]]:
+    """A stored table of each ``file`` with its ``encoding`` and what ``_with_header`` adds, and the files' layouts.
+
+    One pass over the lines is enough, unless some header follows a blank line or holds a line break.
+    """
     raw = F.col("value").cast("binary")
     text = spark.read.options(**CSV_FILE_OPTIONS).text(path, lineSep="\n")
     lines = text.select(
@@ -36,38 +68,35 @@ def _describe_files(spark: SparkSession, path: str) -> DataFrame:
         F.decode(raw, "ISO-8859-1").alias("line"),
     )
     odd_quotes = F.regexp_count("line", F.lit('"')) % 2 == 1
+    odd_lines = F.count_if(odd_quotes)
+    last_odd_line = F.max(F.when(odd_quotes, F.struct("place", "line"))).line
     encoding = csv_syntax.choose_encoding(F.bool_and(csv_syntax.is_utf8(raw)), F.bool_and(csv_syntax.is_cp1252(raw)))
     facts = lines.groupBy("file").agg(
         encoding.alias("encoding"),
-        F.count_if(odd_quotes).alias("odd_lines"),
-        F.max(F.when(odd_quotes, F.struct("place", "line"))).line.alias("last_odd_line"),
+        (odd_lines > 0).alias("multi_line"),
+        ((odd_lines % 2 == 1) & csv_syntax.ends_inside_quotes(F.array(last_odd_line))).alias("unclosed"),
+        F.min_by("line", "place").alias("top"),
     )
+    files = materialize(_with_header(facts))
+    layouts = _layouts(files)
+    if all(layout.whole_header for layout in layouts):
+        return files, layouts
+
     opening = first_rows_per_group(lines.where("place.file_block_start = 0"), _MOST_HEADER_LINES, ["place"], ["file"])
     tops = opening.groupBy("file").agg(
         F.expr(r"array_join(sort_array(collect_list(struct(position, line))).line, '\n') AS top")
     )
-    records = csv_syntax.split_records(csv_syntax.decode(F.encode("top", "ISO-8859-1"), F.col("encoding")))
-    names = F.array_compact("header")
-    fault = (
-        F.when((F.col("odd_lines") % 2 == 1) & csv_syntax.ends_inside_quotes(F.array("last_odd_line")), "malformed")
-        .when(F.isnull("header"), "empty")
-        .when(F.size(F.array_distinct(names)) < F.size(names), "duplicate_column")
-        .when(~F.array_contains(names, STATUS), "no_status")
-    )
-    return (
-        facts.join(tops, "file")
-        .withColumn("header", header_names(F.get(records, 0)))
-        .withColumns({"fault": fault, "crlf": F.col("top").rlike(r"\A[^\n]*\r(?:\n|\z)")})
-        .drop("top", "last_odd_line")
-    )
+    files = materialize(_with_header(files.join(tops, "file")))
+    return files, _layouts(files)
 
 
-def _records(spark: SparkSession, path: str, files: DataFrame) -> DataFrame:
+def _records(spark: SparkSession, path: str, files: DataFrame, layouts: list[Row]) -> DataFrame:
     """Every record's undecoded ``cells``, beside the ``header`` and ``encoding`` of its file.
 
     Spark can cut a file into several tasks unless some cell holds a line break.
     """
-    width, multi_line = files.selectExpr("max(size(header)) + 1", "max(odd_lines) > 0").first()
+    width = max(len(layout.header) for layout in layouts) + 1
+    multi_line = any(layout.multi_line for layout in layouts)
     places = [f"cell_{place}" for place in range(width)]
     reader = spark.read.schema(", ".join(f"{place} string" for place in places)).options(**CSV_FILE_OPTIONS)
     read = reader.csv(path, header=True, multiLine=multi_line, **_BYTE_FOR_BYTE)
@@ -96,11 +125,10 @@ def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
     lacks, and ``extra`` maps that file's further columns to their cells. An unusable file raises ``ValueError``, and a
     record with more cells than its header fails the job that reads it.
     """
-    files = materialize(_describe_files(spark, path))
-    if faulty := files.where("fault IS NOT NULL").orderBy("file").first():
+    files, layouts = _describe_files(spark, path)
+    if faulty := next((layout for layout in layouts if layout.fault), None):
         raise ValueError(f"{faulty.file} is unusable: {faulty.fault}. Available columns: {faulty.header}")
-    distinct = files.select(F.array_compact("header")).distinct()
-    headers = sorted(names for (names,) in collect_list_table(distinct, "distinct headers"))
+    headers = sorted([name for name in layout.header if name is not None] for layout in layouts)
     if not headers:
         raise ValueError(f"No CSV file at {path} has a header")
 
@@ -113,4 +141,5 @@ def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
         own = F.array_except(F.array_compact("header"), constant(list(columns)))
         columns[EXTRA] = F.map_from_arrays(own, F.transform(own, _cell))
         columns[ABSENT_CELLS] = F.array_except(constant(CELLS), "header")
-    return normalize_columns(_records(spark, path, files).select(*(cell.alias(name) for name, cell in columns.items())))
+    records = _records(spark, path, files, layouts)
+    return normalize_columns(records.select(*(cell.alias(name) for name, cell in columns.items())))

@@ -173,6 +173,32 @@ def test_one_large_file_of_a_table_is_read_by_many_tasks(spark, tmp_path):
     assert sorted(row[:2] for row in read) == rows and len({row.task for row in read}) > 5
 
 
+@pytest.mark.parametrize(
+    "top",
+    [
+        "\n\r\nAcronym,Coverage Status\n",
+        "\ufeff\r\nAcronym,Coverage Status\r\n",
+        '"Acronym\n\n",Coverage Status\n',
+        '\ufeff"Acronym","Coverage Status"\r\n',
+    ],
+)
+def test_a_header_may_follow_blank_lines_or_hold_line_breaks(spark, tmp_path, top):
+    # Made up for the test: headers as careless spreadsheet exports write them.
+    (tmp_path / "odd.csv").write_bytes(f"{top}PA,Yes".encode())
+    (tmp_path / "plain.csv").write_text("Coverage Status,Acronym\nNo,ST\n")
+    read = read_codes(spark, str(tmp_path))
+    assert read.columns == ["acronym", STATUS]
+    assert sorted(read.collect()) == [("PA", "Yes"), ("ST", "No")]
+
+
+def test_the_first_unusable_part_of_a_table_is_named(spark, tmp_path):
+    # Made up for the test: one good file, two of blank lines only and one without a status.
+    for name, text in {"a": "Coverage Status\nYes\n", "b": "\n\n", "c": "Acronym\nPA\n", "d": "\n\n\n"}.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    with pytest.raises(ValueError, match=r"b\.csv is unusable: empty"):
+        read_codes(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize(("sheet", "fault"), [(8, "duplicate_column"), (9, "more cells than"), (10, "malformed")])
 def test_a_damaged_part_of_a_table_is_an_error(spark, tmp_path, sheet, fault):
     (tmp_path / "codes.csv").write_bytes(handmade.SHEETS[sheet])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from planlabel.functions.statuses import CLEAN
 from planlabel.jobs.files import label_files
+from planlabel.jobs.tables import export_cleaned_csv
 from planlabel.models.matrix import FINAL, TrainingMatrix
 from planlabel.models.saved import load_model
 from planlabel.operators import labelling, sheets
@@ -84,6 +85,13 @@ def test_a_file_job_reads_the_files_once_and_joins_no_lines_by_header(no_broadca
     assert not re.search(r"cells#.*\n.*hashpartitioning\([^)]*header", exchanges(plans_run))
 
 
+def test_an_export_is_described_by_one_pass_over_its_lines(spark, handmade_dir, plans_run, tmp_path):
+    export_cleaned_csv(spark, table_path(handmade_dir, "raw_codes"), str(tmp_path)).collect()
+    scans = Counter(re.findall(r"^\(\d+\) Scan (\w+)", "".join(plans_run), re.MULTILINE))
+    # Parquet: the codes, and the table of files once for its layouts and once for the join.
+    assert scans == {"text": 1, "csv": 1, "parquet": 3}
+
+
 def test_training_shuffles_no_text(spark, handmade_dir, plans_run):
     records = inputs.training_set(spark, handmade_dir)
     TrainingMatrix.build(records.union(records), []).balanced_examples([FINAL])
