export_codes_csv: decode each cell once when reading back

Symptom: Turning the written CSV records back into rows cost more than all other steps of the export together.
Evidence: That stage took 37 of 49 CPU seconds for 638,731 rows, and 27 of 39 in an earlier run. Every column carried two copies of the decoder, one to test for a null marker and one for the value.
Fix: Cells are decoded in the step that already strips the line end, so the plan holds one decoder and a column only picks its cell.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 810 -> 556 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 2.53 GB, longest task 42 -> 29 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 4121 -> 1563 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 22.27 -> 15.27 GB, longest task 51 -> 19 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 886 -> 534 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 2.68 GB, longest task 45 -> 18 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -90,10 +90,18 @@ def _describe_files(spark: SparkSession, path: str) -> tuple[DataFrame, list[Row
     return files, _layouts(files)
 
 
+def _decoded(cell: Column, place: Column) -> Column:
+    """A latin-1 cell as text in its file's encoding, without the carriage return that belongs to the line end."""
+    ends_line = F.col("crlf") & (place == F.col("last"))
+    bare = F.when(ends_line, F.regexp_replace(cell, r"\r\z", "")).otherwise(cell)
+    return csv_syntax.decode_bytes(F.encode(bare, "ISO-8859-1"), F.col("encoding"))
+
+
 def _records(spark: SparkSession, path: str, files: DataFrame, layouts: list[Row]) -> DataFrame:
-    """Every record's undecoded ``cells``, beside the ``header`` and ``encoding`` of its file.
+    """Every record's decoded ``cells``, beside the ``header`` of its file.
 
-    Spark can cut a file into several tasks unless some cell holds a line break.
+    Spark can cut a file into several tasks unless some cell holds a line break. One expression decodes all cells: a
+    copy for each column would make the generated code too large for the JVM to compile.
     """
     width = max(len(layout.header) for layout in layouts) + 1
     multi_line = any(layout.multi_line for layout in layouts)
@@ -101,21 +109,19 @@ def _records(spark: SparkSession, path: str, files: DataFrame, layouts: list[Row
     reader = spark.read.schema(", ".join(f"{place} string" for place in places)).options(**CSV_FILE_OPTIONS)
     read = reader.csv(path, header=True, multiLine=multi_line, **_BYTE_FOR_BYTE)
     last = "array_max(transform(cells, (cell, place) -> if(cell IS NULL, -1, place)))"
-    bare = r"if(crlf AND place = last, regexp_replace(cell, '\r\\z', ''), cell)"
-    without_return = f"transform(cells, (cell, place) -> {bare})"
     too_long = "raise_error(concat(file, ' is unusable: a record has more cells than the header'))"
+    cells = F.when(F.col("last") < F.size("header"), F.transform("cells", _decoded)).otherwise(F.expr(too_long))
     return (
         read.select(F.col("_metadata.file_path").alias("file"), once(F.array(*places)).alias("cells"))
         .join(files, "file")
         .withColumn("last", once(F.expr(last)))
         .where(r"NOT (last = 0 AND cells[0] <=> '\r')")
-        .withColumn("cells", once(F.expr(f"if(last < size(header), {without_return}, {too_long})")))
+        .withColumn("cells", once(cells))
     )
 
 
 def _cell(name: Column) -> Column:
-    latin = F.get("cells", (F.array_position("header", name) - 1).cast("int"))
-    return null_if_marker(csv_syntax.decode_bytes(F.encode(latin, "ISO-8859-1"), F.col("encoding")))
+    return null_if_marker(F.get("cells", (F.array_position("header", name) - 1).cast("int")))
 
 
 def read_csv_table(spark: SparkSession, path: str) -> DataFrame:

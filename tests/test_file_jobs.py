@@ -191,6 +191,16 @@ def test_a_header_may_follow_blank_lines_or_hold_line_breaks(spark, tmp_path, to
     assert sorted(read.collect()) == [("PA", "Yes"), ("ST", "No")]
 
 
+def test_each_part_of_a_table_keeps_its_own_encoding_and_line_ends(spark, tmp_path):
+    # Made up for the test: a status that only its own encoding gives back, beside null markers and a short record.
+    parts = [("utf-8", "\r\n", "😀 é"), ("cp1252", "\r\n", "it’s 5 €"), ("latin-1", "\n", "é \x81\x92\r")]
+    for encoding, end, status in parts:
+        lines = ["Acronym,Coverage Status", f'N/A,"{status}"', "PA,NULL", "ST", ""]
+        (tmp_path / f"{encoding}.csv").write_bytes(end.join(lines).encode(encoding))
+    expected = [row for *_, status in parts for row in [(None, status), ("PA", None), ("ST", None)]]
+    assert Counter(map(tuple, read_codes(spark, str(tmp_path)).collect())) == Counter(expected)
+
+
 def test_the_first_unusable_part_of_a_table_is_named(spark, tmp_path):
     # Made up for the test: one good file, two of blank lines only and one without a status.
     for name, text in {"a": "Coverage Status\nYes\n", "b": "\n\n", "c": "Acronym\nPA\n", "d": "\n\n\n"}.items():

@@ -92,6 +92,11 @@ def test_an_export_is_described_by_one_pass_over_its_lines(spark, handmade_dir,
     assert scans == {"text": 1, "csv": 1, "parquet": 3}
 
 
+def test_exported_cells_are_decoded_once(spark, handmade_dir, plan_of, tmp_path):
+    plan = plan_of(export_cleaned_csv(spark, table_path(handmade_dir, "raw_codes"), str(tmp_path)))
+    assert plan.count("translate(") == 1
+
+
 def test_training_shuffles_no_text(spark, handmade_dir, plans_run):
     records = inputs.training_set(spark, handmade_dir)
     TrainingMatrix.build(records.union(records), []).balanced_examples([FINAL])
